@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import HOUR, period_number
+from railwait.functions.json_text import array_length
 from railwait.functions.numbers import floor_quotient
-from railwait.jobs.ingest import response_elements
+from railwait.jobs.ingest import was_answered
 from railwait.operators.projection import with_costly_columns
 from railwait.operators.runs import Previous, collapse_runs
 
@@ -14,7 +15,8 @@ _POLLS_PER_BLOCK = 65_536
 
 def _with_records(snapshots: DataFrame) -> DataFrame:
     """Add a good poll's number of ``records``; it is NULL for a failed poll."""
-    return with_costly_columns(snapshots, records=F.array_size(response_elements()))
+    records = F.when(was_answered(), array_length(F.col("body")))
+    return with_costly_columns(snapshots, records=records)
 
 
 def _poll_blocks(time: str, snapshot_id: str) -> list[Column]:

@@ -57,3 +57,9 @@ def iso_text(instant: Column | str) -> Column:
         F.lit("."),
         F.lpad(fraction.cast("string"), 6, "0"),
     )
+
+
+def parse_iso_text(text: Column) -> Column:
+    """The instant of an :func:`iso_text`, whose fraction may be left out; NULL for other text."""
+    is_iso = text.rlike(r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z")
+    return F.when(is_iso, F.concat(text, F.lit("Z")).try_cast("timestamp"))

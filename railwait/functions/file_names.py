@@ -9,14 +9,13 @@ RAW_PREFIX = "arrivals_raw_"
 EXPORT_PREFIX = "transformed_"
 JSON_SUFFIX = ".json"
 
-RAW_GLOB = f"{RAW_PREFIX}*{JSON_SUFFIX}"
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{JSON_SUFFIX}"
 
 _LINEAGE = rf"\A{RAW_PREFIX}(\d{{8}}T\d{{12}})_p(\d+)_o(\d+)\.json\z"
 
 
-def is_raw_name(name: Column) -> Column:
-    return name.startswith(RAW_PREFIX) & name.endswith(JSON_SUFFIX)
+def is_raw_name(name: Column, prefix: str = RAW_PREFIX) -> Column:
+    return name.startswith(prefix) & name.endswith(JSON_SUFFIX)
 
 
 def is_export_name(name: Column) -> Column:

@@ -9,6 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Parsing as this type checks that a value is an object, and builds none of its members.
+ANY_OBJECT = "struct<>"
+
 _WHITE_SPACE = " \t\r\n"
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -47,11 +50,6 @@ def is_valid_json(text: Column) -> Column:
     return _parse_enclosed(text, "whole boolean")["whole"].isNotNull()
 
 
-def array_length(text: Column) -> Column:
-    """The number of elements of a JSON array, or NULL for any other text."""
-    return F.when(opens_with(text, "[") & is_valid_json(text), F.json_array_length(text))
-
-
 def parse_object(text: Column, data_type: str) -> Column:
     """A JSON object as a struct or map type, or NULL for any other text.
 
@@ -83,6 +81,30 @@ def parse_array(text: Column, data_type: str) -> Column:
     return F.when(opens_with(text, "["), F.coalesce(all_at_once, one_by_one))
 
 
+def array_length(text: Column) -> Column:
+    """The number of elements of a JSON array, or NULL for any other text."""
+    return F.array_size(parse_array(text, ANY_OBJECT))
+
+
+def object_texts(text: Column) -> Column:
+    """A JSON array's objects as compact text, with NULL in the place of any other element.
+
+    An element's first character tells whether it is an object, unless some string in the document
+    may start with a brace too. Only then is the document parsed a second time, by type.
+    """
+
+    def objects(elements: Column) -> Column:
+        by_look = F.transform(elements, lambda element: F.when(element.startswith("{"), element))
+        by_type = F.zip_with(
+            elements,
+            parse_array(text, ANY_OBJECT),
+            lambda element, parsed: F.when(parsed.isNotNull(), element),
+        )
+        return F.when(text.contains('"{') | text.contains("\\u007"), by_type).otherwise(by_look)
+
+    return F.when(opens_with(text, "["), _evaluated_once(element_texts(text), objects))
+
+
 def parse_records(text: Column, data_type: str) -> Column:
     """A document's records: an array's elements, or else the root alone.
 

@@ -3,18 +3,20 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
+from railwait.errors import JobFailed
 from railwait.functions.clock import utc_date
 from railwait.functions.file_names import record_name
 from railwait.schemas import POSITION
-from railwait.session import cached, run_together
+from railwait.session import run_together
 from railwait.sources.batches import AppendTable, Batch
-from railwait.sources.topic import ERRORS, OK, SKIPPED, Topic, with_status
+from railwait.sources.topic import ERRORS, OK, SKIPPED, STATUSES, Topic, with_status
 from railwait.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ class DrainCounts:
     errors: int
 
 
-class ErrorBudgetExceeded(RuntimeError):
+class ErrorBudgetExceeded(JobFailed):
     """A drain met too many malformed messages. All it had read is stored or quarantined."""
 
     def __init__(self, counts: DrainCounts, max_errors: int) -> None:
@@ -42,6 +44,16 @@ class ErrorBudgetExceeded(RuntimeError):
         self.counts = counts
 
 
+def bronze_table(spark: SparkSession, path: str) -> AppendTable:
+    """The raw layer as the consumer writes it: one row per stored delivery."""
+    return AppendTable(spark, path, schemas.BRONZE, ["consume_date"])
+
+
+def quarantine_table(spark: SparkSession, path: str) -> AppendTable:
+    """The messages that drains could not decode."""
+    return AppendTable(spark, path, QUARANTINE)
+
+
 def bronze_records(messages: DataFrame, clock: Column) -> DataFrame:
     """The raw records of messages with a status: each payload whole, with its lineage."""
     name = record_name(F.col("consumed_at"), *map(F.col, POSITION))
@@ -85,8 +97,8 @@ def drain_topic(
     drain starts behind the bad messages instead of failing on them forever.
     """
     spark = topic.spark
-    records = AppendTable(spark, bronze, schemas.BRONZE, ["consume_date"])
-    rejects = AppendTable(spark, quarantine or f"{bronze.rstrip('/')}_quarantine", QUARANTINE)
+    records = bronze_table(spark, bronze)
+    rejects = quarantine_table(spark, quarantine or f"{bronze.rstrip('/')}_quarantine")
     consumed_at = F.current_timestamp() if clock is None else clock
     seen: Counter[str] = Counter()
 
@@ -97,20 +109,22 @@ def drain_topic(
         if max_errors is not None and counts().errors > max_errors:
             raise ErrorBudgetExceeded(counts(), max_errors)
 
-    def store(deliveries: DataFrame, batch: Batch) -> None:
+    def store(messages: DataFrame, batch: Batch) -> None:
+        if not records.holds(batch):
+            statuses = Observation()
+            tallies = (F.count_if(F.col("status") == name).alias(name) for name in STATUSES)
+            records.append(bronze_records(messages.observe(statuses, *tallies), consumed_at), batch)
+            seen.update(statuses.get)
+
+    def consume(deliveries: DataFrame, batch: Batch) -> None:
         check_budget()
-        with cached(with_status(deliveries)) as messages:
-            seen.update(dict(messages.groupBy("status").count().collect()))
-            run_together(
-                spark,
-                [
-                    lambda: records.append(bronze_records(messages, consumed_at), batch),
-                    lambda: rejects.append(malformed_messages(messages), batch),
-                ],
-            )
+        # Checking the values once per output is cheaper than caching them in between.
+        messages = with_status(deliveries)
+        set_aside = partial(rejects.append, malformed_messages(messages), batch)
+        run_together(spark, [partial(store, messages, batch), set_aside])
 
     try:
-        run_batches(topic.stream(batch_limit), store, progress)
+        run_batches(topic.stream(batch_limit), consume, progress)
     except StreamingQueryException:
         check_budget()
         raise

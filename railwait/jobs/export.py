@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from railwait import schemas
+from railwait.errors import JobFailed
 from railwait.functions.file_names import EXPORT_GLOB, EXPORT_PREFIX, JSON_SUFFIX
 from railwait.session import run_together
 from railwait.sources.gold import to_gold
@@ -28,7 +29,7 @@ def export_gold(gold: DataFrame, staging: str, files: int | None = None) -> list
     ours = (EXPORT_GLOB, _PART_GLOB, "_SUCCESS", "_temporary")
     foreign = [name for name in folder.names() if not any(fnmatchcase(name, p) for p in ours)]
     if foreign:
-        raise FileExistsError(f"{staging} holds more than an export, such as {foreign[0]}")
+        raise JobFailed(f"{staging} holds more than an export, such as {foreign[0]}")
 
     rows = to_gold(gold) if files is None else to_gold(gold).repartition(files)
     rows.write.mode("overwrite").json(staging, compression="none")

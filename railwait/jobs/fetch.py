@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.functions.json_text import array_length
-from railwait.sources import file_tasks
 from railwait.sources.batches import AppendTable, Batch
+from railwait.sources.file_tasks import WEB_SCHEMES, fetch_url
 from railwait.sources.files import with_results
 
 log = logging.getLogger(__name__)
 
 TIMEOUT_SECONDS = 10
-ARCHIVE_SCHEMES = (*file_tasks.WEB_SCHEMES, "file", "hdfs", "s3", "s3a", "gs")
+ARCHIVE_SCHEMES = (*WEB_SCHEMES, "file", "hdfs", "s3", "s3a", "gs")
 
 RESPONSES = f"{schemas.FEED_SNAPSHOTS}, body_bytes bigint, body_sha256 string"
 
@@ -26,7 +26,7 @@ def fetch_snapshots(
     store: str,
     poll: Batch | None = None,
     timeout: float = TIMEOUT_SECONDS,
-    schemes: Sequence[str] = file_tasks.WEB_SCHEMES,
+    schemes: Sequence[str] = WEB_SCHEMES,
 ) -> DataFrame:
     """Request every ``url``, append the outcomes to the snapshot table and return them from there.
 
@@ -39,7 +39,7 @@ def fetch_snapshots(
     attempts = with_results(
         endpoints.select("snapshot_id", "url") if has_ids else endpoints.select("url"),
         "snapshot_id" if has_ids else "url",
-        partial(file_tasks.fetch_url, timeout, tuple(schemes)),
+        partial(fetch_url, timeout, tuple(schemes)),
         "fetched_at timestamp, status int, bytes binary, error string",
     )
     responses = attempts.select(

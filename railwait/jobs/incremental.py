@@ -24,6 +24,7 @@ DAILY_TOTALS = (
     "min_seconds bigint, late_arrivals bigint"
 )
 
+_DAILY_KEY = ["service_date", "line_name", "station"]
 _BY_CONSUME_TIME = "consumed_until"
 
 
@@ -46,7 +47,13 @@ def latest_table(spark: SparkSession, path: str, max_pieces: int = 16) -> Merged
     return MergedTable(spark, path, LATEST, merge, max_pieces=max_pieces)
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the :func:`latest_table`."""
+    return latest_table(spark, path).read()
+
+
 def latest_changes(predictions: DataFrame) -> DataFrame:
+    """Predictions as changes to the :func:`latest_table`."""
     return where_filled(predictions, *APPROACH, "seconds").select(
         *APPROACH, "ingested_at", "seconds", F.col("ingested_at").alias("first_seen_at")
     )
@@ -56,7 +63,7 @@ def daily_table(spark: SparkSession, path: str) -> MergedTable:
     """Wait totals per day, line and station. A batch rewrites only the days it has rows for."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("service_date", "line_name", "station").agg(
+        return rows.groupBy(*_DAILY_KEY).agg(
             F.sum("arrivals").alias("arrivals"),
             F.sum("total_seconds").alias("total_seconds"),
             F.min("min_seconds").alias("min_seconds"),
@@ -67,6 +74,7 @@ def daily_table(spark: SparkSession, path: str) -> MergedTable:
 
 
 def daily_changes(predictions: DataFrame) -> DataFrame:
+    """Predictions as changes to the :func:`daily_table`."""
     return with_wait(predictions).select(
         utc_date("ingested_at").alias("service_date"),
         "line_name",
@@ -78,10 +86,11 @@ def daily_changes(predictions: DataFrame) -> DataFrame:
     )
 
 
-def daily_stats(totals: DataFrame) -> DataFrame:
-    """The daily table with means in place of the sums that make it mergeable."""
-    mean = minutes(F.col("total_seconds") / F.col("arrivals"))
-    return totals.withColumn("total_seconds", mean).withColumnRenamed("total_seconds", "avg_minutes")
+def read_daily_stats(spark: SparkSession, path: str) -> DataFrame:
+    """The :func:`daily_table` with means in place of the sums that make it mergeable."""
+    totals = daily_table(spark, path).read()
+    mean = minutes(F.col("total_seconds") / F.col("arrivals")).alias("avg_minutes")
+    return totals.select(*_DAILY_KEY, "arrivals", mean, "min_seconds", "late_arrivals")
 
 
 def catch_up(

@@ -5,25 +5,31 @@ element is a failure, and the run stops at the first failure beyond its budget.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from railwait import schemas
 from railwait.functions.clock import iso_text
 from railwait.functions.json_text import (
+    ANY_OBJECT,
     element_texts,
     is_valid_json,
+    object_texts,
     opens_with,
     parse_array,
     with_members,
     without_members,
 )
+from railwait.operators.partitioning import on_all_cores
 from railwait.operators.projection import with_costly_columns
 from railwait.session import run_together
 from railwait.sources.batches import AppendTable, Batch
+from railwait.sources.parquet import stream_parquet
 from railwait.sources.scratch import temporary_folder, written
 from railwait.sources.topic import Topic
+from railwait.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +41,6 @@ REJECTS = "snapshot_id bigint, url string, element_index int, reason string, con
 
 _RUN_COLUMNS = ["snapshot_id", "url", "outcome", "received", "sent", "failed"]
 
-# All that must be known about an element: that it is an object, and which stamps it carries.
-_ELEMENT = f"struct<{', '.join(f'{stamp} variant' for stamp in STAMPS)}>"
-
 
 @dataclass(frozen=True)
 class IngestCounts:
@@ -48,29 +51,34 @@ class IngestCounts:
     failed: int = 0
 
 
-def _was_answered() -> Column:
+def was_answered() -> Column:
+    """Whether a snapshot's request got a response without an error status."""
     return (F.col("error").isNull() & (F.col("status") < 400)).eqNullSafe(True)
 
 
-def response_elements() -> Column:
-    """One entry per element of a usable response, NULL for a non-object; NULL if unusable."""
-    return F.when(_was_answered(), parse_array(F.col("body"), _ELEMENT))
+def _failures(max_failures: int) -> Column:
+    """The places of the NULLs in ``elements``, up to the one that stops the run."""
+    places = F.transform("elements", lambda element, place: F.when(element.isNull(), place))
+    return F.slice(F.array_compact(places), 1, max_failures + 1)
+
+
+def _taken(failures: Column, max_failures: int) -> Column:
+    """How many of its ``elements`` a run gets through."""
+    return F.coalesce(F.get(failures, max_failures) + 1, F.array_size("elements"), F.lit(0))
 
 
 def assess_runs(snapshots: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """Add each run's ``outcome`` and counts. They come from the row alone, with no shuffle."""
-    failures = F.array_compact(
-        F.transform("elements", lambda element, place: F.when(element.isNull(), place))
-    )
-    parsed = with_costly_columns(snapshots, elements=response_elements())
-    parsed = parsed.withColumn("failures", F.slice(failures, 1, max_failures + 1))
+    elements = F.when(was_answered(), parse_array(F.col("body"), ANY_OBJECT))
+    parsed = with_costly_columns(snapshots, elements=elements)
+    parsed = parsed.withColumn("failures", _failures(max_failures))
 
     received = F.array_size("elements")
     failed = F.coalesce(F.array_size("failures"), F.lit(0))
-    taken = F.coalesce(F.get("failures", max_failures) + 1, received, F.lit(0))
+    taken = _taken(F.col("failures"), max_failures)
     body = F.col("body")
     outcome = (
-        F.when(~_was_answered(), "request_failed")
+        F.when(~was_answered(), "request_failed")
         .when(received.isNull() & ~opens_with(body, "[") & is_valid_json(body), "not_array")
         .when(received.isNull(), "invalid_json")
         .when(failed > max_failures, "too_many_failures")
@@ -92,19 +100,18 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
 
     The stamps replace members of the same names. All other members pass through.
     """
-    runs = assess_runs(snapshots, max_failures).where(F.col("elements").isNotNull())
-    both = F.arrays_zip(element_texts(F.col("body")).alias("text"), F.col("elements").alias("own"))
-    taken = F.slice(both, 1, F.col("sent") + F.col("failed"))
+    runs = with_costly_columns(snapshots.where(was_answered()), elements=object_texts(F.col("body")))
+    taken = F.slice("elements", 1, _taken(_failures(max_failures), max_failures))
     elements = runs.withColumn("stamp", iso_text("fetched_at")).select(
-        "snapshot_id", "fetched_at", "stamp", F.posexplode(taken).alias("place", "element")
+        "snapshot_id", "fetched_at", "stamp", F.posexplode(taken).alias("place", "text")
     )
 
-    text, own = F.col("element.text"), F.col("element.own")
-    has_stamps = F.coalesce(*(own[stamp] for stamp in STAMPS)).isNotNull()
+    text = F.col("text")
+    may_have_stamps = text.contains('"ingested_at":') | text.contains('"batch_index":')
     stamps = F.concat(F.lit('"ingested_at":"'), "stamp", F.lit('","batch_index":'), "place")
     return (
-        elements.where(own.isNotNull())
-        .withColumn("bare", F.when(has_stamps, without_members(text, STAMPS)).otherwise(text))
+        elements.where(text.isNotNull())
+        .withColumn("bare", F.when(may_have_stamps, without_members(text, STAMPS)).otherwise(text))
         .select(
             with_members(F.col("bare"), stamps).cast("binary").alias("msg_value"),
             F.col("fetched_at").alias("msg_timestamp"),
@@ -130,6 +137,16 @@ def run_rejects(runs: DataFrame) -> DataFrame:
     return runs.select("snapshot_id", "url", F.inline(F.array_compact(entries)))
 
 
+def run_table(spark: SparkSession, journal: str) -> AppendTable:
+    """The journal's record of every run."""
+    return AppendTable(spark, f"{journal}/runs", RUNS)
+
+
+def reject_table(spark: SparkSession, journal: str) -> AppendTable:
+    """The journal's quarantine of unusable responses and failed elements."""
+    return AppendTable(spark, f"{journal}/quarantine", REJECTS)
+
+
 def ingest_snapshots(
     snapshots: DataFrame,
     topic: Topic,
@@ -142,10 +159,10 @@ def ingest_snapshots(
     A run fails if it sent nothing or broke its budget; that does not hold up the others.
     Repeating a ``batch`` completes what is missing and doubles nothing.
     """
-    spark = snapshots.sparkSession
     batch = batch or Batch.fresh()
+    snapshots = on_all_cores(snapshots)
     _, counts = run_together(
-        spark,
+        snapshots.sparkSession,
         [
             lambda: topic.publish(stamped_messages(snapshots, max_failures), batch),
             lambda: _record_runs(assess_runs(snapshots, max_failures), journal, batch),
@@ -155,17 +172,39 @@ def ingest_snapshots(
     return counts
 
 
+def ingest_new_snapshots(
+    snapshots: str, topic: Topic, journal: str, max_failures: int = MAX_FAILURES
+) -> IngestCounts:
+    """Ingest the responses added to a snapshot table since the last call with this journal."""
+    counts = []
+
+    def publish(responses: DataFrame, batch: Batch) -> None:
+        counts.append(astuple(ingest_snapshots(responses, topic, journal, batch, max_failures)))
+
+    new = stream_parquet(topic.spark, snapshots, schemas.FEED_SNAPSHOTS)
+    run_batches(new, publish, f"{journal}/progress")
+    return IngestCounts(*map(sum, zip(*counts)))
+
+
 def _record_runs(runs: DataFrame, journal: str, batch: Batch) -> IngestCounts:
+    """Parse once, keeping only the troubled bodies, and derive both tables from that."""
     spark = runs.sparkSession
     has_failed = F.col("outcome") != "ok"
     troubled_body = F.when(has_failed | (F.col("failed") > 0), F.col("body")).alias("body")
+    totals = Observation()
+    runs = runs.select(*_RUN_COLUMNS, "failures", "error", troubled_body).observe(
+        totals,
+        F.count("*").alias("runs"),
+        F.count_if(has_failed).alias("failed_runs"),
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("received", "sent", "failed")),
+    )
     with temporary_folder(spark, "runs") as folder:
-        runs, _ = written(runs.select(*_RUN_COLUMNS, "failures", "error", troubled_body), folder)
-        totals = runs.agg(
-            F.count("*"),
-            F.count_if(has_failed),
-            *(F.coalesce(F.sum(name), F.lit(0)) for name in ("received", "sent", "failed")),
+        runs, _ = written(runs, folder)
+        run_together(
+            spark,
+            [
+                lambda: run_table(spark, journal).append(runs.select(*_RUN_COLUMNS), batch),
+                lambda: reject_table(spark, journal).append(run_rejects(runs), batch),
+            ],
         )
-        AppendTable(spark, f"{journal}/runs", RUNS).append(runs.select(*_RUN_COLUMNS), batch)
-        AppendTable(spark, f"{journal}/quarantine", REJECTS).append(run_rejects(runs), batch)
-        return IngestCounts(*totals.first())
+    return IngestCounts(**totals.get)

@@ -5,23 +5,19 @@ simply run again.
 """
 
 import logging
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait import schemas
 from railwait.functions.waits import minutes
 from railwait.jobs.consume import MAX_ERRORS, DrainCounts, drain_topic
-from railwait.jobs.ingest import IngestCounts, ingest_snapshots
+from railwait.jobs.ingest import IngestCounts, ingest_new_snapshots
 from railwait.jobs.transform import TransformCounts, raw_records, rebuild_gold
 from railwait.operators.projection import union_all
-from railwait.sources.batches import Batch
 from railwait.sources.bronze import read_bronze
 from railwait.sources.gold import read_gold
-from railwait.sources.parquet import stream_parquet
 from railwait.sources.topic import FolderTopic, Topic
-from railwait.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +32,6 @@ class Cycle:
     report: DataFrame
 
 
-def ingest_new_snapshots(snapshots: str, topic: Topic, journal: str, progress: str) -> IngestCounts:
-    """Publish the responses that were added to the snapshot table since the last call."""
-    counts = []
-
-    def publish(responses: DataFrame, batch: Batch) -> None:
-        counts.append(astuple(ingest_snapshots(responses, topic, journal, batch)))
-
-    run_batches(stream_parquet(topic.spark, snapshots, schemas.FEED_SNAPSHOTS), publish, progress)
-    return IngestCounts(*map(sum, zip(*counts)))
-
-
 def line_report(bronze_files: DataFrame, gold: DataFrame) -> DataFrame:
     """Per line, how many records reached each layer, and the waits in gold."""
     raw = raw_records(bronze_files).select("line_name", F.lit(True).alias("is_raw"))
@@ -73,8 +58,8 @@ def run_cycle(
     """Carry new snapshots through the topic, bronze and gold, all kept under ``lake``."""
     topic = topic or FolderTopic(spark, f"{lake}/topic")
     bronze, gold = f"{lake}/bronze", f"{lake}/gold"
-    ingested = ingest_new_snapshots(snapshots, topic, f"{lake}/ingest", f"{lake}/progress/ingest")
-    drained = drain_topic(topic, bronze, f"{lake}/progress/consume", max_errors=max_errors)
+    ingested = ingest_new_snapshots(snapshots, topic, f"{lake}/ingest")
+    drained = drain_topic(topic, bronze, f"{lake}/consume", max_errors=max_errors)
     files = read_bronze(spark, bronze)
     transformed = rebuild_gold(files, gold)
     log.info("cycle complete: %s, %s, %s", ingested, drained, transformed)

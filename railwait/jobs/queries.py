@@ -7,7 +7,6 @@ from there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait import schemas
 from railwait.functions.json_text import parse_object
 from railwait.jobs import (
     bronze_upkeep,
@@ -15,6 +14,7 @@ from railwait.jobs import (
     dashboard,
     export,
     fetch,
+    history,
     incremental,
     ingest,
     pipeline,
@@ -22,7 +22,6 @@ from railwait.jobs import (
     transform,
 )
 from railwait.plans import waits
-from railwait.sources.batches import AppendTable
 from railwait.sources.gold import read_gold, to_gold, write_gold
 from railwait.sources.scratch import scratch_folder, written
 from railwait.sources.tables import read_table, table_path
@@ -69,7 +68,7 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def republish_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored predictions to a new topic and decode them from there."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
-    republish.republish(read_table(spark, data_dir, "predictions"), topic)
+    republish.republish_predictions(read_table(spark, data_dir, "predictions"), topic)
     return republish.decode_predictions(topic.read())
 
 
@@ -83,7 +82,7 @@ def consume_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         clock=F.col("msg_timestamp"),
         max_errors=None,
     )
-    return AppendTable(spark, f"{folder}/bronze", schemas.BRONZE).read().drop("consume_date")
+    return consume.bronze_table(spark, f"{folder}/bronze").read().drop("consume_date")
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +113,11 @@ def dedupe_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def bronze_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the raw layer into the prediction history that the analyses read."""
+    return history.decode_history(read_table(spark, data_dir, "bronze_files"))
+
+
 def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the one-file-per-message raw layer into a date-partitioned table."""
     target = scratch_folder(spark, "bronze")
@@ -161,10 +165,11 @@ def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_late_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily waits per line and station batch by batch, with late rows in their own day."""
-    table = incremental.daily_table(spark, scratch_folder(spark, "daily"))
+    folder = scratch_folder(spark, "daily")
+    table = incremental.daily_table(spark, folder)
     predictions = read_table(spark, data_dir, "predictions")
     incremental.catch_up(table, predictions, incremental.daily_changes)
-    return incremental.daily_stats(table.read())
+    return incremental.read_daily_stats(spark, folder)
 
 
 def feed_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     return with_payload(messages).select(parsed.alias("fields")).withColumns(decoded).drop("fields")
 
 
-def republish(predictions: DataFrame, topic: Topic, batch: Batch | None = None) -> int:
+def republish_predictions(predictions: DataFrame, topic: Topic, batch: Batch | None = None) -> int:
     """Publish every prediction, repeats and those without a wait too; return the number sent."""
     sent = topic.publish(encode_predictions(predictions), batch)
     log.info("republished %d predictions", sent)

@@ -1,21 +1,15 @@
 """Rankings, running totals and numbering that never sort a whole key in one task."""
 
-import json
 from collections.abc import Callable, Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railwait.operators.projection import union_all
-from railwait.sources.scratch import written
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input column.
 Total = tuple[Callable[[str], Column], str]
 
-# monotonically_increasing_id keeps the row's place within its partition in this many low bits.
-_PLACE_BITS = 33
-
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in this order, numbered from 1 in a leading ``position`` column."""
@@ -93,16 +87,3 @@ def with_rank(
     rows = rows.withColumn("_passed", passed).drop("_boundaries")
     ranked = with_running_totals(rows, [], ["_sort"], F.col("_passed"), {name: (F.sum, "_one")})
     return ranked.drop("_sort", "_one", "_passed")
-
-
-def with_sequence(rows: DataFrame, name: str, path: str) -> DataFrame:
-    """Number the rows from 0 without gaps in the order they come, with no shuffle.
-
-    They are first stored at ``path``, which pins each row to its number if tasks are repeated.
-    """
-    stored, _ = written(rows.withColumn("_id", F.monotonically_increasing_id()), path)
-    task = F.shiftright("_id", _PLACE_BITS).cast("int")
-    sizes = dict(stored.groupBy(task).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[task]
-    return stored.withColumn(name, start + F.col("_id") % (1 << _PLACE_BITS)).drop("_id")

@@ -6,6 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railwait.functions.constants import constant
 from railwait.operators.graph import connected_components
 from railwait.operators.projection import union_all
 from railwait.sources.scratch import checkpointed
@@ -51,7 +52,7 @@ def _touching_cubes(points: DataFrame, chord: float) -> DataFrame:
         _vector(*(F.min(F.col("point")[axis]) for axis in _AXES)).alias("low"),
         _vector(*(F.max(F.col("point")[axis]) for axis in _AXES)).alias("high"),
     )
-    steps = F.from_json(F.lit(str([list(step) for step in _NEIGHBOUR_STEPS])), "array<array<int>>")
+    steps = constant(_NEIGHBOUR_STEPS, "array<array<int>>")
     other_cube = _vector(*(F.col("cube")[axis] + F.col("step")[n] for n, axis in enumerate(_AXES)))
     neighbours = (
         cubes.withColumn("step", F.explode(steps))

@@ -6,12 +6,12 @@ signature keeps five sixths of the text, a common ending such as "Station" forms
 A text has the same number of signatures whatever its length.
 """
 
-import json
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railwait.functions.constants import constant
 from railwait.functions.numbers import quotient
 
 MAX_EDITS = 2
@@ -45,7 +45,7 @@ def close_spellings(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def _each(pairs: list[tuple[int, int]]) -> Column:
-    return F.explode(F.from_json(F.lit(json.dumps(pairs)), "array<array<int>>"))
+    return F.explode(constant(pairs, "array<array<int>>"))
 
 
 def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:

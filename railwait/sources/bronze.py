@@ -12,7 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
-from railwait.functions.file_names import RAW_GLOB, base_name, lineage_parts
+from railwait.functions.file_names import (
+    JSON_SUFFIX,
+    RAW_PREFIX,
+    base_name,
+    is_raw_name,
+    lineage_parts,
+)
 from railwait.operators.projection import with_costly_columns
 from railwait.sources.files import list_files, with_content
 from railwait.sources.parquet import read_parquet_or_empty, stream_parquet
@@ -20,40 +26,54 @@ from railwait.sources.parquet import read_parquet_or_empty, stream_parquet
 LAYOUTS = ("files", "archive", "records")
 
 _TABLE_SCHEMAS = {"archive": schemas.BRONZE_FILES, "records": schemas.BRONZE}
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _AS_FILES = {"record_name": "file_name", "consumed_at": "modified_at", "payload": "content"}
 
 
-def read_bronze(spark: SparkSession, path: str, layout: str = "records") -> DataFrame:
-    """The whole raw layer; one that does not exist yet is empty."""
+def read_bronze(
+    spark: SparkSession, path: str, layout: str = "records", prefix: str = RAW_PREFIX
+) -> DataFrame:
+    """All raw files of a layer; one that does not exist yet is empty.
+
+    Files that another collector named with its own ``prefix`` are shown under the usual one.
+    """
     if layout == "files":
-        return _as_files(with_content(list_files(spark, {"bronze": path}, recursive=False)))
-    return _as_files(read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout]))
+        listing = list_files(spark, {"bronze": path}, recursive=False)
+        return _as_files(with_content(_named(listing, prefix)))
+    return _named(_as_files(read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout])), prefix)
 
 
 def stream_bronze(
-    spark: SparkSession, path: str, layout: str = "records", files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    layout: str = "records",
+    prefix: str = RAW_PREFIX,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The raw layer as a stream of newly landed files."""
+    """Like :func:`read_bronze`, but as a stream of newly landed files."""
     if layout != "files":
-        return _as_files(stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch))
-    reader = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("pathGlobFilter", RAW_GLOB)
-    )
+        rows = stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch)
+        return _named(_as_files(rows), prefix)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path).select(
+    files = reader.load(path, pathGlobFilter=f"{prefix}*{JSON_SUFFIX}").select(
         base_name("path").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("content"),
     )
+    return _named(files, prefix)
 
 
 def _as_files(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(_AS_FILES).select(*_AS_FILES.values())
 
 
+def _named(files: DataFrame, prefix: str) -> DataFrame:
+    usual_name = F.overlay("file_name", F.lit(RAW_PREFIX), 1, len(prefix))
+    return files.where(is_raw_name(F.col("file_name"), prefix)).withColumn("file_name", usual_name)
+
+
 def with_lineage(files: DataFrame) -> DataFrame:
     """Add ``consumed_at``, ``msg_partition`` and ``msg_offset`` from the name: all or none."""
     parts = lineage_parts(F.col("file_name"))

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from railwait.errors import JobFailed
 from railwait.sources.parquet import read_parquet, replace_parquet
 from railwait.sources.storage import Location, OwnFolders
 
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Location:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+            raise JobFailed(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="railwait-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

@@ -3,17 +3,15 @@
 from dataclasses import dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
-from railwait.functions.json_text import is_valid_json, stripped
-from railwait.functions.numbers import quotient
-from railwait.operators.ordering import with_sequence
+from railwait.functions.constants import constant
+from railwait.functions.json_text import is_valid_json, opens_with
 from railwait.operators.projection import with_costly_columns
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.parquet import stream_parquet
-from railwait.sources.scratch import temporary_folder
 from railwait.sources.storage import Location
 
 RAW_TOPIC = "arrivals_raw"
@@ -24,47 +22,55 @@ SKIPPED = "skipped"
 BAD_UTF8 = "bad_utf8"
 BAD_JSON = "bad_json"
 ERRORS = (BAD_UTF8, BAD_JSON)
+STATUSES = (OK, SKIPPED, *ERRORS)
+
+# monotonically_increasing_id counts a task's rows from zero, below this multiple of its number.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for one producer at a time."""
+    """A topic kept as Parquet files, for one producer at a time.
+
+    It has at most ``partitions`` partitions; by default, one per core of the cluster.
+    """
 
     spark: SparkSession
     path: str
     name: str = RAW_TOPIC
-    partitions: int = 4
+    partitions: int | None = None
 
     @property
     def _table(self) -> AppendTable:
         return AppendTable(self.spark, self.path, f"{schemas.TOPIC_MESSAGES}, origin string")
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
-        """Send rows of ``msg_value``, ``msg_timestamp`` and ``origin`` without a key.
+        """Send rows of ``msg_value``, ``msg_timestamp`` and ``origin``; return how many.
 
-        They are dealt to the partitions in turn and get the offsets after those already there.
-        A batch that was published before is not sent again. Returns the number sent.
+        Messages have no key, so each writing task feeds one partition and numbers its own rows,
+        in one pass and with no shuffle. A batch that was published before is not sent again.
         """
         batch = batch or Batch.fresh()
         if self._table.holds(batch):
             return 0
+        partitions = self.partitions or self.spark.sparkContext.defaultParallelism
+        place = F.monotonically_increasing_id() % _IDS_PER_TASK
+        envelopes = messages.coalesce(partitions).select(
+            (self._next_offsets(partitions)[F.spark_partition_id()] + place).alias("msg_offset"),
+            F.spark_partition_id().alias("msg_partition"),
+            F.lit(self.name).alias("topic"),
+            F.lit(None).cast("binary").alias("msg_key"),
+            "msg_value",
+            "msg_timestamp",
+            "origin",
+        )
+        return self._table.append(envelopes, batch)
+
+    def _next_offsets(self, partitions: int) -> Column:
         last = {}
         if Location(self.spark, self.path).names():
             last = dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect())
-        next_offsets = F.lit([last.get(number, -1) + 1 for number in range(self.partitions)])
-        partition = (F.col("place") % self.partitions).cast("int")
-        offset = next_offsets[partition] + quotient(F.col("place"), self.partitions)
-        with temporary_folder(self.spark, "outbox") as outbox:
-            envelopes = with_sequence(messages, "place", outbox).select(
-                offset.alias("msg_offset"),
-                partition.alias("msg_partition"),
-                F.lit(self.name).alias("topic"),
-                F.lit(None).cast("binary").alias("msg_key"),
-                "msg_value",
-                "msg_timestamp",
-                "origin",
-            )
-            return self._table.append(envelopes, batch)
+        return constant([last.get(number, -1) + 1 for number in range(partitions)], "array<bigint>")
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -149,9 +155,9 @@ def with_status(messages: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("msg_value").isNull() | (F.length("msg_value") == 0), SKIPPED)
         .when(payload.isNull(), BAD_UTF8)
-        .when(stripped(payload) == "null", SKIPPED)
-        .when(is_valid_json(payload), OK)
-        .otherwise(BAD_JSON)
+        .when(~is_valid_json(payload), BAD_JSON)
+        .when(opens_with(payload, "null"), SKIPPED)
+        .otherwise(OK)
     )
     return with_costly_columns(with_payload(messages), status=status)
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from railwait.jobs.transform import gold_rows
-from railwait.streaming.runner import start
+from railwait.streaming.runner import EVERY_CYCLE, start
 
 
 def refresh_gold(
-    files: DataFrame, gold: str, progress: str, every: str | None = "2 minutes"
+    files: DataFrame, gold: str, progress: str, every: str | None = EVERY_CYCLE
 ) -> StreamingQuery:
     """Append each new file's rows to gold exactly once.
 

@@ -106,7 +106,7 @@ def _join_sessions(sessions: DataFrame, *within: Column) -> DataFrame:
     return fused.select("line_name", "started_at", "ended_at", "polls", "records")
 
 
-def session_table(spark: SparkSession, output: str) -> MergedTable:
+def _session_table(spark: SparkSession, output: str) -> MergedTable:
     """One row per session. Fusing hour by hour first keeps a busy line's polls out of one task."""
 
     def merge(sessions: DataFrame) -> DataFrame:
@@ -115,13 +115,18 @@ def session_table(spark: SparkSession, output: str) -> MergedTable:
     return MergedTable(spark, f"{output}/sessions", SESSIONS, merge)
 
 
+def read_sessions(spark: SparkSession, output: str) -> DataFrame:
+    """The current result of :func:`feed_sessions`, each line's open session included."""
+    return _session_table(spark, output).read()
+
+
 def feed_sessions(
     predictions: DataFrame, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep each line's spells of continuous reporting. A late poll may join two of them."""
     spark = predictions.sparkSession
     poll = ["line_name", "ingested_at"]
-    sessions = session_table(spark, output)
+    sessions = _session_table(spark, output)
     known = MergedTable(
         spark, f"{output}/polls", POLLS, lambda rows: rows.distinct(), utc_date("ingested_at")
     )

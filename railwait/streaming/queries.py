@@ -53,14 +53,14 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's spells of continuous reporting."""
     output, progress = _output_and_progress(spark)
     lines.feed_sessions(stream_table(spark, data_dir, "predictions"), output, progress)
-    return lines.session_table(spark, output).read()
+    return lines.read_sessions(spark, output)
 
 
 def stream_next_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line and station's newest next-train time."""
     output, progress = _output_and_progress(spark)
     trains.next_train_board(stream_table(spark, data_dir, "predictions"), output, progress)
-    return trains.board_table(spark, output).read()
+    return trains.read_board(spark, output)
 
 
 def stream_due_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

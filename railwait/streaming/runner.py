@@ -9,6 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from railwait.sources.batches import Batch
 from railwait.sources.storage import Location
 
+# The usual periods: the pipeline's own cycle, and that of what people watch.
+EVERY_CYCLE = "2 minutes"
+LIVE = "10 seconds"
+
 
 def start(writer: DataStreamWriter, progress: str, every: str | None = None) -> StreamingQuery:
     """Run at the given period in the background, or else drain the source before returning."""

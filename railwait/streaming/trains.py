@@ -38,15 +38,20 @@ def _next_trains(rows: DataFrame) -> DataFrame:
     )
 
 
-def board_table(spark: SparkSession, path: str) -> MergedTable:
-    return MergedTable(spark, path, BOARD, _next_trains)
+def _board_table(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, output, BOARD, _next_trains)
+
+
+def read_board(spark: SparkSession, output: str) -> DataFrame:
+    """The current result of :func:`next_train_board`."""
+    return _board_table(spark, output).read()
 
 
 def next_train_board(
     predictions: DataFrame, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each line and station's next train. A late row never replaces a newer one."""
-    board = board_table(predictions.sparkSession, output)
+    board = _board_table(predictions.sparkSession, output)
     rows = where_filled(predictions, "line_name", "station", "seconds").select(
         *APPROACH, "seconds", F.col("ingested_at").alias("as_of")
     )

@@ -21,7 +21,7 @@ from railwait.sources.gold import with_wait
 from railwait.sources.parquet import replace_parquet
 from railwait.sources.scratch import temporary_folder, written
 from railwait.sources.topic import with_payload
-from railwait.streaming.runner import run_batches
+from railwait.streaming.runner import LIVE, run_batches
 
 SCOREBOARD = (
     "scope string, station string, arrivals bigint, located_arrivals bigint, avg_wait_min double, "
@@ -70,7 +70,7 @@ def live_views(
     stations: DataFrame,
     output: str,
     progress: str,
-    every: str | None = "10 seconds",
+    every: str | None = LIVE,
 ) -> StreamingQuery:
     """Keep every dashboard panel and the ``scoreboard`` current under ``output``.
 
