@@ -1,27 +1,38 @@
 """Finding the named queries, and the SQL that states their results."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_PACKAGES = [f"railwait.{name}" for name in ("jobs", "plans", "audits", "streaming", "models")]
+_PACKAGES = tuple(f"railwait.{name}" for name in ("jobs", "plans", "audits", "streaming", "models"))
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"{package}.queries") for package in _PACKAGES]
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that the module itself defines for others, in the order of definition."""
     return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_")
     }
 
 
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).partition("\n")[0]
+
+
+def named_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
+    """The public functions of every package's ``queries`` module."""
+    modules = (import_module(f"{package}.queries") for package in packages)
+    return {name: query for module in modules for name, query in public_functions(module).items()}
+
+
 def sql_definitions() -> dict[str, str]:
     """Plain DuckDB SQL for each query with one right answer, from the packages' ``sql`` folders."""
     folders = [resources.files(package) / "sql" for package in _PACKAGES]

@@ -1,0 +1,303 @@
+"""Every job as a function of storage locations, for the command line or a scheduler's task."""
+
+from collections.abc import Iterable
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from railwait import schemas
+from railwait.audits.lake import folder_health, scan_layers
+from railwait.catalog import named_queries
+from railwait.errors import JobFailed
+from railwait.functions.file_names import RAW_PREFIX
+from railwait.jobs import bronze_upkeep, incremental
+from railwait.jobs.consume import MAX_ERRORS, DrainCounts, drain_topic, malformed_messages
+from railwait.jobs.dashboard import refresh_dashboard
+from railwait.jobs.export import export_gold
+from railwait.jobs.fetch import ARCHIVE_SCHEMES, TIMEOUT_SECONDS, WEB_SCHEMES, fetch_snapshots
+from railwait.jobs.history import extend_history
+from railwait.jobs.ingest import MAX_FAILURES, IngestCounts, ingest_new_snapshots
+from railwait.jobs.pipeline import run_cycle
+from railwait.jobs.republish import republish_predictions
+from railwait.jobs.transform import (
+    TransformCounts,
+    deduplicated_gold,
+    rebuild_gold,
+    rejected_records,
+)
+from railwait.jobs.upload import UploadCounts, ship_gold, upload_exports
+from railwait.plans.waits import preview
+from railwait.sources.bronze import read_bronze, stream_bronze
+from railwait.sources.gold import read_gold
+from railwait.sources.parquet import read_parquet, replace_parquet, stream_parquet
+from railwait.sources.stations import read_stations
+from railwait.sources.topic import open_topic, with_status
+from railwait.streaming import delivery, lines, trains, views
+from railwait.streaming.gold import refresh_gold
+from railwait.streaming.runner import EVERY_CYCLE, LIVE
+
+# Each streaming job with the inputs it takes and its usual period.
+STREAMS = {
+    "gold": (refresh_gold, ["bronze"], EVERY_CYCLE),
+    "history": (extend_history, ["bronze"], EVERY_CYCLE),
+    "views": (views.live_views, ["predictions", "stations"], LIVE),
+    "bands": (views.map_bands, ["topic", "stations"], LIVE),
+    "board": (trains.next_train_board, ["predictions"], LIVE),
+    "alerts": (trains.due_alerts, ["predictions"], LIVE),
+    "windows": (lines.windowed_waits, ["predictions"], EVERY_CYCLE),
+    "sessions": (lines.feed_sessions, ["predictions"], EVERY_CYCLE),
+    "unique": (delivery.deduplicate, ["topic"], LIVE),
+    "landings": (delivery.landing_check, ["topic", "bronze"], EVERY_CYCLE),
+}
+
+# These folders hold several versions, so a plain Parquet reader cannot read them.
+UPDATED_TABLES = {
+    "latest": incremental.read_latest,
+    "daily": incremental.read_daily_stats,
+    "board": trains.read_board,
+    "windows": lines.read_windows,
+    "sessions": lines.read_sessions,
+    "landings": delivery.read_landings,
+}
+
+
+def fetch(
+    spark: SparkSession,
+    endpoints: str,
+    snapshots: str,
+    *,
+    timeout: float = TIMEOUT_SECONDS,
+    archive: bool = False,
+) -> dict:
+    """Poll every endpoint once and store the responses and failures."""
+    urls = read_parquet(spark, endpoints, schemas.FEED_ENDPOINTS)
+    schemes = ARCHIVE_SCHEMES if archive else WEB_SCHEMES
+    responses = fetch_snapshots(urls, snapshots, timeout=timeout, schemes=schemes)
+    counts = responses.agg(F.count("status").alias("answered"), F.count("error").alias("failed"))
+    return counts.first().asDict()
+
+
+def ingest(
+    spark: SparkSession,
+    snapshots: str,
+    topic: str,
+    journal: str,
+    *,
+    max_failures: int = MAX_FAILURES,
+) -> IngestCounts:
+    """Publish the predictions in the new feed responses.
+
+    Fails if there were responses and every one of them failed.
+    """
+    counts = ingest_new_snapshots(snapshots, open_topic(spark, topic), journal, max_failures)
+    if counts.runs and counts.failed_runs == counts.runs:
+        raise JobFailed(f"every run failed, see {journal}: {counts}")
+    return counts
+
+
+def consume(
+    spark: SparkSession,
+    topic: str,
+    bronze: str,
+    progress: str,
+    *,
+    quarantine: str | None = None,
+    max_errors: int | None = MAX_ERRORS,
+    batch_limit: int | None = None,
+) -> DrainCounts:
+    """Drain the topic into the raw layer. Fails if the error budget is exceeded."""
+    source = open_topic(spark, topic)
+    return drain_topic(
+        source, bronze, progress, quarantine, max_errors=max_errors, batch_limit=batch_limit
+    )
+
+
+def transform(
+    spark: SparkSession,
+    bronze: str,
+    gold: str,
+    *,
+    layout: str = "records",
+    prefix: str = RAW_PREFIX,
+    quarantine: str | None = None,
+) -> TransformCounts:
+    """Rebuild gold from the whole raw layer."""
+    files = read_bronze(spark, bronze, layout, prefix)
+    if quarantine:
+        replace_parquet(rejected_records(files), quarantine)
+    return rebuild_gold(files, gold)
+
+
+def analyze(spark: SparkSession, gold: str) -> DataFrame:
+    """Show gold's size beside ten of its rows."""
+    return preview(read_gold(spark, gold))
+
+
+def cycle(
+    spark: SparkSession,
+    snapshots: str,
+    lake: str,
+    *,
+    topic: str | None = None,
+    max_errors: int | None = MAX_ERRORS,
+) -> tuple[dict, DataFrame]:
+    """Run ingest, consume, transform and report in order. After a failure, just run it again."""
+    done = run_cycle(spark, snapshots, lake, topic and open_topic(spark, topic), max_errors)
+    counts = {"ingest": done.ingest, "consume": done.consume, "transform": done.transform}
+    return counts, done.report
+
+
+def dashboard(spark: SparkSession, gold: str, stations: str, output: str) -> None:
+    """Store the data behind every dashboard panel."""
+    refresh_dashboard(read_gold(spark, gold), read_stations(spark, stations), output)
+
+
+def export(spark: SparkSession, gold: str, staging: str, *, files: int | None = None) -> dict:
+    """Stage gold as JSON files, in place of the previous export."""
+    return {"files": len(export_gold(read_gold(spark, gold), staging, files))}
+
+
+def upload(
+    spark: SparkSession, staging: str, target: str, *, clock: datetime | None = None
+) -> UploadCounts:
+    """Copy new staged exports to dated keys. Fails, after trying them all, if some are left."""
+    return _all_uploaded(upload_exports(spark, staging, target, clock and F.lit(clock)))
+
+
+def ship(
+    spark: SparkSession,
+    gold: str,
+    staging: str,
+    target: str,
+    *,
+    files: int | None = None,
+    clock: datetime | None = None,
+) -> UploadCounts:
+    """Export gold, upload it, and remove the export once all of it has arrived."""
+    rows = read_gold(spark, gold)
+    return _all_uploaded(ship_gold(rows, staging, target, files, clock and F.lit(clock)))
+
+
+def _all_uploaded(counts: UploadCounts) -> UploadCounts:
+    if counts.failed:
+        raise JobFailed(f"some files are left for the next upload: {counts}")
+    return counts
+
+
+def health(spark: SparkSession, bronze: str, staging: str, gold: str) -> DataFrame:
+    """Report what the layers' folders hold and whether the raw files parse."""
+    return folder_health(spark, bronze, staging, gold)
+
+
+def scan(
+    spark: SparkSession, layers: Iterable[tuple[str, str]], *, output: str | None = None
+) -> DataFrame | dict:
+    """List the files in any set of layer folders, and the layers that are missing."""
+    return _shown_or_stored(scan_layers(spark, dict(layers)), output)
+
+
+def query(
+    spark: SparkSession, name: str, data_dir: str, *, output: str | None = None
+) -> DataFrame | dict:
+    """Run a named query on a data folder; show its first rows, or store them all."""
+    queries = named_queries()
+    if name not in queries:
+        raise JobFailed(f"there is no query called {name}")
+    return _shown_or_stored(queries[name](spark, data_dir), output)
+
+
+def _shown_or_stored(rows: DataFrame, output: str | None) -> DataFrame | dict:
+    return rows if output is None else {"rows": replace_parquet(rows, output)}
+
+
+def compact(
+    spark: SparkSession,
+    bronze: str,
+    output: str,
+    *,
+    layout: str = "files",
+    prefix: str = RAW_PREFIX,
+) -> dict:
+    """Pack a raw layer of one file per message into a date-partitioned table."""
+    files = read_bronze(spark, bronze, layout, prefix)
+    return {"added": bronze_upkeep.compact_files(files, output)}
+
+
+def dedupe(spark: SparkSession, bronze: str, gold: str, *, layout: str = "records") -> dict:
+    """Rebuild gold with each message counted once."""
+    return {"rows": replace_parquet(deduplicated_gold(read_bronze(spark, bronze, layout)), gold)}
+
+
+def backfill(
+    spark: SparkSession, bronze: str, topic: str, output: str, *, layout: str = "records"
+) -> dict:
+    """Keep one sound copy of each message, taking from the topic what the raw layer lacks."""
+    loaded = bronze_upkeep.load_sound_files(read_bronze(spark, bronze, layout), output)
+    inserted = bronze_upkeep.backfill_from_topic(open_topic(spark, topic).read(), output)
+    return {"from_bronze": loaded, "from_topic": inserted}
+
+
+def malformed(spark: SparkSession, topic: str, quarantine: str) -> dict:
+    """Quarantine every undecodable message that the topic still holds."""
+    messages = with_status(open_topic(spark, topic).read())
+    return {"rows": replace_parquet(malformed_messages(messages), quarantine)}
+
+
+def republish(spark: SparkSession, predictions: str, topic: str) -> dict:
+    """Publish the stored predictions again, to seed a new topic or consumer."""
+    rows = read_parquet(spark, predictions, schemas.PREDICTIONS)
+    return {"sent": republish_predictions(rows, open_topic(spark, topic))}
+
+
+def update_latest(spark: SparkSession, predictions: str, output: str, *, batches: int = 1) -> None:
+    """Bring the table of each approach's newest prediction up to date."""
+    rows = read_parquet(spark, predictions, schemas.PREDICTIONS)
+    table = incremental.latest_table(spark, output)
+    incremental.catch_up(table, rows, incremental.latest_changes, batches)
+
+
+def update_daily(spark: SparkSession, predictions: str, output: str, *, batches: int = 1) -> None:
+    """Bring the daily wait totals up to date, folding late rows into their own day."""
+    rows = read_parquet(spark, predictions, schemas.PREDICTIONS)
+    table = incremental.daily_table(spark, output)
+    incremental.catch_up(table, rows, incremental.daily_changes, batches)
+
+
+def stream(
+    spark: SparkSession,
+    job: str,
+    output: str,
+    progress: str,
+    *,
+    topic: str | None = None,
+    bronze: str | None = None,
+    predictions: str | None = None,
+    stations: str | None = None,
+    layout: str = "records",
+    prefix: str = RAW_PREFIX,
+    batch_limit: int | None = None,
+    every: str | None = None,
+    once: bool = False,
+) -> StreamingQuery:
+    """Keep a result table current from the inputs that the streaming job needs."""
+    start, needs, usual_period = STREAMS[job]
+    given = {"topic": topic, "bronze": bronze, "predictions": predictions, "stations": stations}
+    if any(given[name] is None for name in needs):
+        raise JobFailed(f"the {job} stream needs {' and '.join(f'--{name}' for name in needs)}")
+    readers = {
+        "topic": lambda: open_topic(spark, topic).stream(batch_limit),
+        "bronze": lambda: stream_bronze(spark, bronze, layout, prefix, batch_limit),
+        "predictions": lambda: stream_parquet(spark, predictions, schemas.PREDICTIONS, batch_limit),
+        "stations": lambda: read_stations(spark, stations),
+    }
+    period = None if once else every or usual_period
+    return start(*(readers[name]() for name in needs), output, progress, period)
+
+
+def read(
+    spark: SparkSession, table: str, folder: str, *, output: str | None = None
+) -> DataFrame | dict:
+    """Show the current version of a table that is updated in place, or store it as Parquet."""
+    return _shown_or_stored(UPDATED_TABLES[table](spark, folder), output)
