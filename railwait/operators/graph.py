@@ -59,7 +59,7 @@ def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     """Replace a column's nodes by what they merged into. Adaptive execution splits hubs."""
     names = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
     joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).drop("_merged")
+    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
 
 
 def shortest_paths(

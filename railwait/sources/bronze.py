@@ -39,8 +39,9 @@ def read_bronze(
     """
     if layout == "files":
         listing = list_files(spark, {"bronze": path}, recursive=False)
-        return _as_files(with_content(_named(listing, prefix)))
-    return _named(_as_files(read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout])), prefix)
+        return with_content(_named(listing, prefix)).select(*_AS_FILES.values())
+    rows = read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout])
+    return _named(_as_files(rows, layout), prefix)
 
 
 def stream_bronze(
@@ -53,8 +54,10 @@ def stream_bronze(
     """Like :func:`read_bronze`, but as a stream of newly landed files."""
     if layout != "files":
         rows = stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch)
-        return _named(_as_files(rows), prefix)
+        return _named(_as_files(rows, layout), prefix)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    # Spark would otherwise take a new file's name for a pattern, and miss one with brackets.
+    reader = reader.option("__globPaths__", False)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(path, pathGlobFilter=f"{prefix}*{JSON_SUFFIX}").select(
@@ -65,8 +68,11 @@ def stream_bronze(
     return _named(files, prefix)
 
 
-def _as_files(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed(_AS_FILES).select(*_AS_FILES.values())
+def _as_files(rows: DataFrame, layout: str) -> DataFrame:
+    """A table of another layout reads as all NULL, which must not pass for an empty layer."""
+    wrong_layout = F.raise_error(f"the raw layer is not in the {layout} layout")
+    files = rows.withColumnsRenamed(_AS_FILES).select(*_AS_FILES.values())
+    return files.withColumn("file_name", F.coalesce("file_name", wrong_layout))
 
 
 def _named(files: DataFrame, prefix: str) -> DataFrame:

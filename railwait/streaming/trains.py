@@ -85,6 +85,14 @@ def due_alerts(
         )
     )
     alerts = alert_table(predictions.sparkSession, output)
+
+    def append(new: DataFrame, batch: Batch) -> None:
+        if alerts.holds(batch):
+            # Spark saves a batch's state only while computing its rows, also in a replay.
+            new.write.format("noop").mode("append").save()
+        else:
+            alerts.append(new, batch)
+
     with session_settings(predictions.sparkSession, _STATE_ON_DISK):
-        new = approaches.where("is_new").drop("is_new")
-        return run_batches(new, alerts.append, progress, every, "update")
+        first_due = approaches.where("is_new").drop("is_new")
+        return run_batches(first_due, append, progress, every, "update")

@@ -1,8 +1,12 @@
 """Building small tables, and comparing Spark's results with DuckDB's."""
 
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
@@ -10,7 +14,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +40,7 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -63,7 +69,7 @@ def write_rows(path: Path | str, rows: Iterable[Sequence | dict], schema: str) -
     pq.write_table(_arrow_table(rows, schema), path)
 
 
-def prediction(arrival_id="a", line_name="Red", station="Quay", seconds=60, polled=0, **more) -> dict:
+def prediction(arrival_id="a", line_name="Red", station="Quay", seconds=60, polled=0, **more):
     """A predictions row, polled that many seconds after ``START`` and stored ten seconds later."""
     return {
         "arrival_id": arrival_id,
@@ -77,6 +83,42 @@ def prediction(arrival_id="a", line_name="Red", station="Quay", seconds=60, poll
     }
 
 
+def message(offset: int, value: str | bytes | None, partition: int = 0, sent: float = 0) -> tuple:
+    """A delivery from the topic, made that many seconds after ``START``."""
+    encoded = value.encode() if isinstance(value, str) else value
+    return offset, partition, "raw", None, encoded, at(sent)
+
+
+def snapshot(snapshot_id: int, body: object, status: int = 200, fetched: float = 0) -> tuple:
+    """A feed response. A body that is not text yet is written as JSON."""
+    text = body if isinstance(body, str) else json.dumps(body)
+    return snapshot_id, "feed/red", at(fetched), status, text, None
+
+
+def record(seconds: object = 60, **more) -> dict:
+    """A prediction as the feed words it."""
+    return {"id": "a", "lineName": "Red", "stationName": "Quay", "timeToStation": seconds, **more}
+
+
+def evaluate(function: Callable[[Column], Column], data_type: str, values: Iterable) -> list:
+    """A column function's results for the values, in their order."""
+    rows = table(([value] for value in values), f"value {data_type}")
+    return rows.select(function(F.col("value"))).toArrow().column(0).to_pylist()
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    return plan.getvalue()
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Leave a checkpoint as a crash would that came just after the last batch was written."""
+    last = max(int(file.name) for file in (progress / "commits").glob("[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (progress / "commits" / name).unlink(missing_ok=True)
+
+
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact columns first, so that rounding in the others cannot reorder rows."""
 
@@ -121,3 +163,20 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = database(data_dir).sql(sql)
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+def groups_of(labelled: Iterable[tuple]) -> set[frozenset]:
+    """The members that share a label, from pairs of member and label."""
+    members = defaultdict(set)
+    for member, label in labelled:
+        members[label].add(member)
+    return set(map(frozenset, members.values()))
+
+
+def linked_groups(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of the links, by brute force."""
+    groups = set()
+    for link in map(frozenset, links):
+        touched = {group for group in groups if group & link}
+        groups = groups - touched | {link.union(*touched)}
+    return groups
