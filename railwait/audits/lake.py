@@ -74,13 +74,12 @@ def health(bronze: DataFrame, staging: DataFrame, gold: DataFrame) -> DataFrame:
     raw = bronze.select(size, kind.alias("kind"))
     kinds = {metric: F.count_if(F.col("kind") == name) for metric, name in _KIND_METRICS.items()}
     parquet_size = F.when(F.col("file_path").endswith(".parquet"), size)
+    parquet = {"parquet_files": F.count(parquet_size), "parquet_bytes": _total(parquet_size)}
     return union_all(
         [
             metrics("bronze", raw, json_files=F.count("kind"), **kinds),
             metrics("staging", staging),
-            metrics(
-                "gold", gold, parquet_files=F.count(parquet_size), parquet_bytes=_total(parquet_size)
-            ),
+            metrics("gold", gold, **parquet),
         ]
     )
 

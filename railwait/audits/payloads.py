@@ -38,9 +38,8 @@ def profile(files: DataFrame, max_keys: int = 10) -> DataFrame:
         files.where(F.col("file_name").endswith(JSON_SUFFIX))
         .withColumn("kind", root_kind(content))
         .withColumn("keys", F.coalesce(F.json_object_keys(sample), F.array()))
-        .select(
-            "file_name", "kind", size.alias("n_items"), F.slice("keys", 1, max_keys).alias("first_keys")
-        )
+        .withColumn("first_keys", F.slice("keys", 1, max_keys))
+        .select("file_name", "kind", size.alias("n_items"), "first_keys")
     )
 
 

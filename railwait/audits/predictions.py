@@ -70,13 +70,19 @@ def unlocated_stations(predictions: DataFrame, stations: DataFrame) -> DataFrame
     share = F.col("arrivals") / gold.agg(F.count("*")).scalar()
     looked_up = seen.join(stations.withColumn("is_listed", F.lit(True)), "station", "left")
     return looked_up.where(~has_coordinates()).select(
-        "station", reason.alias("reason"), "arrivals", share.alias("share"), "first_seen", "last_seen"
+        "station",
+        reason.alias("reason"),
+        "arrivals",
+        share.alias("share"),
+        "first_seen",
+        "last_seen",
     )
 
 
 def name_repairs(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """For each unlisted spelling, the closest listed station within two edits, if there is one."""
-    used = where_filled(predictions, "station").groupBy("station").agg(F.count("*").alias("records"))
+    named = where_filled(predictions, "station")
+    used = named.groupBy("station").agg(F.count("*").alias("records"))
     unlisted = used.join(stations, "station", "left_anti")
     unlisted = checkpointed(unlisted.withColumn("spelling", normalised_name(F.col("station"))))
     listed = stations.groupBy(normalised_name(F.col("station")).alias("name"))

@@ -18,17 +18,37 @@ from railwait.sources.topic import ERRORS, OK, SKIPPED, storable, with_status
 # A partition is scanned in ranges of this many offsets, so its size does not matter.
 _OFFSETS_PER_BLOCK = 262_144
 
+_OFFSETS_AT_THE_START = 1_000
+_GREATEST_OFFSET = 2**63 - 1
+
 
 def preview(messages: DataFrame, count: int = 5) -> DataFrame:
-    """The line and station of the first storable messages; ``N/A`` where there is no such key."""
+    """The line and station of the first storable messages; ``N/A`` where there is no such key.
+
+    They nearly always lie at the very start of the topic. All of it is parsed only if they don't.
+    """
+    start = messages.select(*POSITION).orderBy(*POSITION).first()
+    if start is not None:
+        last_offset = min(start["msg_offset"] + _OFFSETS_AT_THE_START, _GREATEST_OFFSET)
+        is_first_partition = F.col("msg_partition") == start["msg_partition"]
+        head = messages.where(is_first_partition & (F.col("msg_offset") <= last_offset))
+        found = checkpointed(_first_storable(head, count))
+        if found.count() == count:
+            return found
+    return _first_storable(messages, count)
+
+
+def _first_storable(messages: DataFrame, count: int) -> DataFrame:
     fields = F.col("fields")
-    parsed = storable(messages).withColumn(
-        "fields", parse_object(F.col("payload"), "map<string,string>")
-    )
-    shown = parsed.select(
-        *POSITION,
-        field_or(fields, "lineName", "N/A").alias("line_name"),
-        field_or(fields, "stationName", "N/A").alias("station"),
+    parsed = parse_object(F.col("payload"), "map<string,string>")
+    shown = (
+        storable(messages)
+        .withColumn("fields", parsed)
+        .select(
+            *POSITION,
+            field_or(fields, "lineName", "N/A").alias("line_name"),
+            field_or(fields, "stationName", "N/A").alias("station"),
+        )
     )
     return top_rows(shown.distinct(), POSITION, count)
 
@@ -90,7 +110,8 @@ def consumer_lag(messages: DataFrame, files: DataFrame) -> DataFrame:
 def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
     """The fate of every position that the topic or the raw layer knows."""
     delivered = with_status(messages).select(*POSITION, (F.col("status") == OK).alias("storable"))
-    landed = positioned_files(files).select(*POSITION, is_valid_json(F.col("content")).alias("valid"))
+    is_valid = is_valid_json(F.col("content"))
+    landed = positioned_files(files).select(*POSITION, is_valid.alias("valid"))
     positions = (
         union_all([delivered, landed])
         .groupBy(*POSITION)

@@ -11,7 +11,7 @@ JSON_SUFFIX = ".json"
 
 EXPORT_GLOB = f"{EXPORT_PREFIX}*{JSON_SUFFIX}"
 
-_LINEAGE = rf"\A{RAW_PREFIX}(\d{{8}}T\d{{12}})_p(\d+)_o(\d+)\.json\z"
+_LINEAGE = rf"\A{RAW_PREFIX}\d{{8}}T\d{{12}}_p\d+_o\d+\.json\z"
 
 
 def is_raw_name(name: Column, prefix: str = RAW_PREFIX) -> Column:
@@ -39,15 +39,21 @@ def record_name(consumed_at: Column, partition: Column, offset: Column) -> Colum
     )
 
 
+def is_record_name(name: Column) -> Column:
+    return name.rlike(_LINEAGE)
+
+
 def lineage_parts(name: Column) -> dict[str, Column]:
-    """The three parts of a :func:`record_name`, each NULL where it is missing or out of range."""
-    time, partition, offset = (F.regexp_extract(name, _LINEAGE, group) for group in (1, 2, 3))
+    """The three parts of a :func:`record_name`, each NULL where it is out of range."""
+
+    def between(start: str, end: str) -> Column:
+        return F.substring_index(F.substring_index(name, start, -1), end, 1)
+
+    time = F.concat(between(RAW_PREFIX, "_"), F.lit("Z"))
     return {
-        "consumed_at": F.try_to_timestamp(
-            F.concat(time, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmssSSSSSSX")
-        ),
-        "msg_partition": partition.try_cast("int"),
-        "msg_offset": offset.try_cast("bigint"),
+        "consumed_at": F.try_to_timestamp(time, F.lit("yyyyMMdd'T'HHmmssSSSSSSX")),
+        "msg_partition": between("_p", "_").try_cast("int"),
+        "msg_offset": between("_o", ".").try_cast("bigint"),
     }
 
 

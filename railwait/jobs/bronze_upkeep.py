@@ -9,7 +9,7 @@ from railwait import schemas
 from railwait.functions.clock import utc_date
 from railwait.functions.file_names import is_raw_name
 from railwait.functions.json_text import is_valid_json
-from railwait.schemas import POSITION
+from railwait.schemas import POSITION, POSITION_SORT
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.bronze import positioned_files, with_lineage
 from railwait.sources.topic import storable
@@ -54,19 +54,19 @@ def message_table(spark: SparkSession, path: str) -> AppendTable:
 def load_sound_files(files: DataFrame, target: str) -> int:
     """Insert each new position's first valid file into the message table; return how many."""
     valid = positioned_files(files.where(is_valid_json(F.col("content"))))
-    first = valid.groupBy(*POSITION).agg(F.min_by("content", "file_name").alias("payload"))
+    first = valid.groupBy(*POSITION_SORT).agg(F.min_by("content", "file_name").alias("payload"))
     return _insert_missing(first, "bronze", target)
 
 
 def backfill_from_topic(messages: DataFrame, target: str) -> int:
     """Insert the storable messages that the message table lacks; return how many."""
-    once = storable(messages).groupBy(*POSITION).agg(F.any_value("payload").alias("payload"))
+    once = storable(messages).groupBy(*POSITION_SORT).agg(F.any_value("payload").alias("payload"))
     return _insert_missing(once, "topic", target)
 
 
 def _insert_missing(rows: DataFrame, source: str, target: str) -> int:
     table = message_table(rows.sparkSession, target)
-    missing = rows.join(table.read(), POSITION, "left_anti")
+    missing = rows.join(table.read(), POSITION_SORT, "left_anti")
     labelled = missing.select(*POSITION, F.lit(source).alias("source"), "payload")
     inserted = table.append(labelled, Batch.fresh())
     log.info("inserted %d messages from %s into %s", inserted, source, target)

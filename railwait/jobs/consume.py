@@ -3,7 +3,6 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,7 +13,6 @@ from railwait.errors import JobFailed
 from railwait.functions.clock import utc_date
 from railwait.functions.file_names import record_name
 from railwait.schemas import POSITION
-from railwait.session import run_together
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.topic import ERRORS, OK, SKIPPED, STATUSES, Topic, with_status
 from railwait.streaming.runner import run_batches
@@ -109,19 +107,18 @@ def drain_topic(
         if max_errors is not None and counts().errors > max_errors:
             raise ErrorBudgetExceeded(counts(), max_errors)
 
-    def store(messages: DataFrame, batch: Batch) -> None:
+    def consume(deliveries: DataFrame, batch: Batch) -> None:
+        check_budget()
+        messages = with_status(deliveries)
         if not records.holds(batch):
             statuses = Observation()
             tallies = (F.count_if(F.col("status") == name).alias(name) for name in STATUSES)
             records.append(bronze_records(messages.observe(statuses, *tallies), consumed_at), batch)
             seen.update(statuses.get)
-
-    def consume(deliveries: DataFrame, batch: Batch) -> None:
-        check_budget()
-        # Checking the values once per output is cheaper than caching them in between.
-        messages = with_status(deliveries)
-        set_aside = partial(rejects.append, malformed_messages(messages), batch)
-        run_together(spark, [partial(store, messages, batch), set_aside])
+            if not any(statuses.get[status] for status in ERRORS):
+                return
+        # Only a batch with errors, or a replayed one that may have had some, is read again.
+        rejects.append(malformed_messages(messages), batch)
 
     try:
         run_batches(topic.stream(batch_limit), consume, progress)

@@ -14,23 +14,34 @@ from railwait.operators.projection import union_all
 from railwait.plans import maps, waits
 from railwait.session import run_together
 from railwait.sources.parquet import replace_parquet
-from railwait.sources.scratch import temporary_folder, written
+from railwait.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
 PANELS = ("kpi", "map", "heatmap", "histogram", "busiest", "shortest", "next")
 
 
-def panel_tables(tally: DataFrame, markers: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """Every panel, from a :func:`~railwait.plans.waits.tally` and the rows to put on the map."""
+def panel_tables(
+    stations: DataFrame,
+    *,
+    totals: DataFrame,
+    counts: DataFrame,
+    nearest: DataFrame,
+    markers: DataFrame,
+) -> dict[str, DataFrame]:
+    """Every panel, each from the least that it needs of gold. Gold itself does for all four.
+
+    ``totals`` are its band totals and ``counts`` its wait counts. ``nearest`` holds at least the
+    rows with the smallest waits, and ``markers`` what is to go on the map.
+    """
     return {
-        "kpi": waits.summary(tally),
+        "kpi": waits.summary(totals),
         "map": maps.map_points(markers, stations),
-        "heatmap": maps.station_activity(tally, stations),
-        "histogram": waits.histogram(tally),
-        "busiest": waits.busiest_stations(tally),
-        "shortest": waits.shortest_mean_waits(tally),
-        "next": waits.next_arrivals(tally),
+        "heatmap": maps.station_activity(totals, stations),
+        "histogram": waits.histogram(counts),
+        "busiest": waits.busiest_stations(totals),
+        "shortest": waits.shortest_mean_waits(totals),
+        "next": waits.next_arrivals(nearest),
     }
 
 
@@ -54,12 +65,12 @@ def refresh_dashboard(
 ) -> None:
     """Recompute all panels from one state of gold.
 
-    Gold is scanned for the tally and for the map, which has a marker per row. Both scans read the
-    files that were listed when ``gold`` was opened, so the panels cannot mix two states.
+    Every scan reads the files that were listed when ``gold`` was opened, so the panels cannot mix
+    two states.
     """
-    with temporary_folder(gold.sparkSession, "tally") as folder:
-        tally, _ = written(waits.tally(gold), folder)
-        store_panels(panel_tables(tally, gold, stations), output, refreshed_at)
+    totals = checkpointed(waits.band_totals(gold))
+    panels = panel_tables(stations, totals=totals, counts=gold, nearest=gold, markers=gold)
+    store_panels(panels, output, refreshed_at)
 
 
 def panel_digest(spark: SparkSession, output: str) -> DataFrame:

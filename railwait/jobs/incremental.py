@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railwait.functions.clock import utc_date
 from railwait.functions.waits import minutes
 from railwait.operators.projection import where_filled
-from railwait.schemas import APPROACH
+from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.batches import Batch, MergedTable
 from railwait.sources.gold import with_wait
 
@@ -38,11 +38,12 @@ def latest_table(spark: SparkSession, path: str, max_pieces: int = 16) -> Merged
 
     def merge(rows: DataFrame) -> DataFrame:
         newest_then_least = F.struct(-F.unix_micros("ingested_at"), "seconds")
-        return rows.groupBy(*APPROACH).agg(
+        newest = rows.groupBy(*APPROACH_SORT).agg(
             F.max("ingested_at").alias("ingested_at"),
             F.min(newest_then_least)["seconds"].alias("seconds"),
             F.min("first_seen_at").alias("first_seen_at"),
         )
+        return newest.select(*APPROACH, "ingested_at", "seconds", "first_seen_at")
 
     return MergedTable(spark, path, LATEST, merge, max_pieces=max_pieces)
 

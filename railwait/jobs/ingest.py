@@ -100,7 +100,8 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
 
     The stamps replace members of the same names. All other members pass through.
     """
-    runs = with_costly_columns(snapshots.where(was_answered()), elements=object_texts(F.col("body")))
+    answered = snapshots.where(was_answered())
+    runs = with_costly_columns(answered, elements=object_texts(F.col("body")))
     taken = F.slice("elements", 1, _taken(_failures(max_failures), max_failures))
     elements = runs.withColumn("stamp", iso_text("fetched_at")).select(
         "snapshot_id", "fetched_at", "stamp", F.posexplode(taken).alias("place", "text")
@@ -124,8 +125,9 @@ def run_rejects(runs: DataFrame) -> DataFrame:
     """What assessed runs could not send: whole responses (no index) and single elements."""
 
     def reject(index: Column, reason: Column, content: Column) -> Column:
-        names = ("element_index", "reason", "content")
-        return F.struct(*(value.alias(name) for value, name in zip((index, reason, content), names)))
+        return F.struct(
+            index.alias("element_index"), reason.alias("reason"), content.alias("content")
+        )
 
     def failed_element(text: Column, place: Column) -> Column:
         entry = reject(place, F.lit("not_object"), F.coalesce(text, F.lit("null")))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from railwait.functions.clock import iso_text
 from railwait.functions.json_text import parse_object
+from railwait.operators.partitioning import on_all_cores
 from railwait.sources.batches import Batch
 from railwait.sources.topic import Topic, with_payload
 
@@ -46,6 +47,6 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
 
 def republish_predictions(predictions: DataFrame, topic: Topic, batch: Batch | None = None) -> int:
     """Publish every prediction, repeats and those without a wait too; return the number sent."""
-    sent = topic.publish(encode_predictions(predictions), batch)
+    sent = topic.publish(encode_predictions(on_all_cores(predictions)), batch)
     log.info("republished %d predictions", sent)
     return sent

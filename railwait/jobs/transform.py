@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railwait.functions.file_names import is_raw_name
 from railwait.functions.json_text import element_texts, integer_value, opens_with, parse_records
 from railwait.operators.projection import with_costly_columns
-from railwait.schemas import GOLD_COLUMNS, POSITION
+from railwait.schemas import GOLD_COLUMNS, POSITION, POSITION_SORT
 from railwait.sources.bronze import positioned_files
 from railwait.sources.gold import to_gold, with_wait, write_gold
 
@@ -99,5 +99,5 @@ def deduplicated_gold(files: DataFrame) -> DataFrame:
     message are thinned out in every task.
     """
     valid = _with_records(positioned_files(files)).where(F.col("records").isNotNull())
-    first = valid.groupBy(*POSITION).agg(F.min_by("records", "file_name").alias("records"))
+    first = valid.groupBy(*POSITION_SORT).agg(F.min_by("records", "file_name").alias("records"))
     return with_wait(_one_row_per_record(first)).select(*POSITION, "element_index", *GOLD_COLUMNS)

@@ -45,10 +45,11 @@ def slot_signals(predictions: DataFrame) -> DataFrame:
             F.lit(name).alias("signal"), F.avg(value).alias("observed"), F.count("*").alias("size")
         )
 
+    stalled = F.col("is_stalled").cast("int")
     signals = [
         signal("waits", next_trains, "ingested_at", F.col("seconds")),
         signal("gaps", arrival_gaps(predictions), "arrived_at", F.col("gap")),
-        signal("stalls", countdown_steps(predictions), "ingested_at", F.col("is_stalled").cast("int")),
+        signal("stalls", countdown_steps(predictions), "ingested_at", stalled),
     ]
     return union_all(signals).where(F.col("size") >= MIN_OBSERVATIONS).drop("size")
 

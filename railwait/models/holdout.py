@@ -1,12 +1,28 @@
-"""The split between the history that models learn from and the days they are judged on."""
+"""Judging models on the days that they did not learn from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import DAY, period_number
 
+# Probabilities are compared in this many steps for the area under the ROC curve.
+SCORE_STEPS = 10_000
+
 
 def holdout_start(predictions: DataFrame, days: int = 7) -> Column:
     """Midnight UTC at the start of the history's last ``days`` calendar days, as a constant."""
     last_day = predictions.agg(period_number(F.max("ingested_at"), DAY)).first()[0] or 0
     return F.timestamp_seconds(F.lit((last_day - days + 1) * DAY))
+
+
+def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
+    """The chance that a positive row scores above a negative one; None without both kinds."""
+    steps = scored.groupBy(F.floor(F.col(probability) * SCORE_STEPS)).agg(
+        F.count_if(label), F.count_if(~F.col(label))
+    )
+    wins = positives = negatives = 0
+    for _, positive, negative in sorted(steps.collect()):
+        wins += positive * (negatives + negative / 2)
+        positives += positive
+        negatives += negative
+    return wins / (positives * negatives) if positives and negatives else None

@@ -1,22 +1,19 @@
-"""Learn how much later than their countdowns trains come, and how likely they are to be late.
-
-A train's *drift* is its delay per second of countdown. Three things hint at it when a reading is
-made: the line's usual drift, the usual drift at that time of the week, and the drift the train
-has shown since it was first announced. Nothing later than the reading goes into its features.
-"""
+"""Correct the feed's countdowns, and tell how likely each train is to be late."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import MINUTE, is_weekend, seconds_between, utc_hour
+from railwait.functions.clock import MINUTE
+from railwait.models.delays import FEATURES, DelayModel, with_features
+from railwait.models.fitting import fit_probability
+from railwait.models.holdout import area_under_roc
 from railwait.operators.lookup import join_lookup
+from railwait.plans import countdowns
 from railwait.plans.arrivals import forecasts
+from railwait.plans.board import arrival_board
 from railwait.schemas import APPROACH
 from railwait.sources.scratch import checkpointed, scratch_folder, written
 
@@ -24,19 +21,6 @@ log = logging.getLogger(__name__)
 
 LATE_SECONDS = MINUTE
 
-# Held trains and absurd countdowns cannot be foreseen; capping them keeps the fit on the typical.
-DRIFT_LIMIT = 0.3
-HORIZON_LIMIT = 30 * MINUTE
-
-# A train's own drift counts for half once it has been watched this long.
-HALF_TRUST_SECONDS = 5 * MINUTE
-
-# No deviation from the broader drift counts as this many examples.
-PRIOR_EXAMPLES = 20
-
-# Scores are compared in this many steps for the area under the ROC curve.
-SCORE_STEPS = 10_000
-
 _READING = [*APPROACH, "ingested_at", "seconds"]
 
 
@@ -48,89 +32,19 @@ class CorrectionErrors:
     feed: float | None
 
 
-def _capped_drift(delay: Column, horizon: Column) -> Column:
-    drift = delay / F.greatest(horizon, F.lit(MINUTE))
-    return F.greatest(F.lit(-DRIFT_LIMIT), F.least(F.lit(DRIFT_LIMIT), drift))
-
-
-def _examples(predictions: DataFrame, cutoff: Column) -> DataFrame:
-    """Every forecast with its outcome and what the train itself had shown by then."""
-    seconds = F.col("seconds").cast("double")
-    watched = seconds_between("first_seen_at", "ingested_at")
-    fall = F.col("first_seconds") - seconds
-    examples = forecasts(predictions).select(
-        *_READING,
-        "actual_seconds",
-        (F.col("last_seen_at") < cutoff).alias("is_training"),
-        _capped_drift(F.col("actual_seconds") - seconds, seconds).alias("drift"),
-        F.least(seconds, F.lit(HORIZON_LIMIT)).alias("horizon"),
-        (utc_hour("ingested_at") + 24 * is_weekend("ingested_at").cast("int")).alias("slot"),
-        _capped_drift(watched - fall, fall).alias("own_drift"),
-        (watched / (watched + HALF_TRUST_SECONDS)).alias("trust"),
-    )
-    stored, _ = written(examples, scratch_folder(predictions.sparkSession, "examples"))
-    return stored
+def correct_countdowns(
+    predictions: DataFrame, cutoff: Column
+) -> tuple[DataFrame, CorrectionErrors]:
+    """Learn from approaches that ended before the cutoff, and correct the others' countdowns."""
+    training, held_out = _examples(predictions, F.col("last_seen_at") < cutoff)
+    estimated = DelayModel.fit(training).apply(held_out)
+    scored = estimated.select(*_READING, "actual_seconds", _corrected_seconds())
 
+    def mean_miss(estimate: str) -> Column:
+        return F.avg(F.abs(F.col("actual_seconds") - F.col(estimate)))
 
-def _with_usual_drift(examples: DataFrame) -> DataFrame:
-    """Add the training drift of the time slot plus the line's deviation from its slots."""
-    cells = checkpointed(
-        examples.where("is_training")
-        .groupBy("line_name", "slot")
-        .agg(F.count("*").alias("examples"), F.sum("drift").alias("total"))
-    )
-    overall = cells.agg(F.sum("total") / F.sum("examples")).first()[0] or 0.0
-
-    def deviation_from(expected: Column) -> Column:
-        excess = F.sum(F.col("total") - expected * F.col("examples"))
-        return excess / (F.sum("examples") + PRIOR_EXAMPLES)
-
-    slots = checkpointed(cells.groupBy("slot").agg(deviation_from(F.lit(overall)).alias("by_slot")))
-    lines = cells.join(slots, "slot").groupBy("line_name")
-    lines = checkpointed(lines.agg(deviation_from(overall + F.col("by_slot")).alias("by_line")))
-    joined = join_lookup(join_lookup(examples, slots, ["slot"], "left"), lines, ["line_name"], "left")
-    usual = overall + F.col("by_slot") + F.col("by_line")
-    return joined.fillna(0.0, ["by_slot", "by_line"]).withColumn("usual_drift", usual)
-
-
-def _fitted(
-    estimator: LinearRegression | LogisticRegression,
-    examples: DataFrame,
-    features: list[Column],
-    label: Column,
-) -> Column:
-    """Fit on the training examples and return the linear predictor as a plain expression."""
-    names = [f"feature_{number}" for number in range(len(features))]
-    training = examples.where("is_training").select(*features, label.cast("double"))
-    training = training.toDF(*names, "label")
-    if training.isEmpty():
-        return F.lit(0.0)
-    model = estimator.fit(VectorAssembler(inputCols=names, outputCol="features").transform(training))
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
-
-
-def _with_expected_delay(predictions: DataFrame, cutoff: Column) -> DataFrame:
-    examples = _with_usual_drift(_examples(predictions, cutoff))
-    horizon, usual, trust = F.col("horizon"), F.col("usual_drift"), F.col("trust")
-    # A train at the cap was held, which says little about its pace from here on.
-    surprise = F.when(F.abs("own_drift") < DRIFT_LIMIT, F.col("own_drift") - usual).otherwise(0.0)
-    features = [horizon, horizon * usual, horizon * trust * surprise]
-    regression = LinearRegression(solver="normal", regParam=1e-6)
-    delay = _fitted(regression, examples, features, horizon * F.col("drift"))
-    return examples.withColumn("expected_delay", delay)
-
-
-def correct_countdowns(predictions: DataFrame, cutoff: Column) -> tuple[DataFrame, CorrectionErrors]:
-    """Learn from approaches that ended before the cutoff, and correct the others' countdowns."""
-    corrected = F.greatest(F.col("seconds") + F.col("expected_delay"), F.lit(0.0))
-    scored = (
-        _with_expected_delay(predictions, cutoff)
-        .where(~F.col("is_training"))
-        .select(*_READING, "actual_seconds", corrected.alias("corrected_seconds"))
-    )
-    misses = (F.abs(F.col("actual_seconds") - F.col(name)) for name in ("corrected_seconds", "seconds"))
-    errors = CorrectionErrors(*scored.agg(*map(F.avg, misses)).first())
+    misses = scored.agg(mean_miss("corrected_seconds"), mean_miss("seconds"))
+    errors = CorrectionErrors(*misses.first())
     log.info("%s", errors)
     return scored, errors
 
@@ -140,26 +54,54 @@ def late_risk(predictions: DataFrame, cutoff: Column) -> tuple[DataFrame, float
 
     Also returns the area under the ROC curve on those readings.
     """
-    examples = _with_expected_delay(predictions, cutoff)
-    is_late = F.col("actual_seconds") - F.col("seconds") > LATE_SECONDS
-    features = [F.col("expected_delay"), F.col("horizon")]
-    log_odds = _fitted(LogisticRegression(regParam=1e-4, tol=1e-4), examples, features, is_late)
-    scored = examples.where(~F.col("is_training")).select(
-        *_READING, is_late.alias("is_late"), (1 / (1 + F.exp(-log_odds))).alias("late_probability")
-    )
+    training, held_out = _examples(predictions, F.col("last_seen_at") < cutoff)
+    model = DelayModel.fit(training)
+    scored = model.apply(held_out).select(*_READING, _is_late(), _late_probability(model, training))
     area = area_under_roc(scored, "is_late", "late_probability")
     log.info("area under the ROC curve: %s", area)
     return scored, area
 
 
-def area_under_roc(scored: DataFrame, label: str, probability: str) -> float | None:
-    """The chance that a positive row scores above a negative one; None without both kinds."""
-    steps = scored.groupBy(F.floor(F.col(probability) * SCORE_STEPS)).agg(
-        F.count_if(label), F.count_if(~F.col(label))
+def corrected_board(predictions: DataFrame) -> DataFrame:
+    """The current arrival board, with what the whole history says about each train on it."""
+    training, _ = _examples(predictions, F.lit(True))
+    model = DelayModel.fit(training)
+    board = checkpointed(arrival_board(predictions))
+    on_board = join_lookup(predictions, board.select(*APPROACH), APPROACH)
+    newest = countdowns.readings(on_board).where(F.col("ingested_at") == F.col("last_seen_at"))
+    estimates = model.apply(with_features(newest)).select(
+        *APPROACH, _corrected_seconds(), _late_probability(model, training)
+    )
+    return board.join(estimates, APPROACH).select(*board.columns, *estimates.columns[-2:])
+
+
+def _examples(predictions: DataFrame, is_training: Column) -> tuple[DataFrame, DataFrame]:
+    """The forecasts to learn from and the others, stored once for the passes that follow.
+
+    Nothing is learned from a forecast's station or id, so only the others keep theirs.
+    """
+    examples = with_features(forecasts(predictions)).select(
+        "line_name",
+        *(F.when(~is_training, F.col(name)).alias(name) for name in ("station", "arrival_id")),
+        "ingested_at",
+        "seconds",
+        "actual_seconds",
+        *FEATURES,
+        is_training.alias("is_training"),
     )
-    wins = positives = negatives = 0
-    for _, positive, negative in sorted(steps.collect()):
-        wins += positive * (negatives + negative / 2)
-        positives += positive
-        negatives += negative
-    return wins / (positives * negatives) if positives and negatives else None
+    stored, _ = written(examples, scratch_folder(predictions.sparkSession, "examples"))
+    return stored.where("is_training"), stored.where("NOT is_training")
+
+
+def _corrected_seconds() -> Column:
+    corrected = F.col("seconds") + F.col("expected_delay")
+    return F.greatest(corrected, F.lit(0.0)).alias("corrected_seconds")
+
+
+def _is_late() -> Column:
+    return (F.col("actual_seconds") - F.col("seconds") > LATE_SECONDS).alias("is_late")
+
+
+def _late_probability(model: DelayModel, training: DataFrame) -> Column:
+    features = [(F.col("expected_delay"), 2), (F.col("horizon"), MINUTE)]
+    return fit_probability(model.apply(training), features, _is_late()).alias("late_probability")

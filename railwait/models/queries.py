@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from railwait.models.disruptions import find_disruptions
 from railwait.models.holdout import holdout_start
-from railwait.models.lateness import correct_countdowns, late_risk
+from railwait.models.lateness import correct_countdowns, corrected_board, late_risk
 from railwait.models.station_profiles import cluster_stations
 from railwait.models.wait_forecast import forecast_waits
 from railwait.sources.gold import to_gold
@@ -32,6 +32,11 @@ def late_train_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def corrected_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current arrival board, with corrected countdowns and each train's risk of being late."""
+    return corrected_board(read_table(spark, data_dir, "predictions"))
+
+
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations in four kinds, by the shape of their wait distribution."""
     return cluster_stations(to_gold(read_table(spark, data_dir, "predictions")))

@@ -21,7 +21,8 @@ MIN_ARRIVALS = 30
 
 def wait_profiles(gold: DataFrame) -> DataFrame:
     """Each well-observed station's shares of waits per band. The outer bands are open-ended."""
-    band = F.greatest(F.lit(0), F.least(quotient(F.col("seconds"), BAND_SECONDS), F.lit(PROFILE_BANDS - 1)))
+    place = quotient(F.col("seconds"), BAND_SECONDS)
+    band = F.greatest(F.lit(0), F.least(place, F.lit(PROFILE_BANDS - 1)))
     shares = (F.count_if(band == number) / F.count("*") for number in range(PROFILE_BANDS))
     return (
         where_filled(gold, "station")
@@ -36,7 +37,8 @@ def cluster_stations(gold: DataFrame, kinds: int = 4, seed: int = 0) -> DataFram
     profiles = checkpointed(wait_profiles(gold))
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
-    model = KMeans(k=kinds, seed=seed).fit(profiles.withColumn("features", array_to_vector("profile")))
+    features = profiles.select(array_to_vector("profile").alias("features"))
+    model = KMeans(k=kinds, seed=seed).fit(features)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     while True:
         measured = profiles.withColumn("distances", F.array(*map(_squared_distance, centres)))

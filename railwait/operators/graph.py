@@ -83,7 +83,8 @@ def shortest_paths(
     if size <= edges_per_task:
         return search(best.withColumn("start_block", F.lit(0)))
 
-    ranges = edges.repartitionByRange(math.ceil(size / edges_per_task), locality, "source", "target")
+    blocks = math.ceil(size / edges_per_task)
+    ranges = edges.repartitionByRange(blocks, locality, "source", "target")
     edges, _ = written(ranges.withColumn("block", F.spark_partition_id()), f"{folder}/blocks")
     exits = edges.select(F.col("source").alias("node"), F.col("block").alias("start_block"))
     exits, _ = written(exits.distinct(), f"{folder}/exits")

@@ -10,6 +10,8 @@ from railwait.operators.projection import union_all
 # An aggregate that can be applied to its own results (sum, min or max), and its input column.
 Total = tuple[Callable[[str], Column], str]
 
+ROWS_PER_BLOCK = 250_000
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in this order, numbered from 1 in a leading ``position`` column."""
@@ -72,16 +74,28 @@ def with_running_totals(
     return scanned.where(F.col("_seed").isNull()).drop("_block", "_seed")
 
 
-def with_rank(
-    rows: DataFrame, name: str, order: Sequence[Column], rows_per_block: int = 1_000_000
+def with_ranks(
+    rows: DataFrame,
+    size: int,
+    orders: Mapping[str, Sequence[Column]],
+    rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
-    """Number all rows from 1 by ascending sort values that no two rows share.
+    """Number a table of ``size`` rows from 1 in each of several ascending orders without ties.
 
-    About one row per block is picked by its hash as a boundary, so the blocks follow the data
-    and come out the same whenever a task is repeated.
+    A table of more than one block is sorted in pieces. About one row per block is picked by its
+    hash as a boundary, so the blocks follow the data and are the same whenever a task is repeated.
     """
-    rows = rows.withColumns({"_sort": F.struct(*order), "_one": F.lit(1)})
-    boundaries = rows.where(F.xxhash64("_sort") % rows_per_block == 0).agg(F.collect_list("_sort"))
+    for name, order in orders.items():
+        if size <= rows_per_block:
+            rows = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+        else:
+            rows = _with_rank_by_blocks(rows, name, F.struct(*order), rows_per_block)
+    return rows
+
+
+def _with_rank_by_blocks(rows: DataFrame, name: str, order: Column, block_size: int) -> DataFrame:
+    rows = rows.withColumns({"_sort": order, "_one": F.lit(1)})
+    boundaries = rows.where(F.xxhash64("_sort") % block_size == 0).agg(F.collect_list("_sort"))
     rows = rows.withColumn("_boundaries", boundaries.scalar())
     passed = F.size(F.filter("_boundaries", lambda boundary: boundary < F.col("_sort")))
     rows = rows.withColumn("_passed", passed).drop("_boundaries")

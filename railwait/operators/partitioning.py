@@ -1,6 +1,16 @@
-"""Giving small but costly inputs the whole cluster."""
+"""Sharing work evenly among the tasks of a cluster."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+Step = Callable[[DataFrame], DataFrame]
+
+# A key with no more rows than this is never hot, however small the table.
+FEW_ROWS = 2_000
+
+_BUCKETS_PER_TASK = 8
 
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
@@ -11,3 +21,25 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+
+
+def split_hot_keys(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+    """Compute a per-key result the cheap way where that is safe, and the careful way elsewhere.
+
+    ``ordinary`` may bring all rows of a key into one task, which usually saves shuffles. ``hot``
+    must give the same result without doing so.
+
+    A first pass over the key columns counts the rows in a fixed number of buckets. The keys of a
+    bucket are taken for hot if it alone would fill half a task.
+    """
+    spark = rows.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(FEW_ROWS, sum(sizes.values()) / tasks / 2)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    if not crowded:
+        return ordinary(rows)
+    is_hot = bucket.isin(crowded)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))

@@ -1,8 +1,7 @@
-"""From repeated countdowns to actual arrivals, and the quality of service they show.
+"""From countdowns to actual arrivals, and the quality of service they show.
 
-An *approach* is one train nearing one station. It has one *reading* per poll: the least wait
-listed for it then. If its last reading is due, the train is taken to have arrived when that
-countdown ran out.
+If the last reading of an approach (see :mod:`~railwait.plans.countdowns`) is due, the train is
+taken to have arrived when that countdown ran out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,8 +12,9 @@ from railwait.functions.numbers import quotient
 from railwait.functions.waits import DUE_SECONDS
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
-from railwait.operators.timeline import join_spans, with_next_other, with_previous
-from railwait.schemas import APPROACH
+from railwait.operators.timeline import with_next_other, with_previous
+from railwait.plans import countdowns
+from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.scratch import checkpointed
 
 # A longer time between two arrivals says that polling paused, not that no train came.
@@ -28,30 +28,11 @@ STALL_FALL = 30
 LONGEST_HORIZON_MINUTES = 30
 
 
-def readings(predictions: DataFrame) -> DataFrame:
-    """One row per approach and poll. Repeats and double listings collapse before the shuffle."""
-    rows = where_filled(predictions, *APPROACH, "seconds")
-    return rows.groupBy(*APPROACH, "ingested_at").agg(F.min("seconds").alias("seconds"))
-
-
-def arrivals(approach_readings: DataFrame) -> DataFrame:
-    """One row per approach that arrived, with its first and last reading."""
-    time = F.col("ingested_at")
-    approaches = approach_readings.groupBy(*APPROACH).agg(
-        F.min(time).alias("first_seen_at"),
-        F.min_by("seconds", time).alias("first_seconds"),
-        F.count("*").alias("polls"),
-        F.max(time).alias("last_seen_at"),
-        F.max_by("seconds", time).alias("last_seconds"),
-    )
-    return _arrived(approaches)
-
-
 def arrival_times(predictions: DataFrame) -> DataFrame:
-    """Only the time and direction of each arrival, which takes one shuffle instead of two."""
+    """Only the time and direction of each arrival. Approaches collapse before the shuffle."""
     newest_then_least = F.struct(-F.unix_micros("ingested_at"), "seconds")
     rows = where_filled(predictions, *APPROACH, "seconds")
-    approaches = rows.groupBy(*APPROACH).agg(
+    approaches = rows.groupBy(*APPROACH_SORT).agg(
         F.min("direction").alias("direction"),
         F.max("ingested_at").alias("last_seen_at"),
         F.min(newest_then_least)["seconds"].alias("last_seconds"),
@@ -66,23 +47,15 @@ def _arrived(approaches: DataFrame) -> DataFrame:
 
 def inferred_arrivals(predictions: DataFrame) -> DataFrame:
     """One estimated arrival per train and station."""
-    arrived = arrivals(readings(predictions))
-    return arrived.select(*APPROACH, "arrived_at", "first_seen_at", "first_seconds", "polls")
+    last = countdowns.readings(predictions).where(F.col("ingested_at") == F.col("last_seen_at"))
+    return _arrived(last).select(*APPROACH, "arrived_at", "first_seen_at", "first_seconds", "polls")
 
 
 def forecasts(predictions: DataFrame) -> DataFrame:
     """The earlier, non-negative readings of arrived approaches, with the ``actual_seconds``."""
-    all_readings = readings(predictions)
-    joined = join_spans(
-        all_readings,
-        arrivals(all_readings),
-        APPROACH,
-        time="ingested_at",
-        span=("first_seen_at", "last_seen_at"),
-    )
     is_forecast = (F.col("ingested_at") < F.col("last_seen_at")) & (F.col("seconds") >= 0)
-    actual = seconds_between("ingested_at", "arrived_at")
-    return joined.where(is_forecast).withColumn("actual_seconds", actual)
+    earlier = _arrived(countdowns.readings(predictions).where(is_forecast))
+    return earlier.withColumn("actual_seconds", seconds_between("ingested_at", "arrived_at"))
 
 
 def error_by_horizon(predictions: DataFrame) -> DataFrame:
@@ -102,7 +75,7 @@ def error_by_horizon(predictions: DataFrame) -> DataFrame:
 
 def arrival_gaps(predictions: DataFrame) -> DataFrame:
     """Each arrival that closely follows another of its line and direction, with the ``gap``."""
-    stop = ["line_name", "station", "direction"]
+    stop = ["station", "line_name", "direction"]
     directed = where_filled(arrival_times(predictions), "direction")
     paired = with_previous(directed, stop, "arrived_at", LONGEST_GAP, {"before": "arrived_at"})
     gap = seconds_between("before", "arrived_at")
@@ -125,10 +98,11 @@ def headways(predictions: DataFrame) -> DataFrame:
 
 def countdown_steps(predictions: DataFrame) -> DataFrame:
     """Consecutive readings at a telling distance, and whether the countdown ``is_stalled``."""
-    previous = {"previous_at": "ingested_at", "previous_seconds": "seconds"}
-    steps = with_previous(readings(predictions), APPROACH, "ingested_at", STALL_STEP[1], previous)
-    telling = steps.where(seconds_between("previous_at", "ingested_at").between(*STALL_STEP))
-    return telling.withColumn("is_stalled", _is_stalled(F.col("previous_seconds"), F.col("seconds")))
+    shortest, longest = STALL_STEP
+    steps = countdowns.steps(predictions, within=longest)
+    telling = steps.where(seconds_between("previous_at", "ingested_at") >= shortest)
+    is_stalled = _is_stalled(F.col("previous_seconds"), F.col("seconds"))
+    return telling.withColumn("is_stalled", is_stalled)
 
 
 def _is_stalled(before: Column, after: Column) -> Column:

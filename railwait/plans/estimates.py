@@ -50,7 +50,11 @@ def distinct_counts(predictions: DataFrame, days: int = 7) -> DataFrame:
     daily = (
         with_wait(predictions)
         .groupBy(utc_date("ingested_at").alias("day"))
-        .agg(F.count("*").alias("rows"), sketch("arrival_id").alias("ids"), sketch("station").alias("stations"))
+        .agg(
+            F.count("*").alias("rows"),
+            sketch("arrival_id").alias("ids"),
+            sketch("station").alias("stations"),
+        )
     )
     weeks = (
         daily.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

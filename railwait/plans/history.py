@@ -7,9 +7,10 @@ from railwait.functions.clock import CYCLE, DAY, HOUR, period_number, period_sta
 from railwait.functions.waits import minutes, total_seconds
 from railwait.operators.lookup import join_lookup
 from railwait.operators.ordering import top_rows_per_key, with_running_totals
+from railwait.operators.partitioning import split_hot_keys
 from railwait.operators.projection import union_all, where_filled
-from railwait.operators.timeline import with_previous, with_trailing_moments
-from railwait.schemas import APPROACH
+from railwait.operators.timeline import in_time_blocks, with_previous, with_trailing_moments
+from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.gold import with_wait
 from railwait.sources.scratch import checkpointed
 
@@ -109,28 +110,44 @@ def wait_anomalies(
 def poll_changes(predictions: DataFrame, within: int = 300) -> DataFrame:
     """The predictions that appeared, stayed and vanished since the line's previous poll.
 
-    An item stayed if it was last seen at the time of that poll, so polls are never joined.
+    An item stayed if it was last seen at the time of that poll, so polls are never joined. A task
+    takes an hour of one line, and so has whole polls to count.
     """
-    poll = ["line_name", "ingested_at"]
-    items = where_filled(predictions, *APPROACH).select(*APPROACH, "ingested_at").distinct()
-    polls = (
-        with_previous(items, APPROACH, "ingested_at", within, {"last_seen": "ingested_at"})
-        .groupBy(*poll, "last_seen")
-        .count()
-        .groupBy(*poll)
-        .agg(
-            F.sum("count").alias("items"),
-            F.max("last_seen").alias("freshest"),
-            F.max_by("count", "last_seen").alias("freshest_items"),
-        )
+    items = where_filled(predictions, *APPROACH).select(*APPROACH, "ingested_at")
+    stretch = ["line_name", "_block"]
+    polls = split_hot_keys(
+        in_time_blocks(items, "ingested_at", within),
+        stretch,
+        ordinary=lambda rows: _poll_sizes(rows.repartition(*stretch)),
+        hot=lambda rows: _poll_sizes(rows.distinct()),
     )
     previous = {"previous_at": "ingested_at", "previous_items": "items"}
     paired = with_previous(polls, ["line_name"], "ingested_at", within, previous)
     stayed = F.when(F.col("freshest") == F.col("previous_at"), F.col("freshest_items")).otherwise(0)
     return where_filled(paired, "previous_at").select(
-        *poll,
+        "line_name",
+        "ingested_at",
         "previous_at",
         (F.col("items") - stayed).alias("appeared"),
         stayed.alias("stayed"),
         (F.col("previous_items") - stayed).alias("vanished"),
     )
+
+
+def _poll_sizes(items: DataFrame) -> DataFrame:
+    """Each poll's items, the latest time that any was seen before, and how many were seen then."""
+    poll = ["line_name", "_block", "ingested_at"]
+    sightings = Window.partitionBy(*APPROACH_SORT, "_block").orderBy("ingested_at")
+    return (
+        items.withColumn("last_seen", F.lag("ingested_at").over(sightings))
+        .where(F.col("_own") & ~F.col("last_seen").eqNullSafe(F.col("ingested_at")))
+        .groupBy(*poll, "last_seen")
+        .count()
+        .groupBy(*poll)
+        .agg(
+            F.sum("count").alias("items"),
+            F.max("last_seen").alias("freshest"),
+            F.max_by("count", "last_seen").alias("freshest_items"),
+        )
+        .drop("_block")
+    )

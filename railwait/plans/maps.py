@@ -31,7 +31,10 @@ def enriched_arrivals(gold: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def map_points(gold: DataFrame, stations: DataFrame, color: str | None = None) -> DataFrame:
-    """A marker for every located row, or for those of one band. A tally keeps its ``arrivals``."""
+    """A marker for every located row, or for those of one band.
+
+    The markers of :func:`~railwait.plans.waits.band_totals` keep their number of ``arrivals``.
+    """
     seconds = F.col("seconds")
     markers = join_lookup(gold, located(stations), ["station"]).select(
         "station",

@@ -13,6 +13,7 @@ from railwait.functions.clock import HOUR
 from railwait.operators import graph_tasks
 from railwait.operators.graph import connected_components, shortest_paths
 from railwait.operators.lookup import join_lookup
+from railwait.operators.partitioning import split_hot_keys
 from railwait.operators.projection import where_filled
 from railwait.operators.quantiles import exact_percentiles
 from railwait.sources.scratch import checkpointed
@@ -40,19 +41,24 @@ def segments(
 
     ``share`` is the segment's part of the route's observations that leave its first station.
     """
-    sighting = [*route, "vehicle_id", "ingested_at"]
-    stops = (
-        _vehicle_rows(predictions, stations, route)
-        .groupBy(*sighting, "station")
-        .agg(F.min("seconds").alias("seconds"))
-    )
-    # Both windows here hold at most one row per listed station.
-    ahead = Window.partitionBy(*sighting).orderBy("seconds", "station")
-    observations = stops.select(
-        *route,
-        F.col("station").alias("from_station"),
-        F.lead("station").over(ahead).alias("to_station"),
-        F.try_subtract(F.lead("seconds").over(ahead), "seconds").alias("duration"),
+    sighting = ["ingested_at", "vehicle_id", *route]
+
+    def observed(rows: DataFrame) -> DataFrame:
+        stops = rows.groupBy(*sighting, "station").agg(F.min("seconds").alias("seconds"))
+        # This window and the one below hold at most one row per listed station.
+        ahead = Window.partitionBy(*sighting).orderBy("seconds", "station")
+        return stops.select(
+            *route,
+            F.col("station").alias("from_station"),
+            F.lead("station").over(ahead).alias("to_station"),
+            F.try_subtract(F.lead("seconds").over(ahead), "seconds").alias("duration"),
+        )
+
+    observations = split_hot_keys(
+        _vehicle_rows(predictions, stations, route),
+        sighting,
+        ordinary=lambda rows: observed(rows.repartition(*sighting)),
+        hot=observed,
     )
     segment = [*route, "from_station", "to_station"]
     durations = where_filled(observations, "duration").groupBy(*segment, "duration").count()

@@ -1,8 +1,10 @@
 """The dashboard's figures, histogram and rankings.
 
-Every view takes either gold rows or their :func:`tally`, in which ``arrivals`` says how many rows
-each one stands for. So the batch refresh and the live views share one definition. Rows without a
-station count in the totals but are not a station, and ties go to the smaller name.
+Every view takes gold rows. It also takes a summary of them, in which ``arrivals`` says how many
+rows each one stands for: :func:`wait_counts` for the histograms and :func:`band_totals` for the
+rest. So the batch refresh and the live views share one definition.
+
+Rows without a station count in the totals but are not a station. Ties go to the smaller name.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,24 +12,37 @@ from pyspark.sql import functions as F
 
 from railwait.functions.display import count_text, minutes_text, tenths
 from railwait.functions.numbers import floor_quotient, quotient
-from railwait.functions.waits import minutes
+from railwait.functions.waits import band_color, minutes
 from railwait.operators.ordering import top_rows
 from railwait.operators.projection import where_filled
 
 
-def tally(gold: DataFrame) -> DataFrame:
-    """Gold's rows counted per station, line and wait. It grows with the network, not with time."""
-    return gold.groupBy("station", "line_name", "seconds").agg(F.count("*").alias("arrivals"))
-
-
 def counted(gold: DataFrame) -> DataFrame:
-    """Give plain gold rows the ``arrivals`` column that a tally already has."""
-    return gold if "arrivals" in gold.columns else gold.withColumn("arrivals", F.lit(1))
+    """Give plain gold rows the ``arrivals`` and ``total_seconds`` that a summary already has."""
+    if "arrivals" in gold.columns:
+        return gold
+    total = F.col("seconds").cast("double")
+    return gold.withColumns({"arrivals": F.lit(1).cast("bigint"), "total_seconds": total})
 
 
 def mean_seconds() -> Column:
     """The mean wait of :func:`counted` rows, as an aggregate."""
-    return F.sum(F.col("seconds").cast("double") * F.col("arrivals")) / F.sum("arrivals")
+    return F.sum("total_seconds") / F.sum("arrivals")
+
+
+def band_totals(gold: DataFrame) -> DataFrame:
+    """A summary with one row per station and proximity band; ``seconds`` is its least wait."""
+    bands = counted(gold).groupBy("station", band_color(F.col("seconds")).alias("color"))
+    return bands.agg(
+        F.min("seconds").alias("seconds"),
+        F.sum("arrivals").alias("arrivals"),
+        F.sum("total_seconds").alias("total_seconds"),
+    ).drop("color")
+
+
+def wait_counts(gold: DataFrame) -> DataFrame:
+    """A summary with one row per distinct wait."""
+    return counted(gold).groupBy("seconds").agg(F.sum("arrivals").alias("arrivals"))
 
 
 def preview(gold: DataFrame, count: int = 10) -> DataFrame:
@@ -75,16 +90,15 @@ def shortest_mean_waits(gold: DataFrame, count: int = 10) -> DataFrame:
 def next_arrivals(gold: DataFrame, count: int = 10) -> DataFrame:
     """The smallest waits of the whole history. Equal rows each take a place."""
     order = ["seconds", F.asc_nulls_last("station"), F.asc_nulls_last("line_name")]
-    copies = F.explode(F.sequence(F.lit(1), F.least("arrivals", F.lit(count))))
-    rows = counted(gold).orderBy(*order).limit(count).withColumn("copy", copies)
-    nearest = top_rows(rows.select("station", "line_name", "seconds"), order, count)
+    nearest = top_rows(gold.select("station", "line_name", "seconds"), order, count)
     return nearest.withColumn("minutes", tenths(minutes(F.col("seconds"))))
 
 
 def histogram(gold: DataFrame, bins: int = 30) -> DataFrame:
     """The non-empty ones of equal bins from the least to the greatest wait, both included."""
-    counts = counted(gold).groupBy("seconds").agg(F.sum("arrivals").alias("arrivals"))
-    extremes = gold.agg(F.array(F.min("seconds"), F.max("seconds"))).scalar()
+    # No count is zero. Asking keeps both uses of the counts alike, so that they share one scan.
+    counts = wait_counts(gold).where(F.col("arrivals") > 0)
+    extremes = counts.agg(F.array(F.min("seconds"), F.max("seconds"))).scalar()
 
     # Decimals keep the bin exact for any 64-bit wait, and cost little after the counting.
     least = F.col("extremes")[0].cast("decimal(20,0)")

@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from railwait.sources.parquet import no_rows, read_parquet_or_empty, replace_parquet
 from railwait.sources.storage import Location, OwnFolders
@@ -102,11 +101,11 @@ class MergedTable:
     ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
-        self._manifests = self._root / "_manifests"
         self._schema = schema
         self._merge = merge
-        self._partition = F.lit(_WHOLE_TABLE) if partition is None else partition.cast("string")
+        self._partition = None if partition is None else partition.cast("string")
         self._max_pieces = max_pieces
+        self._last_seen_version = 0
         self._own = OwnFolders()
         self._recently_used: deque[set[str]] = deque(maxlen=self.READABLE_VERSIONS)
 
@@ -136,10 +135,10 @@ class MergedTable:
         full = {part for part, pieces in manifest.pieces.items() if len(pieces) >= self._max_pieces}
         rewritten = self._reached(changes, full)
         if rewritten:
-            changes = self._stored(manifest, rewritten).unionByName(changes)
+            stored = self._stored(manifest, rewritten)
+            changes = stored.union(changes.select(*stored.columns))
         folder = self._own.make(self._root, "data")
-        rows = self._merge(changes).withColumn("part", self._partition).hint("rebalance", "part")
-        rows.write.mode("append").partitionBy("part").parquet(folder.path)
+        self._write(self._merge(changes), folder)
 
         for part in rewritten:
             del manifest.pieces[part]
@@ -148,16 +147,33 @@ class MergedTable:
                 manifest.pieces.setdefault(name.removeprefix("part="), []).append(_name(folder))
         self._commit(manifest)
 
+    def _write(self, rows: DataFrame, folder: Location) -> None:
+        if self._partition is None:
+            rows.write.parquet((folder / f"part={_WHOLE_TABLE}").path)
+            return
+        # Rebalancing gathers each partition into full-sized files and splits one that is too large.
+        rows = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        rows.write.mode("append").partitionBy("part").parquet(folder.path)
+
+    def _manifest_file(self, version: int) -> Location:
+        return self._root / "_manifests" / f"{version:012d}.json"
+
     def _current(self) -> _Manifest:
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        if not names:
+        """The newest manifest. Versions are consecutive, so it is found without listing them."""
+        version, stride = self._last_seen_version, 1
+        while stride:
+            if self._manifest_file(version + stride).exists():
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._last_seen_version = version
+        if version == 0:
             return _Manifest()
-        return _Manifest(**json.loads((self._manifests / names[-1]).read_text()))
+        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
 
     def _commit(self, manifest: _Manifest) -> None:
         manifest.version += 1
-        target = self._manifests / f"{manifest.version:012d}.json"
-        target.create_text(json.dumps(asdict(manifest)))
+        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
         self._recently_used.append(set().union(*manifest.pieces.values()))
         in_use = set().union(*self._recently_used)
         for folder in self._own:

@@ -1,7 +1,7 @@
 """The raw layer in each of its layouts, always seen as ``file_name, modified_at, content``.
 
 ``files``
-    A folder with one JSON document per file.
+    A folder, or a tree of folders, with one JSON document per file.
 ``archive``
     Such files packed into a Parquet table, one row each.
 ``records``
@@ -17,6 +17,7 @@ from railwait.functions.file_names import (
     RAW_PREFIX,
     base_name,
     is_raw_name,
+    is_record_name,
     lineage_parts,
 )
 from railwait.operators.projection import with_costly_columns
@@ -38,7 +39,7 @@ def read_bronze(
     Files that another collector named with its own ``prefix`` are shown under the usual one.
     """
     if layout == "files":
-        listing = list_files(spark, {"bronze": path}, recursive=False)
+        listing = list_files(spark, {"bronze": path})
         return with_content(_named(listing, prefix)).select(*_AS_FILES.values())
     rows = read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout])
     return _named(_as_files(rows, layout), prefix)
@@ -56,8 +57,8 @@ def stream_bronze(
         rows = stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch)
         return _named(_as_files(rows, layout), prefix)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # Spark would otherwise take a new file's name for a pattern, and miss one with brackets.
-    reader = reader.option("__globPaths__", False)
+    # Without this, a name with brackets makes Spark read the files beside it a second time.
+    reader = reader.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(path, pathGlobFilter=f"{prefix}*{JSON_SUFFIX}").select(
@@ -82,9 +83,11 @@ def _named(files: DataFrame, prefix: str) -> DataFrame:
 
 def with_lineage(files: DataFrame) -> DataFrame:
     """Add ``consumed_at``, ``msg_partition`` and ``msg_offset`` from the name: all or none."""
-    parts = lineage_parts(F.col("file_name"))
+    name = F.col("file_name")
+    named = files.withColumn("_name", F.when(is_record_name(name), name))
+    parts = lineage_parts(F.col("_name"))
     is_whole = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in parts))
-    parsed = with_costly_columns(files, **parts)
+    parsed = with_costly_columns(named, **parts).drop("_name")
     return parsed.withColumns({name: F.when(is_whole, F.col(name)) for name in parts})
 
 

@@ -18,7 +18,9 @@ from railwait.sources.parquet import no_rows
 from railwait.sources.scratch import checkpointed
 from railwait.sources.storage import Location
 
-LISTING = "layer string, file_path string, file_name string, size_bytes bigint, modified_at timestamp"
+LISTING = (
+    "layer string, file_path string, file_name string, size_bytes bigint, modified_at timestamp"
+)
 
 
 def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool = True) -> DataFrame:

@@ -58,7 +58,8 @@ def deduplicate(
 
     def pass_on(rows: DataFrame, batch: Batch) -> None:
         one_copy = (F.first(name).alias(name) for name in POSITION)
-        with cached(rows.groupBy("value_sha256", "payload", "ingested_at").agg(*one_copy)) as values:
+        values = rows.groupBy("value_sha256", "payload", "ingested_at").agg(*one_copy)
+        with cached(values):
             unique.append(values.join(seen.read_near(values), "value_sha256", "left_anti"), batch)
         seen.apply(unique.read(batch).select("value_sha256", "ingested_at"), batch)
 
@@ -72,9 +73,10 @@ def _match_landings(rows: DataFrame) -> DataFrame:
     is_waiting = F.isnull("msg_timestamp")
     is_timely = seconds_between("msg_timestamp", "landed_at").between(0, LANDING_DEADLINE)
     matched = files.join(messages, POSITION, "left").where(is_waiting | is_timely)
+    waiting = F.when(is_waiting, F.col("landed_at")).alias("waiting")
     return (
         union_all([messages, matched])
-        .groupBy(*POSITION, "msg_timestamp", F.when(is_waiting, F.col("landed_at")).alias("waiting"))
+        .groupBy(*POSITION, "msg_timestamp", waiting)
         .agg(F.min("landed_at").alias("landed_at"))
         .drop("waiting")
     )

@@ -1,5 +1,7 @@
 """Each line's recent waits and its spells of continuous reporting."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +33,9 @@ WINDOWS = (
     "min_seconds bigint"
 )
 POLLS = "line_name string, ingested_at timestamp"
-SESSIONS = "line_name string, started_at timestamp, ended_at timestamp, polls bigint, records bigint"
+SESSIONS = (
+    "line_name string, started_at timestamp, ended_at timestamp, polls bigint, records bigint"
+)
 
 
 def _window_table(spark: SparkSession, output: str) -> MergedTable:
@@ -85,10 +89,8 @@ def windowed_waits(
             .withColumn("window_start", F.explode(starts))
             .drop("slide")
         )
-        run_together(
-            spark,
-            [lambda: windows.apply(changes, batch), lambda: late.append(rows.where(is_late), batch)],
-        )
+        set_aside = partial(late.append, rows.where(is_late), batch)
+        run_together(spark, [partial(windows.apply, changes, batch), set_aside])
 
     return run_batches(with_wait(predictions), update, progress, every)
 
@@ -110,7 +112,8 @@ def _session_table(spark: SparkSession, output: str) -> MergedTable:
     """One row per session. Fusing hour by hour first keeps a busy line's polls out of one task."""
 
     def merge(sessions: DataFrame) -> DataFrame:
-        return _join_sessions(_join_sessions(sessions, period_number("started_at", HOUR).alias("hour")))
+        hour = period_number("started_at", HOUR).alias("hour")
+        return _join_sessions(_join_sessions(sessions, hour))
 
     return MergedTable(spark, f"{output}/sessions", SESSIONS, merge)
 
@@ -145,4 +148,5 @@ def feed_sessions(
             sessions.apply(pieces, batch)
             known.apply(polls.select(*poll), batch)
 
-    return run_batches(where_filled(predictions, "line_name").select(*poll), update, progress, every)
+    reports = where_filled(predictions, "line_name").select(*poll)
+    return run_batches(reports, update, progress, every)

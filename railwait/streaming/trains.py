@@ -15,7 +15,9 @@ BOARD = (
     "line_name string, station string, as_of timestamp, seconds bigint, arrival_id string, "
     "color string"
 )
-ALERTS = "line_name string, station string, arrival_id string, ingested_at timestamp, seconds bigint"
+ALERTS = (
+    "line_name string, station string, arrival_id string, ingested_at timestamp, seconds bigint"
+)
 
 # The alerted trains are remembered for good, so that state lives on disk instead of in the heap.
 _STATE_ON_DISK = {

@@ -1,9 +1,11 @@
 """The dashboard's tables, maintained as predictions arrive.
 
-Spark's state holds running counts whose number depends on the network, not on the history. The
-tables are rewritten from that state, so a replayed batch cannot count twice.
+What is carried from batch to batch grows with the network and not with the history, so a refresh
+costs one pass over the new rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,11 +14,12 @@ from railwait.functions.json_text import integer_value, parse_object
 from railwait.functions.waits import band_color, minutes
 from railwait.jobs.dashboard import panel_tables, store_panels
 from railwait.jobs.transform import FEED_RECORD
-from railwait.operators.ordering import with_rank
+from railwait.operators.ordering import with_ranks
 from railwait.operators.projection import union_all, where_filled, with_costly_columns
 from railwait.plans import waits
 from railwait.plans.maps import located
-from railwait.sources.batches import Batch
+from railwait.session import run_together
+from railwait.sources.batches import Batch, MergedTable
 from railwait.sources.gold import with_wait
 from railwait.sources.parquet import replace_parquet
 from railwait.sources.scratch import temporary_folder, written
@@ -31,29 +34,32 @@ MAP_BANDS = (
     "station string, color string, lat double, lon double, arrivals bigint, min_seconds bigint"
 )
 
+_BAND_TOTALS = "station string, seconds bigint, arrivals bigint, total_seconds double"
+_WAIT_COUNTS = "seconds bigint, arrivals bigint"
+_NEAREST = "station string, line_name string, seconds bigint"
+
 
-def station_totals(tally: DataFrame, stations: DataFrame) -> DataFrame:
-    """A tally's totals per station, with one more row for the predictions that name none."""
-    totals = tally.groupBy("station").agg(
+def station_totals(gold: DataFrame, stations: DataFrame) -> DataFrame:
+    """The totals per station, with one more row for the predictions that name none."""
+    totals = waits.counted(gold).groupBy("station").agg(
         F.sum("arrivals").alias("arrivals"),
-        F.sum(F.col("seconds").cast("double") * F.col("arrivals")).alias("total"),
+        F.sum("total_seconds").alias("total"),
         F.min("seconds").alias("least"),
     )
     on_map = F.when(F.isnotnull("lat"), F.col("arrivals")).otherwise(0).alias("located_arrivals")
     return totals.join(located(stations), "station", "left").select(*totals.columns, on_map)
 
 
-def scoreboard(totals: DataFrame) -> DataFrame:
-    """Rank every station of :func:`station_totals`, and add a row for the whole network."""
+def scoreboard(totals: DataFrame, size: int) -> DataFrame:
+    """Rank the ``size`` rows of :func:`station_totals`, and add one for the whole network."""
     mean, station = F.col("total") / F.col("arrivals"), F.col("station")
-    named = where_filled(totals, "station")
-    busy = with_rank(named, "busy_rank", [-F.col("arrivals"), station])
-    quick = with_rank(named, "wait_rank", [mean, station]).select("station", "wait_rank")
+    orders = {"busy_rank": [-F.col("arrivals"), station], "wait_rank": [mean, station]}
+    ranked = with_ranks(where_filled(totals, "station"), size, orders)
     network = totals.groupBy(F.lit("network").alias("scope")).agg(
         *(F.sum(name).alias(name) for name in ("arrivals", "located_arrivals", "total")),
         F.min("least").alias("least"),
     )
-    return union_all([busy.join(quick, "station"), network]).select(
+    return union_all([ranked, network]).select(
         F.coalesce("scope", F.lit("station")).alias("scope"),
         "station",
         "arrivals",
@@ -65,6 +71,10 @@ def scoreboard(totals: DataFrame) -> DataFrame:
     )
 
 
+def _nearest(gold: DataFrame) -> DataFrame:
+    return waits.next_arrivals(gold).select("station", "line_name", "seconds")
+
+
 def live_views(
     predictions: DataFrame,
     stations: DataFrame,
@@ -74,17 +84,28 @@ def live_views(
 ) -> StreamingQuery:
     """Keep every dashboard panel and the ``scoreboard`` current under ``output``.
 
-    The map has one marker per station, line and wait, with its number of ``arrivals``.
+    Each batch is folded, once, into three small summaries, and the panels are rewritten from
+    those. A station's markers all lie on one spot, so the map has only the largest of each band,
+    with the number of ``arrivals`` behind it.
     """
-
-    def publish(state: DataFrame, _: Batch) -> None:
-        with temporary_folder(state.sparkSession, "views") as folder:
-            tally, _ = written(state, f"{folder}/tally")
-            totals, _ = written(station_totals(tally, stations), f"{folder}/stations")
-            panels = panel_tables(tally, tally, stations)
-            store_panels({"scoreboard": scoreboard(totals), **panels}, output)
-
-    return run_batches(waits.tally(with_wait(predictions)), publish, progress, every, "complete")
+    spark = predictions.sparkSession
+    totals = MergedTable(spark, f"{output}/summaries/bands", _BAND_TOTALS, waits.band_totals)
+    counts = MergedTable(spark, f"{output}/summaries/waits", _WAIT_COUNTS, waits.wait_counts)
+    nearest = MergedTable(spark, f"{output}/summaries/nearest", _NEAREST, _nearest)
+
+    def refresh(gold: DataFrame, batch: Batch) -> None:
+        summaries = (totals, counts, nearest)
+        run_together(spark, (partial(table.apply, gold, batch) for table in summaries))
+        bands = totals.read()
+        panels = panel_tables(
+            stations, totals=bands, counts=counts.read(), nearest=nearest.read(), markers=bands
+        )
+        with temporary_folder(spark, "stations") as folder:
+            board = scoreboard(*written(station_totals(bands, stations), folder))
+            store_panels({"scoreboard": board, **panels}, output)
+
+    gold = with_wait(predictions).select("station", "line_name", "seconds")
+    return run_batches(waits.counted(gold), refresh, progress, every)
 
 
 def map_bands(

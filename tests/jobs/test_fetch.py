@@ -44,7 +44,7 @@ def test_a_stored_poll_is_not_fetched_again(tmp_path):
     endpoints = table([[feed.as_uri()], [missing.as_uri()]], "url string")
     for body in ("[1]", "[2]"):
         feed.write_text(body)
-        stored = fetch_snapshots(endpoints, str(tmp_path / "store"), Batch("noon"), schemes=["file"])
+        stored = fetch_snapshots(endpoints, f"{tmp_path}/store", Batch("noon"), schemes=["file"])
     assert_rows(
         stored.selectExpr("url", "status", "body", "error IS NULL"),
         [(feed.as_uri(), 200, "[1]", True), (missing.as_uri(), None, None, False)],

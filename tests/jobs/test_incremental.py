@@ -43,10 +43,12 @@ def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
     daily = incremental.daily_table(spark, str(tmp_path))
     files = []
     for history in (rows, [*rows, late]):
-        incremental.catch_up(daily, table(history, schemas.PREDICTIONS), incremental.daily_changes, 1)
+        rows = table(history, schemas.PREDICTIONS)
+        incremental.catch_up(daily, rows, incremental.daily_changes, 1)
         files.append(set(daily.read().inputFiles()))
 
     (untouched,) = files[0] & files[1]
     assert "2024-02-06" in untouched
     stats = incremental.read_daily_stats(spark, str(tmp_path))
-    assert_rows(stats.select("arrivals", "avg_minutes", "late_arrivals"), [(2, 2.0, 1), (1, 0.5, 0)])
+    figures = stats.select("arrivals", "avg_minutes", "late_arrivals")
+    assert_rows(figures, [(2, 2.0, 1), (1, 0.5, 0)])

@@ -64,7 +64,8 @@ def test_another_collectors_files_are_read_and_followed_by_their_prefix(spark, t
 
 @pytest.mark.parametrize("layout", ["files", "records"])
 def test_a_missing_raw_layer_gives_empty_gold(spark, tmp_path, layout):
-    counts = rebuild_gold(read_bronze(spark, str(tmp_path / "none"), layout), str(tmp_path / "gold"))
+    files = read_bronze(spark, str(tmp_path / "none"), layout)
+    counts = rebuild_gold(files, str(tmp_path / "gold"))
     assert counts == TransformCounts(0, 0, 0, 0)
     assert_rows(read_gold(spark, str(tmp_path / "gold")), [])
 

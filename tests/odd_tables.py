@@ -44,7 +44,8 @@ OBJECTS = [
     '\r\n\t {"timeToStation": 1e2, "quote\\"d": "\\ud83d\\ude87"} \n',
     "{}",
 ]
-OTHER_VALUES = ["null", " null\n", '"null"', "17", "1.5", "true", json.dumps(OBJECTS[0]), "[]", '""']
+QUOTED_OBJECT = json.dumps(OBJECTS[0])
+OTHER_VALUES = ["null", " null\n", '"null"', "17", "1.5", "true", QUOTED_OBJECT, "[]", '""']
 ARRAYS = [
     f"[{', '.join(OBJECTS)}]",
     f" [ {', '.join(OTHER_VALUES + OBJECTS[:3])} ]",
@@ -53,7 +54,8 @@ ARRAYS = [
     *(f"[{OBJECTS[0]}, {'1, ' * count}{OBJECTS[1]}]" for count in (10, 11, 12)),
     f"[{'1, ' * 11}2]",
 ]
-NOT_JSON = ["", " \n", OBJECTS[0][:-2], f"[{OBJECTS[0]},", "{'id': 1}", "<html>", "{} {}", "[] x", "01"]
+CUT_OFF = [OBJECTS[0][:-2], f"[{OBJECTS[0]},"]
+NOT_JSON = ["", " \n", *CUT_OFF, "{'id': 1}", "<html>", "{} {}", "[] x", "01"]
 DOCUMENTS = OBJECTS + OTHER_VALUES + ARRAYS + NOT_JSON
 
 
@@ -133,7 +135,8 @@ def bronze_files(rng: random.Random) -> list[tuple]:
 
 def staged_files() -> list[tuple]:
     lines = ['{"seconds": 1}', '{"seconds": "1"}', '{"seconds": 1.0}', "[]", " \t\r", "", '{"sec']
-    contents = ["", "\n \n", f"{lines[0]}\r\n{lines[0]}\n", "\n".join(lines), '{"é": {"seconds": 1}}']
+    nested = '{"é": {"seconds": 1}}'
+    contents = ["", "\n \n", f"{lines[0]}\r\n{lines[0]}\n", "\n".join(lines), nested]
     files = [(f"transformed_{n}.json", at(n * 43_200), text) for n, text in enumerate(contents)]
     return files + [(name, at(0), lines[0]) for name in ("Transformed_1.json", ".hidden", "_x")]
 

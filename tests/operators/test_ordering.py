@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railwait.functions.numbers import floor_quotient
-from railwait.operators.ordering import top_rows, top_rows_per_key, with_rank, with_running_totals
+from railwait.operators.ordering import top_rows, top_rows_per_key, with_ranks, with_running_totals
 from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "key string, place int, amount int"
@@ -33,14 +33,15 @@ def test_running_totals_carry_across_blocks(rows, include_current):
         overall={"whole": "so_far"},
     )
     assert_rows(
-        totals, [(*row, total(row[0], row[1] + include_current), total(row[0], 999)) for row in rows]
+        totals,
+        [(*row, total(row[0], row[1] + include_current), total(row[0], 999)) for row in rows],
     )
 
 
 @pytest.mark.parametrize("rows_per_block", [1, 7, 1_000_000])
 def test_ranks_do_not_depend_on_the_blocks(rows, rows_per_block):
     order = [-F.col("amount"), F.col("place")]
-    ranked = with_rank(table(rows, SCHEMA), "rank", order, rows_per_block)
+    ranked = with_ranks(table(rows, SCHEMA), len(rows), {"rank": order}, rows_per_block)
     in_order = sorted(rows, key=lambda row: (-row[2], row[1]))
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(in_order, 1)])
 

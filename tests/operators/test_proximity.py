@@ -15,7 +15,9 @@ def meters_between(one: tuple, other: tuple) -> float:
 def test_areas_match_chains_of_all_near_pairs():
     rng = random.Random(7)
     town = [(rng.uniform(-38.1, -38), rng.uniform(-0.08, 0.08)) for _ in range(160)]
-    date_line = [(rng.uniform(0, 0.05), rng.choice([-1, 1]) * rng.uniform(179.98, 180)) for _ in town]
+    date_line = [
+        (rng.uniform(0, 0.05), rng.choice([-1, 1]) * rng.uniform(179.98, 180)) for _ in town
+    ]
     pole = [(rng.uniform(89.96, 90), rng.uniform(-180, 180)) for _ in range(40)]
     crowd = [(10 + rng.random() / 1e4, 10.0) for _ in range(50)] + [(10.0, 10.0)] * 20
     points = town + date_line[:30] + pole + crowd

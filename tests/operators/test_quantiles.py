@@ -22,7 +22,7 @@ def test_percentiles_are_exact_at_every_magnitude():
         "pair": [1, 2],
         None: [-3],
     }
-    rows = table([(key, n) for key, values in groups.items() for n in values], "key string, n bigint")
+    rows = table([(key, n) for key, values in groups.items() for n in values], "key string, n long")
     assert_rows(
         exact_percentiles(rows, ["key"], "n", PERCENTS),
         [(key, *sorted_out(values)) for key, values in groups.items()],
@@ -31,6 +31,6 @@ def test_percentiles_are_exact_at_every_magnitude():
 
 def test_a_weight_counts_as_that_many_rows():
     values = [10**6 + n // 3 for n in range(100)] + [10**6 + 30] * 60
-    counted = table([("a", *pair) for pair in Counter(values).items()], "key string, n bigint, w int")
+    counted = table([("a", *pair) for pair in Counter(values).items()], "key string, n long, w int")
     found = exact_percentiles(counted, ["key"], "n", PERCENTS, weight="w")
     assert_rows(found, [("a", *sorted_out(values))])

@@ -25,7 +25,7 @@ def test_runs_are_whole_wherever_the_blocks_cut_them(block_sizes):
             expected.append((key, places[0], state, len(places)))
 
     runs = collapse_runs(
-        table(rng.sample(pieces, len(pieces)), "key string, start int, state string, length bigint"),
+        table(rng.sample(pieces, len(pieces)), "key string, start int, state string, length long"),
         keys=["key"],
         order=["start"],
         blocks=[floor_quotient(F.col("start"), size) for size in block_sizes],

@@ -28,5 +28,7 @@ def test_every_pair_within_two_edits_is_found():
     spellings = sorted({misspelt(name, rng) for name in names * 6})
     distances = [(one, other, edit_distance(one, other)) for one in spellings for other in names]
 
-    found = close_spellings(table(zip(spellings), "spelling string"), table(zip(names), "name string"))
+    found = close_spellings(
+        table(zip(spellings), "spelling string"), table(zip(names), "name string")
+    )
     assert_rows(found, [pair for pair in distances if pair[2] <= MAX_EDITS])

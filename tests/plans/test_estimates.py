@@ -14,7 +14,8 @@ GOLD = "(FROM predictions WHERE seconds IS NOT NULL)"
 
 def test_quantiles_occur_and_are_within_their_rank_error(spark, any_data):
     waits = defaultdict(list)
-    for line, seconds in database(any_data).sql(f"SELECT line_name, seconds FROM {GOLD}").fetchall():
+    gold = database(any_data).sql(f"SELECT line_name, seconds FROM {GOLD}")
+    for line, seconds in gold.fetchall():
         waits["line", line].append(seconds)
         waits["network", None].append(seconds)
 

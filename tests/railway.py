@@ -22,9 +22,10 @@ def line_predictions(
         now = clock(polled)
         first_train = (now - RUN_SECONDS * len(stops)) // headway
         for train in range(first_train, (now + ANNOUNCED_SECONDS) // headway + 1):
-            vehicle = {"vehicle_id": f"{direction} {train}", "direction": direction}
+            name = f"{direction} {train}"
+            vehicle = {"vehicle_id": name, "direction": direction}
             for place, stop in enumerate(stops):
                 wait = train * headway + place * RUN_SECONDS - now
                 if 0 <= wait <= ANNOUNCED_SECONDS:
-                    rows.append(prediction(vehicle["vehicle_id"], line, stop, wait, polled, **vehicle))
+                    rows.append(prediction(name, line, stop, wait, polled, **vehicle))
     return rows

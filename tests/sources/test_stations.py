@@ -8,7 +8,8 @@ from tests.support import assert_rows
 def test_a_hand_kept_file_may_quote_names_and_lack_coordinates(spark, tmp_path):
     file = tmp_path / "stations.csv"
     file.write_text('station,lat,lon\n"Quay, ""Old""",-38.2,0.5\nÉmbry,,\n', encoding="utf-8")
-    assert_rows(read_stations(spark, str(file)), [('Quay, "Old"', -38.2, 0.5), ("Émbry", None, None)])
+    stations = read_stations(spark, str(file))
+    assert_rows(stations, [('Quay, "Old"', -38.2, 0.5), ("Émbry", None, None)])
 
 
 def test_a_repeated_name_is_refused(spark, tmp_path):

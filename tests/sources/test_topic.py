@@ -51,7 +51,8 @@ def test_locations_choose_the_transport(spark):
 
 
 def test_messages_map_to_and_from_kafka_records():
-    assert_rows(topic.to_kafka_records(outgoing(1)), [(b"0", [{"key": "origin", "value": b"test"}])])
+    headers = [{"key": "origin", "value": b"test"}]
+    assert_rows(topic.to_kafka_records(outgoing(1)), [(b"0", headers)])
     records = table(
         [(None, b"{}", "raw", 2, 17, at(5))],
         "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp",

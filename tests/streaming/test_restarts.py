@@ -67,7 +67,8 @@ def test_the_final_table_equals_the_batch_answer(spark, odd_data, feed, job, rea
 def test_live_views_equal_a_full_refresh(spark, odd_data, feed):
     *_, output = feed("views")
     sql = sql_definitions()
-    assert_matches_sql(read_parquet(spark, f"{output}/scoreboard"), sql["stream_live_views"], odd_data)
+    scoreboard = read_parquet(spark, f"{output}/scoreboard")
+    assert_matches_sql(scoreboard, sql["stream_live_views"], odd_data)
     assert_matches_sql(dashboard.panel_digest(spark, output), sql["dashboard_refresh"], odd_data)
 
 
