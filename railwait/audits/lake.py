@@ -1,5 +1,6 @@
 """What each storage layer holds. Every file counts, also empty and hidden ones."""
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +14,8 @@ from railwait.operators.projection import union_all
 from railwait.sources.files import list_files, with_content
 from railwait.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 EXPECTED_LAYERS = ("bronze", "gold", "staging")
 
 _KIND_METRICS = {"objects": "object", "lists": "list", "others": "other", "invalid": "invalid"}
@@ -23,14 +26,18 @@ def _layer_names(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.explode(layers).alias("layer"))
 
 
+def _missing_layers(spark: SparkSession, layers: Mapping[str, str]) -> list[str]:
+    return [layer for layer, path in layers.items() if not Location(spark, path).exists()]
+
+
 def _total(size: Column) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
 def scan_layers(spark: SparkSession, layers: Mapping[str, str]) -> DataFrame:
     """List the layers' folders from storage. A missing one gives a row that is not ``present``."""
-    missing = [layer for layer, path in layers.items() if not Location(spark, path).exists()]
-    rows = union_all([list_files(spark, layers), _layer_names(spark, missing)])
+    missing = _layer_names(spark, _missing_layers(spark, layers))
+    rows = union_all([list_files(spark, layers), missing])
     present = F.col("file_name").isNotNull().alias("present")
     return rows.select("layer", present, "file_name", "size_bytes")
 
@@ -86,8 +93,11 @@ def health(bronze: DataFrame, staging: DataFrame, gold: DataFrame) -> DataFrame:
 
 def folder_health(spark: SparkSession, bronze: str, staging: str, gold: str) -> DataFrame:
     """:func:`health` of real folders. A missing or empty one shows zeros."""
-    files = list_files(spark, {"bronze": bronze, "staging": staging, "gold": gold})
-    raw, staged, curated = (files.where(F.col("layer") == n) for n in ("bronze", "staging", "gold"))
+    layers = {"bronze": bronze, "staging": staging, "gold": gold}
+    for layer in _missing_layers(spark, layers):
+        log.warning("the %s layer is missing: %s", layer, layers[layer])
+    files = list_files(spark, layers)
+    raw, staged, curated = (files.where(F.col("layer") == layer) for layer in layers)
     is_json = F.col("file_name").endswith(JSON_SUFFIX)
     raw = union_all([with_content(raw.where(is_json)), raw.where(~is_json)])
     return health(raw, staged, curated)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railwait.functions.bitmaps import word_bit, word_number, word_ranges
 from railwait.functions.clock import CYCLE, period_start
 from railwait.functions.json_text import field_or, is_valid_json, parse_object
 from railwait.functions.numbers import floor_quotient
@@ -90,17 +91,23 @@ def consumer_lag(messages: DataFrame, files: DataFrame) -> DataFrame:
     """Each partition's size, share of the traffic and unconsumed backlog."""
     offset = F.col("msg_offset")
     is_waiting = F.coalesce(offset > F.col("stored_offset"), F.lit(True))
-    once = messages.select(*POSITION, "msg_timestamp").distinct()
+    deliveries = messages.select(*POSITION, "msg_timestamp")
+    marked = join_lookup(deliveries, stored_offsets(files), ["msg_partition"], "left")
+    words = marked.groupBy("msg_partition", "stored_offset", word_number(offset)).agg(
+        F.bit_or(word_bit(offset)).alias("present"),
+        F.bit_or(F.when(is_waiting, word_bit(offset)).otherwise(0)).alias("waiting"),
+        F.min(offset).alias("first_offset"),
+        F.max(offset).alias("last_offset"),
+        F.min(F.when(is_waiting, F.col("msg_timestamp"))).alias("oldest_waiting_at"),
+    )
     partitions = checkpointed(
-        join_lookup(once, stored_offsets(files), ["msg_partition"], "left")
-        .groupBy("msg_partition")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min(offset).alias("first_offset"),
-            F.max(offset).alias("last_offset"),
+        words.groupBy("msg_partition").agg(
+            F.sum(F.bit_count("present")).alias("messages"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
             F.max("stored_offset").alias("stored_offset"),
-            F.count_if(is_waiting).alias("backlog"),
-            F.min(F.when(is_waiting, F.col("msg_timestamp"))).alias("oldest_waiting_at"),
+            F.sum(F.bit_count("waiting")).alias("backlog"),
+            F.min("oldest_waiting_at").alias("oldest_waiting_at"),
         )
     )
     share = F.col("messages") / partitions.agg(F.sum("messages")).scalar()
@@ -136,18 +143,24 @@ def reconcile(messages: DataFrame, files: DataFrame) -> DataFrame:
 
 def offset_gaps(files: DataFrame) -> DataFrame:
     """The ranges of offsets that the raw layer lacks between two that it has."""
-    offset, previous = F.col("msg_offset"), F.col("previous")
+    offset, first, previous = F.col("msg_offset"), F.col("first"), F.col("previous")
+    ranges = (
+        positioned_files(files)
+        .groupBy("msg_partition", word_number(offset).alias("word"))
+        .agg(F.bit_or(word_bit(offset)).alias("bits"))
+        .select("msg_partition", F.inline(word_ranges(F.col("word"), F.col("bits"))))
+    )
     present = with_running_totals(
-        positioned_files(files).select(*POSITION).distinct(),
+        ranges,
         keys=["msg_partition"],
-        order=["msg_offset"],
-        block=floor_quotient(offset, _OFFSETS_PER_BLOCK),
-        totals={"previous": (F.max, "msg_offset")},
+        order=["first"],
+        block=floor_quotient(first, _OFFSETS_PER_BLOCK),
+        totals={"previous": (F.max, "last")},
         include_current=False,
     )
-    return present.where(offset - previous > 1).select(
+    return present.where(first - previous > 1).select(
         "msg_partition",
         (previous + 1).alias("first_missing"),
-        (offset - 1).alias("last_missing"),
-        (offset - previous - 1).alias("missing"),
+        (first - 1).alias("last_missing"),
+        (first - previous - 1).alias("missing"),
     )

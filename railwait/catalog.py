@@ -34,7 +34,13 @@ def named_queries(packages: Sequence[str] = _PACKAGES) -> dict[str, Query]:
 
 
 def sql_definitions() -> dict[str, str]:
-    """Plain DuckDB SQL for each query with one right answer, from the packages' ``sql`` folders."""
+    """The :func:`sql_files` that state the whole result of the query of the same name."""
+    queries = named_queries()
+    return {name: sql for name, sql in sql_files().items() if name in queries}
+
+
+def sql_files() -> dict[str, str]:
+    """The plain DuckDB SQL in the packages' ``sql`` folders, by what it computes."""
     folders = [resources.files(package) / "sql" for package in _PACKAGES]
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")

@@ -42,7 +42,7 @@ def stripped(text: Column) -> Column:
 
 
 def opens_with(text: Column, token: str) -> Column:
-    return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(token)
+    return text.startswith(token) | F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(token)
 
 
 def is_valid_json(text: Column) -> Column:

@@ -23,6 +23,11 @@ def total_seconds(seconds: Column) -> Column:
     return F.sum(seconds.cast("double"))
 
 
+def newest_wait(time: str) -> Column:
+    """The least ``seconds`` among the rows with the latest time, as an aggregate."""
+    return F.min(F.struct(-F.unix_micros(time), "seconds"))["seconds"]
+
+
 def _by_band(seconds: Column, due: str, near: str, far: str) -> Column:
     return (
         F.when(seconds < DUE_SECONDS, due)

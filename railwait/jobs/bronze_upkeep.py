@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
-from railwait.functions.clock import utc_date
+from railwait.functions.clock import HOUR, period_number, utc_date
 from railwait.functions.file_names import is_raw_name
 from railwait.functions.json_text import is_valid_json
 from railwait.schemas import POSITION, POSITION_SORT
@@ -37,11 +37,15 @@ def compact_files(files: DataFrame, target: str) -> int:
         *POSITION,
         F.col("content").alias("payload"),
     )
-    new = records.join(table.read(), "record_name", "left_anti").withColumns(
-        {"is_valid": is_valid_json(F.col("payload")), "consume_date": utc_date("consumed_at")}
+    # Rebalancing gathers quiet hours into full-sized files, and splits an hour that is too large.
+    new = (
+        records.join(table.read(), "record_name", "left_anti")
+        .withColumn("hour", period_number("consumed_at", HOUR))
+        .hint("rebalance", "hour")
+        .drop("hour")
     )
-    # Rebalancing gathers each date into full-sized files and splits a date that is too large.
-    added = table.append(new.hint("rebalance", "consume_date"), Batch.fresh())
+    checks = {"is_valid": is_valid_json(F.col("payload")), "consume_date": utc_date("consumed_at")}
+    added = table.append(new.withColumns(checks), Batch.fresh())
     log.info("compacted %d files into %s", added, target)
     return added
 

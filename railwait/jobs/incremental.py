@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import utc_date
-from railwait.functions.waits import minutes
+from railwait.functions.waits import minutes, newest_wait
 from railwait.operators.projection import where_filled
 from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.batches import Batch, MergedTable
@@ -37,10 +37,9 @@ def latest_table(spark: SparkSession, path: str, max_pieces: int = 16) -> Merged
     """
 
     def merge(rows: DataFrame) -> DataFrame:
-        newest_then_least = F.struct(-F.unix_micros("ingested_at"), "seconds")
         newest = rows.groupBy(*APPROACH_SORT).agg(
             F.max("ingested_at").alias("ingested_at"),
-            F.min(newest_then_least)["seconds"].alias("seconds"),
+            newest_wait("ingested_at").alias("seconds"),
             F.min("first_seen_at").alias("first_seen_at"),
         )
         return newest.select(*APPROACH, "ingested_at", "seconds", "first_seen_at")
@@ -104,6 +103,8 @@ def catch_up(
 
     A batch is numbered by the last microsecond it covers, and the table commits that number
     together with the data. So a stopped load resumes at the right row, even with other spans.
+
+    A row may be polled however long ago, but rows must join the history in order of consume time.
     """
     consumed_at = F.col("consumed_at")
 

@@ -92,17 +92,24 @@ def ship_gold(
 ) -> UploadCounts:
     """Export gold to a new folder under ``staging`` and upload it, in one run.
 
-    The folder is this run's own, so it is removed once every upload has succeeded. Otherwise it
-    stays for :func:`upload_exports` to finish.
+    The files are this run's own, so each is removed once its upload has succeeded. The others
+    stay in the folder for :func:`upload_exports` to finish.
     """
+    spark = gold.sparkSession
     folders = OwnFolders()
-    folder = folders.make(Location(gold.sparkSession, staging), "export")
-    export_gold(gold, folder.path, files)
-    counts = upload_exports(gold.sparkSession, folder.path, target, clock)
-    if counts.failed:
-        log.warning("kept %s for the next upload", folder.path)
-    else:
+    folder = folders.make(Location(spark, staging), "export")
+    exported = export_gold(gold, folder.path, files)
+    counts = upload_exports(spark, folder.path, target, clock)
+    if not counts.failed:
         folders.remove(folder)
+        return counts
+
+    done = staged_exports(spark, folder.path).join(receipts(spark, target), _FILE, "left_semi")
+    uploaded = {name for (name,) in done.select("file_name").collect()}
+    for name in exported:
+        if name in uploaded:
+            folders.remove_file(folder, name)
+    log.warning("kept %d files in %s for the next upload", counts.failed, folder.path)
     return counts
 
 

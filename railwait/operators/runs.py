@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Gives a column of the piece just before the current one.
@@ -24,41 +24,56 @@ def collapse_runs(
     maps columns to their aggregates, which see no previous piece at the start of a run. Every
     other column comes from the run's first piece.
 
-    ``blocks`` cut the order into ranges, from the finest to the coarsest. Runs are fused inside
-    each block, and only a block's first and last run go on to meet those of other blocks. The
-    runs between them are final and stay spread out in lanes of their own.
+    ``blocks`` cut the order into ranges, from the finest to the coarsest, and there is one pass
+    for each and a last one for the whole key. A pass fuses the pieces inside every block. Only a
+    block's first and last run can go on in another block, so only those meet in the next pass.
+    The runs between them are final, and get a ``_lane`` that keeps them spread over the tasks.
     """
     columns = pieces.columns
     values = [name for name in columns if name not in keys]
     group = [*keys, "_block", "_lane"]
-    window = Window.partitionBy(*group).orderBy(*order)
-    before, is_fused = F.col("_previous"), F.col("_fused")
+    in_order = Window.partitionBy(*group).orderBy(*order)
 
-    neighbours = {
-        "_previous": F.lag(F.struct(*values, "_finer")).over(window),
-        "_last": F.lead(F.lit(False), 1, True).over(window),
-    }
-    # Two runs of one finer block are already known to be apart.
-    is_apart = before.isNull() | (before["_finer"] == F.col("_finer")).eqNullSafe(True)
-    fuses = ~is_apart & continues(lambda name: before[name]).eqNullSafe(True)
-    run = F.count_if(~is_fused).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    is_start = F.col("_is_start")
     aggregates = {
-        **{name: F.max(F.when(~is_fused, F.col(name))) for name in values},
-        **totals(lambda name: F.when(is_fused, before[name])),
-        "_at_edge": F.bool_or(before.isNull() | F.col("_last")),
+        **{name: F.max(F.when(is_start, F.col(name))) for name in values},
+        **totals(lambda name: F.when(~is_start, F.col("_previous")[name])),
+        "_at_edge": F.bool_or("_at_edge"),
     }
     lane = F.coalesce("_lane", F.when(~F.col("_at_edge"), F.xxhash64("_block")))
 
     unset = F.lit(None).cast("bigint")
-    pieces = pieces.withColumns({"_lane": unset, "_finer": unset})
-    for block in [*blocks, F.lit(0)]:
+    whole_key = F.lit(0)
+    pieces = pieces.withColumns({"_lane": unset, "_finer_block": unset})
+    for block in [*blocks, whole_key]:
         pieces = (
-            pieces.withColumn("_block", block)
-            .withColumns(neighbours)
-            .withColumn("_fused", fuses)
-            .withColumn("_run", run)
+            _with_run_numbers(pieces.withColumn("_block", block), values, in_order, continues)
             .groupBy(*group, "_run")
             .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-            .select(*columns, lane.alias("_lane"), F.col("_block").alias("_finer"))
+            .select(*columns, lane.alias("_lane"), F.col("_block").alias("_finer_block"))
         )
     return pieces.select(*columns)
+
+
+def _with_run_numbers(
+    pieces: DataFrame,
+    values: Sequence[str],
+    in_order: WindowSpec,
+    continues: Callable[[Previous], Column],
+) -> DataFrame:
+    """Number each block's runs by counting their starts, and mark its first and last piece."""
+    previous = F.col("_previous")
+    neighbours = {
+        "_previous": F.lag(F.struct(*values, "_finer_block")).over(in_order),
+        "_is_last": F.lead(F.lit(False), default=True).over(in_order),
+    }
+    # Two runs that come from one finer block were already found to be apart.
+    are_apart = (previous["_finer_block"] == F.col("_finer_block")).eqNullSafe(True)
+    goes_on = continues(lambda name: previous[name]).eqNullSafe(True)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        pieces.withColumns(neighbours)
+        .withColumn("_at_edge", previous.isNull() | F.col("_is_last"))
+        .withColumn("_is_start", previous.isNull() | are_apart | ~goes_on)
+        .withColumn("_run", F.count_if("_is_start").over(so_far))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from railwait.functions.clock import HOUR, MINUTE, period_number, plus_seconds, seconds_between
 from railwait.functions.numbers import quotient
-from railwait.functions.waits import DUE_SECONDS
+from railwait.functions.waits import DUE_SECONDS, newest_wait
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
 from railwait.operators.timeline import with_next_other, with_previous
@@ -28,16 +28,20 @@ STALL_FALL = 30
 LONGEST_HORIZON_MINUTES = 30
 
 
-def arrival_times(predictions: DataFrame) -> DataFrame:
-    """Only the time and direction of each arrival. Approaches collapse before the shuffle."""
-    newest_then_least = F.struct(-F.unix_micros("ingested_at"), "seconds")
+def approach_ends(predictions: DataFrame) -> DataFrame:
+    """Each approach's last reading, vehicle and direction. Its rows collapse before the shuffle."""
     rows = where_filled(predictions, *APPROACH, "seconds")
-    approaches = rows.groupBy(*APPROACH_SORT).agg(
+    return rows.groupBy(*APPROACH_SORT).agg(
+        F.min("vehicle_id").alias("vehicle_id"),
         F.min("direction").alias("direction"),
         F.max("ingested_at").alias("last_seen_at"),
-        F.min(newest_then_least)["seconds"].alias("last_seconds"),
+        newest_wait("ingested_at").alias("last_seconds"),
     )
-    return _arrived(approaches).select("line_name", "station", "direction", "arrived_at")
+
+
+def arrival_times(predictions: DataFrame) -> DataFrame:
+    """The :func:`approach_ends` of the trains that arrived, with the time as ``arrived_at``."""
+    return _arrived(approach_ends(predictions))
 
 
 def _arrived(approaches: DataFrame) -> DataFrame:

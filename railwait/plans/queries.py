@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railwait.plans import arrivals, board, distributions, estimates, history, maps, network, waits
+from railwait.plans import (
+    arrivals,
+    board,
+    distributions,
+    estimates,
+    history,
+    maps,
+    network,
+    service,
+    waits,
+)
 from railwait.sources.gold import to_gold
 from railwait.sources.tables import read_table
 
@@ -159,6 +169,21 @@ def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.transfer_waits(_predictions(spark, data_dir))
 
 
+def excess_wait_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each line's daily passenger wait is down to uneven gaps between trains."""
+    return service.excess_waits(_predictions(spark, data_dir))
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips, with their first and last station and number of stops."""
+    return service.trips(_predictions(spark, data_dir))
+
+
+def vanished_trains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The announced trains that left the feed before they were due."""
+    return service.vanished_trains(_predictions(spark, data_dir))
+
+
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's station-to-station segments and their median run times."""
     return network.segments(_predictions(spark, data_dir), _stations(spark, data_dir))

@@ -9,11 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CONCURRENT_JOBS = 8
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Noting the source line of every expression takes longer than many of the short jobs.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "railwait") -> SparkSession:
     """A session that shows times in UTC. Master, sizing and storage come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name)
-    return builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
 
 
 @contextmanager

@@ -22,7 +22,7 @@ from railwait.functions.file_names import (
 )
 from railwait.operators.projection import with_costly_columns
 from railwait.sources.files import list_files, with_content
-from railwait.sources.parquet import read_parquet_or_empty, stream_parquet
+from railwait.sources.parquet import file_stream, read_parquet_or_empty, stream_parquet
 
 LAYOUTS = ("files", "archive", "records")
 
@@ -56,11 +56,7 @@ def stream_bronze(
     if layout != "files":
         rows = stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch)
         return _named(_as_files(rows, layout), prefix)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # Without this, a name with brackets makes Spark read the files beside it a second time.
-    reader = reader.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, _BINARY_FILE, files_per_batch).format("binaryFile")
     files = reader.load(path, pathGlobFilter=f"{prefix}*{JSON_SUFFIX}").select(
         base_name("path").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),

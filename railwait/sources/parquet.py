@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from railwait.sources.storage import Location
 
+# By default, Spark passes over a new file that is dated a week before the newest one it knows.
+_ANY_AGE = "36500d"
+
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -26,18 +30,27 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | s
     return no_rows(spark, schema)
 
 
+def file_stream(
+    spark: SparkSession, schema: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every file under a folder once, however old it is when it lands."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
+    # Without this, a name with brackets would also make Spark read the files beside it twice.
+    reader = reader.option("recursiveFileLookup", True)
+    if files_per_batch is None:
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet files, or a single file, as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:

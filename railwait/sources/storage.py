@@ -91,6 +91,12 @@ class OwnFolders:
         self._made.remove(folder)
         folder._file_system.delete(folder._hadoop_path, True)
 
+    def remove_file(self, folder: Location, name: str) -> None:
+        """Remove a file that this run wrote into one of these folders."""
+        if folder not in self._made or "/" in name:
+            raise KeyError(f"{folder.path}/{name}")
+        folder._file_system.delete((folder / name)._hadoop_path, False)
+
     def remove_at_exit(self, folder: Location) -> None:
         self._made.remove(folder)
         folder._file_system.deleteOnExit(folder._hadoop_path)

@@ -89,9 +89,10 @@ def test_without_staged_files_the_target_is_not_touched(spark, tmp_path):
 def test_shipping_removes_its_export_only_after_the_upload(tmp_path, staging, is_blocked):
     if is_blocked:
         (tmp_path / "store/gold/2024/02/05/transformed_0.json").mkdir(parents=True)
-    gold = table(GOLD, schemas.GOLD)
-    counts = upload.ship_gold(gold, str(staging), str(tmp_path / "store"), 1, F.lit(at(0)))
+    gold = table(GOLD * 9, schemas.GOLD)
+    counts = upload.ship_gold(gold, str(staging), str(tmp_path / "store"), 2, F.lit(at(0)))
 
-    assert counts == UploadCounts(uploaded=1 - is_blocked, failed=is_blocked)
-    assert len(list(staging.glob("export-*/transformed_0.json"))) == is_blocked
+    assert counts == UploadCounts(uploaded=2 - is_blocked, failed=is_blocked)
+    left = [file.name for file in staging.glob("export-*/transformed_*")]
+    assert left == ["transformed_0.json"] * is_blocked
     assert {file.name for file in staging.iterdir()} >= set(STAGED)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railwait import schemas
+from railwait.catalog import sql_files
 from railwait.models import queries
 from railwait.models.holdout import area_under_roc, holdout_start
 from railwait.models.lateness import correct_countdowns, corrected_board, late_risk
@@ -11,25 +12,7 @@ from railwait.sources.tables import read_table
 from tests.railway import line_predictions
 from tests.support import assert_matches_sql, assert_rows, at, database, rows_of, table
 
-EXAMPLES = """
-WITH readings AS (
-    SELECT line_name, station, arrival_id, ingested_at, min(seconds) AS seconds
-    FROM predictions
-    WHERE line_name || station || arrival_id || seconds IS NOT NULL
-    GROUP BY ALL
-), ends AS (
-    SELECT line_name, station, arrival_id, max(ingested_at) AS last_at,
-           arg_max(seconds, ingested_at) AS last_seconds
-    FROM readings GROUP BY ALL
-), examples AS (
-    SELECT *, (epoch_us(last_at) - epoch_us(ingested_at)) / 1e6 + last_seconds AS actual_seconds,
-           epoch_us(last_at) - epoch_us(ingested_at) > (seconds - last_seconds + 60) * 1000000
-               AS is_late,
-           last_at::DATE < (SELECT max(ingested_at)::DATE - 6 FROM predictions) AS is_training
-    FROM readings JOIN ends USING (line_name, station, arrival_id)
-    WHERE last_seconds BETWEEN 0 AND 119 AND ingested_at < last_at AND seconds >= 0
-)
-"""
+EXAMPLES = sql_files()["lateness_examples"]
 READING = "line_name, station, arrival_id, ingested_at, seconds"
 
 DAY = 86_400
@@ -37,7 +20,7 @@ STOPS = ["Quay", "Mill", "Heath"]
 
 
 def held_out(outcome: str) -> str:
-    return f"{EXAMPLES} SELECT {READING}, {outcome} FROM examples WHERE NOT is_training"
+    return f"SELECT {READING}, {outcome} FROM ({EXAMPLES}) WHERE NOT is_training"
 
 
 def railway(days: list[int], polls: range = range(0, 3600, 120)) -> list[dict]:
@@ -74,7 +57,7 @@ def test_risks_rank_late_trains_first_and_beat_the_usual_rate(spark, sample_data
     assert area == pytest.approx(np.greater.outer(risk[is_late], risk[~is_late]).mean(), abs=1e-3)
     assert area > 0.8
 
-    usual = f"{EXAMPLES} SELECT avg(is_late::INT) FROM examples WHERE is_training"
+    usual = f"SELECT avg(is_late::INT) FROM ({EXAMPLES}) WHERE is_training"
     [(rate,)] = database(sample_data).sql(usual).fetchall()
     assert np.mean((risk - is_late) ** 2) < 0.8 * np.mean((rate - is_late) ** 2)
 

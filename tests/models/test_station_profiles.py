@@ -2,22 +2,12 @@ import numpy as np
 import pytest
 
 from railwait import schemas
+from railwait.catalog import sql_files
 from railwait.models import queries
 from railwait.models.station_profiles import MIN_ARRIVALS, cluster_profiles, cluster_stations
 from tests.support import assert_matches_sql, groups_of, rows_of, table
 
-PROFILES = """
-SELECT station, count(*) AS arrivals,
-       [count_if(seconds < 300) / count(*), count_if(seconds BETWEEN 300 AND 599) / count(*),
-        count_if(seconds BETWEEN 600 AND 899) / count(*),
-        count_if(seconds BETWEEN 900 AND 1199) / count(*),
-        count_if(seconds BETWEEN 1200 AND 1499) / count(*),
-        count_if(seconds >= 1500) / count(*)] AS profile
-FROM predictions
-WHERE station IS NOT NULL AND seconds IS NOT NULL
-GROUP BY station
-HAVING count(*) >= 30
-"""
+PROFILES = sql_files()["wait_profiles"]
 
 
 def gold_with(waits: dict[str, int]):

@@ -5,20 +5,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from railwait import schemas
+from railwait.catalog import sql_files
 from railwait.models import queries
 from railwait.models.holdout import holdout_start
 from railwait.models.wait_forecast import forecast_waits
 from railwait.sources.tables import read_table
 from tests.support import assert_matches_sql, at, prediction, rows_of, table
 
-LAST_WEEK = """
-SELECT line_name, station, date_trunc('hour', ingested_at) AS hour_start, count(*) AS arrivals,
-       avg(seconds) / 60 AS actual_minutes
-FROM predictions
-WHERE line_name || station || seconds IS NOT NULL
-  AND ingested_at::DATE >= (SELECT max(ingested_at)::DATE - 6 FROM predictions)
-GROUP BY ALL
-"""
+LAST_WEEK = sql_files()["held_out_hours"]
 
 
 def test_every_hour_of_the_last_week_gets_a_finite_forecast(spark, any_data):
