@@ -11,6 +11,7 @@ from railwait.functions.display import bytes_text, megabytes_text
 from railwait.functions.file_names import JSON_SUFFIX, base_name
 from railwait.operators.ordering import top_rows_per_key
 from railwait.operators.projection import union_all
+from railwait.sources.bronze import detect_layout, read_bronze
 from railwait.sources.files import list_files, with_content
 from railwait.sources.storage import Location
 
@@ -91,13 +92,26 @@ def health(bronze: DataFrame, staging: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
-def folder_health(spark: SparkSession, bronze: str, staging: str, gold: str) -> DataFrame:
-    """:func:`health` of real folders. A missing or empty one shows zeros."""
+def folder_health(
+    spark: SparkSession, bronze: str, staging: str, gold: str, layout: str | None = None
+) -> DataFrame:
+    """:func:`health` of real folders. A missing or empty one shows zeros.
+
+    In a raw layer that is kept as a table, each record counts as a file.
+    """
     layers = {"bronze": bronze, "staging": staging, "gold": gold}
     for layer in _missing_layers(spark, layers):
         log.warning("the %s layer is missing: %s", layer, layers[layer])
     files = list_files(spark, layers)
     raw, staged, curated = (files.where(F.col("layer") == layer) for layer in layers)
-    is_json = F.col("file_name").endswith(JSON_SUFFIX)
-    raw = union_all([with_content(raw.where(is_json)), raw.where(~is_json)])
+    if (layout or detect_layout(spark, bronze)) == "files":
+        is_json = F.col("file_name").endswith(JSON_SUFFIX)
+        raw = union_all([with_content(raw.where(is_json)), raw.where(~is_json)])
+    else:
+        raw = with_size(read_bronze(spark, bronze, layout))
     return health(raw, staged, curated)
+
+
+def with_size(files: DataFrame) -> DataFrame:
+    """Add ``size_bytes`` to files that are held as rows with their ``content``."""
+    return files.withColumn("size_bytes", F.octet_length("content"))

@@ -9,12 +9,9 @@ from railwait.sources.tables import read_table, read_tables
 
 def lake_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each storage layer holds, and whether the raw files parse."""
-    bronze, staging = (
-        files.withColumn("size_bytes", F.octet_length("content"))
-        for files in read_tables(spark, data_dir, "bronze_files", "staged_files")
-    )
+    bronze, staging = read_tables(spark, data_dir, "bronze_files", "staged_files")
     gold = read_table(spark, data_dir, "lake_files").where(F.col("layer") == "gold")
-    return lake.health(bronze, staging, gold)
+    return lake.health(lake.with_size(bronze), lake.with_size(staging), gold)
 
 
 def layer_stats(spark: SparkSession, data_dir: str) -> DataFrame:

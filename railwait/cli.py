@@ -16,12 +16,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from railwait import commands
 from railwait.catalog import named_queries, public_functions, summary
+from railwait.commands import pipeline, reports, streams, upkeep
 from railwait.errors import JobFailed
 from railwait.session import build_session
 from railwait.sources.bronze import LAYOUTS
 
+COMMANDS = {
+    name.replace("_", "-"): command
+    for module in (pipeline, streams, reports, upkeep)
+    for name, command in public_functions(module).items()
+}
+
 _ROWS_SHOWN = 50
 
 
@@ -45,6 +51,7 @@ _ARGUMENTS = {
     "batch_limit": {"help": "most Kafka messages, or files of a folder, per batch", "type": int},
     "batches": {"help": "how many batches to load the new rows in", "type": int},
     "bronze": {"help": "the raw layer"},
+    "check": {"help": "what to check", "choices": reports.AUDITS},
     "clock": {"help": "ISO time that dates the keys, instead of now", "type": _instant},
     "data_dir": {"help": "folder that holds the tables as <name>.parquet"},
     "endpoints": {"help": "Parquet table with a url per feed"},
@@ -52,11 +59,11 @@ _ARGUMENTS = {
     "files": {"help": "number of files, instead of one per task", "type": int},
     "folder": {"help": "the output folder of the job that keeps the table"},
     "gold": {"help": "the gold table"},
-    "job": {"help": "the streaming job", "choices": commands.STREAMS},
+    "job": {"help": "the streaming job", "choices": streams.STREAMS},
     "journal": {"help": "folder for the run reports, rejects and progress"},
     "lake": {"help": "folder for the topic, bronze, gold and their progress"},
     "layers": {"help": "folders to list", "nargs": "+", "type": _layer, "metavar": "LAYER=PATH"},
-    "layout": {"help": "how the raw layer is stored", "choices": LAYOUTS},
+    "layout": {"help": "how the raw layer is stored, if its folder can't tell", "choices": LAYOUTS},
     "max_errors": {"help": "malformed messages allowed per drain, or 'unlimited'", "type": _budget},
     "max_failures": {"help": "failed elements allowed per response", "type": int},
     "name": {"help": "a query, as listed by --queries"},
@@ -69,7 +76,7 @@ _ARGUMENTS = {
     "snapshots": {"help": "table of feed responses"},
     "staging": {"help": "folder of exports waiting for upload"},
     "stations": {"help": "Parquet table or CSV file with station, lat and lon"},
-    "table": {"help": "the kind of table", "choices": commands.UPDATED_TABLES},
+    "table": {"help": "the kind of table", "choices": reports.UPDATED_TABLES},
     "target": {"help": "root of the store that receives the uploads"},
     "timeout": {"help": "seconds to wait for an endpoint", "type": float},
     "topic": {"help": "kafka://host:port/name, or a folder standing in for the topic"},
@@ -80,9 +87,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("railwait", description="Spark jobs for arrival predictions.")
     parser.add_argument("--queries", action="store_true", help="list the named queries and exit")
     subcommands = parser.add_subparsers(metavar="COMMAND")
-    for name, command in public_functions(commands).items():
+    for name, command in COMMANDS.items():
         subparser = subcommands.add_parser(
-            name.replace("_", "-"), help=summary(command), description=inspect.getdoc(command)
+            name, help=summary(command), description=inspect.getdoc(command)
         )
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:

@@ -10,8 +10,9 @@ from railwait.functions.clock import utc_date
 from railwait.functions.waits import minutes, newest_wait
 from railwait.operators.projection import where_filled
 from railwait.schemas import APPROACH, APPROACH_SORT
-from railwait.sources.batches import Batch, MergedTable
+from railwait.sources.batches import Batch
 from railwait.sources.gold import with_wait
+from railwait.sources.merged import MergedTable
 
 log = logging.getLogger(__name__)
 

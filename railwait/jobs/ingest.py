@@ -28,7 +28,7 @@ from railwait.session import run_together
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.parquet import stream_parquet
 from railwait.sources.scratch import temporary_folder, written
-from railwait.sources.topic import Topic
+from railwait.sources.topic import Topic, with_payload
 from railwait.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
@@ -121,6 +121,23 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
     )
 
 
+def describe_messages(messages: DataFrame) -> DataFrame:
+    """Published :func:`stamped_messages` with their run, stamps, id and number of fields."""
+    fields = F.col("fields")
+    return (
+        with_payload(messages)
+        .withColumn("fields", F.from_json("payload", "map<string,string>"))
+        .select(
+            F.col("origin").cast("bigint").alias("snapshot_id"),
+            fields["batch_index"].cast("int").alias("batch_index"),
+            fields["ingested_at"].alias("ingested_at"),
+            fields["id"].alias("arrival_id"),
+            F.size(fields).alias("n_fields"),
+            "payload",
+        )
+    )
+
+
 def run_rejects(runs: DataFrame) -> DataFrame:
     """What assessed runs could not send: whole responses (no index) and single elements."""
 

@@ -7,7 +7,6 @@ from there.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait.functions.json_text import parse_object
 from railwait.jobs import (
     bronze_upkeep,
     consume,
@@ -25,7 +24,7 @@ from railwait.plans import waits
 from railwait.sources.gold import read_gold, to_gold, write_gold
 from railwait.sources.scratch import scratch_folder, written
 from railwait.sources.tables import read_table, table_path
-from railwait.sources.topic import FolderTopic, with_payload, with_status
+from railwait.sources.topic import FolderTopic, with_status
 
 
 def fetch_live_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,20 +38,7 @@ def ingest_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "ingest")
     topic = FolderTopic(spark, f"{folder}/topic")
     ingest.ingest_snapshots(read_table(spark, data_dir, "feed_snapshots"), topic, folder)
-    fields = F.col("fields")
-    parsed = parse_object(F.col("payload"), "map<string,string>")
-    return (
-        with_payload(topic.read())
-        .withColumn("fields", parsed)
-        .select(
-            F.col("origin").cast("bigint").alias("snapshot_id"),
-            fields["batch_index"].cast("int").alias("batch_index"),
-            fields["ingested_at"].alias("ingested_at"),
-            fields["id"].alias("arrival_id"),
-            F.size(fields).alias("n_fields"),
-            "payload",
-        )
-    )
+    return ingest.describe_messages(topic.read())
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +68,7 @@ def consume_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
         clock=F.col("msg_timestamp"),
         max_errors=None,
     )
-    return consume.bronze_table(spark, f"{folder}/bronze").read().drop("consume_date")
+    return consume.bronze_table(spark, f"{folder}/bronze").read()
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +108,7 @@ def compact_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the one-file-per-message raw layer into a date-partitioned table."""
     target = scratch_folder(spark, "bronze")
     bronze_upkeep.compact_files(read_table(spark, data_dir, "bronze_files"), target)
-    return bronze_upkeep.compacted_table(spark, target).read().drop("consume_date")
+    return bronze_upkeep.compacted_table(spark, target).read()
 
 
 def backfill_bronze_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:

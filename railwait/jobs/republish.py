@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import iso_text
-from railwait.functions.json_text import parse_object
 from railwait.operators.partitioning import on_all_cores
 from railwait.sources.batches import Batch
 from railwait.sources.topic import Topic, with_payload
@@ -41,7 +40,7 @@ def decode_predictions(messages: DataFrame) -> DataFrame:
     decoded["seconds"] = decoded["seconds"].cast("bigint")
     decoded["batch_index"] = decoded["batch_index"].cast("int")
     decoded["null_fields"] = F.size(F.filter(F.map_values(fields), F.isnull))
-    parsed = parse_object(F.col("payload"), "map<string,string>")
+    parsed = F.from_json("payload", "map<string,string>")
     return with_payload(messages).select(parsed.alias("fields")).withColumns(decoded).drop("fields")
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from railwait.operators.lookup import join_lookup
 from railwait.operators.ordering import top_rows_per_key
 from railwait.operators.projection import where_filled
-from railwait.plans.maps import located
-from railwait.plans.network import ROUTE, stop_order
 from railwait.schemas import APPROACH
 from railwait.sources.scratch import checkpointed
 
@@ -28,39 +26,3 @@ def arrival_board(predictions: DataFrame, trains: int = 3) -> DataFrame:
     coming = current.groupBy(*APPROACH, "as_of").agg(F.min("seconds").alias("seconds"))
     board = top_rows_per_key(coming, ["line_name", "station"], ["seconds", "arrival_id"], trains)
     return board.select("line_name", "station", "position", "arrival_id", "seconds", "as_of")
-
-
-def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
-    """Place each train of the newest polls on the map, between its last and its next stop.
-
-    ``progress`` is the part of the usual run time that is behind it. A train whose last stop is
-    unknown has none and is drawn at its next stop.
-    """
-    stops = stop_order(predictions, located(stations))
-    behind = located(stations).toDF("previous_station", "previous_lat", "previous_lon")
-    legs = checkpointed(stops.join(behind, "previous_station", "left"))
-    ahead = where_filled(newest_polls(predictions), "vehicle_id").where(F.col("seconds") >= 0)
-    trains = top_rows_per_key(
-        join_lookup(ahead, legs, [*ROUTE, "station"]),
-        [*ROUTE, "vehicle_id"],
-        ["seconds", "station"],
-        1,
-    )
-    remaining = F.try_divide("seconds", "run_seconds")
-    progress = F.when(remaining > 1, 0.0).otherwise(1 - remaining)
-
-    def between(axis: str):
-        start, end = F.col(f"previous_{axis}"), F.col(axis)
-        return F.coalesce(start + (end - start) * progress, end).alias(axis)
-
-    return trains.select(
-        *ROUTE,
-        "vehicle_id",
-        "as_of",
-        "previous_station",
-        F.col("station").alias("next_station"),
-        "seconds",
-        progress.alias("progress"),
-        between("lat"),
-        between("lon"),
-    )

@@ -9,8 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import HOUR
-from railwait.operators import graph_tasks
 from railwait.operators.graph import connected_components, shortest_paths
 from railwait.operators.lookup import join_lookup
 from railwait.operators.partitioning import split_hot_keys
@@ -18,30 +16,23 @@ from railwait.operators.projection import where_filled
 from railwait.operators.quantiles import exact_percentiles
 from railwait.sources.scratch import checkpointed
 
-ROUTE = ["line_name", "direction"]
-
 # A segment with less than one in this many of the observations leaving its first station comes
 # from a missing prediction or a reused vehicle id, not from a track.
 RARE_SEGMENT_ONE_IN = 10
 
-# No train runs this long between two neighbouring stops.
-LONGEST_RUN = HOUR
-
-
-def _vehicle_rows(predictions: DataFrame, stations: DataFrame, route: Sequence[str]) -> DataFrame:
-    rows = where_filled(predictions, *route, "vehicle_id", "station", "seconds")
-    rows = rows.select(*route, "vehicle_id", "ingested_at", "station", "seconds")
-    return join_lookup(rows, stations.select("station"), ["station"])
-
 
 def segments(
     predictions: DataFrame, stations: DataFrame, route: Sequence[str] = ("line_name",)
 ) -> DataFrame:
     """Each route's observed segments between listed stations, with their median run time.
 
-    ``share`` is the segment's part of the route's observations that leave its first station.
+    ``stations`` may list them per ``line_name``. ``share`` is the segment's part of the route's
+    observations that leave its first station.
     """
     sighting = ["ingested_at", "vehicle_id", *route]
+    columns = [*sighting, "station", "seconds"]
+    stop = [name for name in ("line_name", "station") if name in stations.columns]
+    seen = where_filled(predictions, *columns).select(*columns)
 
     def observed(rows: DataFrame) -> DataFrame:
         stops = rows.groupBy(*sighting, "station").agg(F.min("seconds").alias("seconds"))
@@ -55,7 +46,7 @@ def segments(
         )
 
     observations = split_hot_keys(
-        _vehicle_rows(predictions, stations, route),
+        join_lookup(seen, stations.select(*stop), stop),
         sighting,
         ordinary=lambda rows: observed(rows.repartition(*sighting)),
         hot=observed,
@@ -116,35 +107,3 @@ def travel_times_from_hub(predictions: DataFrame, stations: DataFrame) -> DataFr
         F.col("cost").alias("travel_seconds"),
         "hops",
     )
-
-
-def stop_order(predictions: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each line's stops per direction in travel order, with run times and coordinates.
-
-    Parts of a route that no observation joins are separate stretches, each named after its first
-    stop. A task lays out one route, which is by then only its distinct segments.
-    """
-    plausible = segments(predictions, stations, ROUTE).where(F.col("median_seconds") <= LONGEST_RUN)
-    edges = plausible.select(
-        *ROUTE,
-        F.col("from_station").alias("source"),
-        F.col("to_station").alias("target"),
-        F.col("median_seconds").alias("length"),
-        F.col("observations").alias("weight"),
-    )
-    layout = edges.groupBy(*ROUTE).applyInArrow(
-        graph_tasks.lay_out,
-        "node string, stretch string, offset bigint, depth bigint, line_name string, "
-        "direction string",
-    )
-    along = Window.partitionBy(*ROUTE, "stretch").orderBy("offset", "depth", "node")
-    stops = layout.select(
-        *ROUTE,
-        F.first("node").over(along).alias("first_station"),
-        F.row_number().over(along).alias("stop_number"),
-        F.col("node").alias("station"),
-        F.lag("node").over(along).alias("previous_station"),
-        (F.col("offset") - F.lag("offset").over(along)).alias("run_seconds"),
-        (F.col("offset") - F.first("offset").over(along)).alias("seconds_from_start"),
-    )
-    return stops.join(stations, "station").select(*stops.columns, "lat", "lon")

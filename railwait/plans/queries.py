@@ -10,6 +10,7 @@ from railwait.plans import (
     history,
     maps,
     network,
+    routes,
     service,
     waits,
 )
@@ -141,7 +142,7 @@ def current_arrival_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each train is between two stations, as of the newest poll."""
-    return board.train_positions(_predictions(spark, data_dir), _stations(spark, data_dir))
+    return routes.train_positions(_predictions(spark, data_dir), _stations(spark, data_dir))
 
 
 def inferred_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +202,7 @@ def travel_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's stops per direction in travel order, for drawing routes."""
-    return network.stop_order(_predictions(spark, data_dir), _stations(spark, data_dir))
+    return routes.stop_order(_predictions(spark, data_dir), _stations(spark, data_dir))
 
 
 def approx_wait_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ _CONCURRENT_JOBS = 8
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Spark's default type for times has no statistics, so no filter on time could skip a file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the source line of every expression takes longer than many of the short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,21 +1,13 @@
-"""Parquet tables that take each batch exactly once, however often a failed job repeats it.
+"""Appending to Parquet so that each batch is taken once, however often a failed job repeats it."""
 
-Both kinds expect one writer at a time.
-"""
-
-import json
 import uuid
-from collections import deque
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from railwait.sources.parquet import no_rows, read_parquet_or_empty, replace_parquet
-from railwait.sources.storage import Location, OwnFolders
+from pyspark.sql import DataFrame, SparkSession
 
-# The only partition of a table that is not partitioned.
-_WHOLE_TABLE = "all"
+from railwait.sources.parquet import read_parquet_or_empty, replace_parquet
+from railwait.sources.storage import Location
 
 
 @dataclass(frozen=True)
@@ -59,146 +51,7 @@ class AppendTable:
     def read(self, batch: Batch | None = None) -> DataFrame:
         """All rows, or those of one batch."""
         folder = self._root if batch is None else self._folder(batch)
-        return read_parquet_or_empty(folder.spark, folder.path, self._schema).drop("batch")
+        return read_parquet_or_empty(folder.spark, folder.path, self._schema)
 
     def _folder(self, batch: Batch) -> Location:
         return self._root / f"batch={batch}"
-
-
-@dataclass
-class _Manifest:
-    """One version of a merged table: each writer's last batch and each partition's folders."""
-
-    version: int = 0
-    applied: dict[str, int] = field(default_factory=dict)
-    pieces: dict[str, list[str]] = field(default_factory=dict)
-
-
-class MergedTable:
-    """A keyed table into which batches are folded, touching only the partitions they reach.
-
-    ``merge`` reduces rows of the table's schema to one per key. It must give the same result
-    when applied in stages. ``partition`` must be a function of the key, with a modest number of
-    values, such as a date.
-
-    With ``max_pieces`` of 1 every batch rewrites its partitions. With more, a batch only adds
-    its own rows, readers merge the pieces, and a partition is rewritten once it has that many.
-
-    A batch becomes visible when its manifest appears, so a crash leaves the last version whole.
-    """
-
-    # Replaced data stays for this many versions, for readers that are still at work on it.
-    READABLE_VERSIONS = 10
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        partition: Column | None = None,
-        max_pieces: int = 1,
-    ) -> None:
-        self._spark = spark
-        self._root = Location(spark, path)
-        self._schema = schema
-        self._merge = merge
-        self._partition = None if partition is None else partition.cast("string")
-        self._max_pieces = max_pieces
-        self._last_seen_version = 0
-        self._own = OwnFolders()
-        self._recently_used: deque[set[str]] = deque(maxlen=self.READABLE_VERSIONS)
-
-    def last_batch(self, writer: str) -> int | None:
-        return self._current().applied.get(writer)
-
-    def read(self) -> DataFrame:
-        manifest = self._current()
-        return self._merged(manifest, set(manifest.pieces))
-
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored partitions in which the keys of these rows would be."""
-        manifest = self._current()
-        return self._merged(manifest, self._reached(rows, set(manifest.pieces)))
-
-    def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
-        """Fold the changes in. A batch not newer than its writer's last one is skipped.
-
-        The changes may be evaluated twice, so cache them if they are costly.
-        """
-        manifest = self._current()
-        if batch is not None:
-            if batch.writer in manifest.applied and batch.number <= manifest.applied[batch.writer]:
-                return
-            manifest.applied[batch.writer] = batch.number
-
-        full = {part for part, pieces in manifest.pieces.items() if len(pieces) >= self._max_pieces}
-        rewritten = self._reached(changes, full)
-        if rewritten:
-            stored = self._stored(manifest, rewritten)
-            changes = stored.union(changes.select(*stored.columns))
-        folder = self._own.make(self._root, "data")
-        self._write(self._merge(changes), folder)
-
-        for part in rewritten:
-            del manifest.pieces[part]
-        for name in folder.names():
-            if name.startswith("part="):
-                manifest.pieces.setdefault(name.removeprefix("part="), []).append(_name(folder))
-        self._commit(manifest)
-
-    def _write(self, rows: DataFrame, folder: Location) -> None:
-        if self._partition is None:
-            rows.write.parquet((folder / f"part={_WHOLE_TABLE}").path)
-            return
-        # Rebalancing gathers each partition into full-sized files and splits one that is too large.
-        rows = rows.withColumn("part", self._partition).hint("rebalance", "part")
-        rows.write.mode("append").partitionBy("part").parquet(folder.path)
-
-    def _manifest_file(self, version: int) -> Location:
-        return self._root / "_manifests" / f"{version:012d}.json"
-
-    def _current(self) -> _Manifest:
-        """The newest manifest. Versions are consecutive, so it is found without listing them."""
-        version, stride = self._last_seen_version, 1
-        while stride:
-            if self._manifest_file(version + stride).exists():
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._last_seen_version = version
-        if version == 0:
-            return _Manifest()
-        return _Manifest(**json.loads(self._manifest_file(version).read_text()))
-
-    def _commit(self, manifest: _Manifest) -> None:
-        manifest.version += 1
-        self._manifest_file(manifest.version).create_text(json.dumps(asdict(manifest)))
-        self._recently_used.append(set().union(*manifest.pieces.values()))
-        in_use = set().union(*self._recently_used)
-        for folder in self._own:
-            if _name(folder) not in in_use:
-                self._own.remove(folder)
-
-    def _reached(self, rows: DataFrame, candidates: set[str]) -> set[str]:
-        if candidates <= {_WHOLE_TABLE}:
-            return candidates
-        return candidates & {part for (part,) in rows.select(self._partition).distinct().collect()}
-
-    def _stored(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
-        paths = [
-            (self._root / piece / f"part={part}").path
-            for part in parts
-            for piece in manifest.pieces[part]
-        ]
-        if not paths:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _merged(self, manifest: _Manifest, parts: set[str]) -> DataFrame:
-        rows = self._stored(manifest, parts)
-        return self._merge(rows) if any(len(manifest.pieces[p]) > 1 for p in parts) else rows
-
-
-def _name(folder: Location) -> str:
-    return folder.path.rpartition("/")[2]

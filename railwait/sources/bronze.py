@@ -23,6 +23,7 @@ from railwait.functions.file_names import (
 from railwait.operators.projection import with_costly_columns
 from railwait.sources.files import list_files, with_content
 from railwait.sources.parquet import file_stream, read_parquet_or_empty, stream_parquet
+from railwait.sources.storage import Location
 
 LAYOUTS = ("files", "archive", "records")
 
@@ -31,13 +32,26 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 _AS_FILES = {"record_name": "file_name", "consumed_at": "modified_at", "payload": "content"}
 
 
+def detect_layout(spark: SparkSession, path: str) -> str:
+    """The layout that a folder's first telling entry shows, or else that of the consumer."""
+    for name in Location(spark, path).entries():
+        if name.startswith("batch="):
+            return "records"
+        if name.endswith(JSON_SUFFIX):
+            return "files"
+        if name.endswith(".parquet"):
+            return "archive"
+    return "records"
+
+
 def read_bronze(
-    spark: SparkSession, path: str, layout: str = "records", prefix: str = RAW_PREFIX
+    spark: SparkSession, path: str, layout: str | None = None, prefix: str = RAW_PREFIX
 ) -> DataFrame:
     """All raw files of a layer; one that does not exist yet is empty.
 
     Files that another collector named with its own ``prefix`` are shown under the usual one.
     """
+    layout = layout or detect_layout(spark, path)
     if layout == "files":
         listing = list_files(spark, {"bronze": path})
         return with_content(_named(listing, prefix)).select(*_AS_FILES.values())
@@ -48,11 +62,12 @@ def read_bronze(
 def stream_bronze(
     spark: SparkSession,
     path: str,
-    layout: str = "records",
+    layout: str | None = None,
     prefix: str = RAW_PREFIX,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Like :func:`read_bronze`, but as a stream of newly landed files."""
+    layout = layout or detect_layout(spark, path)
     if layout != "files":
         rows = stream_parquet(spark, path, _TABLE_SCHEMAS[layout], files_per_batch)
         return _named(_as_files(rows, layout), prefix)

@@ -13,14 +13,19 @@ from railwait.sources.storage import Location
 _ANY_AGE = "36500d"
 
 
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in _fields(schema)]
     return spark.range(0).select(columns)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A table with exactly these columns, whatever partition folders it is kept in."""
+    fields = _fields(schema)
+    return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

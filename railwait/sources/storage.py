@@ -1,6 +1,7 @@
 """Folder and marker-file handling on whatever file system Spark itself reads and writes."""
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,6 +18,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -38,10 +43,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The folder's entries in order; none if it is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(self.entries())
+
+    def entries(self) -> Iterator[str]:
+        """The names of the folder's entries as storage gives them, fetched only as needed."""
+        if self.exists():
+            listing = self._file_system.listStatusIterator(self._hadoop_path)
+            while listing.hasNext():
+                yield listing.next().getPath().getName()
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
@@ -78,7 +87,7 @@ class OwnFolders:
     def __init__(self) -> None:
         self._made: set[Location] = set()
 
-    def __iter__(self):
+    def __iter__(self) -> Iterator[Location]:
         return iter(list(self._made))
 
     def make(self, parent: Location, label: str) -> Location:

@@ -10,8 +10,9 @@ from railwait.functions.numbers import floor_quotient
 from railwait.operators.projection import union_all, where_filled, with_costly_columns
 from railwait.schemas import POSITION
 from railwait.session import cached
-from railwait.sources.batches import AppendTable, Batch, MergedTable
+from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.bronze import positioned_files
+from railwait.sources.merged import MergedTable
 from railwait.sources.topic import storable, with_payload
 from railwait.streaming.runner import run_batches
 

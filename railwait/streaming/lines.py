@@ -20,8 +20,9 @@ from railwait.functions.clock import (
 from railwait.functions.waits import minutes, total_seconds
 from railwait.operators.projection import where_filled
 from railwait.session import cached, run_together
-from railwait.sources.batches import AppendTable, Batch, MergedTable
+from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.gold import with_wait
+from railwait.sources.merged import MergedTable
 from railwait.streaming.runner import run_batches
 
 WINDOW = 10 * MINUTE

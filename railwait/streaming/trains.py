@@ -8,7 +8,8 @@ from railwait.functions.waits import DUE_SECONDS, band_color
 from railwait.operators.projection import where_filled
 from railwait.schemas import APPROACH
 from railwait.session import session_settings
-from railwait.sources.batches import AppendTable, Batch, MergedTable
+from railwait.sources.batches import AppendTable, Batch
+from railwait.sources.merged import MergedTable
 from railwait.streaming.runner import run_batches
 
 BOARD = (

@@ -19,8 +19,9 @@ from railwait.operators.projection import union_all, where_filled, with_costly_c
 from railwait.plans import waits
 from railwait.plans.maps import located
 from railwait.session import run_together
-from railwait.sources.batches import Batch, MergedTable
+from railwait.sources.batches import Batch
 from railwait.sources.gold import with_wait
+from railwait.sources.merged import MergedTable
 from railwait.sources.parquet import replace_parquet
 from railwait.sources.scratch import temporary_folder, written
 from railwait.sources.topic import with_payload

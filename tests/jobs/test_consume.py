@@ -1,6 +1,7 @@
 """The malformed messages here are made up for the tests."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from railwait import schemas
@@ -62,6 +63,21 @@ def test_a_crash_before_the_position_is_saved_doubles_nothing(tmp_path, deliver,
     assert bronze.read().count() == 1
 
 
+def test_a_drain_that_failed_between_its_two_tables_completes_the_quarantine(
+    spark, tmp_path, deliver, drain, bronze
+):
+    deliver(message(0, "{}"), message(1, "{"))
+    obstacle = tmp_path / "quarantine"
+    obstacle.touch()
+    with pytest.raises(StreamingQueryException):
+        drain()
+
+    obstacle.unlink()
+    drain()
+    assert bronze.read().count() == 1
+    assert consume.quarantine_table(spark, str(obstacle)).read().count() == 1
+
+
 def test_twenty_errors_are_within_the_budget(deliver, drain):
     deliver(*(message(offset, "{") for offset in range(20)))
     assert drain().errors == 20

@@ -1,6 +1,8 @@
 """The damaged files here are made up for the tests."""
 
 import json
+import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from railwait.sources.bronze import read_bronze, stream_bronze
 from railwait.sources.gold import read_gold
 from railwait.sources.tables import read_table, table_path
 from railwait.streaming.gold import refresh_gold
-from tests.support import assert_rows, record
+from tests.support import START, assert_rows, record
 
 FILES = {
     "20240205T000000000000_p0_o1.json": json.dumps(record(15), indent=2),
@@ -32,7 +34,7 @@ def raw_folder(parent, prefix="arrivals_raw_") -> str:
 
 
 def test_a_folder_of_files_becomes_gold_however_often_it_is_run(spark, tmp_path):
-    files, gold = read_bronze(spark, raw_folder(tmp_path), "files"), str(tmp_path / "gold")
+    files, gold = read_bronze(spark, raw_folder(tmp_path)), str(tmp_path / "gold")
     for _ in range(2):
         counts = rebuild_gold(files, gold)
     assert counts == TransformCounts(rows=3, invalid_files=2, dropped_records=1, rejected_records=2)
@@ -62,6 +64,16 @@ def test_another_collectors_files_are_read_and_followed_by_their_prefix(spark, t
         assert_rows(read_gold(spark, str(tmp_path / name)), GOLD)
 
 
+def test_a_file_restored_with_its_old_date_still_reaches_gold(spark, tmp_path):
+    folder, gold = raw_folder(tmp_path), str(tmp_path / "gold")
+    restored = Path(folder) / "arrivals_raw_restored.json"
+    for _ in range(2):
+        refresh_gold(stream_bronze(spark, folder, "files"), gold, f"{tmp_path}/progress", None)
+        restored.write_text(json.dumps(record(77)))
+        os.utime(restored, (START.timestamp(), START.timestamp()))
+    assert_rows(read_gold(spark, gold), [*GOLD, ("a", "Red", "Quay", 77)])
+
+
 @pytest.mark.parametrize("layout", ["files", "records"])
 def test_a_missing_raw_layer_gives_empty_gold(spark, tmp_path, layout):
     files = read_bronze(spark, str(tmp_path / "none"), layout)

@@ -1,11 +1,11 @@
 import random
+from collections import defaultdict
 
 import pytest
 
 from railwait import schemas
 from railwait.plans import queries
-from railwait.plans.board import train_positions
-from railwait.plans.network import stop_order
+from railwait.plans.routes import stop_order, train_positions
 from tests.railway import RUN_SECONDS, line_predictions
 from tests.support import assert_rows, prediction, rows_of, table
 
@@ -51,6 +51,27 @@ def test_a_ring_is_cut_once_and_a_separate_stretch_stays_apart(stations):
     assert around == ring[cut:] + ring[:cut]
 
 
+def test_unlisted_stops_are_placed_by_run_time_and_misspellings_left_out(stations):
+    unlisted = [STOPS[0], STOPS[5], STOPS[6]]
+    rows = line_predictions("Red", STOPS, range(0, 600, 120))
+    rows += [row | {"station": row["station"].lower()} for row in rows[::25]]
+    listed = stations.where(~stations["station"].isin(unlisted))
+    found = stop_order(table(rows, schemas.PREDICTIONS), listed)
+
+    placed = [(stop, float(place), stop in unlisted) for place, stop in enumerate(STOPS)]
+    expected = [(STOPS[0], None, False), *placed[1:]]
+    assert_rows(found.select("station", "lon", "is_interpolated"), expected)
+
+
+def test_each_sample_line_comes_back_the_way_it_went(spark, sample_data):
+    routes = defaultdict(list)
+    for stop in sorted(queries.line_stop_order(spark, sample_data).collect()):
+        routes[stop.line_name, stop.direction].append(stop.station)
+    assert routes
+    for line, _ in list(routes):
+        assert routes[line, "inbound"] == routes[line, "outbound"][::-1]
+
+
 def test_trains_are_placed_between_their_stops(stations):
     def newest(vehicle, stop, seconds):
         train = {"vehicle_id": vehicle, "direction": "outbound"}

@@ -2,7 +2,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from railwait.sources.batches import AppendTable, Batch, MergedTable
+from railwait.sources.batches import AppendTable, Batch
+from railwait.sources.merged import MergedTable, superseded_folders
 from tests.support import assert_rows, table
 
 SCHEMA = "key int, amount bigint"
@@ -45,6 +46,14 @@ def test_merging_skips_repeats_of_the_same_writer_only(spark, tmp_path, max_piec
     assert_rows(reopened().read(), [(0, 20), (1, 13)])
 
 
+def test_a_reader_finds_the_newest_of_many_versions(spark, tmp_path):
+    writer, reader = (MergedTable(spark, str(tmp_path), SCHEMA, summed) for _ in range(2))
+    for number in range(9):
+        writer.apply(table([(1, 1)], SCHEMA), Batch("job", number))
+        newcomer = MergedTable(spark, str(tmp_path), SCHEMA, summed)
+        assert reader.last_batch("job") == newcomer.last_batch("job") == number
+
+
 def test_a_failed_merge_leaves_the_last_version(spark, tmp_path):
     merged = MergedTable(spark, str(tmp_path), SCHEMA, summed)
     merged.apply(table([(1, 5)], SCHEMA), Batch("job", 0))
@@ -55,7 +64,7 @@ def test_a_failed_merge_leaves_the_last_version(spark, tmp_path):
 
 
 def test_only_old_versions_that_this_run_wrote_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(MergedTable, "READABLE_VERSIONS", 2)
+    monkeypatch.setattr("railwait.sources.merged.READABLE_VERSIONS", 2)
     MergedTable(spark, str(tmp_path), SCHEMA, summed).apply(table([(1, 1)], SCHEMA))
     (of_earlier_run,) = tmp_path.glob("data-*")
 
@@ -67,3 +76,6 @@ def test_only_old_versions_that_this_run_wrote_are_removed(spark, tmp_path, monk
     assert len(list(tmp_path.glob("data-*"))) == 3
     assert_rows(reader, [(1, 4)])
     assert_rows(merged.read(), [(1, 5)])
+
+    (tmp_path / "data-000000000006-unfinished").mkdir()
+    assert superseded_folders(spark, str(tmp_path)) == [str(of_earlier_run)]

@@ -10,8 +10,8 @@ from hashlib import sha256
 import pyarrow.parquet as pq
 import pytest
 
-from railwait import commands
 from railwait.catalog import sql_definitions
+from railwait.commands.streams import stream
 from railwait.jobs import dashboard
 from railwait.jobs.history import history_table
 from railwait.sources.gold import read_gold
@@ -42,7 +42,7 @@ def feed(spark, tmp_path, odd_data):
                 pq.write_table(rows[part::PARTS], tmp_path / name / f"{part}.parquet")
             if part == PARTS - 1:
                 forget_last_commit(progress)
-            commands.stream(spark, job, output, str(progress), once=True, **inputs)
+            stream(spark, job, output, str(progress), once=True, **inputs)
             yield output
 
     return run

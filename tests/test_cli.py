@@ -2,7 +2,8 @@ import json
 
 import pytest
 
-from railwait import catalog, cli, commands, schemas
+from railwait import catalog, cli, schemas
+from railwait.commands.reports import AUDITS
 from railwait.sources.tables import table_path
 from tests.support import message, record, snapshot, write_rows
 
@@ -38,6 +39,13 @@ def test_from_the_feed_to_the_store(run, tmp_path):
     assert "transformed_0.json" in run("scan staging=@staging")
 
     run("stream history @predictions @decoded --bronze @bronze --once")
+    assert "|bronze|objects|2|" in run("health @bronze @staging @gold").replace(" ", "")
+    inputs = ("endpoints", "snapshots", "topic", "bronze", "staging", "predictions")
+    lake = " ".join(f"--{name} @{name}" for name in inputs) + " --stations @stations.csv"
+    findings = {check: json.loads(run(f"audit {check} {lake} --output @found")) for check in AUDITS}
+    silent = {check for check, found in findings.items() if not found["rows"]}
+    assert silent == {"outages", "frozen", "gaps", "unlocated", "spellings"}
+
     run("update-daily @predictions @daily")
     run("update-latest @predictions @latest")
     assert "|Red|Quay|2|2.0|60|" in run("read daily @daily").replace(" ", "")
@@ -76,11 +84,11 @@ def test_named_queries_are_listed_and_run(run, odd_data):
 
 def test_an_archive_is_compacted(run, odd_data):
     archive = table_path(odd_data, "bronze_files")
-    assert json.loads(run(f"compact {archive} @table --layout archive"))["added"] > 0
+    assert json.loads(run(f"compact {archive} @table"))["added"] > 0
 
 
-@pytest.mark.parametrize("name", catalog.public_functions(commands))
+@pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_has_help(name, capsys):
     with pytest.raises(SystemExit, match="0"):
-        cli.main([name.replace("_", "-"), "--help"])
+        cli.main([name, "--help"])
     assert "positional arguments" in capsys.readouterr().out
