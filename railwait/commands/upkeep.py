@@ -23,7 +23,8 @@ def compact(
     prefix: str = RAW_PREFIX,
 ) -> dict:
     """Pack a raw layer of one file per message into a date-partitioned table."""
-    files = read_bronze(spark, bronze, layout, prefix)
+    done = bronze_upkeep.compacted_table(spark, output).read().select("record_name")
+    files = read_bronze(spark, bronze, layout, prefix, skip=done.toDF("file_name"))
     return {"added": bronze_upkeep.compact_files(files, output)}
 
 

@@ -29,12 +29,11 @@ _DAILY_KEY = ["service_date", "line_name", "station"]
 _BY_CONSUME_TIME = "consumed_until"
 
 
-def latest_table(spark: SparkSession, path: str, max_pieces: int = 16) -> MergedTable:
+def latest_table(spark: SparkSession, path: str) -> MergedTable:
     """The newest prediction for each approach.
 
     Its merge ignores order and repeats, so any batch may be applied at any time. An approach has
-    no date to partition by, so batches are kept as pieces and the table is rewritten only now
-    and then.
+    no date to partition by, so the table is kept in pieces and a batch rewrites few of them.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def latest_table(spark: SparkSession, path: str, max_pieces: int = 16) -> Merged
         )
         return newest.select(*APPROACH, "ingested_at", "seconds", "first_seen_at")
 
-    return MergedTable(spark, path, LATEST, merge, max_pieces=max_pieces)
+    return MergedTable(spark, path, LATEST, merge, in_pieces=True)
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame:

@@ -9,19 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CONCURRENT_JOBS = 8
 
-_SETTINGS = {
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Spark's default type for times has no statistics, so no filter on time could skip a file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A megabyte of these tables holds seconds of work, so it is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One refresh generates more classes than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the source line of every expression takes longer than many of the short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "railwait") -> SparkSession:
-    """A session that shows times in UTC. Master, sizing and storage come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config(map=_SETTINGS).getOrCreate()
+    """A session suited to these jobs. Master, sizing and storage come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 @contextmanager

@@ -45,18 +45,27 @@ def detect_layout(spark: SparkSession, path: str) -> str:
 
 
 def read_bronze(
-    spark: SparkSession, path: str, layout: str | None = None, prefix: str = RAW_PREFIX
+    spark: SparkSession,
+    path: str,
+    layout: str | None = None,
+    prefix: str = RAW_PREFIX,
+    skip: DataFrame | None = None,
 ) -> DataFrame:
     """All raw files of a layer; one that does not exist yet is empty.
 
     Files that another collector named with its own ``prefix`` are shown under the usual one.
+    Those whose ``file_name`` is in ``skip`` are left out, and not even opened.
     """
+
+    def wanted(files: DataFrame) -> DataFrame:
+        named = _named(files, prefix)
+        return named if skip is None else named.join(skip, "file_name", "left_anti")
+
     layout = layout or detect_layout(spark, path)
     if layout == "files":
         listing = list_files(spark, {"bronze": path})
-        return with_content(_named(listing, prefix)).select(*_AS_FILES.values())
-    rows = read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout])
-    return _named(_as_files(rows, layout), prefix)
+        return with_content(wanted(listing)).select(*_AS_FILES.values())
+    return wanted(_as_files(read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout]), layout))
 
 
 def stream_bronze(

@@ -6,7 +6,7 @@ names every partition's current folders. Until the manifest is there, readers se
 
 import json
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,14 +21,17 @@ READABLE_VERSIONS = 10
 # The only partition of a table that is not partitioned.
 _WHOLE_TABLE = "all"
 
+# The folders that hold a partition, from the oldest on, with the number of batches in each.
+_Pieces = dict[str, int]
+
 
 @dataclass
 class _Manifest:
-    """One version of a table: each writer's last batch and each partition's folders."""
+    """One version of a table: each writer's last batch and each partition's pieces."""
 
     version: int = 0
     applied: dict[str, int] = field(default_factory=dict)
-    pieces: dict[str, list[str]] = field(default_factory=dict)
+    pieces: dict[str, _Pieces] = field(default_factory=dict)
 
     def folders(self) -> set[str]:
         return set().union(*self.pieces.values())
@@ -80,8 +83,9 @@ class MergedTable:
     when applied in stages. ``partition`` must be a function of the key, with a modest number of
     values, such as a date. A batch touches only the partitions that it has rows for.
 
-    With ``max_pieces`` of 1 every batch rewrites its partitions. With more, a batch only adds
-    its own rows, readers merge the pieces, and a partition is rewritten once it has that many.
+    Those partitions are rewritten whole, unless they are kept ``in_pieces`` because they dwarf a
+    batch. Then a batch joins only the newest pieces up to its own size, as in binary counting, and
+    readers merge the rest. After a million batches, a row has been rewritten twenty times.
     """
 
     def __init__(
@@ -91,14 +95,14 @@ class MergedTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         partition: Column | None = None,
-        max_pieces: int = 1,
+        in_pieces: bool = False,
     ) -> None:
         self._spark = spark
         self._root = Location(spark, path)
         self._schema = schema
         self._merge = merge
         self._partition = None if partition is None else partition.cast("string")
-        self._max_pieces = max_pieces
+        self._in_pieces = in_pieces
         self._version = 0
         self._own = OwnFolders()
         self._recently_used: deque[set[str]] = deque(maxlen=READABLE_VERSIONS)
@@ -107,13 +111,11 @@ class MergedTable:
         return self._current().applied.get(writer)
 
     def read(self) -> DataFrame:
-        manifest = self._current()
-        return self._merged(manifest, set(manifest.pieces))
+        return self._merged(self._current().pieces)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored partitions in which the keys of these rows would be."""
-        manifest = self._current()
-        return self._merged(manifest, self._reached(rows, set(manifest.pieces)))
+        return self._merged(self._reached(rows, self._current().pieces))
 
     def apply(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Fold the changes in. A batch not newer than its writer's last one is skipped.
@@ -127,20 +129,30 @@ class MergedTable:
             manifest.applied[batch.writer] = batch.number
         manifest.version += 1
 
-        full = {part for part, pieces in manifest.pieces.items() if len(pieces) >= self._max_pieces}
-        rewritten = self._reached(changes, full)
-        if rewritten:
-            stored = self._stored(manifest, rewritten)
+        reached = self._reached(changes, manifest.pieces)
+        joined = {part: self._to_rewrite(pieces) for part, pieces in reached.items()}
+        if any(joined.values()):
+            stored = self._stored(joined)
             changes = stored.union(changes.select(*stored.columns))
         folder = self._own.make(self._root, _label(manifest.version))
         written = self._write(self._merge(changes), folder)
 
-        for part in rewritten:
-            del manifest.pieces[part]
+        for part, pieces in joined.items():
+            for name in pieces:
+                del manifest.pieces[part][name]
         for part in written:
-            manifest.pieces.setdefault(part, []).append(folder.name)
+            batches = 1 + sum(joined.get(part, {}).values())
+            manifest.pieces.setdefault(part, {})[folder.name] = batches
         self._commit(manifest)
 
+    def _to_rewrite(self, pieces: _Pieces) -> _Pieces:
+        taken: _Pieces = {}
+        for name, batches in reversed(pieces.items()):
+            if self._in_pieces and batches > 1 + sum(taken.values()):
+                break
+            taken[name] = batches
+        return taken
+
     def _current(self) -> _Manifest:
         self._version = _newest_version(self._root, self._version)
         return _read_manifest(self._root, self._version)
@@ -163,22 +175,22 @@ class MergedTable:
             if folder.name not in in_use:
                 self._own.remove(folder)
 
-    def _reached(self, rows: DataFrame, candidates: set[str]) -> set[str]:
-        if self._partition is None or not candidates:
-            return candidates
-        return candidates & {part for (part,) in rows.select(self._partition).distinct().collect()}
+    def _reached(self, rows: DataFrame, parts: Mapping[str, _Pieces]) -> Mapping[str, _Pieces]:
+        if self._partition is None or not parts:
+            return parts
+        reached = rows.select(self._partition).distinct().collect()
+        return {part: parts[part] for (part,) in reached if part in parts}
 
-    def _stored(self, manifest: _Manifest, parts: Iterable[str]) -> DataFrame:
+    def _stored(self, parts: Mapping[str, _Pieces]) -> DataFrame:
         paths = [
-            (self._root / piece / f"part={part}").path
-            for part in parts
-            for piece in manifest.pieces[part]
+            (self._root / name / f"part={part}").path
+            for part, pieces in parts.items()
+            for name in pieces
         ]
         if not paths:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _merged(self, manifest: _Manifest, parts: set[str]) -> DataFrame:
-        rows = self._stored(manifest, parts)
-        is_in_pieces = any(len(manifest.pieces[part]) > 1 for part in parts)
-        return self._merge(rows) if is_in_pieces else rows
+    def _merged(self, parts: Mapping[str, _Pieces]) -> DataFrame:
+        rows = self._stored(parts)
+        return self._merge(rows) if any(len(pieces) > 1 for pieces in parts.values()) else rows

@@ -24,7 +24,6 @@ UNIQUE_MESSAGES = (
 LANDINGS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, landed_at timestamp"
 
 _SEEN = "value_sha256 string, ingested_at string"
-_SEEN_PIECES = 16
 _OFFSETS_PER_PARTITION = 4_194_304
 
 
@@ -43,7 +42,7 @@ def deduplicate(
     spark = messages.sparkSession
     unique = unique_table(spark, output)
     hour = F.concat(F.lit("h"), F.regexp_extract("ingested_at", r"\A\d{4}-\d\d-\d\dT\d\d", 0))
-    seen = MergedTable(spark, f"{output}/seen", _SEEN, lambda rows: rows, hour, _SEEN_PIECES)
+    seen = MergedTable(spark, f"{output}/seen", _SEEN, lambda rows: rows, hour, in_pieces=True)
 
     stamp = parse_object(F.col("payload"), "struct<ingested_at variant>")["ingested_at"]
     stamped = (

@@ -10,7 +10,7 @@ from tests.support import assert_matches_sql, assert_rows, at, prediction, table
 
 def test_latest_predictions_ignore_the_order_and_repeats_of_batches(spark, tmp_path, odd_data):
     predictions = read_table(spark, odd_data, "predictions")
-    latest = incremental.latest_table(spark, str(tmp_path), max_pieces=2)
+    latest = incremental.latest_table(spark, str(tmp_path))
     for third in (2, 0, 2, 1):
         batch = predictions.where(F.pmod(F.hash("consumed_at"), F.lit(3)) == third)
         latest.apply(incremental.latest_changes(batch))

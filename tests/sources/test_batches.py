@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -36,16 +37,25 @@ def test_a_failed_append_shows_nothing_and_can_be_repeated(spark, tmp_path):
     assert_rows(stored.read(), [(1, 5)])
 
 
-@pytest.mark.parametrize("max_pieces", [1, 2])
-def test_merging_skips_repeats_of_the_same_writer_only(spark, tmp_path, max_pieces):
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_merging_skips_repeats_of_the_same_writer_only(spark, tmp_path, in_pieces):
     def reopened():
-        return MergedTable(spark, str(tmp_path), SCHEMA, summed, F.col("key") % 2, max_pieces)
+        return MergedTable(spark, str(tmp_path), SCHEMA, summed, F.col("key") % 2, in_pieces)
 
     for writer, number in [("a", 0), ("a", 1), ("a", 1), ("a", 0), ("b", 0)]:
         reopened().apply(table([(1, 1), (number, 10)], SCHEMA), Batch(writer, number))
     assert_rows(reopened().read(), [(0, 20), (1, 13)])
 
 
+def test_a_table_in_pieces_seldom_rewrites_its_old_rows(spark, tmp_path):
+    merged = MergedTable(spark, str(tmp_path), SCHEMA, summed, in_pieces=True)
+    for key in range(7):
+        merged.apply(table([(key, 1)], SCHEMA))
+    written = [pq.read_table(folder).num_rows for folder in sorted(tmp_path.glob("data-*"))]
+    assert written == [1, 2, 1, 4, 1, 2, 1]
+    assert_rows(merged.read(), [(key, 1) for key in range(7)])
+
+
 def test_a_reader_finds_the_newest_of_many_versions(spark, tmp_path):
     writer, reader = (MergedTable(spark, str(tmp_path), SCHEMA, summed) for _ in range(2))
     for number in range(9):

@@ -85,6 +85,7 @@ def test_named_queries_are_listed_and_run(run, odd_data):
 def test_an_archive_is_compacted(run, odd_data):
     archive = table_path(odd_data, "bronze_files")
     assert json.loads(run(f"compact {archive} @table"))["added"] > 0
+    assert json.loads(run(f"compact {archive} @table")) == {"added": 0}
 
 
 @pytest.mark.parametrize("name", cli.COMMANDS)
