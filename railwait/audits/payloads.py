@@ -1,18 +1,15 @@
-"""What the JSON in the raw layer and in the staged exports looks like."""
+"""What the JSON in the raw layer looks like."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwait.functions.file_names import JSON_SUFFIX, is_export_name, is_raw_name
+from railwait.functions.file_names import JSON_SUFFIX, is_raw_name
 from railwait.functions.json_text import (
     element_texts,
-    integer_value,
     is_valid_json,
     json_type,
     opens_with,
-    parse_object,
     parse_records,
-    stripped,
 )
 from railwait.sources.scratch import checkpointed
 
@@ -76,22 +73,3 @@ def schema_drift(files: DataFrame) -> DataFrame:
         "last_seen",
         (types > 1).alias("mixed"),
     )
-
-
-def audit_exports(files: DataFrame) -> DataFrame:
-    """Count each staged export's lines that do and do not fit the gold schema, with no shuffle."""
-
-    def fits(line: Column) -> Column:
-        return integer_value(line["seconds"]).isNotNull()
-
-    texts = F.filter(F.split("content", "\n"), lambda text: stripped(text) != "")
-    lines = F.transform(texts, lambda text: parse_object(text, "struct<seconds variant>"))
-    good, bad = F.col("good_lines"), F.col("bad_lines")
-    return (
-        files.where(is_export_name(F.col("file_name")))
-        .withColumns({"size_bytes": F.octet_length("content").cast("bigint"), "lines": lines})
-        .withColumn("good_lines", F.size(F.filter("lines", fits)).cast("bigint"))
-        .withColumn("bad_lines", F.size("lines") - good)
-        .withColumn("verdict", F.when(bad > 0, "damaged").when(good == 0, "empty").otherwise("ok"))
-        .select("file_name", "size_bytes", "good_lines", "bad_lines", "verdict")
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait.audits import feeds, lake, payloads, predictions, topic
+from railwait.audits import exports, feeds, lake, payloads, predictions, topic
 from railwait.sources.tables import read_table, read_tables
 
 
@@ -76,7 +76,8 @@ def bronze_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged export checked against the gold schema."""
-    return payloads.audit_exports(read_table(spark, data_dir, "staged_files"))
+    files = read_table(spark, data_dir, "staged_files")
+    return exports.audit_exports(exports.lines_of_table(files))
 
 
 def landing_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from railwait import schemas
-from railwait.audits import feeds, lake, payloads
+from railwait.audits import exports, feeds, lake, payloads
 from railwait.audits import predictions as prediction_audits
 from railwait.audits import topic as topic_audits
 from railwait.catalog import named_queries
@@ -14,9 +14,7 @@ from railwait.commands.inputs import open_inputs
 from railwait.errors import JobFailed
 from railwait.functions.file_names import RAW_PREFIX
 from railwait.jobs import incremental
-from railwait.jobs.upload import staged_exports
 from railwait.sources.bronze import read_bronze
-from railwait.sources.files import with_content
 from railwait.sources.parquet import read_parquet, replace_parquet
 from railwait.sources.stations import read_stations
 from railwait.sources.topic import open_topic
@@ -34,7 +32,7 @@ AUDITS = {
     "gaps": (topic_audits.offset_gaps, ["bronze"]),
     "profile": (payloads.profile, ["bronze"]),
     "drift": (payloads.schema_drift, ["bronze"]),
-    "exports": (payloads.audit_exports, ["staging"]),
+    "exports": (exports.audit_exports, ["staging"]),
     "delay": (prediction_audits.landing_delay, ["predictions"]),
     "quality": (prediction_audits.daily_quality, ["predictions", "stations"]),
     "unlocated": (prediction_audits.unlocated_stations, ["predictions", "stations"]),
@@ -88,7 +86,7 @@ def audit(
         "snapshots": (snapshots, partial(read_parquet, schema=schemas.FEED_SNAPSHOTS)),
         "topic": (topic, lambda *where: open_topic(*where).read()),
         "bronze": (bronze, partial(read_bronze, layout=layout, prefix=prefix)),
-        "staging": (staging, lambda *where: with_content(staged_exports(*where))),
+        "staging": (staging, exports.lines_of_folder),
         "predictions": (predictions, partial(read_parquet, schema=schemas.PREDICTIONS)),
         "stations": (stations, read_stations),
     }

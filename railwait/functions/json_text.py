@@ -83,7 +83,9 @@ def parse_array(text: Column, data_type: str) -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of elements of a JSON array, or NULL for any other text."""
-    return F.array_size(parse_array(text, ANY_OBJECT))
+    of_objects = F.array_size(_parse(text, f"array<{ANY_OBJECT}>"))
+    of_anything = F.when(is_valid_json(text), F.json_array_length(text))
+    return F.when(opens_with(text, "["), F.coalesce(of_objects, of_anything))
 
 
 def object_texts(text: Column) -> Column:
@@ -178,6 +180,7 @@ def without_members(text: Column, keys: Sequence[str]) -> Column:
 
 def with_members(text: Column, members: Column) -> Column:
     """A compact object's text with more members, given as ``"key":value`` text, at its end."""
-    unclosed = F.substring(text, 1, F.length(text) - 1)
+    # Cutting bytes spares Spark from counting the characters, twice.
+    unclosed = F.substring(text.cast("binary"), 1, F.octet_length(text) - 1).cast("string")
     separator = F.when(text == "{}", "").otherwise(",")
     return F.concat(unclosed, separator, members, F.lit("}"))

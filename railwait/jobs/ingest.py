@@ -108,7 +108,9 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
     )
 
     text = F.col("text")
-    may_have_stamps = text.contains('"ingested_at":') | text.contains('"batch_index":')
+    # Few feed records have an underscore, which is far quicker to look for than the names.
+    names_a_stamp = text.contains('"ingested_at":') | text.contains('"batch_index":')
+    may_have_stamps = text.contains("_") & names_a_stamp
     stamps = F.concat(F.lit('"ingested_at":"'), "stamp", F.lit('","batch_index":'), "place")
     return (
         elements.where(text.isNotNull())

@@ -16,6 +16,10 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A megabyte of these tables holds seconds of work, so it is worth a task of its own.
     "spark.sql.files.openCostInBytes": "256k",
+    # A feed response can be a megabyte, and the default batch of them would not fit in a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A small batch that was cached should not be written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One refresh generates more classes than the default cache keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

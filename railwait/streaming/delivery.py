@@ -1,14 +1,16 @@
 """Passing each message on once, and checking that each one is stored in time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwait.functions.clock import MINUTE, seconds_between
 from railwait.functions.json_text import parse_object
 from railwait.functions.numbers import floor_quotient
+from railwait.operators.lookup import join_lookup
+from railwait.operators.partitioning import split_hot_keys
 from railwait.operators.projection import union_all, where_filled, with_costly_columns
-from railwait.schemas import POSITION
+from railwait.schemas import POSITION, POSITION_SORT
 from railwait.session import cached
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.bronze import positioned_files
@@ -68,16 +70,25 @@ def deduplicate(
 
 def _match_landings(rows: DataFrame) -> DataFrame:
     """Fold files into their message. A file whose message has not come yet waits as its own row."""
-    messages = where_filled(rows, "msg_timestamp").select(*POSITION, "msg_timestamp").distinct()
-    files = where_filled(rows, "landed_at").select(*POSITION, "landed_at").distinct()
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        sent_at = F.max("msg_timestamp").over(Window.partitionBy(*POSITION_SORT))
+        return _earliest_landings(part.withColumn("msg_timestamp", sent_at))
+
+    def hot(part: DataFrame) -> DataFrame:
+        sent = where_filled(part, "msg_timestamp").select(*POSITION, "msg_timestamp").distinct()
+        return _earliest_landings(join_lookup(part.drop("msg_timestamp"), sent, POSITION, "left"))
+
+    return split_hot_keys(rows, POSITION, ordinary, hot)
+
+
+def _earliest_landings(rows: DataFrame) -> DataFrame:
     is_waiting = F.isnull("msg_timestamp")
     is_timely = seconds_between("msg_timestamp", "landed_at").between(0, LANDING_DEADLINE)
-    matched = files.join(messages, POSITION, "left").where(is_waiting | is_timely)
-    waiting = F.when(is_waiting, F.col("landed_at")).alias("waiting")
+    landed_at = F.col("landed_at")
     return (
-        union_all([messages, matched])
-        .groupBy(*POSITION, "msg_timestamp", waiting)
-        .agg(F.min("landed_at").alias("landed_at"))
+        rows.groupBy(*POSITION, "msg_timestamp", F.when(is_waiting, landed_at).alias("waiting"))
+        .agg(F.min(F.when(is_waiting | is_timely, landed_at)).alias("landed_at"))
         .drop("waiting")
     )
 
