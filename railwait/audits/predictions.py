@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railwait.functions.clock import CYCLE, HOUR, MICROS, period_start, utc_date
 from railwait.functions.names import normalised_name
+from railwait.functions.numbers import sum_if
 from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import where_filled
 from railwait.operators.quantiles import exact_percentiles
@@ -37,7 +38,7 @@ def daily_quality(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     listed = stations.select("station", F.lit(True).alias("is_listed"))
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+        return sum_if(condition, F.col("copies"))
 
     return (
         join_lookup(distinct, listed, ["station"], "left")

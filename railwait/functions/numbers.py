@@ -1,4 +1,4 @@
-"""Exact integer arithmetic."""
+"""Exact integer division, and aggregates over rows that each stand for several."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,3 +12,13 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 def floor_quotient(dividend: Column, divisor: int) -> Column:
     """Integer division by a positive number, toward minus infinity."""
     return quotient(dividend, divisor) - (dividend % divisor < 0).cast("bigint")
+
+
+def sum_if(condition: Column, weight: Column) -> Column:
+    """Like ``count_if``, with each row counting as its weight."""
+    return F.sum(F.when(condition, weight).otherwise(0))
+
+
+def weighted_mean(value: Column, weight: Column) -> Column:
+    """Like ``avg``, with each row counting as its weight."""
+    return F.try_divide(F.sum(value.cast("double") * weight), sum_if(value.isNotNull(), weight))

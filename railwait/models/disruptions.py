@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import DAY, MINUTE, period_number, period_start, plus_seconds
+from railwait.functions.numbers import weighted_mean
 from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import union_all, where_filled
 from railwait.operators.runs import collapse_runs
@@ -40,16 +41,17 @@ def slot_signals(predictions: DataFrame) -> DataFrame:
         .agg(F.min("seconds").alias("seconds"))
     )
 
-    def signal(name: str, rows: DataFrame, time: str, value: Column) -> DataFrame:
+    def signal(name: str, rows: DataFrame, time: str, value: str, weight: Column) -> DataFrame:
         return rows.groupBy("line_name", period_start(time, SLOT).alias("started_at")).agg(
-            F.lit(name).alias("signal"), F.avg(value).alias("observed"), F.count("*").alias("size")
+            F.lit(name).alias("signal"),
+            weighted_mean(F.col(value), weight).alias("observed"),
+            F.sum(weight).alias("size"),
         )
 
-    stalled = F.col("is_stalled").cast("int")
     signals = [
-        signal("waits", next_trains, "ingested_at", F.col("seconds")),
-        signal("gaps", arrival_gaps(predictions), "arrived_at", F.col("gap")),
-        signal("stalls", countdown_steps(predictions), "ingested_at", stalled),
+        signal("waits", next_trains, "ingested_at", "seconds", F.lit(1)),
+        signal("gaps", arrival_gaps(predictions), "arrived_at", "gap", F.col("trains")),
+        signal("stalls", countdown_steps(predictions), "ingested_at", "is_stalled", F.lit(1)),
     ]
     return union_all(signals).where(F.col("size") >= MIN_OBSERVATIONS).drop("size")
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import HOUR, period_start
+from railwait.functions.numbers import weighted_mean
 from railwait.functions.waits import minutes
 from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import where_filled
@@ -42,10 +43,7 @@ def forecast_waits(predictions: DataFrame, cutoff: Column) -> tuple[DataFrame, F
     training = hours.where(F.col("hour_start") < cutoff)
     arrivals, actual = F.col("arrivals"), F.col("actual_minutes")
 
-    def weighted_mean(value: Column) -> Column:
-        return F.sum(value * arrivals) / F.sum(arrivals)
-
-    network_mean = training.agg(weighted_mean(actual)).first()[0] or 0.0
+    network_mean = training.agg(weighted_mean(actual, arrivals)).first()[0] or 0.0
     forecast = F.lit(network_mean)
     scored = hours.where(F.col("hour_start") >= cutoff)
     for level, keys in (("line", ["line_name"]), ("stop", stop)):
@@ -58,7 +56,8 @@ def forecast_waits(predictions: DataFrame, cutoff: Column) -> tuple[DataFrame, F
         )
     scored = scored.select(*hours.columns, forecast.alias("forecast_minutes"))
 
-    misses = (F.abs(actual - guess) for guess in (F.col("forecast_minutes"), network_mean))
-    errors = ForecastErrors(*scored.agg(*map(weighted_mean, misses)).first())
+    guesses = (F.col("forecast_minutes"), network_mean)
+    misses = scored.agg(*(weighted_mean(F.abs(actual - guess), arrivals) for guess in guesses))
+    errors = ForecastErrors(*misses.first())
     log.info("%s", errors)
     return scored, errors

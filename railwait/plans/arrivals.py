@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import HOUR, MINUTE, period_number, plus_seconds, seconds_between
-from railwait.functions.numbers import quotient
+from railwait.functions.numbers import quotient, sum_if, weighted_mean
 from railwait.functions.waits import DUE_SECONDS, newest_wait
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
@@ -78,24 +78,32 @@ def error_by_horizon(predictions: DataFrame) -> DataFrame:
 
 
 def arrival_gaps(predictions: DataFrame) -> DataFrame:
-    """Each arrival that closely follows another of its line and direction, with the ``gap``."""
+    """The ``gap`` before the arrivals that closely follow another of their line and direction.
+
+    Trains that arrive at one instant are counted rather than sorted, so a row stands for a number
+    of ``trains``: the first of them, or all the others with their gap of zero.
+    """
     stop = ["station", "line_name", "direction"]
     directed = where_filled(arrival_times(predictions), "direction")
-    paired = with_previous(directed, stop, "arrived_at", LONGEST_GAP, {"before": "arrived_at"})
-    gap = seconds_between("before", "arrived_at")
-    return where_filled(paired, "before").select(*stop, "arrived_at", gap.alias("gap"))
+    instants = directed.groupBy(*stop, "arrived_at").count()
+    paired = with_previous(instants, stop, "arrived_at", LONGEST_GAP, {"before": "arrived_at"})
+    first = F.struct(seconds_between("before", "arrived_at").alias("gap"), F.lit(1).alias("trains"))
+    others = F.struct(F.lit(0.0).alias("gap"), (F.col("count") - 1).alias("trains"))
+    gaps = paired.select(*stop, "arrived_at", F.inline(F.array(first, others)))
+    return where_filled(gaps, "gap").where(F.col("trains") > 0)
 
 
 def headways(predictions: DataFrame) -> DataFrame:
     """The gaps between successive trains, and their bunching, per line, station and direction."""
+    gap, trains = F.col("gap"), F.col("trains")
     return (
         arrival_gaps(predictions)
         .groupBy("line_name", "station", "direction")
         .agg(
-            F.count("*").alias("gaps"),
-            F.avg("gap").alias("avg_gap_seconds"),
-            F.max("gap").alias("max_gap_seconds"),
-            F.count_if(F.col("gap") < BUNCHED_GAP).alias("bunched"),
+            F.sum(trains).alias("gaps"),
+            weighted_mean(gap, trains).alias("avg_gap_seconds"),
+            F.max(gap).alias("max_gap_seconds"),
+            sum_if(gap < BUNCHED_GAP, trains).alias("bunched"),
         )
     )
 
@@ -141,11 +149,10 @@ def transfer_waits(predictions: DataFrame) -> DataFrame:
     instants = arrival_times(predictions).groupBy("station", "line_name", "arrived_at").count()
     timed = with_next_other(instants, ["station"], "arrived_at", "line_name", LONGEST_GAP, "wait")
     trains, wait = F.col("count"), F.col("wait")
-    connected = F.sum(F.when(wait.isNotNull(), trains).otherwise(0))
     lines = timed.groupBy("station", "line_name").agg(
         F.sum(trains).alias("arrivals"),
-        connected.alias("connected"),
-        F.try_divide(F.sum(wait * trains), connected).alias("avg_wait_seconds"),
+        sum_if(wait.isNotNull(), trains).alias("connected"),
+        weighted_mean(wait, trains).alias("avg_wait_seconds"),
     )
     lines = checkpointed(lines)
     interchanges = lines.groupBy("station").count().where(F.col("count") > 1)

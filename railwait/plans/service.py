@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railwait.functions.clock import HOUR, MINUTE, period_number, seconds_between, utc_date
+from railwait.functions.numbers import weighted_mean
 from railwait.functions.waits import DUE_SECONDS
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
@@ -24,46 +25,48 @@ def excess_waits(predictions: DataFrame) -> DataFrame:
     Someone who turns up at random falls into a gap in proportion to its length, and waits for half
     of it. So the mean wait grows with the squares of the gaps, and bunching makes it longer.
     """
-    gap, gaps, covered = F.col("gap"), F.col("gaps"), F.col("covered")
+    gap, trains, covered = F.col("gap"), F.col("trains"), F.col("covered")
     stops = (
         arrival_gaps(predictions)
         .groupBy(utc_date("arrived_at").alias("service_date"), "line_name", "station", "direction")
         .agg(
-            F.count(gap).alias("gaps"),
-            F.sum(gap).alias("covered"),
-            F.var_pop(gap).alias("variance"),
+            F.sum(trains).alias("gaps"),
+            F.sum(gap * trains).alias("covered"),
+            F.sum(gap * gap * trains).alias("squares"),
         )
     )
-    even = F.try_divide(F.sum(covered * covered / gaps), 2 * F.sum(covered))
-    excess = F.try_divide(F.sum(gaps * F.col("variance")), 2 * F.sum(covered))
+    actual = F.try_divide(F.sum("squares"), 2 * F.sum(covered))
+    even = weighted_mean(covered / F.col("gaps") / 2, covered)
     return stops.groupBy("service_date", "line_name").agg(
-        F.sum(gaps).alias("gaps"),
-        (even + excess).alias("avg_wait_seconds"),
+        F.sum("gaps").alias("gaps"),
+        actual.alias("avg_wait_seconds"),
         even.alias("even_wait_seconds"),
-        excess.alias("excess_wait_seconds"),
+        (actual - even).alias("excess_wait_seconds"),
     )
 
 
 def trips(predictions: DataFrame) -> DataFrame:
     """String each vehicle's arrivals in one direction into trips, with their ends and stops."""
     vehicle = ["line_name", "vehicle_id", "direction"]
-    stops = where_filled(arrival_times(predictions), *vehicle).select(
-        *vehicle,
-        F.col("arrived_at").alias("started_at"),
-        F.col("arrived_at").alias("ended_at"),
-        F.col("station").alias("first_station"),
-        F.col("station").alias("last_station"),
-        F.lit(1).alias("stops"),
+    stops = (
+        where_filled(arrival_times(predictions), *vehicle)
+        .groupBy(*vehicle, F.col("arrived_at").alias("started_at"))
+        .agg(
+            F.max("arrived_at").alias("ended_at"),
+            F.min("station").alias("first_station"),
+            F.max("station").alias("last_station"),
+            F.count("*").alias("stops"),
+        )
     )
     return collapse_runs(
         stops,
         keys=vehicle,
-        order=["started_at", "first_station"],
+        order=["started_at"],
         blocks=[period_number("started_at", HOUR)],
         continues=lambda before: seconds_between(before("ended_at"), "started_at") <= LONGEST_LEG,
         totals=lambda _: {
             "ended_at": F.max("ended_at"),
-            "last_station": F.max(F.struct("ended_at", "last_station"))["last_station"],
+            "last_station": F.max_by("last_station", "ended_at"),
             "stops": F.sum("stops"),
         },
     )
