@@ -57,18 +57,21 @@ def daily_quality(predictions: DataFrame, stations: DataFrame) -> DataFrame:
 
 def unlocated_stations(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """The stations that drop off the map, why, and how many gold rows they take along."""
-    gold = with_wait(predictions)
-    seen = gold.groupBy("station").agg(
-        F.count("*").alias("arrivals"),
-        F.min("ingested_at").alias("first_seen"),
-        F.max("ingested_at").alias("last_seen"),
+    seen = checkpointed(
+        with_wait(predictions)
+        .groupBy("station")
+        .agg(
+            F.count("*").alias("arrivals"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+        )
     )
     reason = (
         F.when(F.isnull("station"), "no_name")
         .when(F.isnull("is_listed"), "unlisted")
         .otherwise("no_coordinates")
     )
-    share = F.col("arrivals") / gold.agg(F.count("*")).scalar()
+    share = F.col("arrivals") / seen.agg(F.sum("arrivals")).scalar()
     looked_up = seen.join(stations.withColumn("is_listed", F.lit(True)), "station", "left")
     return looked_up.where(~has_coordinates()).select(
         "station",

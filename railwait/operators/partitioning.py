@@ -23,6 +23,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Share small rows that each stand for much work among all cores, whatever their bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+
+
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
     """Compute a per-key result the cheap way where that is safe, and the careful way elsewhere.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from railwait.functions.constants import constant
 from railwait.functions.numbers import quotient
+from railwait.operators.partitioning import spread
 
 MAX_EDITS = 2
 
@@ -70,7 +71,8 @@ def _signatures(texts: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
         kept(second + 1, F.lit(_SEGMENTS), first_growth + second_growth),
     )
     return (
-        texts.distinct()
+        spread(texts, texts.columns[0])
+        .distinct()
         .withColumn("length", F.length(text).cast("bigint"))
         .withColumn("growth", _each(growths))
         .withColumn("segments", _each(_SEGMENT_PAIRS))

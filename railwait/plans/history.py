@@ -8,7 +8,7 @@ from railwait.functions.waits import minutes, total_seconds
 from railwait.operators.lookup import join_lookup
 from railwait.operators.ordering import top_rows_per_key, with_running_totals
 from railwait.operators.partitioning import split_hot_keys
-from railwait.operators.projection import union_all, where_filled
+from railwait.operators.projection import where_filled
 from railwait.operators.timeline import in_time_blocks, with_previous, with_trailing_moments
 from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.gold import with_wait
@@ -19,20 +19,24 @@ def kpi_history(predictions: DataFrame) -> DataFrame:
     """The headline figures as they stood after each pipeline cycle that stored something.
 
     A station counts as new in the cycle of its first row, which turns the distinct count into a
-    running sum.
+    running sum. One scan totals the cycles and finds those first rows.
     """
-    gold = with_wait(predictions).withColumn("cycle_start", period_start("consumed_at", CYCLE))
-    debuts = where_filled(gold, "station").groupBy("station").agg(
-        F.min("cycle_start").alias("cycle_start")
-    )
-    cycles = (
-        union_all([gold.select("cycle_start", "seconds"), debuts])
+    gold = with_wait(predictions).withColumn("cycle", period_number("consumed_at", CYCLE))
+    is_cycle = F.isnotnull("cycle")
+    cycles = checkpointed(
+        gold.groupingSets([["cycle"], ["station"]], "cycle", "station")
+        .agg(
+            period_start(F.min("consumed_at"), CYCLE).alias("cycle_start"),
+            F.when(is_cycle, F.count("*")).alias("rows"),
+            F.when(is_cycle, total_seconds(F.col("seconds"))).alias("total"),
+            F.when(is_cycle, F.min("seconds")).alias("least"),
+        )
         .groupBy("cycle_start")
         .agg(
-            F.count("seconds").alias("new_arrivals"),
+            F.sum("rows").alias("new_arrivals"),
             F.count("station").alias("new_stations"),
-            total_seconds(F.col("seconds")).alias("total"),
-            F.min("seconds").alias("least"),
+            F.sum("total").alias("total"),
+            F.min("least").alias("least"),
         )
     )
     totals = {

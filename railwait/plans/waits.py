@@ -1,8 +1,8 @@
 """The dashboard's figures, histogram and rankings.
 
-Every view takes gold rows. It also takes a summary of them, in which ``arrivals`` says how many
-rows each one stands for: :func:`wait_counts` for the histograms and :func:`band_totals` for the
-rest. So the batch refresh and the live views share one definition.
+Every view takes gold rows. Most also take a summary of them, in which ``arrivals`` says how many
+rows each one stands for: :func:`wait_counts` for the histograms, and :func:`band_totals` for the
+figures and the station rankings. So the batch refresh and the live views share one definition.
 
 Rows without a station count in the totals but are not a station. Ties go to the smaller name.
 """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railwait.operators.partitioning import spread
 from railwait.operators.projection import union_all
 from railwait.sources import file_tasks
 from railwait.sources.parquet import no_rows
@@ -47,11 +48,6 @@ def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool =
         pending = spread(pending, "file_path")
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share small rows that each stand for slow input or output among all cores."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
-
-
 def with_results(rows: DataFrame, key: str, action: Callable, added: str) -> DataFrame:
     """Run an action of :mod:`file_tasks` for every row; ``added`` declares the new columns."""
     schema = StructType(rows.schema.fields + StructType.fromDDL(added).fields)

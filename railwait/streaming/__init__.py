@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep result tables current and resume after a stop.
 
 None of them uses a watermark: rows can come more than a day late and must still count. State is
-either bounded by the size of the network or kept in partitioned tables, of which a batch reads
-only the partitions it reaches.
+either bounded by the size of the network or kept on disk, where a batch reads only the partitions
+or keys that it has rows for.
 
 Every job takes a ``progress`` folder for its checkpoint, and ``every``: a period such as
 ``"10 seconds"`` to keep running, or ``None`` to work off what is there and stop.

@@ -1,7 +1,7 @@
 """The dashboard's tables, maintained as predictions arrive.
 
 What is carried from batch to batch grows with the network and not with the history, so a refresh
-costs one pass over the new rows.
+reads only the new rows.
 """
 
 from functools import partial
@@ -85,14 +85,14 @@ def live_views(
 ) -> StreamingQuery:
     """Keep every dashboard panel and the ``scoreboard`` current under ``output``.
 
-    Each batch is folded, once, into three small summaries, and the panels are rewritten from
-    those. A station's markers all lie on one spot, so the map has only the largest of each band,
-    with the number of ``arrivals`` behind it.
+    Each batch is folded, once, into three small summaries that are kept with the progress, and the
+    panels are rewritten from those. A station's markers all lie on one spot, so the map has only
+    the largest of each band, with the number of ``arrivals`` behind it.
     """
     spark = predictions.sparkSession
-    totals = MergedTable(spark, f"{output}/summaries/bands", _BAND_TOTALS, waits.band_totals)
-    counts = MergedTable(spark, f"{output}/summaries/waits", _WAIT_COUNTS, waits.wait_counts)
-    nearest = MergedTable(spark, f"{output}/summaries/nearest", _NEAREST, _nearest)
+    totals = MergedTable(spark, f"{progress}/summaries/bands", _BAND_TOTALS, waits.band_totals)
+    counts = MergedTable(spark, f"{progress}/summaries/waits", _WAIT_COUNTS, waits.wait_counts)
+    nearest = MergedTable(spark, f"{progress}/summaries/nearest", _NEAREST, _nearest)
 
     def refresh(gold: DataFrame, batch: Batch) -> None:
         summaries = (totals, counts, nearest)
