@@ -82,16 +82,21 @@ def heat_grid(
 
 
 def sampled_points(
-    gold: DataFrame, stations: DataFrame, per_band: int = 50, seed: int = 0
+    gold: DataFrame,
+    stations: DataFrame,
+    per_band: int = 50,
+    seed: int = 0,
+    row_id: Column | None = None,
 ) -> DataFrame:
     """A plottable sample with every station and colour in it.
 
-    ``weight`` tells how many predictions a drawn marker stands for.
+    ``weight`` tells how many predictions a drawn marker stands for. For a large stored table, pass
+    its :func:`~railwait.sources.parquet.file_position` as ``row_id``, which saves shuffling it.
     """
     banded = gold.select(
         "station", band_color(F.col("seconds")).alias("color"), "arrival_id", "seconds"
     )
-    drawn = sample_per_key(banded, ["station", "color"], per_band, seed)
+    drawn = sample_per_key(banded, ["station", "color"], per_band, seed, row_id)
     return drawn.join(located(stations), "station").select(
         "station", "color", "lat", "lon", "weight", "arrival_id", "seconds"
     )

@@ -15,6 +15,7 @@ from railwait.plans import (
     waits,
 )
 from railwait.sources.gold import to_gold
+from railwait.sources.parquet import file_position
 from railwait.sources.tables import read_table
 
 
@@ -87,7 +88,8 @@ def activity_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of 50 markers per station and colour."""
-    return maps.sampled_points(_gold(spark, data_dir), _stations(spark, data_dir))
+    gold, stations = _gold(spark, data_dir), _stations(spark, data_dir)
+    return maps.sampled_points(gold, stations, row_id=file_position())
 
 
 def station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -35,6 +35,11 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | s
     return no_rows(spark, schema)
 
 
+def file_position() -> Column:
+    """Where a row that was read from Parquet is stored, which no other row of its file shares."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
+
+
 def file_stream(
     spark: SparkSession, schema: str, files_per_batch: int | None = None
 ) -> DataStreamReader:

@@ -1,8 +1,13 @@
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from railwait.operators.sampling import sample_per_key
+from railwait.operators.sampling import SHORTLIST_FACTOR, sample_per_key
+from railwait.session import session_settings
+from railwait.sources.parquet import file_position
 from tests.support import rows_of, table
 
 SCHEMA = "key int, value int"
@@ -30,3 +35,21 @@ def test_every_copy_has_the_same_chance():
     rows = [(key, value) for key in range(keys) for value in [0] * 6 + [1] * 3 + [2]]
     drawn = Counter(row[1] for row in rows_of(sample_per_key(table(rows, SCHEMA), ["key"], 4, 0)))
     assert [drawn[value] / keys for value in range(3)] == pytest.approx([2.4, 1.2, 0.4], abs=0.06)
+
+
+def test_a_shortlist_by_file_position_is_fair_and_ignores_the_splits(spark, tmp_path):
+    size = 200
+    rows = 3 * size * SHORTLIST_FACTOR
+    # The first two thirds are copies of one row.
+    values = np.where(np.arange(rows) < rows * 2 // 3, -1, np.arange(rows))
+    pq.write_table(pa.table({"key": ["a"] * rows, "value": values}), tmp_path / "rows", 10_000)
+
+    def sample(split_bytes):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+            stored = spark.read.parquet(str(tmp_path / "rows"))
+            return rows_of(sample_per_key(stored, ["key"], size, 1, file_position()))
+
+    drawn = sample("128m")
+    assert drawn == sample("100k")
+    assert len(drawn) == size and {weight for _, _, weight in drawn} == {rows / size}
+    assert 0.55 < np.mean([value == -1 for _, value, _ in drawn]) < 0.78
