@@ -13,6 +13,8 @@ DAY = 86_400
 # The pipeline polls, drains and refreshes once per cycle.
 CYCLE = 2 * MINUTE
 
+TIMETABLE_HOURS = 48
+
 
 def period_number(instant: Column | str, seconds: int) -> Column:
     """The number of whole periods of this length between the epoch and the instant."""
@@ -37,6 +39,11 @@ def is_weekend(instant: Column | str) -> Column:
     return F.weekday(utc_date(instant)) >= 5
 
 
+def timetable_hour(instant: Column | str) -> Column:
+    """The UTC hour from 0 to 23 on a weekday, and from 24 to 47 at the weekend."""
+    return utc_hour(instant) + 24 * is_weekend(instant).cast("int")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in seconds, with microsecond fractions."""
     return (F.unix_micros(end) - F.unix_micros(start)) / MICROS

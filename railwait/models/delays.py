@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import MINUTE, is_weekend, seconds_between, utc_hour
+from railwait.functions.clock import MINUTE, TIMETABLE_HOURS, seconds_between, timetable_hour
 from railwait.functions.constants import constant
 from railwait.models.fitting import fit_regression
 from railwait.operators.lookup import join_lookup
@@ -26,9 +26,6 @@ HALF_TRUST_SECONDS = 5 * MINUTE
 # No deviation from the broader drift counts as this many examples.
 PRIOR_EXAMPLES = 20
 
-# The hours of a weekday, then those of a day at the weekend.
-TIME_SLOTS = 48
-
 FEATURES = ["horizon", "slot", "own_drift", "trust"]
 
 
@@ -40,7 +37,7 @@ def with_features(readings: DataFrame) -> DataFrame:
     return readings.withColumns(
         {
             "horizon": F.greatest(F.lit(0.0), F.least(seconds, F.lit(HORIZON_LIMIT))),
-            "slot": utc_hour("ingested_at") + 24 * is_weekend("ingested_at").cast("int"),
+            "slot": timetable_hour("ingested_at"),
             "own_drift": _capped_drift(watched - fall, fall),
             "trust": watched / (watched + HALF_TRUST_SECONDS),
         }
@@ -72,7 +69,7 @@ class UsualDrift:
         cells = checkpointed(cells)
         slots = cells.groupBy("slot").agg(F.sum(count), F.sum(total)).collect()
         overall = sum(drift for _, _, drift in slots) / max(1, sum(size for _, size, _ in slots))
-        by_slot = [overall] * TIME_SLOTS
+        by_slot = [overall] * TIMETABLE_HOURS
         for slot, size, drift in slots:
             by_slot[slot] = (drift + overall * PRIOR_EXAMPLES) / (size + PRIOR_EXAMPLES)
 

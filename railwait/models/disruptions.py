@@ -1,14 +1,23 @@
 """Find the periods in which a line's service departs from its own normal pattern.
 
 Three signals are measured per line and ten-minute slot: how far away the next train is, the gaps
-between arrivals, and the share of countdowns that stall. Normal is learned from the line's median
-and quartiles, which the disruptions themselves hardly move.
+between arrivals, and the share of countdowns that stall. Normal is learned per hour of the
+timetable, so a thin night service is no disruption, and from medians and quartiles, which the
+disruptions themselves hardly move.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import DAY, MINUTE, period_number, period_start, plus_seconds
+from railwait.functions.clock import (
+    DAY,
+    MINUTE,
+    period_number,
+    period_start,
+    plus_seconds,
+    timetable_hour,
+)
+from railwait.functions.constants import constant
 from railwait.functions.numbers import weighted_mean
 from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import union_all, where_filled
@@ -22,8 +31,14 @@ SLOT = 10 * MINUTE
 MIN_OBSERVATIONS = 10
 MIN_SLOTS = 5
 
+# An hour's normal is the line's own once it was seen on this many days. Until then it follows the
+# network's rhythm, for which fewer days of any lines will do.
+OWN_DAYS = 5
+NETWORK_DAYS = 3
+
 # The least spread assumed for each signal, so that a very steady line is not flagged for noise.
 LEAST_SPREAD = {"waits": 20.0, "gaps": 30.0, "stalls": 0.04}
+LEAST_SPREAD_OF_NORMAL = 0.15
 
 # The score, in spreads above normal, from which each severity starts.
 SEVERITIES = {"severe": 8.0, "major": 5.0, "minor": 3.0}
@@ -56,26 +71,61 @@ def slot_signals(predictions: DataFrame) -> DataFrame:
     return union_all(signals).where(F.col("size") >= MIN_OBSERVATIONS).drop("size")
 
 
-def normal_levels(signals: DataFrame) -> DataFrame:
-    """Each line's ``normal`` level and ``spread`` of each signal."""
-    quartiles = F.percentile_approx("observed", [0.25, 0.5, 0.75])
-    floors = F.create_map(*(F.lit(item) for pair in LEAST_SPREAD.items() for item in pair))
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, floors[F.col("signal")])
-    levels = signals.groupBy("line_name", "signal").agg(
-        quartiles[1].alias("normal"), spread.alias("spread"), F.count("*").alias("slots")
+def hourly_normals(signals: DataFrame) -> DataFrame:
+    """Each line's ``normal`` level of each signal per timetable ``hour``, where it can be told."""
+    hours = checkpointed(
+        signals.groupBy("line_name", "signal", "hour").agg(
+            _median(F.col("observed")).alias("own"),
+            F.count_distinct(period_number("started_at", DAY)).alias("days"),
+        )
+    )
+    # The window holds at most a row per hour, and the broadcast a row per signal and hour.
+    line = Window.partitionBy("line_name", "signal")
+    own, level, rhythm = F.col("own"), F.col("level"), F.col("rhythm")
+    hours = hours.withColumn("level", _median(own).over(line))
+    rhythms = hours.groupBy("signal", "hour").agg(
+        F.when(F.sum("days") >= NETWORK_DAYS, _median(F.try_divide(own, level))).alias("rhythm")
+    )
+    normal = (
+        F.when(F.col("days") >= OWN_DAYS, own)
+        # No timetable has stalls in it.
+        .when(F.col("signal") == "stalls", level)
+        .otherwise(rhythm * _median(F.try_divide(own, rhythm)).over(line))
+    )
+    known = hours.join(F.broadcast(rhythms), ["signal", "hour"]).withColumn("normal", normal)
+    return where_filled(known, "normal").select("line_name", "signal", "hour", "normal")
+
+
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5)
+
+
+def with_scores(signals: DataFrame) -> DataFrame:
+    """Add the ``normal``, and the ``score``: how many of the line's usual spreads lie between."""
+    signals = checkpointed(signals.withColumn("hour", timetable_hour("started_at")))
+    normals = checkpointed(hourly_normals(signals))
+    compared = join_lookup(signals, normals, ["line_name", "signal", "hour"])
+
+    excess = F.col("observed") - F.col("normal")
+    quartiles = F.percentile_approx(excess, [0.25, 0.75])
+    spreads = compared.groupBy("line_name", "signal").agg(
+        ((quartiles[1] - quartiles[0]) / _QUARTILES_APART).alias("spread"),
+        F.count("*").alias("slots"),
     )
-    return levels.where(F.col("slots") >= MIN_SLOTS).drop("slots")
+    spreads = checkpointed(spreads.where(F.col("slots") >= MIN_SLOTS))
+    least = constant(LEAST_SPREAD, "map<string,double>")[F.col("signal")]
+    spread = F.greatest("spread", least, LEAST_SPREAD_OF_NORMAL * F.col("normal"))
+    scaled = join_lookup(compared, spreads, ["line_name", "signal"])
+    return scaled.withColumn("score", excess / spread)
 
 
 def find_disruptions(predictions: DataFrame) -> DataFrame:
     """One row per run of abnormal slots, with its severity and the signal that stood out most."""
-    signals = checkpointed(slot_signals(predictions))
-    score = (F.col("observed") - F.col("normal")) / F.col("spread")
     abnormal = (
-        join_lookup(signals, checkpointed(normal_levels(signals)), ["line_name", "signal"])
-        .where(score >= min(SEVERITIES.values()))
+        with_scores(slot_signals(predictions))
+        .where(F.col("score") >= min(SEVERITIES.values()))
         .groupBy("line_name", "started_at")
-        .agg(F.max(F.struct(score.alias("score"), "signal", "observed", "normal")).alias("worst"))
+        .agg(F.max(F.struct("score", "signal", "observed", "normal")).alias("worst"))
         .withColumn("ended_at", plus_seconds("started_at", SLOT))
     )
     periods = collapse_runs(

@@ -184,7 +184,7 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vanished_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced trains that left the feed before they were due."""
-    return service.vanished_trains(_predictions(spark, data_dir))
+    return service.vanished_trains(_predictions(spark, data_dir), _stations(spark, data_dir))
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from railwait.functions.clock import HOUR, MINUTE, period_number, seconds_between, utc_date
 from railwait.functions.numbers import weighted_mean
 from railwait.functions.waits import DUE_SECONDS
+from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
 from railwait.operators.timeline import with_previous
@@ -72,10 +73,11 @@ def trips(predictions: DataFrame) -> DataFrame:
     )
 
 
-def vanished_trains(predictions: DataFrame) -> DataFrame:
+def vanished_trains(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """The approaches that left the feed for good while their countdown was still running.
 
-    ``missed_at`` is the line's first poll without them.
+    ``missed_at`` is the line's first poll without them. Only listed stations count, because every
+    misspelling would pass for a train that was announced once and never again.
     """
     polls = where_filled(predictions, "line_name").select("line_name", "ingested_at").distinct()
     followed = with_previous(
@@ -84,7 +86,8 @@ def vanished_trains(predictions: DataFrame) -> DataFrame:
     unfinished = approach_ends(predictions).where(F.col("last_seconds") >= DUE_SECONDS)
     # Each approach meets one poll. Adaptive execution splits a poll that very many of them share.
     return (
-        unfinished.join(followed, ["last_seen_at", "line_name"])
+        join_lookup(unfinished, stations.select("station"), ["station"])
+        .join(followed, ["last_seen_at", "line_name"])
         .where(seconds_between("last_seen_at", "ingested_at") < F.col("last_seconds"))
         .select(*APPROACH, "last_seen_at", "last_seconds", F.col("ingested_at").alias("missed_at"))
     )

@@ -13,6 +13,6 @@ WITH approaches AS (
 )
 SELECT line_name, station, arrival_id, last_seen_at, last_seconds, missed_at
 FROM approaches JOIN polls USING (line_name, last_seen_at)
-WHERE last_seconds >= 120
+WHERE last_seconds >= 120 AND station IN (SELECT station FROM stations)
   AND epoch_us(missed_at) - epoch_us(last_seen_at) <= 300000000
   AND (epoch_us(missed_at) - epoch_us(last_seen_at)) / 1e6 < last_seconds

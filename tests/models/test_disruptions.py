@@ -1,8 +1,12 @@
+from itertools import product
+
+import pytest
+
 from railwait import schemas
 from railwait.models import queries
 from railwait.models.disruptions import SEVERITIES, find_disruptions
 from tests.railway import line_predictions
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, rows_of, table
 
 STOPS = [f"Stop {number}" for number in range(8)]
 
@@ -26,6 +30,19 @@ def test_a_standstill_is_one_severe_period_of_its_line_only():
     )
 
 
+@pytest.mark.parametrize("lines, days", [(["Red"], 5), (["Red", "Blue", "Green"], 1)])
+def test_a_thin_service_is_normal_at_night_and_a_disruption_by_day(lines, days):
+    rows = []
+    for line, day, hour in product(lines, range(days), (2, 8, 11, 14, 17)):
+        is_thin = hour == 2 or (line, day, hour) == ("Red", 0, 11)
+        start = day * 86_400 + hour * 3600
+        polls = range(start, start + 1800, 120)
+        spell = line_predictions(line, STOPS, polls, headway=900 if is_thin else 300)
+        rows += [row | {"arrival_id": f"{start} {row['arrival_id']}"} for row in spell]
+    (period,) = rows_of(find_disruptions(table(rows, schemas.PREDICTIONS)))
+    assert period[:3] == ("Red", at(11 * 3600), at(11.5 * 3600))
+
+
 def test_periods_are_abnormal_and_never_touch(spark, any_data):
     periods = sorted(queries.disruption_detection(spark, any_data).collect())
     for period in periods:
