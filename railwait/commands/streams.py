@@ -13,7 +13,7 @@ from railwait.sources.bronze import stream_bronze
 from railwait.sources.parquet import stream_parquet
 from railwait.sources.stations import read_stations
 from railwait.sources.topic import open_topic
-from railwait.streaming import delivery, lines, trains, views
+from railwait.streaming import delivery, lines, summaries, trains, views
 from railwait.streaming.gold import refresh_gold
 from railwait.streaming.runner import EVERY_CYCLE, LIVE
 
@@ -21,6 +21,8 @@ from railwait.streaming.runner import EVERY_CYCLE, LIVE
 STREAMS = {
     "gold": (refresh_gold, ["bronze"], EVERY_CYCLE),
     "history": (extend_history, ["bronze"], EVERY_CYCLE),
+    "latest": (summaries.latest_predictions, ["predictions"], EVERY_CYCLE),
+    "daily": (summaries.daily_stats, ["predictions"], EVERY_CYCLE),
     "views": (views.live_views, ["predictions", "stations"], LIVE),
     "bands": (views.map_bands, ["topic", "stations"], LIVE),
     "board": (trains.next_train_board, ["predictions"], LIVE),

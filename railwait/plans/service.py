@@ -42,7 +42,7 @@ def excess_waits(predictions: DataFrame) -> DataFrame:
         F.sum("gaps").alias("gaps"),
         actual.alias("avg_wait_seconds"),
         even.alias("even_wait_seconds"),
-        (actual - even).alias("excess_wait_seconds"),
+        F.round(actual - even, 3).alias("excess_wait_seconds"),
     )
 
 

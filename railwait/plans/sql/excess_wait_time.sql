@@ -24,6 +24,6 @@ WITH approaches AS (
 SELECT service_date, line_name, sum(gaps)::BIGINT AS gaps,
        sum(squares) / nullif(2 * sum(covered), 0) AS avg_wait_seconds,
        sum(covered * covered / gaps) / nullif(2 * sum(covered), 0) AS even_wait_seconds,
-       avg_wait_seconds - even_wait_seconds AS excess_wait_seconds
+       round(abs(avg_wait_seconds - even_wait_seconds), 3) AS excess_wait_seconds
 FROM stops
 GROUP BY service_date, line_name

@@ -9,6 +9,7 @@ import urllib.request
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import unquote
@@ -110,27 +111,28 @@ def copy_file(systems: FileSystems, row: dict) -> dict:
     digest = hashlib.sha256()
     try:
         source_system, source_path = systems.resolve(row["file_path"])
-        system, path = systems.resolve(row["target_path"])
-        draft = path
-        # An object store shows an object only once it is complete; a file system needs a rename.
-        if system.type_name in ("local", "hdfs"):
-            folder = path.rpartition("/")[0]
-            system.create_dir(folder)
-            draft = f"{folder}/.uploading-{uuid.uuid4().hex}"
-        with source_system.open_input_stream(source_path, compression=None) as source:
-            with system.open_output_stream(draft, compression=None) as target:
-                while chunk := source.read(_CHUNK_BYTES):
-                    digest.update(chunk)
-                    target.write(chunk)
-        if draft != path:
-            _publish_draft(system, draft, path)
+        with (
+            source_system.open_input_stream(source_path, compression=None) as source,
+            _created_whole(*systems.resolve(row["target_path"])) as target,
+        ):
+            while chunk := source.read(_CHUNK_BYTES):
+                digest.update(chunk)
+                target.write(chunk)
     except OSError as failure:
         return {"error": str(failure)}
     return {"sha256": digest.hexdigest()}
 
 
-def _publish_draft(system: fs.FileSystem, draft: str, path: str) -> None:
+@contextmanager
+def _created_whole(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write to a hidden draft, which gets the path's name only if nothing went wrong."""
+    folder = path.rpartition("/")[0]
+    system.create_dir(folder)
+    draft = f"{folder}/.uploading-{uuid.uuid4().hex}"
+    stream = system.open_output_stream(draft, compression=None)
     try:
+        with stream:
+            yield stream
         system.move(draft, path)
     except OSError:
         system.delete_file(draft)

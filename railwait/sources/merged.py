@@ -59,11 +59,16 @@ def _newest_version(root: Location, known: int = 0) -> int:
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a merged table that no readable version uses, for its owner to clear away.
+    """The folders that no readable version uses, of the merged table at or just below ``path``.
 
-    A running job removes those that it wrote itself, but leaves the ones of earlier runs.
+    A running job removes those that it wrote itself, and leaves the rest to the table's owner.
     """
     root = Location(spark, path)
+    tables = [root] if _newest_version(root) else [root / name for name in root.names()]
+    return [folder for table in tables for folder in _superseded(table)]
+
+
+def _superseded(root: Location) -> list[str]:
     newest = _newest_version(root)
     readable = (_read_manifest(root, newest - age) for age in range(READABLE_VERSIONS))
     in_use = set().union(*(manifest.folders() for manifest in readable))

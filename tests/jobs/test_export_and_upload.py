@@ -9,6 +9,7 @@ from railwait.errors import JobFailed
 from railwait.jobs import upload
 from railwait.jobs.export import export_gold, read_export
 from railwait.jobs.upload import UploadCounts
+from railwait.sources import file_tasks
 from tests.support import assert_rows, at, table
 
 GOLD = [(None, "", ' "É"\n \\', -1), ("a", None, None, 2**63 - 1), ("a", None, None, 2**63 - 1)]
@@ -73,6 +74,20 @@ def test_a_failed_file_holds_up_no_other_and_keeps_its_key(spark, tmp_path, stag
     assert len(objects(tmp_path / "store")) == 2
 
 
+def test_a_copy_that_breaks_off_leaves_nothing_in_the_store(tmp_path, staging, monkeypatch):
+    class BreakingDigest:
+        def update(self, chunk):
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(file_tasks.hashlib, "sha256", BreakingDigest)
+    paths = {
+        "file_path": f"file:{staging}/transformed_0.json",
+        "target_path": f"file:{tmp_path}/store/gold/copy.json",
+    }
+    assert file_tasks.copy_file(file_tasks.FileSystems(), paths) == {"error": "made-up failure"}
+    assert objects(tmp_path / "store") == {}
+
+
 def test_a_name_staged_again_is_a_new_file(spark, tmp_path, staging):
     upload_on(0, spark, staging)
     (staging / "transformed_0.json").write_bytes(b"{}")

@@ -6,6 +6,7 @@ from urllib.error import HTTPError
 
 import pytest
 
+from railwait.jobs import queries
 from railwait.jobs.fetch import fetch_snapshots
 from railwait.sources import file_tasks
 from railwait.sources.batches import Batch
@@ -51,6 +52,13 @@ def test_a_stored_poll_is_not_fetched_again(tmp_path):
     )
 
 
+def test_every_endpoint_gets_one_stored_outcome(spark, odd_data):
+    responses = queries.fetch_live_feeds(spark, odd_data)
+    failures = responses.where("error IS NOT NULL AND status IS NULL AND body IS NULL")
+    assert_rows(failures.select("url"), [("feed/a",), ("feed/b",), ("feed/idle",)])
+    assert responses.select("snapshot_id").distinct().count() == responses.count() == 3
+
+
 def test_a_live_endpoint_cannot_point_at_an_executors_files(tmp_path):
     (tmp_path / "private").write_text("[]")
     endpoints = table([[(tmp_path / "private").as_uri()]], "url string")

@@ -73,6 +73,15 @@ def test_a_failed_merge_leaves_the_last_version(spark, tmp_path):
     assert_rows(merged.read(), [(1, 5)])
 
 
+def test_superseded_folders_are_found_in_a_jobs_output(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("railwait.sources.merged.READABLE_VERSIONS", 1)
+    AppendTable(spark, str(tmp_path / "late"), SCHEMA).append(table([(1, 1)], SCHEMA), Batch("job"))
+    for _ in range(3):
+        MergedTable(spark, str(tmp_path / "sums"), SCHEMA, summed).apply(table([(1, 1)], SCHEMA))
+    *old, _ = sorted(map(str, tmp_path.glob("sums/data-*")))
+    assert superseded_folders(spark, str(tmp_path)) == old
+
+
 def test_only_old_versions_that_this_run_wrote_are_removed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("railwait.sources.merged.READABLE_VERSIONS", 2)
     MergedTable(spark, str(tmp_path), SCHEMA, summed).apply(table([(1, 1)], SCHEMA))

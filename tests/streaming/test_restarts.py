@@ -12,7 +12,7 @@ import pytest
 
 from railwait.catalog import sql_definitions
 from railwait.commands.streams import stream
-from railwait.jobs import dashboard
+from railwait.jobs import dashboard, incremental
 from railwait.jobs.history import history_table
 from railwait.sources.gold import read_gold
 from railwait.sources.tables import table_path
@@ -53,6 +53,8 @@ def feed(spark, tmp_path, odd_data):
     [
         ("gold", read_gold, "stream_refresh_gold"),
         ("history", lambda *where: history_table(*where).read(), "bronze_to_predictions"),
+        ("latest", incremental.read_latest, "upsert_latest_predictions"),
+        ("daily", incremental.read_daily_stats, "merge_late_daily_stats"),
         ("bands", read_parquet, "stream_map_bands"),
         ("board", trains.read_board, "stream_next_train"),
         ("sessions", lines.read_sessions, "stream_feed_sessions"),
