@@ -6,60 +6,67 @@ pass is stored in the shared folder, so a lost executor costs part of one pass a
 """
 
 import math
+from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from railwait.operators import graph_tasks
+from railwait.operators.lookup import join_salted
 from railwait.sources.scratch import scratch_folder, written
 
 EDGES_PER_TASK = 500_000
 
 
+def _in_blocks(edges: DataFrame, size: int, edges_per_task: int, *order: str) -> DataFrame:
+    """Cut the edges into ranges, one per core at least. A hub's edges span several ranges."""
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    return edges.repartitionByRange(max(cores, math.ceil(size / edges_per_task)), *order)
+
+
 def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give every ``node`` of the undirected ``source``-``target`` links its ``component``.
 
-    A component is named after one of its nodes. While the graph is large, every node merges into
-    the neighbour with the least hash, which removes a constant share of the nodes per pass
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Union-find
-    finishes the contracted remainder once it is counted to be within one task's share.
+    A component is named after its least node. In each pass every block of links is contracted by
+    union-find, and the roots that share a node become the links of the next pass. A pass at least
+    halves the length of a chain.
     """
     folder = scratch_folder(links.sparkSession, "components")
+    links, size = written(links.select("source", "target"), f"{folder}/links")
+    passes = []
+    while size or not passes:
+        open_links = Observation()
+        is_open = F.col("root") != F.col("component")
+        roots = _block_roots(links, size, edges_per_task)
+        roots = roots.observe(open_links, F.count_if(is_open).alias("count"))
+        roots, _ = written(roots, f"{folder}/roots-{len(passes)}")
+        passes.append(roots.where("is_first").select("node", "component"))
+        links = roots.where(is_open).select("root", "component").distinct().toDF("source", "target")
+        size = size and open_links.get["count"]
+    return reduce(_renamed, reversed(passes))
+
+
+def _block_roots(links: DataFrame, size: int, edges_per_task: int) -> DataFrame:
+    """Each node's ``root`` in every block that holds it, and the least of them as ``component``."""
     node_type = links.schema["source"].dataType.simpleString()
-    labels = None
-    for step in count():
-        links, size = written(links.select("source", "target").distinct(), f"{folder}/links-{step}")
-        is_last = size <= edges_per_task
-        if is_last:
-            schema = f"node {node_type}, component {node_type}"
-            merged = links.coalesce(1).mapInArrow(graph_tasks.union_find, schema)
-        else:
-            merged, _ = written(_least_neighbours(links, step), f"{folder}/merged-{step}")
-            links = _renamed(_renamed(links, "source", merged), "target", merged)
-            links = links.where(F.col("source") != F.col("target"))
-        labels = merged if labels is None else _renamed(labels, "component", merged)
-        if is_last:
-            return labels
-        labels, _ = written(labels, f"{folder}/labels-{step}")
-
-
-def _least_neighbours(links: DataFrame, step: int) -> DataFrame:
-    """Each node's choice among itself and its neighbours, in an order that differs per step."""
-    source, target = (F.xxhash64(F.lit(step), end) for end in ("source", "target"))
-    ends = links.select(
-        F.explode(F.array("source", "target")).alias("node"),
-        F.when(source < target, F.col("source")).otherwise(F.col("target")).alias("choice"),
-        F.least(source, target).alias("rank"),
+    backwards = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    both_ways = links.select(F.inline(F.array(F.struct("source", "target"), backwards)))
+    blocks = _in_blocks(both_ways, 2 * size, edges_per_task, "source", "target")
+    roots = blocks.mapInArrow(graph_tasks.union_find, f"node {node_type}, root {node_type}")
+    least_first = Window.partitionBy("node").orderBy("root")
+    return roots.withColumns(
+        {
+            "component": F.first("root").over(least_first),
+            "is_first": F.row_number().over(least_first) == 1,
+        }
     )
-    return ends.groupBy("node").agg(F.min_by("choice", "rank").alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    """Replace a column's nodes by what they merged into. Adaptive execution splits hubs."""
-    names = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-    joined = rows.join(names, column, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _renamed(later: DataFrame, labels: DataFrame) -> DataFrame:
+    """Replace the labels' components by what later passes merged them into."""
+    merged = join_salted(labels, later.toDF("component", "merged"), ["component"], "node", "left")
+    return merged.select("node", F.coalesce("merged", "component").alias("component"))
 
 
 def shortest_paths(

@@ -34,7 +34,7 @@ def union_find(links: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if parent:
         nodes = list(parent)
         columns = [pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)]
-        yield pa.record_batch(columns, names=["node", "component"])
+        yield pa.record_batch(columns, names=["node", "root"])
 
 
 def dijkstra(starts: pa.Table, edges: pa.Table) -> pa.Table:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from railwait.operators.partitioning import task_count
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
 
@@ -19,6 +21,25 @@ def size_in_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(size)).first()[0] or 0
 
 
+def broadcast_if_small(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure one side of a join that has no hot key. Beyond the limit it is left to a shuffle."""
+    return F.broadcast(rows) if size_in_bytes(rows) <= broadcast_bytes else rows
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join to a lookup that grows with ``rows``, which are read twice.
+
+    The rows of a key are dealt over all tasks by their ``spread_by`` column, and a lookup row is
+    copied only to the tasks that ask for it.
+    """
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    asked_for = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    return salted.join(asked_for, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     rows: DataFrame,
     lookup: DataFrame,

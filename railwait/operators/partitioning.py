@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
@@ -13,6 +13,12 @@ FEW_ROWS = 2_000
 _BUCKETS_PER_TASK = 8
 
 
+def task_count(spark: SparkSession) -> int:
+    """Among how many tasks the session shares a shuffle."""
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that would leave most cores idle. A larger one is not shuffled.
 
@@ -37,9 +43,7 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: St
     A first pass over the key columns counts the rows in a fixed number of buckets. The keys of a
     bucket are taken for hot if it alone would fill half a task.
     """
-    spark = rows.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    tasks = task_count(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(FEW_ROWS, sum(sizes.values()) / tasks / 2)
