@@ -4,6 +4,7 @@ Valid JSON is exactly one standard value. Single quotes, ``NaN``, blank text and
 value are invalid. Of repeated keys, the last one counts.
 """
 
+import secrets
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -15,15 +16,13 @@ ANY_OBJECT = "struct<>"
 _WHITE_SPACE = " \t\r\n"
 _STANDARD_ONLY = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A word that no document contains.
+_MARK = f"~{secrets.token_hex(6)}"
 
-def _parse_enclosed(text: Column, schema: str) -> Column:
-    """Parse the text as the first member of an enclosing object.
-
-    Spark's parser stops at the end of the first value it meets. Reaching the member after the
-    text proves that the text is one whole value, whatever its type.
-    """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}'))
-    return F.from_json(enclosed, schema, _STANDARD_ONLY)
+# A number with a fraction or an exponent, and all that can come before the next of them.
+_MAY_HAVE_FRACTION = r"[0-9][.eE][-+0-9eE]*+\s*+[,\]}]"
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?(?=\s*+[,\]}])"
+_UP_TO_FRACTION = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\-0-9]++|-?[0-9]++(?![.eE]))*+'
 
 
 def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -31,9 +30,26 @@ def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _parse_enclosed(text: Column, data_type: str, use: Callable[[Column], Column]) -> Column:
+    """Parse the text as the first member of an enclosing object; NULL unless it is just that.
+
+    Spark's parser stops at the end of the first value it meets. Finding the mark as the very next
+    key proves that the text is one whole value. The parser may also stumble over damage and still
+    get there, which ``damaged`` reveals.
+    """
+
+    def if_whole(parsed: Column) -> Column:
+        keys, values = F.map_keys(parsed["members"]), F.map_values(parsed["members"])
+        return F.when(parsed["damaged"].isNull() & (F.get(keys, 1) == _MARK), use(values[0]))
+
+    enclosed = F.concat(F.lit('{"members":{"":'), text, F.lit(f',"{_MARK}":null}}}}'))
+    schema = f"members map<string,{data_type}>, damaged string"
+    options = {**_STANDARD_ONLY, "columnNameOfCorruptRecord": "damaged"}
+    return _evaluated_once(F.from_json(enclosed, schema, options), if_whole)
+
+
 def _parse(text: Column, data_type: str) -> Column:
-    parsed = _parse_enclosed(text, f"value {data_type}, whole boolean")
-    return _evaluated_once(parsed, lambda members: F.when(members["whole"], members["value"]))
+    return _parse_enclosed(text, data_type, lambda value: value)
 
 
 def stripped(text: Column) -> Column:
@@ -46,8 +62,27 @@ def opens_with(text: Column, token: str) -> Column:
 
 
 def is_valid_json(text: Column) -> Column:
-    """Whether the text is valid JSON; false for NULL. The value is checked but never built."""
-    return _parse_enclosed(text, "whole boolean")["whole"].isNotNull()
+    """Whether the text is valid JSON; false for NULL. An object is checked but never built."""
+    as_object, as_text = (
+        _parse_enclosed(text, data_type, lambda _: F.lit(True))
+        for data_type in (ANY_OBJECT, "string")
+    )
+    return F.when(text.startswith("{"), as_object).otherwise(as_text).isNotNull()
+
+
+def with_numbers_sealed(text: Column) -> Column:
+    """Turn a document's fractions into marked strings, which parsing cannot round.
+
+    Spark rewrites them through a double, so ``1e400`` and long decimals would lose their values.
+    """
+    sealed = F.regexp_replace(text, rf"\G({_UP_TO_FRACTION})({_FRACTION})", f'$1"{_MARK}$2"')
+    return F.when(text.rlike(_MAY_HAVE_FRACTION), sealed).otherwise(text)
+
+
+def with_numbers_unsealed(text: Column) -> Column:
+    """Undo :func:`with_numbers_sealed` in any part of the document."""
+    unsealed = F.regexp_replace(text, f'"{_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_MARK), unsealed).otherwise(text)
 
 
 def parse_object(text: Column, data_type: str) -> Column:

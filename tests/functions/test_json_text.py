@@ -1,6 +1,7 @@
 """The JSON helpers against Python's own parser. The broken documents are made up for the tests."""
 
 import json
+import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,11 +25,36 @@ def batches_of(documents: st.SearchStrategy) -> st.SearchStrategy:
 
 def test_only_one_whole_standard_value_is_valid():
     broken = [*NOT_JSON, "NaN", "[1,]", "tru", '{"a": 1}}', '"line\nbreak"', "﻿{}", None]
+    broken += ['{"a":1},"b":2', '"Red", "stationName": "Quay"', '1,"":2', "1,2", '[1],"b":[2]']
     sound = [document for document in DOCUMENTS if document not in NOT_JSON]
     verdicts = evaluate(json_text.is_valid_json, "string", broken + sound)
     assert verdicts == [False] * len(broken) + [True] * len(sound)
 
 
+def test_randomly_damaged_documents_are_judged_as_python_judges_them():
+    def is_valid(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    rng = random.Random(1)
+    texts = []
+    for document in rng.choices([text for text in DOCUMENTS if len(text) < 400], k=4_000):
+        cut, skipped = rng.randrange(len(document) + 1), rng.randrange(2)
+        damage = rng.choice(["", *'{}[],:"\\ 1e.'])
+        texts.append(document[:cut] + damage + document[cut + skipped :])
+    checks = [
+        json_text.is_valid_json,
+        lambda text: json_text.is_valid_json(json_text.with_numbers_sealed(text)),
+        lambda text: json_text.parse_records(text, "struct<id string>").isNotNull(),
+    ]
+    for check in checks:
+        verdicts = zip(texts, evaluate(check, "string", texts))
+        assert [text for text, verdict in verdicts if verdict != is_valid(text)] == []
+
+
 @few_batches
 @given(batches_of(st.lists(VALUES, max_size=4)))
 def test_object_texts_keeps_the_objects_and_marks_the_rest(arrays):
