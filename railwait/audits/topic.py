@@ -1,6 +1,6 @@
 """The state of the topic, and whether its messages reached the raw layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railwait.functions.bitmaps import word_bit, word_number, word_ranges
@@ -19,39 +19,23 @@ from railwait.sources.topic import ERRORS, OK, SKIPPED, storable, with_status
 # A partition is scanned in ranges of this many offsets, so its size does not matter.
 _OFFSETS_PER_BLOCK = 262_144
 
-_OFFSETS_AT_THE_START = 1_000
-_GREATEST_OFFSET = 2**63 - 1
-
 
 def preview(messages: DataFrame, count: int = 5) -> DataFrame:
     """The line and station of the first storable messages; ``N/A`` where there is no such key.
 
-    They nearly always lie at the very start of the topic. All of it is parsed only if they don't.
+    Every task passes on only its own least positions, so next to nothing is shuffled.
     """
-    start = messages.select(*POSITION).orderBy(*POSITION).first()
-    if start is not None:
-        last_offset = min(start["msg_offset"] + _OFFSETS_AT_THE_START, _GREATEST_OFFSET)
-        is_first_partition = F.col("msg_partition") == start["msg_partition"]
-        head = messages.where(is_first_partition & (F.col("msg_offset") <= last_offset))
-        found = checkpointed(_first_storable(head, count))
-        if found.count() == count:
-            return found
-    return _first_storable(messages, count)
-
-
-def _first_storable(messages: DataFrame, count: int) -> DataFrame:
     fields = F.col("fields")
     parsed = parse_object(F.col("payload"), "map<string,string>")
-    shown = (
-        storable(messages)
-        .withColumn("fields", parsed)
-        .select(
-            *POSITION,
-            field_or(fields, "lineName", "N/A").alias("line_name"),
-            field_or(fields, "stationName", "N/A").alias("station"),
-        )
+    shown = storable(messages).withColumn("fields", parsed).select(
+        *POSITION,
+        field_or(fields, "lineName", "N/A").alias("line_name"),
+        field_or(fields, "stationName", "N/A").alias("station"),
     )
-    return top_rows(shown.distinct(), POSITION, count)
+    rank = F.dense_rank().over(Window.partitionBy("task").orderBy(*POSITION))
+    ranked = shown.withColumn("task", F.spark_partition_id()).withColumn("rank", rank)
+    least = ranked.where(F.col("rank") <= count).select(shown.columns)
+    return top_rows(least.distinct(), POSITION, count)
 
 
 def error_budgets(messages: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:

@@ -1,25 +1,29 @@
 """Connected components and shortest paths over edge tables of any size.
 
-Spark cuts the edges into blocks of a bounded size and a task does all it can inside its block, so
-the number of passes depends on the number of blocks and not on the length of the paths. Every
-pass is stored in the shared folder, so a lost executor costs part of one pass at most.
+Spark cuts the edges into blocks of a bounded size, and a task does all it can inside its block.
+Every pass is stored in the shared folder, so a lost executor costs part of one pass at most.
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from railwait.operators import graph_tasks
 from railwait.operators.lookup import join_salted
+from railwait.operators.ordering import top_rows_per_key
+from railwait.operators.projection import union_all
 from railwait.sources.scratch import scratch_folder, written
 
 EDGES_PER_TASK = 500_000
 
+_PLAIN_PASSES = 10
 
-def _in_blocks(edges: DataFrame, size: int, edges_per_task: int, *order: str) -> DataFrame:
+
+def _in_blocks(edges: DataFrame, size: int, edges_per_task: int, *order: Column | str) -> DataFrame:
     """Cut the edges into ranges, one per core at least. A hub's edges span several ranges."""
     cores = edges.sparkSession.sparkContext.defaultParallelism
     return edges.repartitionByRange(max(cores, math.ceil(size / edges_per_task)), *order)
@@ -76,31 +80,68 @@ def shortest_paths(
 
     ``edges`` has ``source``, ``target`` and a non-negative integer ``cost``; ``origins`` has
     ``node``. Edges that agree in the ``locality`` column are kept in one block where they fit.
-    In each pass every block runs Dijkstra's algorithm from the nodes that just improved.
+    In each pass every block runs Dijkstra's algorithm from the nodes that just improved. A search
+    that keeps crossing between blocks is sped up by shortcuts of doubling length.
     """
     folder = scratch_folder(edges.sparkSession, "paths")
-    edges, size = written(edges.withColumn("block", F.lit(0)), f"{folder}/edges")
+    edges, size = written(edges, f"{folder}/edges")
+    piece = F.pmod(F.xxhash64("source", "target"), F.lit(size // edges_per_task + 1))
+    blocks = _in_blocks(edges, size, edges_per_task, locality, piece)
+    edges, _ = written(blocks.withColumn("block", F.spark_partition_id()), f"{folder}/blocks")
+
+    # A node's row has the blocks that it can be left through, and its best way once it has one.
+    known = edges.select(F.col("source").alias("node"), F.array("block").alias("exits")).distinct()
+    offers = origins.select("node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"))
     schema = f"node {edges.schema['source'].dataType.simpleString()}, cost bigint, hops int"
-    best = origins.select("node", F.lit(0).cast("bigint").alias("cost"), F.lit(0).alias("hops"))
-
-    def search(starts: DataFrame) -> DataFrame:
-        grouped = starts.groupBy("start_block").cogroup(edges.groupBy("block"))
-        return grouped.applyInArrow(graph_tasks.dijkstra, schema)
-
-    if size <= edges_per_task:
-        return search(best.withColumn("start_block", F.lit(0)))
-
-    blocks = math.ceil(size / edges_per_task)
-    ranges = edges.repartitionByRange(blocks, locality, "source", "target")
-    edges, _ = written(ranges.withColumn("block", F.spark_partition_id()), f"{folder}/blocks")
-    exits = edges.select(F.col("source").alias("node"), F.col("block").alias("start_block"))
-    exits, _ = written(exits.distinct(), f"{folder}/exits")
-    best = best.withColumn("improved", F.lit(True))
-    for step in count():
-        found = search(best.where("improved").join(exits, "node"))
-        known = best.withColumn("improved", F.lit(False))
-        offers = known.unionByName(found.withColumn("improved", F.lit(True)))
-        least = offers.groupBy("node").agg(F.min(F.struct("cost", "hops", "improved")).alias("way"))
-        best, _ = written(least.select("node", "way.*"), f"{folder}/best-{step}")
-        if best.where("improved").isEmpty():
-            return best.drop("improved")
+    for step, shortcuts in enumerate(_shortcuts(edges, size, folder)):
+        progress = Observation()
+        nodes = _with_best_ways(known, offers)
+        nodes = nodes.observe(progress, F.count_if("improved").alias("nodes"))
+        nodes, _ = written(nodes, f"{folder}/best-{step}")
+        reached = nodes.where("way IS NOT NULL").select("node", "way.*", "exits", "improved")
+        if not progress.get["nodes"]:
+            return reached.select("node", "cost", "hops")
+        starts = reached.where("improved").withColumn("exit", F.explode("exits")).drop("exits")
+        searches = starts.groupBy("exit").cogroup(edges.groupBy("block"))
+        known, offers = nodes.drop("improved"), searches.applyInArrow(graph_tasks.dijkstra, schema)
+        if shortcuts is not None:
+            offers = offers.union(_extended(reached, "node", shortcuts).select(offers.columns))
+
+
+def _with_best_ways(known: DataFrame, offers: DataFrame) -> DataFrame:
+    offered = offers.select("node", F.struct("cost", "hops").alias("offer"))
+    no_way = F.lit(None).cast(offered.schema["offer"].dataType)
+    way, offer = F.min("way"), F.min("offer")
+    return union_all([known, offered.withColumn("way", no_way)]).groupBy("node").agg(
+        F.flatten(F.collect_list("exits")).alias("exits"),
+        F.least(way, offer).alias("way"),
+        F.coalesce(offer < way, offer.isNotNull()).alias("improved"),
+    )
+
+
+def _shortcuts(edges: DataFrame, size: int, folder: str) -> Iterator[DataFrame | None]:
+    """For each pass, at most two known paths from every node. Most searches need none."""
+    yield from [None] * _PLAIN_PASSES
+    for sweep in count():
+        paths = edges.select("source", "target", "cost", F.lit(1).alias("hops"))
+        for level in range(max(1, size.bit_length())):
+            longer = _extended(paths, "target", _farthest_two(paths))
+            paths, found = written(_farthest_two(longer), f"{folder}/shortcuts-{sweep}-{level}")
+            yield paths
+            if not found:
+                break
+
+
+def _farthest_two(paths: DataFrame) -> DataFrame:
+    ends = paths.where(F.col("source") != F.col("target")).groupBy("source", "target")
+    cheapest = ends.agg(F.min(F.struct("cost", "hops")).alias("way"))
+    kept = top_rows_per_key(cheapest, ["source"], [F.desc("way"), "target"], 2)
+    return kept.select("source", "target", "way.*")
+
+
+def _extended(ways: DataFrame, end: str, paths: DataFrame) -> DataFrame:
+    """Continue each way by the paths that start at its end."""
+    onward = paths.toDF(end, "next", "more_cost", "more_hops")
+    totals = {name: F.col(name) + F.col(f"more_{name}") for name in ("cost", "hops")}
+    joined = join_salted(ways, onward, [end], ways.columns[0])
+    return joined.withColumns({end: F.col("next"), **totals}).select(ways.columns)

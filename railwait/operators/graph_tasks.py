@@ -55,25 +55,50 @@ def dijkstra(starts: pa.Table, edges: pa.Table) -> pa.Table:
 
 
 def lay_out(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-    """Give each node an offset along its connected stretch, trusting the heaviest edges first.
+    """Cut a sparse directed graph into branches, and number the nodes along each.
 
-    The offsets follow a maximum spanning tree, so a rare edge counts only where nothing better
-    joins its ends, and a ring is cut at its weakest link.
+    A node's parent is the source of its heaviest incoming edge. A branch goes on to the heaviest
+    child, and every other child starts a branch of its own. A ring starts after its weakest link.
     """
-    touching = defaultdict(list)
-    for source, target, length, weight in _rows(edges, "source", "target", "length", "weight"):
-        touching[source].append((-weight, target, length, 1))
-        touching[target].append((-weight, source, -length, -1))
+    incoming, children, onward = {}, defaultdict(list), {}
+    edge_rows = _rows(edges, "source", "target", "length", "weight")
+    for source, target, length, _ in sorted(edge_rows, key=lambda edge: (-edge[3], edge)):
+        onward.setdefault(source, target)
+        if target not in incoming:
+            incoming[target] = source, length
+            children[source].append(target)
+
+    def on_ring(node):
+        above = set()
+        while node not in above:
+            above.add(node)
+            node = incoming[node][0]
+        return node
+
     placed = {}
-    for first in sorted(touching):
-        queue = [(0, first, 0, 0)]
-        while queue:
-            _, node, offset, depth = heapq.heappop(queue)
-            if node not in placed:
-                placed[node] = {"node": node, "stretch": first, "offset": offset, "depth": depth}
-                for rank, other, length, step in touching[node]:
-                    heapq.heappush(queue, (rank, other, offset + length, depth + step))
-    layout = pa.Table.from_pylist(list(placed.values()))
-    for name, value in zip(edges.column_names, key):
-        layout = layout.append_column(name, pa.repeat(value, len(layout)))
+
+    def follow(first):
+        starts = [first]
+        while starts:
+            node = branch = starts.pop()
+            number = offset = 0
+            while node is not None:
+                parent, length = incoming.get(node, (None, None))
+                number, offset = number + 1, offset + length if number else 0
+                placed[node] = [node, branch, number, offset, parent, length]
+                ahead, *forks = [child for child in children[node] if child not in placed] or [None]
+                placed[node].append(onward.get(node) if ahead is None else ahead)
+                node, starts = ahead, starts + forks
+
+    for origin in onward.keys() - incoming.keys():
+        follow(origin)
+    for weakest in reversed(incoming):
+        if weakest not in placed:
+            follow(on_ring(weakest))
+    name, number = edges["source"].type, pa.int64()
+    types = dict(node=name, branch=name, number=pa.int32(), offset=number)
+    types |= dict(parent=name, length=number, next=name)
+    layout = pa.table(dict(zip(types, zip(*placed.values()))), pa.schema(types))
+    for column, value in zip(edges.column_names, key):
+        layout = layout.append_column(column, pa.repeat(value, len(layout)))
     return layout

@@ -46,16 +46,18 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
+    lookup_bytes: int | None = None,
 ) -> DataFrame:
     """An inner or left join to a table with few rows per key. NULL keys match each other.
 
-    The lookup is measured first. Within ``broadcast_bytes`` it is broadcast and ``rows`` is not
-    shuffled. Beyond that, each key is spread over ``SALTS`` tasks.
+    The lookup is measured first, unless ``lookup_bytes`` gives its :func:`size_in_bytes`. Within
+    ``broadcast_bytes`` it is broadcast and ``rows`` is not shuffled. Beyond that, each key is
+    spread over ``SALTS`` tasks.
     """
     theirs = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items()]
     lookup = lookup.withColumnsRenamed(theirs)
-    if size_in_bytes(lookup) <= broadcast_bytes:
+    if (size_in_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= broadcast_bytes:
         return rows.join(F.broadcast(lookup), matches, how).drop(*theirs.values())
 
     # The input partition takes part in the salt, so that exact copies of a row spread out too.

@@ -1,17 +1,19 @@
 """Rankings, running totals and numbering that never sort a whole key in one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railwait.functions.constants import constant
+from railwait.operators.partitioning import place_in_task, task_count
 from railwait.operators.projection import union_all
+from railwait.sources.scratch import checkpointed
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input column.
 Total = tuple[Callable[[str], Column], str]
 
-ROWS_PER_BLOCK = 250_000
-
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in this order, numbered from 1 in a leading ``position`` column."""
@@ -74,30 +76,18 @@ def with_running_totals(
     return scanned.where(F.col("_seed").isNull()).drop("_block", "_seed")
 
 
-def with_ranks(
-    rows: DataFrame,
-    size: int,
-    orders: Mapping[str, Sequence[Column]],
-    rows_per_block: int = ROWS_PER_BLOCK,
-) -> DataFrame:
-    """Number a table of ``size`` rows from 1 in each of several ascending orders without ties.
+def with_ranks(rows: DataFrame, orders: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Number a table's rows from 1 in each of several ascending orders without ties.
 
-    A table of more than one block is sorted in pieces. About one row per block is picked by its
-    hash as a boundary, so the blocks follow the data and are the same whenever a task is repeated.
+    Every task sorts and numbers one range, and the sizes of the ranges before it are added on.
     """
+    tasks = task_count(rows.sparkSession)
     for name, order in orders.items():
-        if size <= rows_per_block:
-            rows = rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-        else:
-            rows = _with_rank_by_blocks(rows, name, F.struct(*order), rows_per_block)
+        ranges = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        places = {"_range": F.spark_partition_id(), name: place_in_task()}
+        numbered = checkpointed(ranges.withColumns(places))
+        sizes = dict(numbered.groupBy("_range").count().collect())
+        firsts = list(accumulate((sizes.get(number, 0) for number in range(tasks)), initial=1))
+        first = constant(firsts, "array<bigint>")[F.col("_range")]
+        rows = numbered.withColumn(name, first + F.col(name)).drop("_range")
     return rows
-
-
-def _with_rank_by_blocks(rows: DataFrame, name: str, order: Column, block_size: int) -> DataFrame:
-    rows = rows.withColumns({"_sort": order, "_one": F.lit(1)})
-    boundaries = rows.where(F.xxhash64("_sort") % block_size == 0).agg(F.collect_list("_sort"))
-    rows = rows.withColumn("_boundaries", boundaries.scalar())
-    passed = F.size(F.filter("_boundaries", lambda boundary: boundary < F.col("_sort")))
-    rows = rows.withColumn("_passed", passed).drop("_boundaries")
-    ranked = with_running_totals(rows, [], ["_sort"], F.col("_passed"), {name: (F.sum, "_one")})
-    return ranked.drop("_sort", "_one", "_passed")

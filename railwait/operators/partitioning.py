@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Step = Callable[[DataFrame], DataFrame]
@@ -12,6 +12,14 @@ FEW_ROWS = 2_000
 
 _BUCKETS_PER_TASK = 8
 
+# monotonically_increasing_id counts a task's rows from zero, below this multiple of its number.
+_IDS_PER_TASK = 2**33
+
+
+def place_in_task() -> Column:
+    """Each row's number from 0 among the rows of its task."""
+    return F.monotonically_increasing_id() % _IDS_PER_TASK
+
 
 def task_count(spark: SparkSession) -> int:
     """Among how many tasks the session shares a shuffle."""

@@ -5,44 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwait.operators.lookup import join_lookup
 from railwait.operators.ordering import top_rows_per_key
-from railwait.sources.scratch import checkpointed
 
-# A first draw leaves this many rows per wanted one, so it cannot in practice leave too few.
-SHORTLIST_FACTOR = 1_000
 
-
-def sample_per_key(
-    rows: DataFrame, keys: Sequence[str], size: int, seed: int, row_id: Column | None = None
-) -> DataFrame:
+def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw ``size`` rows of each key uniformly without replacement, or all if it has fewer.
 
     The added ``weight`` is the key's number of rows over its number of drawn rows. All chance comes
-    from hashing, so the sample does not depend on the partitioning or on repeated tasks.
-
-    Given a ``row_id`` that tells equal rows apart, a very large key is cut to a random shortlist
-    where it is read, and only that is shuffled.
+    from hashing, so the sample does not depend on the files, the partitioning or repeated tasks.
     """
-    counts = checkpointed(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    if row_id is not None:
-        ticket = _uniform(seed, *rows.columns, row_id)
-        rows = _shortlist(rows, keys, counts, size * SHORTLIST_FACTOR, ticket)
     key = F.struct(*keys).alias("_key")
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     weights = counts.select(key, F.greatest(F.col("_rows") / size, F.lit(1.0)).alias("weight"))
     return _draw(rows, keys, size, seed).select("*", key).join(weights, "_key").drop("_key")
 
 
-def _shortlist(
-    rows: DataFrame, keys: Sequence[str], counts: DataFrame, length: int, ticket: Column
-) -> DataFrame:
-    """About ``length`` rows of each key that has more: those with the lowest tickets."""
-    large = counts.where(F.col("_rows") > length)
-    sized = join_lookup(rows.withColumn("_ticket", ticket), large, keys, "left")
-    is_kept = F.isnull("_rows") | (F.col("_ticket") * F.col("_rows") <= length)
-    return sized.where(is_kept).select(*rows.columns)
-
-
 def _uniform(seed: int, *values: Column | str) -> Column:
     """A number strictly between 0 and 1 that depends on the seed and the values alone."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52

@@ -31,10 +31,7 @@ def enriched_arrivals(gold: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def map_points(gold: DataFrame, stations: DataFrame, color: str | None = None) -> DataFrame:
-    """A marker for every located row, or for those of one band.
-
-    The markers of :func:`~railwait.plans.waits.band_totals` keep their number of ``arrivals``.
-    """
+    """A marker for every located row, or for those of one band."""
     seconds = F.col("seconds")
     markers = join_lookup(gold, located(stations), ["station"]).select(
         "station",
@@ -45,7 +42,6 @@ def map_points(gold: DataFrame, stations: DataFrame, color: str | None = None) -
         band_color(seconds).alias("color"),
         band_legend(seconds).alias("band"),
         wait_label(F.col("station"), minutes(seconds)).alias("label"),
-        *(["arrivals"] if "arrivals" in gold.columns else []),
     )
     return markers if color is None else markers.where(F.col("color") == color)
 
@@ -82,21 +78,16 @@ def heat_grid(
 
 
 def sampled_points(
-    gold: DataFrame,
-    stations: DataFrame,
-    per_band: int = 50,
-    seed: int = 0,
-    row_id: Column | None = None,
+    gold: DataFrame, stations: DataFrame, per_band: int = 50, seed: int = 0
 ) -> DataFrame:
     """A plottable sample with every station and colour in it.
 
-    ``weight`` tells how many predictions a drawn marker stands for. For a large stored table, pass
-    its :func:`~railwait.sources.parquet.file_position` as ``row_id``, which saves shuffling it.
+    ``weight`` tells how many predictions a drawn marker stands for.
     """
     banded = gold.select(
         "station", band_color(F.col("seconds")).alias("color"), "arrival_id", "seconds"
     )
-    drawn = sample_per_key(banded, ["station", "color"], per_band, seed, row_id)
+    drawn = sample_per_key(banded, ["station", "color"], per_band, seed)
     return drawn.join(located(stations), "station").select(
         "station", "color", "lat", "lon", "weight", "arrival_id", "seconds"
     )

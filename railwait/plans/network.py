@@ -22,40 +22,51 @@ RARE_SEGMENT_ONE_IN = 10
 
 
 def segments(
-    predictions: DataFrame, stations: DataFrame, route: Sequence[str] = ("line_name",)
+    predictions: DataFrame, stations: DataFrame | None, route: Sequence[str] = ("line_name",)
 ) -> DataFrame:
     """Each route's observed segments between listed stations, with their median run time.
 
-    ``stations`` may list them per ``line_name``. ``share`` is the segment's part of the route's
+    Without ``stations``, every name counts as one. ``share`` is the segment's part of the route's
     observations that leave its first station.
     """
+    return _median_segments(_durations(predictions, stations, route), route)
+
+
+def _durations(
+    predictions: DataFrame, stations: DataFrame | None, route: Sequence[str]
+) -> DataFrame:
+    """How often each segment took each time, and the ``rows`` that named its first station."""
     sighting = ["ingested_at", "vehicle_id", *route]
     columns = [*sighting, "station", "seconds"]
-    stop = [name for name in ("line_name", "station") if name in stations.columns]
     seen = where_filled(predictions, *columns).select(*columns)
+    if stations is not None:
+        seen = join_lookup(seen, stations.select("station"), ["station"])
 
     def observed(rows: DataFrame) -> DataFrame:
-        stops = rows.groupBy(*sighting, "station").agg(F.min("seconds").alias("seconds"))
-        # This window and the one below hold at most one row per listed station.
+        stops = rows.groupBy(*sighting, "station").agg(
+            F.min("seconds").alias("seconds"), F.count("*").alias("rows")
+        )
+        # This window and that of the shares hold at most one row per station.
         ahead = Window.partitionBy(*sighting).orderBy("seconds", "station")
         return stops.select(
             *route,
             F.col("station").alias("from_station"),
             F.lead("station").over(ahead).alias("to_station"),
             F.try_subtract(F.lead("seconds").over(ahead), "seconds").alias("duration"),
+            "rows",
         )
 
     observations = split_hot_keys(
-        join_lookup(seen, stations.select(*stop), stop),
-        sighting,
-        ordinary=lambda rows: observed(rows.repartition(*sighting)),
-        hot=observed,
+        seen, sighting, ordinary=lambda rows: observed(rows.repartition(*sighting)), hot=observed
     )
+    durations = observations.groupBy(*route, "from_station", "to_station", "duration")
+    return checkpointed(durations.agg(F.count("*").alias("count"), F.sum("rows").alias("rows")))
+
+
+def _median_segments(durations: DataFrame, route: Sequence[str]) -> DataFrame:
     segment = [*route, "from_station", "to_station"]
-    durations = where_filled(observations, "duration").groupBy(*segment, "duration").count()
-    medians = exact_percentiles(
-        checkpointed(durations), segment, "duration", {"median_seconds": 50}, weight="count"
-    )
+    timed = where_filled(durations, "duration")
+    medians = exact_percentiles(timed, segment, "duration", {"median_seconds": 50}, weight="count")
     leaving = F.sum("total").over(Window.partitionBy(*route, "from_station"))
     return medians.select(
         *segment,
@@ -90,17 +101,16 @@ def components(predictions: DataFrame, stations: DataFrame) -> DataFrame:
 
 def travel_times_from_hub(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """The shortest riding time from the busiest station to each it reaches; changes are free."""
-    tracks = segments(predictions, stations).where(F.col("share") >= 1 / RARE_SEGMENT_ONE_IN)
-    edges = tracks.select(
+    durations = _durations(predictions, stations, ["line_name"])
+    observed = _median_segments(durations, ["line_name"])
+    edges = observed.where(F.col("share") >= 1 / RARE_SEGMENT_ONE_IN).select(
         "line_name",
         F.col("from_station").alias("source"),
         F.col("to_station").alias("target"),
         F.col("median_seconds").alias("cost"),
     )
-    rows = where_filled(predictions, "line_name", "vehicle_id", "seconds")
-    counts = rows.groupBy("station").count().join(stations, "station", "left_semi")
-    hub = counts.orderBy(F.desc("count"), "station").limit(1).select(F.col("station").alias("node"))
-    hub = checkpointed(hub)
+    counts = durations.groupBy(F.col("from_station").alias("node")).agg(F.sum("rows").alias("rows"))
+    hub = checkpointed(counts.orderBy(F.desc("rows"), "node").limit(1).select("node"))
     return shortest_paths(edges, hub, locality="line_name").select(
         F.col("node").alias("station"),
         hub.scalar().alias("hub"),

@@ -1,6 +1,7 @@
-"""Each graph is solved in one block and in many, and compared with a plain relaxation."""
+"""Each graph is solved in few blocks and in many, and compared with a plain relaxation."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -20,6 +21,12 @@ def test_components_of_a_long_chain_a_hub_and_loose_links(edges_per_task):
     assert groups_of(rows_of(found)) == linked_groups(links)
 
 
+def test_a_long_chain_in_no_order_is_named_after_its_least_node():
+    nodes = random.Random(3).sample(range(10**6), 5_000)
+    found = connected_components(table(pairwise(nodes), "source int, target int"))
+    assert_rows(found, [(node, min(nodes)) for node in nodes])
+
+
 def test_no_links_give_no_components():
     assert_rows(connected_components(table([], "source string, target string")), [])
 
@@ -40,5 +47,14 @@ def test_shortest_paths_prefer_low_cost_and_then_few_hops(edges_per_task):
     assert_rows(found, [(node, *way) for node, way in best.items()])
 
 
+def test_a_chain_that_changes_block_at_every_hop_takes_few_passes():
+    rng = random.Random(4)
+    nodes = rng.sample(range(10**6), 250)
+    edges = [(*ends[::way], 2, rng.randrange(999)) for ends in pairwise(nodes) for way in (1, -1)]
+    found = shortest_paths(table(edges, EDGES), table([nodes[:1]], "node int"), "line")
+    assert_rows(found, [(node, 2 * place, place) for place, node in enumerate(nodes)])
+    assert int(found.inputFiles()[0].split("best-")[1].partition("/")[0]) < 25
+
+
 def test_an_origin_without_edges_reaches_itself():
     assert_rows(shortest_paths(table([], EDGES), table([[7]], "node int"), "line"), [(7, 0, 0)])

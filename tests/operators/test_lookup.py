@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from railwait.operators.lookup import BROADCAST_BYTES, join_lookup
+from railwait.operators.lookup import BROADCAST_BYTES, broadcast_if_small, join_lookup, join_salted
 from railwait.session import session_settings
 from tests.support import assert_rows, physical_plan, table
 
@@ -25,3 +25,17 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark):
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000
     assert max(sizes) < 2000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_a_hot_key_and_matches_a_plain_one(how):
+    rows = table([(n, 0 if n % 3 else n or None) for n in range(300)], "id int, key int")
+    lookup = table([(key, -key) for key in [0, *range(0, 200, 2)]], "key int, value int")
+    joined = join_salted(rows, lookup, ["key"], "id", how)
+    assert_rows(joined, rows.join(lookup, "key", how).collect())
+    assert "_salt" in physical_plan(joined)
+
+
+def test_only_a_side_within_the_limit_gets_a_broadcast_hint():
+    side = table([("x" * 100,)], "name string")
+    assert broadcast_if_small(side, 115) is side and broadcast_if_small(side, 116) is not side

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from railwait.functions.numbers import floor_quotient
 from railwait.operators.ordering import top_rows, top_rows_per_key, with_ranks, with_running_totals
+from railwait.session import session_settings
 from tests.support import assert_rows, physical_plan, table
 
 SCHEMA = "key string, place int, amount int"
@@ -38,10 +39,10 @@ def test_running_totals_carry_across_blocks(rows, include_current):
     )
 
 
-@pytest.mark.parametrize("rows_per_block", [1, 7, 1_000_000])
-def test_ranks_do_not_depend_on_the_blocks(rows, rows_per_block):
-    order = [-F.col("amount"), F.col("place")]
-    ranked = with_ranks(table(rows, SCHEMA), len(rows), {"rank": order}, rows_per_block)
+@pytest.mark.parametrize("ranges", ["8", "200"])
+def test_ranks_do_not_depend_on_the_ranges(spark, rows, ranges):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": ranges}):
+        ranked = with_ranks(table(rows, SCHEMA), {"rank": [-F.col("amount"), F.col("place")]})
     in_order = sorted(rows, key=lambda row: (-row[2], row[1]))
     assert_rows(ranked, [(*row, rank) for rank, row in enumerate(in_order, 1)])
 

@@ -5,9 +5,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from railwait.operators.sampling import SHORTLIST_FACTOR, sample_per_key
+from railwait.operators.sampling import sample_per_key
 from railwait.session import session_settings
-from railwait.sources.parquet import file_position
 from tests.support import rows_of, table
 
 SCHEMA = "key int, value int"
@@ -37,19 +36,18 @@ def test_every_copy_has_the_same_chance():
     assert [drawn[value] / keys for value in range(3)] == pytest.approx([2.4, 1.2, 0.4], abs=0.06)
 
 
-def test_a_shortlist_by_file_position_is_fair_and_ignores_the_splits(spark, tmp_path):
-    size = 200
-    rows = 3 * size * SHORTLIST_FACTOR
+def test_a_large_key_gives_a_fair_sample_whatever_its_files_and_splits(spark, tmp_path):
+    size, rows = 200, 600_000
     # The first two thirds are copies of one row.
     values = np.where(np.arange(rows) < rows * 2 // 3, -1, np.arange(rows))
-    pq.write_table(pa.table({"key": ["a"] * rows, "value": values}), tmp_path / "rows", 10_000)
 
-    def sample(split_bytes):
+    def sample(name, stored_values, split_bytes):
+        path = f"{tmp_path}/{name}"
+        pq.write_table(pa.table({"key": ["a"] * rows, "value": stored_values}), path, 10_000)
         with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-            stored = spark.read.parquet(str(tmp_path / "rows"))
-            return rows_of(sample_per_key(stored, ["key"], size, 1, file_position()))
+            return rows_of(sample_per_key(spark.read.parquet(path), ["key"], size, 1))
 
-    drawn = sample("128m")
-    assert drawn == sample("100k")
+    drawn = sample("one", values, "128m")
+    assert drawn == sample("other", values[::-1], "100k")
     assert len(drawn) == size and {weight for _, _, weight in drawn} == {rows / size}
     assert 0.55 < np.mean([value == -1 for _, value, _ in drawn]) < 0.78
