@@ -7,9 +7,11 @@ taken to have arrived when that countdown ran out.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import HOUR, MINUTE, period_number, plus_seconds, seconds_between
+from railwait.functions.clock import DAY, HOUR, MINUTE, period_number, plus_seconds, seconds_between
 from railwait.functions.numbers import quotient, sum_if, weighted_mean
 from railwait.functions.waits import DUE_SECONDS, newest_wait
+from railwait.operators.lookup import join_salted
+from railwait.operators.ordering import with_running_totals
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
 from railwait.operators.timeline import with_next_other, with_previous
@@ -17,7 +19,10 @@ from railwait.plans import countdowns
 from railwait.schemas import APPROACH, APPROACH_SORT
 from railwait.sources.scratch import checkpointed
 
-# A longer time between two arrivals says that polling paused, not that no train came.
+# A longer time between two polls of a line is a pause, in which any train may have come and gone.
+LONGEST_POLL_STEP = 5 * MINUTE
+
+# Headways and transfers describe the regular service, in which trains are at most this far apart.
 LONGEST_GAP = 30 * MINUTE
 BUNCHED_GAP = 2 * MINUTE
 
@@ -27,6 +32,8 @@ STALL_FALL = 30
 
 LONGEST_HORIZON_MINUTES = 30
 
+_STOP = ["station", "line_name", "direction"]
+
 
 def approach_ends(predictions: DataFrame) -> DataFrame:
     """Each approach's last reading, vehicle and direction. Its rows collapse before the shuffle."""
@@ -77,19 +84,58 @@ def error_by_horizon(predictions: DataFrame) -> DataFrame:
     )
 
 
+def polls(predictions: DataFrame) -> DataFrame:
+    """Each line's polls, with the ``previous_poll`` unless polling paused in between."""
+    times = where_filled(predictions, "line_name").select("line_name", "ingested_at").distinct()
+    previous = {"previous_poll": "ingested_at"}
+    return with_previous(times, ["line_name"], "ingested_at", LONGEST_POLL_STEP, previous)
+
+
 def arrival_gaps(predictions: DataFrame) -> DataFrame:
     """The ``gap`` before the arrivals that closely follow another of their line and direction.
 
     Trains that arrive at one instant are counted rather than sorted, so a row stands for a number
     of ``trains``: the first of them, or all the others with their gap of zero.
     """
-    stop = ["station", "line_name", "direction"]
     directed = where_filled(arrival_times(predictions), "direction")
-    instants = directed.groupBy(*stop, "arrived_at").count()
-    paired = with_previous(instants, stop, "arrived_at", LONGEST_GAP, {"before": "arrived_at"})
+    instants = directed.groupBy(*_STOP, "arrived_at").count()
+    previous = {"before": "arrived_at"}
+    return _gaps(with_previous(instants, _STOP, "arrived_at", LONGEST_GAP, previous))
+
+
+def watched_gaps(predictions: DataFrame) -> DataFrame:
+    """Like :func:`arrival_gaps`, but of any length, as long as polling never paused during them."""
+    poll = ["line_name", "last_seen_at"]
+    resumed_at = F.when(F.isnull("previous_poll"), F.col("ingested_at"))
+    resumptions = polls(predictions).select("line_name", "ingested_at", resumed_at)
+    spells = with_running_totals(
+        checkpointed(resumptions.toDF(*poll, "resumed_at")),
+        keys=["line_name"],
+        order=["last_seen_at"],
+        block=period_number("last_seen_at", DAY),
+        totals={"watched_since": (F.max, "resumed_at")},
+    )
+    directed = where_filled(arrival_times(predictions), "direction")
+    arrived = checkpointed(directed.select(*_STOP, "arrived_at", "last_seen_at", "arrival_id"))
+    instants = join_salted(arrived, spells, poll, "arrival_id").groupBy(*_STOP, "arrived_at").agg(
+        F.count("*").alias("count"), F.max("watched_since").alias("watched_since")
+    )
+    paired = with_running_totals(
+        checkpointed(instants),
+        keys=_STOP,
+        order=["arrived_at"],
+        block=period_number("arrived_at", DAY),
+        totals={"before": (F.max, "arrived_at")},
+        include_current=False,
+    )
+    before = F.col("before")
+    return _gaps(paired.withColumn("before", F.when(before >= F.col("watched_since"), before)))
+
+
+def _gaps(paired: DataFrame) -> DataFrame:
     first = F.struct(seconds_between("before", "arrived_at").alias("gap"), F.lit(1).alias("trains"))
     others = F.struct(F.lit(0.0).alias("gap"), (F.col("count") - 1).alias("trains"))
-    gaps = paired.select(*stop, "arrived_at", F.inline(F.array(first, others)))
+    gaps = paired.select(*_STOP, "arrived_at", F.inline(F.array(first, others)))
     return where_filled(gaps, "gap").where(F.col("trains") > 0)
 
 

@@ -15,7 +15,6 @@ from railwait.plans import (
     waits,
 )
 from railwait.sources.gold import to_gold
-from railwait.sources.parquet import file_position
 from railwait.sources.tables import read_table
 
 
@@ -88,8 +87,7 @@ def activity_heat_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted sample of 50 markers per station and colour."""
-    gold, stations = _gold(spark, data_dir), _stations(spark, data_dir)
-    return maps.sampled_points(gold, stations, row_id=file_position())
+    return maps.sampled_points(_gold(spark, data_dir), _stations(spark, data_dir))
 
 
 def station_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +182,7 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vanished_trains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The announced trains that left the feed before they were due."""
-    return service.vanished_trains(_predictions(spark, data_dir), _stations(spark, data_dir))
+    return service.vanished_trains(_predictions(spark, data_dir))
 
 
 def segment_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +201,7 @@ def travel_times_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_stop_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each line's stops per direction in travel order, for drawing routes."""
+    """Each line's stops per direction and branch in travel order, for drawing routes."""
     return routes.stop_order(_predictions(spark, data_dir), _stations(spark, data_dir))
 
 

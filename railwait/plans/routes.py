@@ -1,9 +1,12 @@
-"""Each line's route per direction, for drawing it and placing its trains on the map."""
+"""Each line's route per direction, for drawing it and placing its trains on the map.
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+A route may fork, merge or run in a ring. Its *tracks* are the segments by which most trains reach
+or leave each stop, and its *branches* are the unforked runs of those.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railwait.functions.clock import HOUR
 from railwait.operators import graph_tasks
 from railwait.operators.lookup import join_lookup
 from railwait.operators.ordering import top_rows_per_key
@@ -15,68 +18,103 @@ from railwait.sources.scratch import checkpointed
 
 ROUTE = ["line_name", "direction"]
 
-# No train runs this long between two neighbouring stops.
-LONGEST_RUN = HOUR
+# Every train on a track calls at both its ends. So a real stop is seen about as often as a
+# neighbour, and a real track about as often as one of its ends. Noise stays far below this share.
+REAL_SHARE = 0.2
+REAL_STOP_SIGHTINGS = 3
 
-# An unlisted name with this many of a line's predictions is a real stop and not a misspelling.
-REAL_STOP_SHARE = 0.01
-REAL_STOP_ROWS = 10
+_STOP = [*ROUTE, "station"]
+_ENDS = ("from", "to")
 
 
-def served_stops(predictions: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each line's listed stations, and the at most hundred real stops that the list lacks."""
-    rows = F.col("count")
-    stop = ["line_name", "station"]
-    names = where_filled(predictions, *stop).groupBy(*stop).count()
-    lines = names.groupBy("line_name").agg(F.sum(rows).alias("line_rows"))
-    is_common = (rows >= REAL_STOP_SHARE * F.col("line_rows")) & (rows >= REAL_STOP_ROWS)
+def _judged_names(observed: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each name's ``sightings`` on a route, and whether it ``is_stop`` or a misspelling."""
+    sides = (
+        F.struct(
+            F.col(f"{end}_station").alias("station"),
+            F.col(f"{other}_station").alias("neighbour"),
+            F.lit(end).alias("side"),
+        )
+        for end, other in (_ENDS, _ENDS[::-1])
+    )
+    per_side = observed.select("*", F.inline(F.array(*sides))).groupBy(*_STOP, "side").agg(
+        F.sum("observations").alias("sightings"),
+        F.max(F.struct("observations", "neighbour"))["neighbour"].alias("neighbour"),
+    )
+    most = F.max("sightings").over(Window.partitionBy(*_STOP))
+    names = checkpointed(per_side.withColumn("sightings", most))
+    beside = names.select(*_STOP, "sightings").distinct().toDF(*ROUTE, "neighbour", "beside")
+    compared = join_lookup(names, beside, [*ROUTE, "neighbour"])
+    enough = F.greatest(REAL_SHARE * F.min("beside"), F.lit(REAL_STOP_SIGHTINGS))
+    is_common = (F.col("sightings") >= enough) & (F.col("station") != "")
     return (
-        names.join(lines, "line_name")
-        .join(stations.withColumn("is_listed", F.lit(True)), "station", "left")
-        .where(F.col("is_listed") | (is_common & (F.col("station") != "")))
-        .select(*stop)
+        compared.groupBy(*_STOP, "sightings")
+        .agg(is_common.alias("is_common"))
+        .join(stations.select("station", F.lit(True).alias("is_listed")), "station", "left")
+        .select(*_STOP, "sightings", F.coalesce("is_listed", "is_common").alias("is_stop"))
     )
 
 
+def stray_names(predictions: DataFrame, stations: DataFrame) -> DataFrame:
+    """The unlisted names that routes leave out, as they are far rarer than their neighbours."""
+    names = _judged_names(segments(predictions, None, ROUTE), stations)
+    return names.where("NOT is_stop").drop("is_stop")
+
+
+def tracks(predictions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Every stop's most observed segment in and out, so at most two tracks per stop."""
+    observed = checkpointed(segments(predictions, None, ROUTE))
+    stops = checkpointed(_judged_names(observed, stations).where("is_stop").drop("is_stop"))
+    for end in _ENDS:
+        named = stops.toDF(*ROUTE, f"{end}_station", f"{end}_sightings")
+        observed = join_lookup(observed, named, [*ROUTE, f"{end}_station"])
+    least = REAL_SHARE * F.least("from_sightings", "to_sightings")
+    order = [F.desc("observations"), "median_seconds", "from_station", "to_station"]
+    ranks = (
+        F.row_number().over(Window.partitionBy(*ROUTE, f"{end}_station").orderBy(*order))
+        for end in _ENDS
+    )
+    ranked = observed.where(F.col("observations") >= least).withColumn("rank", F.least(*ranks))
+    columns = [*ROUTE, "from_station", "to_station", "median_seconds", "observations"]
+    return checkpointed(ranked.where("rank = 1").select(columns))
+
+
 def stop_order(predictions: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each line's stops per direction in travel order, with run times and coordinates.
+    """Each line's stops per direction and branch in travel order, with run times and coordinates.
 
-    Parts of a route that no observation joins are separate stretches, each named after its first
-    stop. A task lays out one route, which is by then only the distinct segments between its stops.
+    A branch is named after its first stop. That stop's ``previous_station`` tells where it forks
+    off, and its last stop's ``next_station`` where it merges or closes a ring.
     """
-    served = checkpointed(served_stops(predictions, stations))
-    plausible = segments(predictions, served, ROUTE).where(F.col("median_seconds") <= LONGEST_RUN)
-    edges = plausible.select(
-        *ROUTE,
-        F.col("from_station").alias("source"),
-        F.col("to_station").alias("target"),
-        F.col("median_seconds").alias("length"),
-        F.col("observations").alias("weight"),
-    )
+    return _laid_out(tracks(predictions, stations), stations)
+
+
+def _laid_out(route_tracks: DataFrame, stations: DataFrame) -> DataFrame:
+    """A task lays out one route, whose tracks do not grow with the history."""
+    edges = route_tracks.toDF(*ROUTE, "source", "target", "length", "weight")
     layout = edges.groupBy(*ROUTE).applyInArrow(
         graph_tasks.lay_out,
-        "node string, stretch string, offset bigint, depth bigint, line_name string, "
-        "direction string",
+        "node string, branch string, number int, offset bigint, parent string, length bigint, "
+        "next string, line_name string, direction string",
     )
-    along = Window.partitionBy(*ROUTE, "stretch").orderBy("offset", "depth", "node")
     stops = layout.select(
         *ROUTE,
-        F.first("node").over(along).alias("first_station"),
-        F.row_number().over(along).alias("stop_number"),
+        "branch",
+        F.col("number").alias("stop_number"),
         F.col("node").alias("station"),
-        F.lag("node").over(along).alias("previous_station"),
-        (F.col("offset") - F.lag("offset").over(along)).alias("run_seconds"),
-        (F.col("offset") - F.first("offset").over(along)).alias("seconds_from_start"),
+        F.col("parent").alias("previous_station"),
+        F.col("next").alias("next_station"),
+        F.col("length").alias("run_seconds"),
+        F.col("offset").alias("seconds_from_start"),
     )
     return _with_coordinates(stops, stations)
 
 
 def _with_coordinates(stops: DataFrame, stations: DataFrame) -> DataFrame:
-    """A stop without coordinates is put between its located neighbours, by the run times."""
+    """A stop without coordinates is put between its branch's located ones, by the run times."""
     time = F.col("seconds_from_start")
     fix = F.when(F.isnotnull("lat"), F.struct("lat", "lon", time.alias("time")))
     behind, ahead = (
-        F.last(fix, ignorenulls=True).over(_stretch().orderBy(order))
+        F.last(fix, ignorenulls=True).over(Window.partitionBy(*ROUTE, "branch").orderBy(order))
         for order in (F.asc("stop_number"), F.desc("stop_number"))
     )
     progress = F.try_divide(time - behind["time"], ahead["time"] - behind["time"])
@@ -91,17 +129,27 @@ def _with_coordinates(stops: DataFrame, stations: DataFrame) -> DataFrame:
 def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     """Place each train of the newest polls on the map, between its last and its next stop.
 
-    ``progress`` is the part of the usual run time that is behind it. A train whose last stop is
-    unknown has none and is drawn at its next stop.
+    Where tracks merge, a train is on the one whose first stop announced it last. ``progress`` is
+    the part of the usual run time that is behind it. A train whose last stop is unknown has none
+    and is drawn at its next stop.
     """
-    in_order = _stretch().orderBy("stop_number")
-    behind = F.lag(F.struct("lat", "lon")).over(in_order)
-    legs = checkpointed(stop_order(predictions, stations).withColumn("behind", behind))
+    route_tracks = tracks(predictions, stations)
+    places = checkpointed(_laid_out(route_tracks, stations).select(*_STOP, "lat", "lon"))
+    previous = [*ROUTE, "previous_station"]
+    starts = places.select(*_STOP, F.struct("lat", "lon")).toDF(*previous, "behind")
+    legs = route_tracks.toDF(*previous, "station", "run_seconds", "observations")
+    legs = checkpointed(places.join(legs.join(starts, previous), _STOP, "left"))
+
+    vehicle = [*ROUTE, "vehicle_id"]
     coming = where_filled(newest_polls(predictions), "vehicle_id").where(F.col("seconds") >= 0)
+    coming = coming.groupBy(*vehicle, "station", "as_of").agg(F.min("seconds").alias("seconds"))
+    announced = predictions.groupBy(*vehicle, F.col("station").alias("previous_station")).agg(
+        F.max("ingested_at").alias("announced_at")
+    )
     trains = top_rows_per_key(
-        join_lookup(coming, legs, [*ROUTE, "station"]),
-        keys=[*ROUTE, "vehicle_id"],
-        order=["seconds", "station"],
+        join_lookup(coming, legs, _STOP).join(announced, [*vehicle, "previous_station"], "left"),
+        keys=vehicle,
+        order=["seconds", "station", F.desc("announced_at"), F.desc("observations"), previous[-1]],
         count=1,
     )
     remaining = F.try_divide("seconds", "run_seconds")
@@ -112,8 +160,7 @@ def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
         return F.coalesce(_between(start, end, progress), end, start).alias(axis)
 
     return trains.select(
-        *ROUTE,
-        "vehicle_id",
+        *vehicle,
         "as_of",
         "previous_station",
         F.col("station").alias("next_station"),
@@ -124,9 +171,5 @@ def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def _stretch() -> WindowSpec:
-    return Window.partitionBy(*ROUTE, "first_station")
-
-
 def _between(start: Column, end: Column, progress: Column) -> Column:
     return start + (end - start) * progress

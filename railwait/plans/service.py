@@ -6,29 +6,27 @@ from pyspark.sql import functions as F
 from railwait.functions.clock import HOUR, MINUTE, period_number, seconds_between, utc_date
 from railwait.functions.numbers import weighted_mean
 from railwait.functions.waits import DUE_SECONDS
-from railwait.operators.lookup import join_lookup
+from railwait.operators.lookup import join_salted
 from railwait.operators.projection import where_filled
 from railwait.operators.runs import collapse_runs
-from railwait.operators.timeline import with_previous
-from railwait.plans.arrivals import approach_ends, arrival_gaps, arrival_times
-from railwait.schemas import APPROACH
+from railwait.plans.arrivals import arrival_times, polls, watched_gaps
+from railwait.schemas import APPROACH, APPROACH_SORT
+from railwait.sources.scratch import checkpointed
 
 # A vehicle that reaches no station for longer than this has ended its trip.
 LONGEST_LEG = 10 * MINUTE
 
-# A longer time between two polls of a line is a pause, in which any train may have come and gone.
-LONGEST_POLL_STEP = 5 * MINUTE
-
 
 def excess_waits(predictions: DataFrame) -> DataFrame:
     """Per day and line, how much longer passengers waited than with evenly spaced trains.
 
     Someone who turns up at random falls into a gap in proportion to its length, and waits for half
     of it. So the mean wait grows with the squares of the gaps, and bunching makes it longer.
+    A gap of any length counts, unless polling paused during it.
     """
     gap, trains, covered = F.col("gap"), F.col("trains"), F.col("covered")
     stops = (
-        arrival_gaps(predictions)
+        watched_gaps(predictions)
         .groupBy(utc_date("arrived_at").alias("service_date"), "line_name", "station", "direction")
         .agg(
             F.sum(trains).alias("gaps"),
@@ -73,21 +71,35 @@ def trips(predictions: DataFrame) -> DataFrame:
     )
 
 
-def vanished_trains(predictions: DataFrame, stations: DataFrame) -> DataFrame:
+def vanished_trains(predictions: DataFrame) -> DataFrame:
     """The approaches that left the feed for good while their countdown was still running.
 
-    ``missed_at`` is the line's first poll without them. Only listed stations count, because every
-    misspelling would pass for a train that was announced once and never again.
+    ``missed_at`` is the line's first poll without them. A damaged row still shows that the train
+    is there: any later one with its id, whatever its station and wait and even without a line, and
+    one without an id that the missed poll has for its station and vehicle.
     """
-    polls = where_filled(predictions, "line_name").select("line_name", "ingested_at").distinct()
-    followed = with_previous(
-        polls, ["line_name"], "ingested_at", LONGEST_POLL_STEP, {"last_seen_at": "ingested_at"}
-    )
-    unfinished = approach_ends(predictions).where(F.col("last_seconds") >= DUE_SECONDS)
-    # Each approach meets one poll. Adaptive execution splits a poll that very many of them share.
-    return (
-        join_lookup(unfinished, stations.select("station"), ["station"])
-        .join(followed, ["last_seen_at", "line_name"])
-        .where(seconds_between("last_seen_at", "ingested_at") < F.col("last_seconds"))
-        .select(*APPROACH, "last_seen_at", "last_seconds", F.col("ingested_at").alias("missed_at"))
+    poll, seen_at = ["line_name", "last_seen_at"], F.col("last_seen_at")
+    newest = F.min(F.struct(-F.unix_micros("ingested_at"), F.isnull("seconds"), "seconds"))
+    ends = where_filled(predictions, "arrival_id").groupBy(*APPROACH_SORT).agg(
+        F.min("vehicle_id").alias("vehicle_id"),
+        F.max("ingested_at").alias("last_seen_at"),
+        newest["seconds"].alias("last_seconds"),
     )
+    ends = checkpointed(ends)
+    unfinished = where_filled(ends, *APPROACH).where(F.col("last_seconds") >= DUE_SECONDS)
+    followed = polls(predictions).select("line_name", "previous_poll", "ingested_at")
+    missed = join_salted(unfinished, followed.toDF(*poll, "missed_at"), poll, "arrival_id")
+    missed = missed.where(seconds_between(seen_at, "missed_at") < F.col("last_seconds"))
+
+    sightings = ends.groupBy("arrival_id", "line_name").agg(F.max(seen_at).alias("clue"))
+    lineless = sightings.where("line_name IS NULL").drop("line_name")
+    place = ["line_name", "station", F.col("ingested_at").alias("missed_at")]
+    nameless = predictions.where("arrival_id IS NULL").groupBy(*place, "vehicle_id").count()
+    nameless = nameless.withColumn("clue", F.col("missed_at")).drop("count")
+    any_vehicle = nameless.where("vehicle_id IS NULL").drop("vehicle_id")
+    for clues in (sightings, lineless, nameless, any_vehicle):
+        keys = [name for name in clues.columns if name != "clue"]
+        suspects = checkpointed(missed.withColumn("approach", F.xxhash64(*APPROACH)))
+        checked = join_salted(suspects, clues, keys, "approach", "left")
+        missed = checked.where(F.isnull("clue") | (F.col("clue") <= seen_at)).drop("clue")
+    return missed.select(*APPROACH, "last_seen_at", "last_seconds", "missed_at")

@@ -6,19 +6,28 @@ WITH approaches AS (
     WHERE line_name IS NOT NULL AND station IS NOT NULL AND arrival_id IS NOT NULL
       AND seconds IS NOT NULL
     GROUP BY line_name, station, arrival_id
+), polls AS (
+    SELECT *, epoch_us(ingested_at) AS polled,
+           polled - lag(polled) OVER (PARTITION BY line_name ORDER BY ingested_at) AS step
+    FROM (SELECT DISTINCT line_name, ingested_at FROM predictions)
+), spells AS (
+    SELECT line_name, ingested_at AS last_seen_at,
+           max(polled) FILTER (step IS NULL OR step > 300000000)
+               OVER (PARTITION BY line_name ORDER BY ingested_at) AS watched_since
+    FROM polls
 ), arrivals AS (
     SELECT *, epoch_us(last_seen_at) + last_seconds * 1000000 AS micros
-    FROM approaches
+    FROM approaches JOIN spells USING (line_name, last_seen_at)
     WHERE last_seconds BETWEEN 0 AND 119 AND direction IS NOT NULL
 ), gaps AS (
-    SELECT *, (micros - lag(micros) OVER stop) / 1e6 AS gap
+    SELECT *, lag(micros) OVER stop AS earlier, (micros - earlier) / 1e6 AS gap
     FROM arrivals
     WINDOW stop AS (PARTITION BY line_name, station, direction ORDER BY micros)
 ), stops AS (
     SELECT make_timestamp(micros)::DATE AS service_date, line_name, count(*) AS gaps,
            sum(gap) AS covered, sum(gap * gap) AS squares
     FROM gaps
-    WHERE gap <= 1800
+    WHERE earlier >= watched_since
     GROUP BY service_date, line_name, station, direction
 )
 SELECT service_date, line_name, sum(gaps)::BIGINT AS gaps,

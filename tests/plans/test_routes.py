@@ -1,11 +1,12 @@
 import random
 from collections import defaultdict
+from itertools import pairwise
 
 import pytest
 
 from railwait import schemas
 from railwait.plans import queries
-from railwait.plans.routes import stop_order, train_positions
+from railwait.plans.routes import stop_order, stray_names, train_positions
 from tests.railway import RUN_SECONDS, line_predictions
 from tests.support import assert_rows, prediction, rows_of, table
 
@@ -44,7 +45,7 @@ def test_a_ring_is_cut_once_and_a_separate_stretch_stays_apart(stations):
     rows += line_predictions("Red", branch, range(90_000, 90_600, 120))
     found = stop_order(table(rows, schemas.PREDICTIONS), stations)
 
-    stops = sorted(rows_of(found.select("first_station", "stop_number", "station")))
+    stops = sorted(rows_of(found.select("branch", "stop_number", "station")))
     assert [stop for first, _, stop in stops if first == branch[0]] == branch
     around = [stop for first, _, stop in stops if first != branch[0]]
     cut = ring.index(around[0])
@@ -61,6 +62,63 @@ def test_unlisted_stops_are_placed_by_run_time_and_misspellings_left_out(station
     placed = [(stop, float(place), stop in unlisted) for place, stop in enumerate(STOPS)]
     expected = [(STOPS[0], None, False), *placed[1:]]
     assert_rows(found.select("station", "lon", "is_interpolated"), expected)
+    strays = stray_names(table(rows, schemas.PREDICTIONS), listed).select("station")
+    assert_rows(strays, zip({row["station"] for row in rows} - set(STOPS)))
+
+
+def test_a_very_long_line_keeps_its_unlisted_stops(stations):
+    stops = [f"Halt {number}" for number in range(150)]
+    rows = table(line_predictions("Red", stops, range(0, 600, 120)), schemas.PREDICTIONS)
+    assert_rows(stop_order(rows, stations).select("stop_number", "station"), enumerate(stops, 1))
+
+
+def trains_on(*routes: list[str]) -> list[dict]:
+    """One line whose trains take several routes. A vehicle's id starts with its route's number."""
+    return [
+        row | {"vehicle_id": f"{number} {row['vehicle_id']}"}
+        for number, stops in enumerate(routes)
+        for row in line_predictions("Red", stops, range(0, 960, 120), headway=300 + 150 * number)
+    ]
+
+
+def test_a_fork_starts_a_branch_of_its_own(stations):
+    trunk, main, side = STOPS[:2], STOPS[2:4], STOPS[4:6]
+    found = stop_order(table(trains_on(trunk + main, trunk + side), schemas.PREDICTIONS), stations)
+    assert_rows(
+        found.select("branch", "stop_number", "previous_station", "station", "next_station"),
+        [
+            (trunk[0], 1, None, *trunk),
+            (trunk[0], 2, *trunk, main[0]),
+            (trunk[0], 3, trunk[1], *main),
+            (trunk[0], 4, *main, None),
+            (side[0], 1, trunk[1], *side),
+            (side[0], 2, *side, None),
+        ],
+    )
+
+
+SHAPES = {
+    "fork": [STOPS[:6], STOPS[:3] + STOPS[6:9]],
+    "merge": [STOPS[:6], STOPS[6:9] + STOPS[3:6]],
+    "fork and merge": [STOPS[:7], STOPS[:2] + STOPS[7:10] + STOPS[5:7]],
+    "ring with a tail": [STOPS[16:] + STOPS[:16] * 2],
+}
+
+
+@pytest.mark.parametrize("routes", SHAPES.values(), ids=SHAPES)
+def test_stops_and_trains_are_joined_by_real_tracks_only(stations, routes):
+    rows = table(trains_on(*routes), schemas.PREDICTIONS)
+    stops = stop_order(rows, stations).collect()
+    drawn = {(stop.previous_station, stop.station) for stop in stops if stop.previous_station}
+    drawn |= {(stop.station, stop.next_station) for stop in stops if stop.next_station}
+    assert drawn == {track for route in routes for track in pairwise(route)}
+    assert {stop.run_seconds for stop in stops} <= {RUN_SECONDS, None}
+
+    moving = train_positions(rows, stations).where("previous_station IS NOT NULL").collect()
+    assert len(moving) > 2
+    for train in moving:
+        own_route = routes[int(train.vehicle_id[0])]
+        assert (train.previous_station, train.next_station) in pairwise(own_route)
 
 
 def test_each_sample_line_comes_back_the_way_it_went(spark, sample_data):
