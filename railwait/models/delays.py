@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from railwait.functions.clock import MINUTE, TIMETABLE_HOURS, seconds_between, timetable_hour
 from railwait.functions.constants import constant
 from railwait.models.fitting import fit_regression
-from railwait.operators.lookup import join_lookup
+from railwait.operators.lookup import join_lookup, size_in_bytes
 from railwait.sources.scratch import checkpointed
 
 # Held trains and absurd countdowns cannot be foreseen; capping them keeps the fit on the typical.
@@ -59,6 +59,7 @@ class UsualDrift:
 
     by_slot: list[float]
     by_line: DataFrame
+    line_bytes: int
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "UsualDrift":
@@ -74,11 +75,14 @@ class UsualDrift:
             by_slot[slot] = (drift + overall * PRIOR_EXAMPLES) / (size + PRIOR_EXAMPLES)
 
         excess = F.sum(total - count * _of_slot(by_slot)) / (F.sum(count) + PRIOR_EXAMPLES)
-        return cls(by_slot, checkpointed(cells.groupBy("line_name").agg(excess.alias("excess"))))
+        by_line = checkpointed(cells.groupBy("line_name").agg(excess.alias("excess")))
+        return cls(by_slot, by_line, size_in_bytes(by_line))
 
     def apply(self, readings: DataFrame) -> DataFrame:
         """Add ``usual_drift``. A line that was never seen has that of the time slot."""
-        joined = join_lookup(readings, self.by_line, ["line_name"], "left")
+        joined = join_lookup(
+            readings, self.by_line, ["line_name"], "left", lookup_bytes=self.line_bytes
+        )
         usual = _of_slot(self.by_slot) + F.coalesce("excess", F.lit(0.0))
         return joined.withColumn("usual_drift", usual).drop("excess")
 

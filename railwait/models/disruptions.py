@@ -1,9 +1,12 @@
 """Find the periods in which a line's service departs from its own normal pattern.
 
-Three signals are measured per line and ten-minute slot: how far away the next train is, the gaps
-between arrivals, and the share of countdowns that stall. Normal is learned per hour of the
-timetable, so a thin night service is no disruption, and from medians and quartiles, which the
-disruptions themselves hardly move.
+Four signals are measured per line and ten-minute slot: how far away the next train is, how many
+stations there are per due train, the gaps between arrivals, and the share of countdowns that stall.
+Normal is learned per hour of the timetable, so a thin night service is no disruption, and from
+medians and quartiles, which the disruptions themselves hardly move.
+
+Every polled slot is scored. Where it has few observations, or its normal is only roughly known,
+it takes a larger departure to count.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,17 +22,18 @@ from railwait.functions.clock import (
 )
 from railwait.functions.constants import constant
 from railwait.functions.numbers import weighted_mean
+from railwait.functions.waits import DUE_SECONDS
 from railwait.operators.lookup import join_lookup
 from railwait.operators.projection import union_all, where_filled
 from railwait.operators.runs import collapse_runs
-from railwait.plans.arrivals import LONGEST_GAP, arrival_gaps, countdown_steps
+from railwait.plans.arrivals import countdown_steps, watched_gaps
 from railwait.sources.scratch import checkpointed
 
 SLOT = 10 * MINUTE
 
-# A slot needs this many observations of a signal, and a line this many slots to have a normal.
-MIN_OBSERVATIONS = 10
-MIN_SLOTS = 5
+# A signal is fully trusted from this many observations, and a line's own level from these slots.
+SURE_OBSERVATIONS = 10
+OWN_SLOTS = 5
 
 # An hour's normal is the line's own once it was seen on this many days. Until then it follows the
 # network's rhythm, for which fewer days of any lines will do.
@@ -37,8 +41,11 @@ OWN_DAYS = 5
 NETWORK_DAYS = 3
 
 # The least spread assumed for each signal, so that a very steady line is not flagged for noise.
-LEAST_SPREAD = {"waits": 20.0, "gaps": 30.0, "stalls": 0.04}
-LEAST_SPREAD_OF_NORMAL = 0.15
+# Sparsity has no upper bound once no train comes, so it is compared by its logarithm.
+LEAST_SPREAD = {"waits": 20.0, "sparsity": 0.2, "gaps": 30.0, "stalls": 0.04}
+
+# What a normal can be based on, from the best known down, with the least spread as a share of it.
+BASES = {"hour": 0.15, "rhythm": 0.15, "line": 0.75, "network": 1.0}
 
 # The score, in spreads above normal, from which each severity starts.
 SEVERITIES = {"severe": 8.0, "major": 5.0, "minor": 3.0}
@@ -46,54 +53,72 @@ SEVERITIES = {"severe": 8.0, "major": 5.0, "minor": 3.0}
 # A normal distribution's interquartile range in standard deviations.
 _QUARTILES_APART = 1.349
 
+_SIGNAL = "struct<signal string, observed double, size bigint>"
+
 
 def slot_signals(predictions: DataFrame) -> DataFrame:
-    """The ``observed`` level of each ``signal`` per line and slot."""
+    """The ``observed`` level of each ``signal`` per line and slot, and the ``size`` behind it."""
+    seconds, trains = F.col("seconds"), F.col("trains")
     next_trains = (
-        where_filled(predictions, "line_name", "station")
-        .where(F.col("seconds").between(0, LONGEST_GAP))
+        where_filled(predictions, "line_name")
         .groupBy("line_name", "station", "ingested_at")
-        .agg(F.min("seconds").alias("seconds"))
+        .agg(F.min(F.when(seconds < 0, 0).otherwise(seconds)).alias("seconds"))
     )
 
-    def signal(name: str, rows: DataFrame, time: str, value: str, weight: Column) -> DataFrame:
-        return rows.groupBy("line_name", period_start(time, SLOT).alias("started_at")).agg(
-            F.lit(name).alias("signal"),
-            weighted_mean(F.col(value), weight).alias("observed"),
-            F.sum(weight).alias("size"),
+    def per_slot(rows: DataFrame, time: str, **signals: tuple[Column, Column]) -> DataFrame:
+        measured = (
+            F.struct(F.lit(name), observed.cast("double"), size).cast(_SIGNAL)
+            for name, (observed, size) in signals.items()
         )
-
+        slots = rows.groupBy("line_name", period_start(time, SLOT).alias("started_at"))
+        listed = slots.agg(F.array(*measured).alias("signals"))
+        return listed.select("line_name", "started_at", F.inline("signals"))
+
+    waits = _median(seconds), F.count(seconds)
+    sparsity = (F.count("*") + 1) / (F.count_if(seconds < DUE_SECONDS) + 1), F.count("*")
+    gaps = weighted_mean(F.col("gap"), trains), F.sum(trains)
+    stalls = F.avg(F.col("is_stalled").cast("int")), F.count("*")
     signals = [
-        signal("waits", next_trains, "ingested_at", "seconds", F.lit(1)),
-        signal("gaps", arrival_gaps(predictions), "arrived_at", "gap", F.col("trains")),
-        signal("stalls", countdown_steps(predictions), "ingested_at", "is_stalled", F.lit(1)),
+        per_slot(next_trains, "ingested_at", waits=waits, sparsity=sparsity),
+        per_slot(watched_gaps(predictions), "arrived_at", gaps=gaps),
+        per_slot(countdown_steps(predictions), "ingested_at", stalls=stalls),
     ]
-    return union_all(signals).where(F.col("size") >= MIN_OBSERVATIONS).drop("size")
+    return where_filled(union_all(signals), "observed")
 
 
 def hourly_normals(signals: DataFrame) -> DataFrame:
-    """Each line's ``normal`` level of each signal per timetable ``hour``, where it can be told."""
+    """Each line's ``normal`` level of each signal per timetable ``hour``, and its ``basis``."""
     hours = checkpointed(
         signals.groupBy("line_name", "signal", "hour").agg(
             _median(F.col("observed")).alias("own"),
             F.count_distinct(period_number("started_at", DAY)).alias("days"),
+            F.count("*").alias("slots"),
         )
     )
-    # The window holds at most a row per hour, and the broadcast a row per signal and hour.
+    # The windows hold at most a row per hour, and the broadcast a row per signal and hour.
     line = Window.partitionBy("line_name", "signal")
     own, level, rhythm = F.col("own"), F.col("level"), F.col("rhythm")
     hours = hours.withColumn("level", _median(own).over(line))
     rhythms = hours.groupBy("signal", "hour").agg(
-        F.when(F.sum("days") >= NETWORK_DAYS, _median(F.try_divide(own, level))).alias("rhythm")
+        F.when(F.sum("days") >= NETWORK_DAYS, _median(F.try_divide(own, level))).alias("rhythm"),
+        _median(level).alias("usual"),
     )
-    normal = (
-        F.when(F.col("days") >= OWN_DAYS, own)
+    all_hours = Window.partitionBy("signal")
+    rhythms = rhythms.withColumn("usual", _median(F.col("usual")).over(all_hours))
+    by_rhythm = rhythm * _median(F.try_divide(own, rhythm)).over(line)
+
+    def based_on(basis: str, normal: Column) -> Column:
+        return F.struct(normal.alias("normal"), F.lit(basis).alias("basis"))
+
+    estimate = (
+        F.when(F.col("days") >= OWN_DAYS, based_on("hour", own))
+        .when(F.sum("slots").over(line) < OWN_SLOTS, based_on("network", F.col("usual")))
         # No timetable has stalls in it.
-        .when(F.col("signal") == "stalls", level)
-        .otherwise(rhythm * _median(F.try_divide(own, rhythm)).over(line))
+        .when((F.col("signal") == "stalls") | by_rhythm.isNull(), based_on("line", level))
+        .otherwise(based_on("rhythm", by_rhythm))
     )
-    known = hours.join(F.broadcast(rhythms), ["signal", "hour"]).withColumn("normal", normal)
-    return where_filled(known, "normal").select("line_name", "signal", "hour", "normal")
+    known = hours.join(F.broadcast(rhythms), ["signal", "hour"]).withColumn("estimate", estimate)
+    return known.select("line_name", "signal", "hour", "estimate.*")
 
 
 def _median(value: Column) -> Column:
@@ -106,17 +131,19 @@ def with_scores(signals: DataFrame) -> DataFrame:
     normals = checkpointed(hourly_normals(signals))
     compared = join_lookup(signals, normals, ["line_name", "signal", "hour"])
 
-    excess = F.col("observed") - F.col("normal")
-    quartiles = F.percentile_approx(excess, [0.25, 0.75])
+    observed, normal, is_ratio = F.col("observed"), F.col("normal"), F.col("signal") == "sparsity"
+    excess = F.when(is_ratio, F.log(observed) - F.log(normal)).otherwise(observed - normal)
+    quartiles = F.percentile_approx(excess, [0.25, 0.5])
+    # Disruptions only ever raise a signal, so the spread is taken from the lower side.
     spreads = compared.groupBy("line_name", "signal").agg(
-        ((quartiles[1] - quartiles[0]) / _QUARTILES_APART).alias("spread"),
-        F.count("*").alias("slots"),
+        (2 * (quartiles[1] - quartiles[0]) / _QUARTILES_APART).alias("spread")
     )
-    spreads = checkpointed(spreads.where(F.col("slots") >= MIN_SLOTS))
     least = constant(LEAST_SPREAD, "map<string,double>")[F.col("signal")]
-    spread = F.greatest("spread", least, LEAST_SPREAD_OF_NORMAL * F.col("normal"))
-    scaled = join_lookup(compared, spreads, ["line_name", "signal"])
-    return scaled.withColumn("score", excess / spread)
+    scale = F.when(is_ratio, 1.0).otherwise(normal)
+    relative = constant(BASES, "map<string,double>")[F.col("basis")] * scale
+    scarcity = F.sqrt(F.greatest(F.lit(1.0), SURE_OBSERVATIONS / F.col("size")))
+    scaled = join_lookup(compared, checkpointed(spreads), ["line_name", "signal"])
+    return scaled.withColumn("score", excess / (F.greatest("spread", least, relative) * scarcity))
 
 
 def find_disruptions(predictions: DataFrame) -> DataFrame:
@@ -125,7 +152,7 @@ def find_disruptions(predictions: DataFrame) -> DataFrame:
         with_scores(slot_signals(predictions))
         .where(F.col("score") >= min(SEVERITIES.values()))
         .groupBy("line_name", "started_at")
-        .agg(F.max(F.struct("score", "signal", "observed", "normal")).alias("worst"))
+        .agg(F.max(F.struct("score", "signal", "observed", "normal", "basis")).alias("worst"))
         .withColumn("ended_at", plus_seconds("started_at", SLOT))
     )
     periods = collapse_runs(

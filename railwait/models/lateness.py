@@ -89,7 +89,8 @@ def _examples(predictions: DataFrame, is_training: Column) -> tuple[DataFrame, D
         *FEATURES,
         is_training.alias("is_training"),
     )
-    stored, _ = written(examples, scratch_folder(predictions.sparkSession, "examples"))
+    folder = scratch_folder(predictions.sparkSession, "examples")
+    stored, _ = written(examples, folder, partition_by=["is_training"])
     return stored.where("is_training"), stored.where("NOT is_training")
 
 

@@ -6,7 +6,7 @@ from railwait import schemas
 from railwait.models import queries
 from railwait.models.disruptions import SEVERITIES, find_disruptions
 from tests.railway import line_predictions
-from tests.support import assert_rows, at, rows_of, table
+from tests.support import assert_rows, at, prediction, rows_of, table
 
 STOPS = [f"Stop {number}" for number in range(8)]
 
@@ -30,6 +30,26 @@ def test_a_standstill_is_one_severe_period_of_its_line_only():
     )
 
 
+@pytest.mark.parametrize("lines", [["Red"], ["Red", "Blue", "Green", "Gold"]])
+@pytest.mark.parametrize("shown", [lambda wait: wait + 2400, lambda _: None], ids=["long", "none"])
+def test_an_hours_suspension_is_severe(lines, shown):
+    start, end = at(82_800), at(86_400)
+    rows = [row for line in lines for row in line_predictions(line, STOPS, POLLS)]
+    for row in rows:
+        if row["line_name"] == "Red" and start <= row["ingested_at"] < end:
+            row["seconds"] = shown(row["seconds"])
+    (period,) = find_disruptions(table(rows, schemas.PREDICTIONS)).toArrow().to_pylist()
+    assert (period["line_name"], period["severity"]) == ("Red", "severe")
+    assert period["started_at"] == start and end <= period["ended_at"] <= at(87_000)
+
+
+def test_a_line_seen_only_once_is_scored_against_the_network():
+    rows = [row for line in ("Red", "Blue") for row in line_predictions(line, STOPS, POLLS)]
+    rows += [prediction(line_name="New", seconds=7_000, polled=POLLS[0])]
+    found = find_disruptions(table(rows, schemas.PREDICTIONS))
+    assert_rows(found.select("line_name", "signal", "basis"), [("New", "waits", "network")])
+
+
 @pytest.mark.parametrize("lines, days", [(["Red"], 5), (["Red", "Blue", "Green"], 1)])
 def test_a_thin_service_is_normal_at_night_and_a_disruption_by_day(lines, days):
     rows = []
@@ -43,8 +63,9 @@ def test_a_thin_service_is_normal_at_night_and_a_disruption_by_day(lines, days):
     assert period[:3] == ("Red", at(11 * 3600), at(11.5 * 3600))
 
 
-def test_periods_are_abnormal_and_never_touch(spark, any_data):
+def test_periods_are_abnormal_and_never_touch(spark, any_data, empty_data):
     periods = sorted(queries.disruption_detection(spark, any_data).collect())
+    assert bool(periods) == (any_data != empty_data)
     for period in periods:
         assert period.score >= SEVERITIES[period.severity] and period.observed > period.normal
     for earlier, later in zip(periods, periods[1:]):
