@@ -7,7 +7,7 @@ with a blank line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait.functions.file_names import EXPORT_GLOB, is_export_name
+from railwait.functions.file_names import EXPORT_GLOB, is_export_name, scanned_file_name
 from railwait.functions.json_text import integer_value, parse_object, stripped
 from railwait.jobs.upload import staged_exports
 from railwait.sources.storage import Location
@@ -29,9 +29,7 @@ def lines_of_folder(spark: SparkSession, staging: str) -> DataFrame:
     if not Location(spark, staging).exists():
         return listed
     text = spark.read.text(staging, lineSep="\n", pathGlobFilter=EXPORT_GLOB)
-    # Spark gives the name as in a URL, except that a plus sign is itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return listed.union(text.select(name, "_metadata.file_size", "value"))
+    return listed.union(text.select(scanned_file_name(), "_metadata.file_size", "value"))
 
 
 def audit_exports(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import logging
 import sys
 from collections.abc import Sequence
 from dataclasses import asdict, is_dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -73,12 +73,14 @@ _ARGUMENTS = {
     "prefix": {"help": "what the names of the raw files start with"},
     "progress": {"help": "folder in which the job remembers how far it got"},
     "quarantine": {"help": "table for what is rejected"},
+    "since": {"help": "first UTC day of the raw layer to read", "type": date.fromisoformat},
     "snapshots": {"help": "table of feed responses"},
     "staging": {"help": "folder of exports waiting for upload"},
     "stations": {"help": "Parquet table or CSV file with station, lat and lon"},
+    "store": {"help": "root of the store that holds the dated exports"},
     "table": {"help": "the kind of table", "choices": reports.UPDATED_TABLES},
     "target": {"help": "root of the store that receives the uploads"},
-    "timeout": {"help": "seconds to wait for an endpoint", "type": float},
+    "timeout": {"help": "seconds that a whole request may take", "type": float},
     "topic": {"help": "kafka://host:port/name, or a folder standing in for the topic"},
 }
 

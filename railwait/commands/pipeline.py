@@ -12,8 +12,9 @@ from railwait.jobs.consume import MAX_ERRORS, DrainCounts, drain_topic
 from railwait.jobs.dashboard import refresh_dashboard
 from railwait.jobs.export import export_gold
 from railwait.jobs.fetch import ARCHIVE_SCHEMES, TIMEOUT_SECONDS, WEB_SCHEMES, fetch_snapshots
-from railwait.jobs.ingest import MAX_FAILURES, IngestCounts, ingest_new_snapshots
-from railwait.jobs.pipeline import run_cycle
+from railwait.jobs.ingest import MAX_FAILURES, IngestCounts, ingest_new_snapshots, was_answered
+from railwait.jobs.load import LoadCounts, load_exports
+from railwait.jobs.pipeline import DeadFeed, run_cycle
 from railwait.jobs.transform import TransformCounts, rebuild_gold, rejected_records
 from railwait.jobs.upload import UploadCounts, ship_gold, upload_exports
 from railwait.plans.waits import preview
@@ -32,12 +33,18 @@ def fetch(
     timeout: float = TIMEOUT_SECONDS,
     archive: bool = False,
 ) -> dict:
-    """Poll every endpoint once and store the responses and failures."""
+    """Poll every endpoint once and store the responses and failures.
+
+    Fails, after storing them, if no endpoint answered without an error status.
+    """
     urls = read_parquet(spark, endpoints, schemas.FEED_ENDPOINTS)
     schemes = ARCHIVE_SCHEMES if archive else WEB_SCHEMES
     responses = fetch_snapshots(urls, snapshots, timeout=timeout, schemes=schemes)
-    counts = responses.agg(F.count("status").alias("answered"), F.count("error").alias("failed"))
-    return counts.first().asDict()
+    counts = responses.agg(F.count_if(was_answered()), F.count_if(~was_answered()))
+    answered, failed = counts.first()
+    if failed and not answered:
+        raise JobFailed(f"all {failed} requests failed, see {snapshots}")
+    return {"answered": answered, "failed": failed}
 
 
 def ingest(
@@ -53,8 +60,8 @@ def ingest(
     Fails if there were responses and every one of them failed.
     """
     counts = ingest_new_snapshots(snapshots, open_topic(spark, topic), journal, max_failures)
-    if counts.runs and counts.failed_runs == counts.runs:
-        raise JobFailed(f"every run failed, see {journal}: {counts}")
+    if counts.is_feed_dead:
+        raise DeadFeed(counts, journal)
     return counts
 
 
@@ -104,7 +111,10 @@ def cycle(
     topic: str | None = None,
     max_errors: int | None = MAX_ERRORS,
 ) -> tuple[dict, DataFrame]:
-    """Run ingest, consume, transform and report in order. After a failure, just run it again."""
+    """Run ingest, consume, transform and report in order, and log the outcome.
+
+    Fails after ingest if every new response failed. After any failure, just run it again.
+    """
     done = run_cycle(spark, snapshots, lake, topic and open_topic(spark, topic), max_errors)
     counts = {"ingest": done.ingest, "consume": done.consume, "transform": done.transform}
     return counts, done.report
@@ -136,11 +146,16 @@ def ship(
     files: int | None = None,
     clock: datetime | None = None,
 ) -> UploadCounts:
-    """Export gold, upload it, and remove the export once all of it has arrived."""
+    """Export gold and move it to the store, in place of the day's earlier shipment."""
     rows = read_gold(spark, gold)
     return _all_uploaded(ship_gold(rows, staging, target, files, clock and F.lit(clock)))
 
 
+def load(spark: SparkSession, store: str, output: str, progress: str) -> LoadCounts:
+    """Append the store's new export files to a table, and quarantine their bad lines."""
+    return load_exports(spark, store, output, progress)
+
+
 def _all_uploaded(counts: UploadCounts) -> UploadCounts:
     if counts.failed:
         raise JobFailed(f"some files are left for the next upload: {counts}")

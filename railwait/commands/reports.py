@@ -1,6 +1,7 @@
 """Read-only looks at the lake: its health, audits, named queries and maintained tables."""
 
 from collections.abc import Iterable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from railwait.commands.inputs import open_inputs
 from railwait.errors import JobFailed
 from railwait.functions.file_names import RAW_PREFIX
 from railwait.jobs import incremental
+from railwait.plans import routes
 from railwait.sources.bronze import read_bronze
 from railwait.sources.parquet import read_parquet, replace_parquet
 from railwait.sources.stations import read_stations
@@ -37,6 +39,7 @@ AUDITS = {
     "quality": (prediction_audits.daily_quality, ["predictions", "stations"]),
     "unlocated": (prediction_audits.unlocated_stations, ["predictions", "stations"]),
     "spellings": (prediction_audits.name_repairs, ["predictions", "stations"]),
+    "strays": (routes.stray_names, ["predictions", "stations"]),
 }
 
 # These folders hold several versions, so a plain Parquet reader cannot read them.
@@ -77,6 +80,7 @@ def audit(
     stations: str | None = None,
     layout: str | None = None,
     prefix: str = RAW_PREFIX,
+    since: date | None = None,
     output: str | None = None,
 ) -> DataFrame | dict:
     """Run one check on the pipeline's own folders; show its first rows, or store them all."""
@@ -85,7 +89,7 @@ def audit(
         "endpoints": (endpoints, partial(read_parquet, schema=schemas.FEED_ENDPOINTS)),
         "snapshots": (snapshots, partial(read_parquet, schema=schemas.FEED_SNAPSHOTS)),
         "topic": (topic, lambda *where: open_topic(*where).read()),
-        "bronze": (bronze, partial(read_bronze, layout=layout, prefix=prefix)),
+        "bronze": (bronze, partial(read_bronze, layout=layout, prefix=prefix, since=since)),
         "staging": (staging, exports.lines_of_folder),
         "predictions": (predictions, partial(read_parquet, schema=schemas.PREDICTIONS)),
         "stations": (stations, read_stations),

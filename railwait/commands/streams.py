@@ -24,6 +24,7 @@ STREAMS = {
     "latest": (summaries.latest_predictions, ["predictions"], EVERY_CYCLE),
     "daily": (summaries.daily_stats, ["predictions"], EVERY_CYCLE),
     "views": (views.live_views, ["predictions", "stations"], LIVE),
+    "map": (views.live_map, ["predictions", "stations"], LIVE),
     "bands": (views.map_bands, ["topic", "stations"], LIVE),
     "board": (trains.next_train_board, ["predictions"], LIVE),
     "alerts": (trains.due_alerts, ["predictions"], LIVE),

@@ -8,6 +8,7 @@ from railwait.jobs import bronze_upkeep, incremental
 from railwait.jobs.consume import malformed_messages
 from railwait.jobs.republish import republish_predictions
 from railwait.jobs.transform import deduplicated_gold
+from railwait.jobs.upload import finished_files
 from railwait.sources.bronze import read_bronze
 from railwait.sources.merged import superseded_folders
 from railwait.sources.parquet import read_parquet, replace_parquet
@@ -56,16 +57,17 @@ def republish(spark: SparkSession, predictions: str, topic: str) -> dict:
 
 def update_latest(spark: SparkSession, predictions: str, output: str, *, batches: int = 1) -> None:
     """Bring the table of each approach's newest prediction up to date."""
-    rows = read_parquet(spark, predictions, schemas.PREDICTIONS)
-    table = incremental.latest_table(spark, output)
-    incremental.catch_up(table, rows, incremental.latest_changes, batches)
+    incremental.update_latest(spark, predictions, output, batches)
 
 
 def update_daily(spark: SparkSession, predictions: str, output: str, *, batches: int = 1) -> None:
     """Bring the daily wait totals up to date, folding late rows into their own day."""
-    rows = read_parquet(spark, predictions, schemas.PREDICTIONS)
-    table = incremental.daily_table(spark, output)
-    incremental.catch_up(table, rows, incremental.daily_changes, batches)
+    incremental.update_daily(spark, predictions, output, batches)
+
+
+def uploaded(spark: SparkSession, staging: str, target: str, output: str) -> dict:
+    """List the files still in staging whose upload succeeded, which are safe to delete."""
+    return {"rows": replace_parquet(finished_files(spark, staging, target), output)}
 
 
 def superseded(spark: SparkSession, folder: str) -> list[str]:

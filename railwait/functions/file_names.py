@@ -26,6 +26,11 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def scanned_file_name() -> Column:
+    """The name of a row's file. Spark gives it as in a URL, except that a plus sign is itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def record_name(consumed_at: Column, partition: Column, offset: Column) -> Column:
     """A raw record's name, like ``arrivals_raw_20240308T013405286000_p2_o17.json``."""
     return F.concat(
@@ -61,3 +66,9 @@ def dated_key(uploaded_at: Column, name: Column) -> Column:
     """An export's key in the target store: ``gold/YYYY/MM/DD/<name>``, dated in UTC."""
     day = F.translate(utc_date(uploaded_at).cast("string"), "-", "/")
     return F.concat_ws("/", F.lit("gold"), day, name)
+
+
+def key_date(path: Column | str) -> Column:
+    """The date of a path that ends in a :func:`dated_key`; NULL for any other."""
+    day = F.regexp_extract(path, r"gold/(\d{4}/\d\d/\d\d)/[^/]*\z", 1)
+    return F.translate(day, "/", "-").try_cast("date")

@@ -13,30 +13,25 @@ from railwait.functions.waits import minutes
 from railwait.operators.projection import union_all
 from railwait.plans import maps, waits
 from railwait.session import run_together
-from railwait.sources.parquet import replace_parquet
-from railwait.sources.scratch import checkpointed
+from railwait.sources.parquet import Replacement
+from railwait.sources.scratch import temporary_folder, written
+from railwait.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 PANELS = ("kpi", "map", "heatmap", "histogram", "busiest", "shortest", "next")
 
 
-def panel_tables(
-    stations: DataFrame,
-    *,
-    totals: DataFrame,
-    counts: DataFrame,
-    nearest: DataFrame,
-    markers: DataFrame,
+def summary_panels(
+    stations: DataFrame, *, totals: DataFrame, counts: DataFrame, nearest: DataFrame
 ) -> dict[str, DataFrame]:
-    """Every panel, each from the least that it needs of gold. Gold itself does for all four.
+    """Every panel but the map, each from the least that it needs of gold.
 
-    ``totals`` are its band totals and ``counts`` its wait counts. ``nearest`` holds at least the
-    rows with the smallest waits, and ``markers`` what is to go on the map.
+    ``totals`` are gold's band totals and ``counts`` its wait counts. ``nearest`` holds at least
+    the rows with the smallest waits.
     """
     return {
         "kpi": waits.summary(totals),
-        "map": maps.map_points(markers, stations),
         "heatmap": maps.station_activity(totals, stations),
         "histogram": waits.histogram(counts),
         "busiest": waits.busiest_stations(totals),
@@ -48,15 +43,22 @@ def panel_tables(
 def store_panels(
     panels: Mapping[str, DataFrame], output: str, refreshed_at: datetime | None = None
 ) -> None:
-    """Replace each panel's table, then record the time in the ``refresh`` table."""
+    """Replace each panel's table, and record the time in the ``refresh`` table.
+
+    No table is switched over before all are written, so a failure leaves the last refresh whole.
+    """
     spark = next(iter(panels.values())).sparkSession
-    writes = (partial(replace_parquet, rows, f"{output}/{name}") for name, rows in panels.items())
-    run_together(spark, writes)
     time = F.lit(refreshed_at or datetime.now(timezone.utc))
     refresh = spark.range(1, numPartitions=1).select(
         time.alias("refreshed_at"), time_of_day_text(time).alias("updated_text")
     )
-    replace_parquet(refresh, f"{output}/refresh")
+    tables = {
+        Replacement(Location(spark, output) / name): rows
+        for name, rows in {**panels, "refresh": refresh}.items()
+    }
+    run_together(spark, (partial(table.write, rows) for table, rows in tables.items()))
+    for table in tables:
+        table.switch()
     log.info("refreshed %d panels in %s", len(panels), output)
 
 
@@ -65,12 +67,14 @@ def refresh_dashboard(
 ) -> None:
     """Recompute all panels from one state of gold.
 
-    Every scan reads the files that were listed when ``gold`` was opened, so the panels cannot mix
-    two states.
+    The five panels that need only totals share one scan. Every scan reads the files that were
+    listed when ``gold`` was opened, so the panels cannot mix two states.
     """
-    totals = checkpointed(waits.band_totals(gold))
-    panels = panel_tables(stations, totals=totals, counts=gold, nearest=gold, markers=gold)
-    store_panels(panels, output, refreshed_at)
+    with temporary_folder(gold.sparkSession, "waits") as folder:
+        summaries, _ = written(waits.all_summaries(gold), folder, ["summary"])
+        parts = {name: summaries.where(F.col("summary") == name) for name in ("totals", "counts")}
+        panels = summary_panels(stations, nearest=gold, **parts)
+        store_panels({"map": maps.map_points(gold, stations), **panels}, output, refreshed_at)
 
 
 def panel_digest(spark: SparkSession, output: str) -> DataFrame:
@@ -80,7 +84,7 @@ def panel_digest(spark: SparkSession, output: str) -> DataFrame:
     figures = ["arrivals", "stations", "avg_wait_min", "next_train_min"]
     items = {
         "kpi": stored["kpi"].unpivot([], figures, "item", "value"),
-        "map": waits.counted(stored["map"]).groupBy("color").agg(F.sum("arrivals")),
+        "map": stored["map"].groupBy("color").count(),
         "heatmap": stored["heatmap"].select("station", "arrivals"),
         "histogram": stored["histogram"].select("bin", "arrivals"),
         "busiest": stored["busiest"].select("station", "arrivals"),

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from railwait.functions.clock import utc_date
 from railwait.functions.waits import minutes, newest_wait
 from railwait.operators.projection import where_filled
-from railwait.schemas import APPROACH, APPROACH_SORT
+from railwait.schemas import APPROACH, APPROACH_SORT, PREDICTIONS
 from railwait.sources.batches import Batch
 from railwait.sources.gold import with_wait
 from railwait.sources.merged import MergedTable
+from railwait.sources.parquet import stream_parquet
+from railwait.streaming.runner import run_batches
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ DAILY_TOTALS = (
 )
 
 _DAILY_KEY = ["service_date", "line_name", "station"]
-_BY_CONSUME_TIME = "consumed_until"
+_SPANS_PER_LOAD = 2**64
 
 
 def latest_table(spark: SparkSession, path: str) -> MergedTable:
@@ -95,31 +97,48 @@ def read_daily_stats(spark: SparkSession, path: str) -> DataFrame:
 
 def catch_up(
     table: MergedTable,
-    predictions: DataFrame,
+    history: DataFrame,
+    progress: str,
     changes: Callable[[DataFrame], DataFrame],
     batches: int = 2,
 ) -> None:
-    """Load what was consumed since the table's last batch, in equal spans of consume time.
+    """Load the streamed history's new files, in equal spans of their consume time.
 
-    A batch is numbered by the last microsecond it covers, and the table commits that number
-    together with the data. So a stopped load resumes at the right row, even with other spans.
-
-    A row may be polled however long ago, but rows must join the history in order of consume time.
+    Progress is kept by file, so a row counts once whenever it lands. A span is numbered by its
+    set of files and its last microsecond, and the table commits that number together with the
+    data. So a stopped load resumes at the right row, even with other spans.
     """
     consumed_at = F.col("consumed_at")
 
-    def pending() -> DataFrame:
-        done = table.last_batch(_BY_CONSUME_TIME)
-        if done is None:
-            return predictions
-        return predictions.where(consumed_at > F.timestamp_micros(F.lit(done)))
-
-    micros = F.unix_micros(consumed_at)
-    first, last = pending().agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return
-    for number in range(1, batches + 1):
-        until = first + (last - first) * number // batches
-        rows = pending().where(consumed_at <= F.timestamp_micros(F.lit(until)))
-        table.apply(changes(rows), Batch(_BY_CONSUME_TIME, until))
-        log.info("loaded batch %d of %d", number, batches)
+    def load(new: DataFrame, files: Batch) -> None:
+        epoch = files.number * _SPANS_PER_LOAD + _SPANS_PER_LOAD // 2
+
+        def pending() -> DataFrame:
+            done = table.last_batch(files.writer)
+            if done is None or done // _SPANS_PER_LOAD < files.number:
+                return new
+            return new.where(consumed_at > F.timestamp_micros(F.lit(done - epoch)))
+
+        micros = F.unix_micros(consumed_at)
+        first, last = pending().agg(F.min(micros), F.max(micros)).first()
+        if first is None:
+            return
+        for number in range(1, batches + 1):
+            until = first + (last - first) * number // batches
+            rows = pending().where(consumed_at <= F.timestamp_micros(F.lit(until)))
+            table.apply(changes(rows), Batch(files.writer, epoch + until))
+            log.info("loaded batch %d of %d", number, batches)
+
+    run_batches(history.select(*APPROACH, "seconds", "ingested_at", "consumed_at"), load, progress)
+
+
+def update_latest(spark: SparkSession, history: str, path: str, batches: int = 2) -> None:
+    """Bring the :func:`latest_table` at ``path`` up to date with the stored history."""
+    new = stream_parquet(spark, history, PREDICTIONS)
+    catch_up(latest_table(spark, path), new, f"{path}/_progress", latest_changes, batches)
+
+
+def update_daily(spark: SparkSession, history: str, path: str, batches: int = 2) -> None:
+    """Bring the :func:`daily_table` at ``path`` up to date with the stored history."""
+    new = stream_parquet(spark, history, PREDICTIONS)
+    catch_up(daily_table(spark, path), new, f"{path}/_progress", daily_changes, batches)

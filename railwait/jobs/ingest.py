@@ -20,6 +20,8 @@ from railwait.functions.json_text import (
     opens_with,
     parse_array,
     with_members,
+    with_numbers_sealed,
+    with_numbers_unsealed,
     without_members,
 )
 from railwait.operators.partitioning import on_all_cores
@@ -50,6 +52,11 @@ class IngestCounts:
     sent: int = 0
     failed: int = 0
 
+    @property
+    def is_feed_dead(self) -> bool:
+        """Whether there were responses and every one of them failed."""
+        return 0 < self.runs == self.failed_runs
+
 
 def was_answered() -> Column:
     """Whether a snapshot's request got a response without an error status."""
@@ -69,8 +76,11 @@ def _taken(failures: Column, max_failures: int) -> Column:
 
 def assess_runs(snapshots: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
     """Add each run's ``outcome`` and counts. They come from the row alone, with no shuffle."""
-    elements = F.when(was_answered(), parse_array(F.col("body"), ANY_OBJECT))
-    parsed = with_costly_columns(snapshots, elements=elements)
+    return _assessed(snapshots, parse_array(F.col("body"), ANY_OBJECT), max_failures)
+
+
+def _assessed(snapshots: DataFrame, elements: Column, max_failures: int) -> DataFrame:
+    parsed = with_costly_columns(snapshots, elements=F.when(was_answered(), elements))
     parsed = parsed.withColumn("failures", _failures(max_failures))
 
     received = F.array_size("elements")
@@ -95,14 +105,12 @@ def run_report(snapshots: DataFrame, max_failures: int = MAX_FAILURES) -> DataFr
     return assess_runs(snapshots, max_failures).select(*_RUN_COLUMNS)
 
 
-def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) -> DataFrame:
+def _stamped_messages(runs: DataFrame) -> DataFrame:
     """One message per sent object, stamped with the poll's time and its place in the response.
 
     The stamps replace members of the same names. All other members pass through.
     """
-    answered = snapshots.where(was_answered())
-    runs = with_costly_columns(answered, elements=object_texts(F.col("body")))
-    taken = F.slice("elements", 1, _taken(_failures(max_failures), max_failures))
+    taken = F.slice("elements", 1, F.col("sent") + F.col("failed"))
     elements = runs.withColumn("stamp", iso_text("fetched_at")).select(
         "snapshot_id", "fetched_at", "stamp", F.posexplode(taken).alias("place", "text")
     )
@@ -115,6 +123,7 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
     return (
         elements.where(text.isNotNull())
         .withColumn("bare", F.when(may_have_stamps, without_members(text, STAMPS)).otherwise(text))
+        .withColumn("bare", with_numbers_unsealed(F.col("bare")))
         .select(
             with_members(F.col("bare"), stamps).cast("binary").alias("msg_value"),
             F.col("fetched_at").alias("msg_timestamp"),
@@ -124,7 +133,7 @@ def stamped_messages(snapshots: DataFrame, max_failures: int = MAX_FAILURES) ->
 
 
 def describe_messages(messages: DataFrame) -> DataFrame:
-    """Published :func:`stamped_messages` with their run, stamps, id and number of fields."""
+    """Published messages with their run, stamps, id and number of fields."""
     fields = F.col("fields")
     return (
         with_payload(messages)
@@ -178,42 +187,17 @@ def ingest_snapshots(
     """Publish the responses' predictions, and record the runs and rejects under ``journal``.
 
     A run fails if it sent nothing or broke its budget; that does not hold up the others.
-    Repeating a ``batch`` completes what is missing and doubles nothing.
+    Repeating a ``batch`` completes what is missing and doubles nothing. Every body is parsed
+    once, and the messages and both tables are derived from the stored result.
     """
-    batch = batch or Batch.fresh()
-    snapshots = on_all_cores(snapshots)
-    _, counts = run_together(
-        snapshots.sparkSession,
-        [
-            lambda: topic.publish(stamped_messages(snapshots, max_failures), batch),
-            lambda: _record_runs(assess_runs(snapshots, max_failures), journal, batch),
-        ],
-    )
-    log.log(logging.WARNING if counts.failed_runs else logging.INFO, "%s", counts)
-    return counts
-
-
-def ingest_new_snapshots(
-    snapshots: str, topic: Topic, journal: str, max_failures: int = MAX_FAILURES
-) -> IngestCounts:
-    """Ingest the responses added to a snapshot table since the last call with this journal."""
-    counts = []
-
-    def publish(responses: DataFrame, batch: Batch) -> None:
-        counts.append(astuple(ingest_snapshots(responses, topic, journal, batch, max_failures)))
-
-    new = stream_parquet(topic.spark, snapshots, schemas.FEED_SNAPSHOTS)
-    run_batches(new, publish, f"{journal}/progress")
-    return IngestCounts(*map(sum, zip(*counts)))
-
-
-def _record_runs(runs: DataFrame, journal: str, batch: Batch) -> IngestCounts:
-    """Parse once, keeping only the troubled bodies, and derive both tables from that."""
-    spark = runs.sparkSession
+    spark, batch = snapshots.sparkSession, batch or Batch.fresh()
+    objects = object_texts(F.col("sealed"))
+    sealed = on_all_cores(snapshots).withColumn("sealed", with_numbers_sealed(F.col("body")))
     has_failed = F.col("outcome") != "ok"
     troubled_body = F.when(has_failed | (F.col("failed") > 0), F.col("body")).alias("body")
+    kept = [*_RUN_COLUMNS, "fetched_at", "elements", "failures", "error", troubled_body]
     totals = Observation()
-    runs = runs.select(*_RUN_COLUMNS, "failures", "error", troubled_body).observe(
+    runs = _assessed(sealed, objects, max_failures).select(kept).observe(
         totals,
         F.count("*").alias("runs"),
         F.count_if(has_failed).alias("failed_runs"),
@@ -224,8 +208,25 @@ def _record_runs(runs: DataFrame, journal: str, batch: Batch) -> IngestCounts:
         run_together(
             spark,
             [
+                lambda: topic.publish(_stamped_messages(runs), batch),
                 lambda: run_table(spark, journal).append(runs.select(*_RUN_COLUMNS), batch),
                 lambda: reject_table(spark, journal).append(run_rejects(runs), batch),
             ],
         )
-    return IngestCounts(**totals.get)
+    counts = IngestCounts(**totals.get)
+    log.log(logging.WARNING if counts.failed_runs else logging.INFO, "%s", counts)
+    return counts
+
+
+def ingest_new_snapshots(
+    snapshots: str, topic: Topic, journal: str, max_failures: int = MAX_FAILURES
+) -> IngestCounts:
+    """Ingest the responses added to a snapshot table since the last call with this journal."""
+    counts = []
+
+    def publish(responses: DataFrame, batch: Batch) -> None:
+        counts.append(astuple(ingest_snapshots(responses, topic, journal, batch, max_failures)))
+
+    new = stream_parquet(topic.spark, snapshots, schemas.FEED_SNAPSHOTS)
+    run_batches(new, publish, f"{journal}/progress")
+    return IngestCounts(*map(sum, zip(*counts)))

@@ -10,17 +10,26 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from railwait.errors import JobFailed
 from railwait.functions.waits import minutes
-from railwait.jobs.consume import MAX_ERRORS, DrainCounts, drain_topic
+from railwait.jobs.consume import MAX_ERRORS, DrainCounts, bronze_table, drain_topic
 from railwait.jobs.ingest import IngestCounts, ingest_new_snapshots
-from railwait.jobs.transform import TransformCounts, raw_records, rebuild_gold
+from railwait.jobs.transform import TransformCounts, gold_from_records, raw_records
 from railwait.operators.projection import union_all
+from railwait.schemas import GOLD_COLUMNS
+from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.bronze import read_bronze
 from railwait.sources.gold import read_gold
+from railwait.sources.scratch import checkpointed, temporary_folder, written
 from railwait.sources.topic import FolderTopic, Topic
 
 log = logging.getLogger(__name__)
 
+CYCLE_LOG = (
+    "cycle int, status string, snapshots bigint, failed_snapshots bigint, topic_records bigint, "
+    "bronze_records bigint, gold_records bigint, ended_at timestamp"
+)
+
 
 @dataclass(frozen=True)
 class Cycle:
@@ -32,14 +41,21 @@ class Cycle:
     report: DataFrame
 
 
-def line_report(bronze_files: DataFrame, gold: DataFrame) -> DataFrame:
-    """Per line, how many records reached each layer, and the waits in gold."""
-    raw = raw_records(bronze_files).select("line_name", F.lit(True).alias("is_raw"))
+class DeadFeed(JobFailed):
+    """Every new response failed. What they did send waits on the topic."""
+
+    def __init__(self, counts: IngestCounts, journal: str) -> None:
+        super().__init__(f"every run failed, see {journal}: {counts}")
+
+
+def line_report(records: DataFrame, gold: DataFrame) -> DataFrame:
+    """Per line, how many raw records there are, how many reached gold, and the waits there."""
+    raw = records.groupBy("line_name").agg(F.count("*").alias("bronze_records"))
     return (
-        union_all([raw, gold])
+        union_all([checkpointed(raw), gold])
         .groupBy("line_name")
         .agg(
-            F.count("is_raw").alias("bronze_records"),
+            F.sum("bronze_records").alias("bronze_records"),
             F.count("seconds").alias("gold_records"),
             F.count_distinct("station").alias("stations"),
             minutes(F.avg("seconds")).alias("avg_wait_min"),
@@ -48,19 +64,64 @@ def line_report(bronze_files: DataFrame, gold: DataFrame) -> DataFrame:
     )
 
 
+def _carry_on(ingested: IngestCounts, topic: Topic, lake: str, max_errors: int | None) -> Cycle:
+    """The stages after ingest. Bronze is parsed once, for both gold and the report."""
+    if ingested.is_feed_dead:
+        raise DeadFeed(ingested, f"{lake}/ingest")
+    spark, bronze, gold = topic.spark, f"{lake}/bronze", f"{lake}/gold"
+    drained = drain_topic(topic, bronze, f"{lake}/consume", max_errors=max_errors)
+    with temporary_folder(spark, "records") as folder:
+        parsed = raw_records(read_bronze(spark, bronze, "records"))
+        records, _ = written(parsed.select(*GOLD_COLUMNS, "reason"), folder)
+        transformed = gold_from_records(records, gold)
+        log.info("cycle complete: %s, %s, %s", ingested, drained, transformed)
+        return Cycle(ingested, drained, transformed, line_report(records, read_gold(spark, gold)))
+
+
 def run_cycle(
     spark: SparkSession,
     snapshots: str,
     lake: str,
     topic: Topic | None = None,
     max_errors: int | None = MAX_ERRORS,
+    keep_log: bool = True,
 ) -> Cycle:
-    """Carry new snapshots through the topic, bronze and gold, all kept under ``lake``."""
+    """Carry new snapshots through the topic, bronze and gold, all kept under ``lake``.
+
+    If all of them fail, the cycle stops after ingest and raises :class:`DeadFeed`; the next good
+    cycle catches up. Either way, the outcome is added to the :func:`cycle_log`.
+    """
     topic = topic or FolderTopic(spark, f"{lake}/topic")
-    bronze, gold = f"{lake}/bronze", f"{lake}/gold"
     ingested = ingest_new_snapshots(snapshots, topic, f"{lake}/ingest")
-    drained = drain_topic(topic, bronze, f"{lake}/consume", max_errors=max_errors)
-    files = read_bronze(spark, bronze)
-    transformed = rebuild_gold(files, gold)
-    log.info("cycle complete: %s, %s, %s", ingested, drained, transformed)
-    return Cycle(ingested, drained, transformed, line_report(files, read_gold(spark, gold)))
+    status = "failed"
+    try:
+        cycle = _carry_on(ingested, topic, lake, max_errors)
+        status = "ok"
+        return cycle
+    finally:
+        if keep_log:
+            _log_outcome(status, ingested, topic, lake)
+
+
+def cycle_log(spark: SparkSession, lake: str) -> AppendTable:
+    """One row per cycle, with the number of records that each layer held when it ended."""
+    return AppendTable(spark, f"{lake}/cycles", CYCLE_LOG)
+
+
+def _log_outcome(status: str, ingested: IngestCounts, topic: Topic, lake: str) -> None:
+    spark = topic.spark
+    cycles = cycle_log(spark, lake)
+    layers = {
+        "topic_records": topic.read(),
+        "bronze_records": bronze_table(spark, f"{lake}/bronze").read(),
+        "gold_records": read_gold(spark, f"{lake}/gold"),
+    }
+    entry = cycles.read().agg((F.count("*") + 1).cast("int").alias("cycle")).select(
+        "cycle",
+        F.lit(status).alias("status"),
+        F.lit(ingested.runs).cast("bigint").alias("snapshots"),
+        F.lit(ingested.failed_runs).cast("bigint").alias("failed_snapshots"),
+        *(rows.agg(F.count("*")).scalar().alias(name) for name, rows in layers.items()),
+        F.current_timestamp().alias("ended_at"),
+    )
+    cycles.append(entry, Batch.fresh())

@@ -19,6 +19,7 @@ from railwait.jobs import (
     pipeline,
     republish,
     transform,
+    upload,
 )
 from railwait.plans import waits
 from railwait.sources.gold import read_gold, to_gold, write_gold
@@ -141,24 +142,32 @@ def export_gold_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.read_export(spark, staging)
 
 
+def ship_gold_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship gold as three files and again as two, on the last poll's date, and read the store."""
+    predictions = read_table(spark, data_dir, "predictions")
+    last_poll = predictions.agg(F.unix_micros(F.max("ingested_at"))).first()[0] or 0
+    clock, folder = F.timestamp_micros(F.lit(last_poll)), scratch_folder(spark, "shipping")
+    for files in (3, 2):
+        upload.ship_gold(predictions, f"{folder}/staging", f"{folder}/store", files, clock)
+    return upload.read_store(spark, f"{folder}/store")
+
+
 def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the newest prediction of each train's approach to a station, batch by batch."""
-    table = incremental.latest_table(spark, scratch_folder(spark, "latest"))
-    predictions = read_table(spark, data_dir, "predictions")
-    incremental.catch_up(table, predictions, incremental.latest_changes)
-    return table.read()
+    folder = scratch_folder(spark, "latest")
+    incremental.update_latest(spark, table_path(data_dir, "predictions"), folder)
+    return incremental.read_latest(spark, folder)
 
 
 def merge_late_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily waits per line and station batch by batch, with late rows in their own day."""
     folder = scratch_folder(spark, "daily")
-    table = incremental.daily_table(spark, folder)
-    predictions = read_table(spark, data_dir, "predictions")
-    incremental.catch_up(table, predictions, incremental.daily_changes)
+    incremental.update_daily(spark, table_path(data_dir, "predictions"), folder)
     return incremental.read_daily_stats(spark, folder)
 
 
 def feed_to_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the feed responses through topic, bronze and gold, and report on each line."""
     snapshots = table_path(data_dir, "feed_snapshots")
-    return pipeline.run_cycle(spark, snapshots, scratch_folder(spark, "lake")).report
+    lake = scratch_folder(spark, "lake")
+    return pipeline.run_cycle(spark, snapshots, lake, keep_log=False).report

@@ -79,9 +79,14 @@ def rebuild_gold(files: DataFrame, gold: str) -> TransformCounts:
     A record without a wait is dropped. One that is no object, or whose wait is not a whole
     number, is rejected.
     """
+    return gold_from_records(raw_records(files), gold)
+
+
+def gold_from_records(records: DataFrame, gold: str) -> TransformCounts:
+    """:func:`rebuild_gold` for :func:`raw_records` that are already parsed."""
     reason = F.col("reason")
     left_out = Observation()
-    records = raw_records(files).select(*GOLD_COLUMNS, "reason").observe(
+    records = records.select(*GOLD_COLUMNS, "reason").observe(
         left_out,
         F.count_if(reason == "invalid_json").alias("invalid_files"),
         F.count_if(reason.isin("wait_absent", "wait_null")).alias("dropped_records"),

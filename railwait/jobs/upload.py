@@ -1,29 +1,44 @@
 """Upload staged exports to dated keys in the target store, each once, carrying on past failures.
 
-The job never removes files that someone else staged. It keeps a ledger instead: a file with a
-receipt is done, is not uploaded again, and may be cleared away by the staging folder's owner.
+A ledger in the store notes each file's key before its first attempt, and a receipt after its
+upload. Only then is the file removed, and only from a staging folder that the same run made. In
+any other folder it stays, is never uploaded again, and may be cleared away by the folder's owner.
 """
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from railwait.functions.file_names import dated_key, is_export_name
+from railwait import schemas
+from railwait.functions.file_names import (
+    EXPORT_GLOB,
+    base_name,
+    dated_key,
+    is_export_name,
+    key_date,
+)
 from railwait.jobs.export import export_gold
+from railwait.operators.ordering import top_rows_per_key
+from railwait.operators.projection import union_all
 from railwait.sources import file_tasks
 from railwait.sources.batches import AppendTable, Batch
-from railwait.sources.files import list_files, with_results
+from railwait.sources.files import list_files, remove_own_files, with_results, write_files
+from railwait.sources.parquet import no_rows
 from railwait.sources.storage import Location, OwnFolders
 
 log = logging.getLogger(__name__)
 
 # A file that is staged again under an old name differs in these, and counts as new.
 _FILE = ["file_path", "size_bytes", "modified_at"]
+_CLAIM = [*_FILE, "object_key", "claimed_at"]
 
-_KEYS = "file_path string, size_bytes bigint, modified_at timestamp, object_key string"
-_ATTEMPTS = f"{_KEYS}, sha256 string, error string"
+_LEDGER = (
+    "file_path string, size_bytes bigint, modified_at timestamp, object_key string, "
+    "claimed_at timestamp, sha256 string, error string"
+)
 
 
 @dataclass(frozen=True)
@@ -32,55 +47,87 @@ class UploadCounts:
     failed: int
 
 
-def staged_exports(spark: SparkSession, staging: str) -> DataFrame:
+def staged_exports(spark: SparkSession, staging: str, recursive: bool = False) -> DataFrame:
     """The listing of the export files in a staging folder."""
-    files = list_files(spark, {"staging": staging}, recursive=False)
+    files = list_files(spark, {"staging": staging}, recursive)
     return files.where(is_export_name(F.col("file_name")))
 
 
+def _ledger(spark: SparkSession, target: str) -> AppendTable:
+    return AppendTable(spark, f"{target}/_ledger/attempts", _LEDGER)
+
+
 def receipts(spark: SparkSession, target: str) -> DataFrame:
     """The staged files whose upload succeeded, with their keys and digests."""
-    return _attempts(spark, target).read().where("error IS NULL").drop("error")
+    return _ledger(spark, target).read().where("sha256 IS NOT NULL").drop("error")
+
 
+def finished_files(spark: SparkSession, staging: str, target: str) -> DataFrame:
+    """The uploaded files that are still in staging, because another run put them there."""
+    staged = staged_exports(spark, staging, recursive=True)
+    return staged.join(receipts(spark, target), _FILE, "left_semi").select(*_FILE)
 
-def _attempts(spark: SparkSession, target: str) -> AppendTable:
-    return AppendTable(spark, f"{target}/_ledger/attempts", _ATTEMPTS)
+
+def _pending(files: DataFrame, ledger: DataFrame, clock: Column) -> DataFrame:
+    """The staged files without a receipt, unless a later file has claimed their key."""
+    offered_key = F.when(clock.isNotNull(), dated_key(clock, F.col("file_name")))
+    staged = files.select(*_FILE, offered_key.alias("offered_key"), F.lit(True).alias("is_staged"))
+    states = union_all([staged, ledger]).groupBy(*_FILE).agg(
+        F.coalesce(F.min("object_key"), F.min("offered_key")).alias("object_key"),
+        F.coalesce(F.min("claimed_at"), F.current_timestamp()).alias("claimed_at"),
+        (F.bool_or("is_staged") & (F.count("sha256") == 0)).alias("is_due"),
+    )
+    latest_first = [F.desc("claimed_at"), F.desc("modified_at"), "file_path"]
+    claims = states.where("object_key IS NOT NULL")
+    return top_rows_per_key(claims, ["object_key"], latest_first, 1).where("is_due").select(_CLAIM)
 
 
-def upload_files(files: DataFrame, target: str, clock: Column | None = None) -> UploadCounts:
+def upload_files(
+    files: DataFrame, target: str, clock: Column, drain: OwnFolders | None = None
+) -> UploadCounts:
     """Copy the listed files that have no receipt yet, byte for byte, on the executors.
 
-    ``clock`` dates the keys and defaults to the present. A file's key is recorded before the
-    first attempt, so a retry after midnight cannot leave it under two dates.
+    ``clock`` dates a new file's key; where it is NULL, a file is only retried. A retry keeps the
+    first key, so one after midnight cannot leave the file under two dates. Uploaded files are
+    removed from the folders of ``drain`` once their receipts are stored.
     """
     spark = files.sparkSession
-    run = Batch.fresh()
-    keys = AppendTable(spark, f"{target}/_ledger/keys", _KEYS)
-    key = dated_key(F.current_timestamp() if clock is None else clock, F.col("file_name"))
-    new = files.join(keys.read(), _FILE, "left_anti")
-    keys.append(new.select(*_FILE, key.alias("object_key")), run)
-
-    root = F.lit(Location(spark, target).qualified())
-    pending = (
-        keys.read()
-        .join(files, _FILE, "left_semi")
-        .join(receipts(spark, target), _FILE, "left_anti")
-        .withColumn("target_path", F.concat_ws("/", root, "object_key"))
-    )
+    ledger, claims, attempts = _ledger(spark, target), Batch.fresh(), Batch.fresh()
+    ledger.append(_pending(files, ledger.read(), clock), claims)
+
+    target_path = F.concat_ws("/", F.lit(Location(spark, target).qualified()), "object_key")
+    pending = ledger.read(claims).select(*_CLAIM, target_path.alias("target_path"))
     copied = with_results(pending, "file_path", file_tasks.copy_file, "sha256 string, error string")
-    attempts = _attempts(spark, target)
-    attempts.append(copied.drop("target_path"), run)
-    counts = UploadCounts(*attempts.read(run).agg(F.count("sha256"), F.count("error")).first())
+    outcomes = Observation()
+    tallies = F.count("sha256").alias("uploaded"), F.count("error").alias("failed")
+    ledger.append(copied.drop("target_path").observe(outcomes, *tallies), attempts)
+    if drain is not None:
+        remove_own_files(ledger.read(attempts).where("sha256 IS NOT NULL"), drain)
+    counts = UploadCounts(**outcomes.get)
     log.log(logging.WARNING if counts.failed else logging.INFO, "%s", counts)
     return counts
 
 
+def _for_files_in(folder: Location, clock: Column) -> Column:
+    inside = F.concat_ws("/", F.lit(folder.qualified()), "file_name")
+    return F.when(F.col("file_path") == inside, clock)
+
+
+def _fixed(clock: Column | None) -> Column:
+    return F.lit(datetime.now(timezone.utc)) if clock is None else clock
+
+
 def upload_exports(
     spark: SparkSession, staging: str, target: str, clock: Column | None = None
 ) -> UploadCounts:
-    """Upload a staging folder's export files. Without any, the target is not touched."""
-    files = staged_exports(spark, staging)
-    return UploadCounts(0, 0) if files.isEmpty() else upload_files(files, target, clock)
+    """Upload a staging folder's export files, and retry what failed in the shipments below it.
+
+    ``clock`` defaults to the present. Without any file, the target is not touched.
+    """
+    files = staged_exports(spark, staging, recursive=True)
+    if files.isEmpty():
+        return UploadCounts(0, 0)
+    return upload_files(files, target, _for_files_in(Location(spark, staging), _fixed(clock)))
 
 
 def ship_gold(
@@ -90,26 +137,28 @@ def ship_gold(
     files: int | None = None,
     clock: Column | None = None,
 ) -> UploadCounts:
-    """Export gold to a new folder under ``staging`` and upload it, in one run.
+    """Export gold to a new folder under ``staging`` and move it to the store, in one run.
 
-    The files are this run's own, so each is removed once its upload has succeeded. The others
-    stay in the folder for :func:`upload_exports` to finish.
+    The shipment replaces earlier ones of its date: where those had more files, it brings empty
+    ones under the same names. A file that fails stays in the folder, and the next shipment or
+    upload delivers it.
     """
-    spark = gold.sparkSession
-    folders = OwnFolders()
-    folder = folders.make(Location(spark, staging), "export")
+    spark, clock, own = gold.sparkSession, _fixed(clock), OwnFolders()
+    folder = own.make(Location(spark, staging), "export")
     exported = export_gold(gold, folder.path, files)
-    counts = upload_exports(spark, folder.path, target, clock)
-    if not counts.failed:
-        folders.remove(folder)
-        return counts
-
-    done = staged_exports(spark, folder.path).join(receipts(spark, target), _FILE, "left_semi")
-    uploaded = {name for (name,) in done.select("file_name").collect()}
-    for name in exported:
-        if name in uploaded:
-            folders.remove_file(folder, name)
-    log.warning("kept %d files in %s for the next upload", counts.failed, folder.path)
+
+    name = base_name("object_key")
+    same_date = _ledger(spark, target).read().where(F.col("object_key") == dated_key(clock, name))
+    path = F.concat_ws("/", F.lit(folder.qualified()), name).alias("file_path")
+    surplus = same_date.where(~name.isin(exported)).select(path).distinct()
+    write_files(surplus.withColumn("bytes", F.lit(b"")))
+
+    staged = staged_exports(spark, staging, recursive=True)
+    counts = upload_files(staged, target, _for_files_in(folder, clock), drain=own)
+    if counts.failed:
+        log.warning("kept %d files under %s for the next run", counts.failed, staging)
+    else:
+        own.remove(folder)
     return counts
 
 
@@ -120,3 +169,13 @@ def stored_objects(spark: SparkSession, target: str) -> DataFrame:
     digests = with_results(exports, "file_path", file_tasks.digest_file, "sha256 string")
     key = F.substr("file_path", F.lit(len(Location(spark, target).qualified()) + 2))
     return digests.select(key.alias("object_key"), "size_bytes", "sha256")
+
+
+def read_store(spark: SparkSession, target: str) -> DataFrame:
+    """The gold rows in the store, with their ``export_date``. A damaged line is an error."""
+    folder = Location(spark, target) / "gold"
+    if not folder.exists():
+        return no_rows(spark, f"export_date date, {schemas.GOLD}")
+    reader = spark.read.schema(schemas.GOLD).option("recursiveFileLookup", True)
+    rows = reader.json(folder.path, mode="FAILFAST", pathGlobFilter=EXPORT_GLOB)
+    return rows.select(key_date("_metadata.file_path").alias("export_date"), *schemas.GOLD_COLUMNS)

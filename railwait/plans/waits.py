@@ -45,6 +45,19 @@ def wait_counts(gold: DataFrame) -> DataFrame:
     return counted(gold).groupBy("seconds").agg(F.sum("arrivals").alias("arrivals"))
 
 
+def all_summaries(gold: DataFrame) -> DataFrame:
+    """Both summaries from one scan: the ``totals`` and the ``counts``, as ``summary`` tells."""
+    seconds = F.col("seconds")
+    rows = counted(gold).withColumns({"color": band_color(seconds), "wait": seconds})
+    groups = rows.groupingSets([["station", "color"], ["wait"]], "station", "color", "wait")
+    return groups.agg(
+        F.min("seconds").alias("seconds"),
+        F.sum("arrivals").alias("arrivals"),
+        F.sum("total_seconds").alias("total_seconds"),
+        F.when(F.grouping("wait") == 1, "totals").otherwise("counts").alias("summary"),
+    ).drop("color", "wait")
+
+
 def preview(gold: DataFrame, count: int = 10) -> DataFrame:
     """Some gold rows, each with the table's size as ``total_records``."""
     return gold.limit(count).withColumn("total_records", gold.agg(F.count("*")).scalar())

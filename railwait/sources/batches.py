@@ -1,12 +1,12 @@
 """Appending to Parquet so that each batch is taken once, however often a failed job repeats it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railwait.sources.parquet import read_parquet_or_empty, replace_parquet
+from railwait.sources.parquet import read_parquet, read_parquet_or_empty, write_parquet
 from railwait.sources.storage import Location
 
 
@@ -39,12 +39,19 @@ class AppendTable:
     def holds(self, batch: Batch) -> bool:
         return self._folder(batch).exists()
 
-    def append(self, rows: DataFrame, batch: Batch) -> int:
-        """Add the rows unless the batch is there already; return how many were added."""
+    def append(
+        self, rows: DataFrame, batch: Batch, inspect: Callable[[DataFrame], None] | None = None
+    ) -> int:
+        """Add the rows unless the batch is there already; return how many were added.
+
+        ``inspect`` gets the rows as they were stored, before any reader can see them.
+        """
         if self.holds(batch):
             return 0
         hidden = self._root / f"_writing-{batch}"
-        count = replace_parquet(rows, hidden.path, self._partition_by)
+        count = write_parquet(rows, hidden.path, self._partition_by)
+        if inspect is not None:
+            inspect(read_parquet(hidden.spark, hidden.path, self._schema))
         hidden.rename(self._folder(batch))
         return count
 

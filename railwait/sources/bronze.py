@@ -8,10 +8,14 @@
     The date-partitioned table that the consumer and the compaction write.
 """
 
+from collections.abc import Iterator
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
+from railwait.functions.clock import utc_date
 from railwait.functions.file_names import (
     JSON_SUFFIX,
     RAW_PREFIX,
@@ -33,15 +37,22 @@ _AS_FILES = {"record_name": "file_name", "consumed_at": "modified_at", "payload"
 
 
 def detect_layout(spark: SparkSession, path: str) -> str:
-    """The layout that a folder's first telling entry shows, or else that of the consumer."""
-    for name in Location(spark, path).entries():
-        if name.startswith("batch="):
-            return "records"
-        if name.endswith(JSON_SUFFIX):
-            return "files"
-        if name.endswith(".parquet"):
-            return "archive"
-    return "records"
+    """The layout that the first telling entry of a tree shows, or else that of the consumer."""
+    return next(_layout_signs(Location(spark, path)), "records")
+
+
+def _layout_signs(folder: Location) -> Iterator[str]:
+    for name in folder.entries():
+        if name.startswith(("_", ".")):
+            continue
+        if name.startswith(("batch=", "consume_date=")):
+            yield "records"
+        elif name.endswith(JSON_SUFFIX):
+            yield "files"
+        elif name.endswith(".parquet"):
+            yield "archive"
+        elif not (folder / name).is_file():
+            yield from _layout_signs(folder / name)
 
 
 def read_bronze(
@@ -50,22 +61,28 @@ def read_bronze(
     layout: str | None = None,
     prefix: str = RAW_PREFIX,
     skip: DataFrame | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """All raw files of a layer; one that does not exist yet is empty.
 
     Files that another collector named with its own ``prefix`` are shown under the usual one.
-    Those whose ``file_name`` is in ``skip`` are left out, and not even opened.
+    Those whose ``file_name`` is in ``skip``, and those stored before the UTC day ``since``, are
+    left out and not even opened.
     """
 
     def wanted(files: DataFrame) -> DataFrame:
         named = _named(files, prefix)
+        named = named if since is None else named.where(utc_date("modified_at") >= since)
         return named if skip is None else named.join(skip, "file_name", "left_anti")
 
     layout = layout or detect_layout(spark, path)
     if layout == "files":
         listing = list_files(spark, {"bronze": path})
         return with_content(wanted(listing)).select(*_AS_FILES.values())
-    return wanted(_as_files(read_parquet_or_empty(spark, path, _TABLE_SCHEMAS[layout]), layout))
+    rows = read_parquet_or_empty(spark, path, f"{_TABLE_SCHEMAS[layout]}, consume_date date")
+    if since is not None:
+        rows = rows.where(F.isnull("consume_date") | (F.col("consume_date") >= since))
+    return wanted(_as_files(rows, layout))
 
 
 def stream_bronze(

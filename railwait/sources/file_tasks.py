@@ -4,14 +4,16 @@ import hashlib
 import http.client
 import os
 import sys
+import time
 import urllib.error
 import urllib.request
 import uuid
+import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import contextmanager, suppress
 from datetime import datetime, timezone
-from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -23,9 +25,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WEB_SCHEMES = ("http", "https")
 
+# A longer response is stored as a failure, so that one runaway feed cannot take a task down.
+MAX_RESPONSE_BYTES = 64 * 1024 * 1024
+
 _REQUESTS_IN_FLIGHT = 16
 _ROWS_IN_MEMORY = 256
 _CHUNK_BYTES = 8 * 1024 * 1024
+_RESPONSE_CHUNK_BYTES = 64 * 1024
 
 
 class FileSystems:
@@ -52,43 +58,86 @@ def for_each_row(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Add the action's results to every row, overlapping the waits for storage or the network."""
-    act = partial(action, FileSystems())
-    with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
-        for batch in batches:
-            for start in range(0, len(batch), _ROWS_IN_MEMORY):
-                rows = batch.slice(start, _ROWS_IN_MEMORY).to_pylist()
-                results = [row | added for row, added in zip(rows, pool.map(act, rows))]
-                yield pa.RecordBatch.from_pylist(results, schema)
+    systems = FileSystems()
+
+    def results() -> Iterator[dict]:
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            in_flight = deque()
+            for row in _rows(batches):
+                in_flight.append(pool.submit(lambda row: row | action(systems, row), row))
+                if len(in_flight) == _REQUESTS_IN_FLIGHT:
+                    yield in_flight.popleft().result()
+            yield from (request.result() for request in in_flight)
+
+    return _small_batches(results(), schema)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_IN_MEMORY):
+            yield from batch.slice(start, _ROWS_IN_MEMORY).to_pylist()
+
+
+def _small_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row.get("bytes") or b"")
+        if len(held) == _ROWS_IN_MEMORY or size >= _CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(held, schema)
+            held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
 
 
 def list_folders(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The direct entries of every folder, passed on in small batches."""
+    """The direct entries that fall to each folder's ``share`` out of its ``shares``."""
     systems = FileSystems()
-    found = []
-    for folder in (row for batch in batches for row in batch.to_pylist()):
-        for name, is_folder, size, modified_at in _entries(*systems.resolve(folder["file_path"])):
-            path = f"{folder['file_path']}/{name}"
-            values = (folder["layer"], path, name, size, modified_at, is_folder)
-            found.append(dict(zip(schema.names, values)))
-            if len(found) == _ROWS_IN_MEMORY:
-                yield pa.RecordBatch.from_pylist(found, schema)
-                found = []
-    yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[tuple]:
+
+    def found() -> Iterator[dict]:
+        for folder in _rows(batches):
+            place = systems.resolve(folder["file_path"])
+            for name, *facts in _entries(*place, folder["share"], folder["shares"]):
+                values = (folder["layer"], f"{folder['file_path']}/{name}", name, *facts)
+                yield dict(zip(schema.names, values))
+
+    return _small_batches(found(), schema)
+
+
+def _entries(system: fs.FileSystem, folder: str, share: int, shares: int) -> Iterator[tuple]:
+    """On a mounted file system, the names stream by and only the share's own are looked up.
+
+    A remote store answers with all names and sizes at once, so its first share takes them all.
+    """
     if not isinstance(system, fs.LocalFileSystem):
-        for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            yield info.base_name, not info.is_file, info.size, info.mtime
+        if share == 0:
+            for info in system.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+                yield info.base_name, info.size, info.mtime, not info.is_file
         return
     with os.scandir(folder) as entries:
         for entry in entries:
+            if zlib.crc32(os.fsencode(entry.name)) % shares != share:
+                continue
             try:
                 status = entry.stat()
             except FileNotFoundError:
                 continue
             modified_at = datetime.fromtimestamp(status.st_mtime, timezone.utc)
-            yield entry.name, entry.is_dir(follow_symlinks=False), status.st_size, modified_at
+            yield entry.name, status.st_size, modified_at, entry.is_dir(follow_symlinks=False)
+
+
+def write_file(systems: FileSystems, row: dict) -> dict:
+    with _created_whole(*systems.resolve(row["file_path"])) as target:
+        target.write(row["bytes"])
+    return {"bytes": b""}
+
+
+def remove_file(folders: frozenset[str], systems: FileSystems, row: dict) -> dict:
+    """Remove the file if it lies directly in one of these folders. A repeat finds it gone."""
+    if row["file_path"].rpartition("/")[0] in folders:
+        system, path = systems.resolve(row["file_path"])
+        with suppress(FileNotFoundError):
+            system.delete_file(path)
+    return {}
 
 
 def read_file(systems: FileSystems, row: dict) -> dict:
@@ -155,9 +204,29 @@ def fetch_url(timeout: float, schemes: tuple[str, ...], systems: FileSystems, ro
 
 
 def _get(url: str, timeout: float) -> dict:
+    """A socket's limit covers one read, so the request gets a thread that can be given up on."""
+    pool = ThreadPoolExecutor(1)
+    request = pool.submit(_receive, url, timeout)
+    pool.shutdown(wait=False)
+    if not wait([request], timeout).done:
+        raise TimeoutError(f"no whole response within {timeout} seconds")
+    return request.result()
+
+
+def _receive(url: str, timeout: float) -> dict:
+    deadline = time.monotonic() + timeout
     try:
         response = urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as refusal:
         response = refusal
     with response:
-        return {"status": response.status, "bytes": response.read()}
+        body = bytearray()
+        while chunk := response.read1(_RESPONSE_CHUNK_BYTES):
+            body += chunk
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no whole response within {timeout} seconds")
+            if len(body) > MAX_RESPONSE_BYTES:
+                raise ValueError(f"the response is longer than {MAX_RESPONSE_BYTES} bytes")
+        if getattr(response, "length", None):
+            raise http.client.IncompleteRead(bytes(body), response.length)
+        return {"status": response.status, "bytes": bytes(body)}

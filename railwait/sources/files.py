@@ -1,9 +1,11 @@
 """Folders of ordinary files as DataFrames.
 
 Spark's own file sources leave out empty and hidden files and hold the whole listing in one
-process. Here the executors do the listing, one level of the tree at a time.
+process. Here the executors do the listing, one level of the tree at a time. A level with fewer
+folders than there are cores shares each folder among several tasks.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from railwait.functions.numbers import quotient
 from railwait.operators.partitioning import spread
 from railwait.operators.projection import union_all
 from railwait.sources import file_tasks
 from railwait.sources.parquet import no_rows
 from railwait.sources.scratch import checkpointed
-from railwait.sources.storage import Location
+from railwait.sources.storage import Location, OwnFolders
 
 LISTING = (
     "layer string, file_path string, file_name string, size_bytes bigint, modified_at timestamp"
@@ -37,15 +40,21 @@ def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool =
 
     schema = StructType.fromDDL(f"{LISTING}, is_folder boolean")
     list_folders = partial(file_tasks.list_folders, to_arrow_schema(schema))
-    one_root_per_task = spark.range(len(roots), numPartitions=len(roots))
-    pending = one_root_per_task.select(F.array(*roots)[F.col("id")].alias("root")).select("root.*")
+    cores = spark.sparkContext.defaultParallelism
+    tasks = spark.range(len(roots) * cores, numPartitions=len(roots) * cores)
+    root = F.array(*roots)[quotient(F.col("id"), cores)]
+    pending, shares = tasks.select(F.inline(F.array(root)), F.col("id") % cores), cores
     levels = []
     while True:
+        pending = pending.toDF("layer", "file_path", "share").withColumn("shares", F.lit(shares))
         levels.append(checkpointed(pending.mapInArrow(list_folders, schema)))
-        pending = levels[-1].where("is_folder")
-        if not recursive or pending.isEmpty():
+        subfolders = levels[-1].where("is_folder")
+        count = subfolders.count() if recursive else 0
+        if not count:
             return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
-        pending = spread(pending, "file_path")
+        shares = math.ceil(cores / count)
+        every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+        pending = subfolders.select("layer", "file_path", every_share).repartition(cores)
 
 
 def with_results(rows: DataFrame, key: str, action: Callable, added: str) -> DataFrame:
@@ -55,6 +64,22 @@ def with_results(rows: DataFrame, key: str, action: Callable, added: str) -> Dat
     return spread(rows, key).mapInArrow(task, schema)
 
 
+def _run_for_each(files: DataFrame, action: Callable) -> None:
+    done = with_results(files, "file_path", action, "struct<>")
+    done.write.format("noop").mode("append").save()
+
+
+def write_files(files: DataFrame) -> None:
+    """Store each row's ``bytes`` under its ``file_path``."""
+    _run_for_each(files.select("file_path", "bytes"), file_tasks.write_file)
+
+
+def remove_own_files(files: DataFrame, own: OwnFolders) -> None:
+    """Remove those of the listed files that lie in a folder which this run made."""
+    if folders := frozenset(folder.qualified() for folder in own):
+        _run_for_each(files.select("file_path"), partial(file_tasks.remove_file, folders))
+
+
 def with_content(files: DataFrame) -> DataFrame:
     """Add each listed file's text as ``content``."""
     read = with_results(files, "file_path", file_tasks.read_file, "bytes binary")

@@ -4,7 +4,6 @@ A batch writes the partitions that it changes to a new folder, and then a small
 names every partition's current folders. Until the manifest is there, readers see the last version.
 """
 
-import json
 from collections import deque
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from railwait.sources.batches import Batch
 from railwait.sources.parquet import no_rows
-from railwait.sources.storage import Location, OwnFolders
+from railwait.sources.storage import Location, OwnFolders, VersionLog
 
 # Replaced data stays for this many versions, for readers that are still at work on it.
 READABLE_VERSIONS = 10
@@ -37,25 +36,12 @@ class _Manifest:
         return set().union(*self.pieces.values())
 
 
-def _manifest_file(root: Location, version: int) -> Location:
-    return root / "_manifests" / f"{version:012d}.json"
+def _manifests(root: Location) -> VersionLog:
+    return VersionLog(root / "_manifests")
 
 
 def _read_manifest(root: Location, version: int) -> _Manifest:
-    if version < 1:
-        return _Manifest()
-    return _Manifest(**json.loads(_manifest_file(root, version).read_text()))
-
-
-def _newest_version(root: Location, known: int = 0) -> int:
-    """Versions are consecutive, so the newest is found by strides instead of a long listing."""
-    stride = 1
-    while stride:
-        if _manifest_file(root, known + stride).exists():
-            known, stride = known + stride, stride * 2
-        else:
-            stride //= 2
-    return known
+    return _Manifest() if version < 1 else _Manifest(**_manifests(root).read(version))
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -64,12 +50,12 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     A running job removes those that it wrote itself, and leaves the rest to the table's owner.
     """
     root = Location(spark, path)
-    tables = [root] if _newest_version(root) else [root / name for name in root.names()]
+    tables = [root] if _manifests(root).newest() else [root / name for name in root.names()]
     return [folder for table in tables for folder in _superseded(table)]
 
 
 def _superseded(root: Location) -> list[str]:
-    newest = _newest_version(root)
+    newest = _manifests(root).newest()
     readable = (_read_manifest(root, newest - age) for age in range(READABLE_VERSIONS))
     in_use = set().union(*(manifest.folders() for manifest in readable))
     # A folder for a later version may be in the making.
@@ -159,7 +145,7 @@ class MergedTable:
         return taken
 
     def _current(self) -> _Manifest:
-        self._version = _newest_version(self._root, self._version)
+        self._version = _manifests(self._root).newest(self._version)
         return _read_manifest(self._root, self._version)
 
     def _write(self, rows: DataFrame, folder: Location) -> list[str]:
@@ -173,7 +159,7 @@ class MergedTable:
         return [name.removeprefix("part=") for name in folder.names() if name.startswith("part=")]
 
     def _commit(self, manifest: _Manifest) -> None:
-        _manifest_file(self._root, manifest.version).create_text(json.dumps(asdict(manifest)))
+        _manifests(self._root).add(manifest.version, asdict(manifest))
         self._recently_used.append(manifest.folders())
         in_use = set().union(*self._recently_used)
         for folder in self._own:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -30,16 +30,13 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that may not have been written yet. Any other failure is still raised."""
-    if Location(spark, path).exists():
-        return read_parquet(spark, path, schema)
+    table = Location(spark, path)
+    for place in (table, Replacement(table).outgoing, table):
+        if place.exists():
+            return read_parquet(spark, place.path, schema)
     return no_rows(spark, schema)
 
 
-def file_position() -> Column:
-    """Where a row that was read from Parquet is stored, which no other row of its file shares."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
-
-
 def file_stream(
     spark: SparkSession, schema: str, files_per_batch: int | None = None
 ) -> DataStreamReader:
@@ -63,10 +60,45 @@ def stream_parquet(
     return file_stream(spark, schema, files_per_batch).parquet(path)
 
 
-def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Make the rows the table's whole content and return their number, in one pass."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Fill a folder that nobody reads yet and return the number of rows, in one pass."""
     size = Observation()
     counted = rows.observe(size, F.count("*").alias("rows"))
     writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return size.get["rows"]
+
+
+class Replacement:
+    """New content for a table, which readers get only once all of it is written.
+
+    The table takes turns with a hidden spare folder beside it. The spare is written, and then the
+    two trade names. So it holds the previous content until the next replacement is written.
+    """
+
+    def __init__(self, table: Location) -> None:
+        self._table = self._written_to = table
+        self._spare = table.sibling(f".spare-{table.name}")
+        # Where the previous content is while the names are traded.
+        self.outgoing = table.sibling(f".outgoing-{table.name}")
+
+    def write(self, rows: DataFrame) -> int:
+        if self.outgoing.exists():
+            self.outgoing.rename(self._spare if self._table.exists() else self._table)
+        if self._table.has_entries():
+            self._written_to = self._spare
+        return write_parquet(rows, self._written_to.path)
+
+    def switch(self) -> None:
+        if self._written_to is self._spare:
+            self._table.rename(self.outgoing)
+            self._spare.rename(self._table)
+            self.outgoing.rename(self._spare)
+
+
+def replace_parquet(rows: DataFrame, path: str) -> int:
+    """Make the rows a table's whole content and return their number. A failure changes nothing."""
+    replacement = Replacement(Location(rows.sparkSession, path))
+    count = replacement.write(rows)
+    replacement.switch()
+    return count

@@ -1,13 +1,13 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from railwait.errors import JobFailed
-from railwait.sources.parquet import read_parquet, replace_parquet
+from railwait.sources.parquet import read_parquet, write_parquet
 from railwait.sources.storage import Location, OwnFolders
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,11 +51,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+def written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Store the rows and give them back with their count.
 
     Loops use this instead of :func:`checkpointed`, because a table also resets the optimizer's
     size estimates, which would otherwise multiply with every join.
     """
-    count = replace_parquet(rows, path)
+    count = write_parquet(rows, path, partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema), count

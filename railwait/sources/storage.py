@@ -1,5 +1,6 @@
 """Folder and marker-file handling on whatever file system Spark itself reads and writes."""
 
+import json
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,9 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    def sibling(self, name: str) -> "Location":
+        return Location(self.spark, self.path.rstrip("/").removesuffix(self.name) + name)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
@@ -41,6 +45,9 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def has_entries(self) -> bool:
+        return any(self.entries())
+
     def names(self) -> list[str]:
         """The folder's entries in order; none if it is missing."""
         return sorted(self.entries())
@@ -64,8 +71,7 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        folder = Location(self.spark, self.path.rpartition("/")[0])
-        draft = folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self.sibling(f"_draft-{uuid.uuid4().hex}")
         stream = self._file_system.create(draft._hadoop_path)
         try:
             stream.write(text.encode())
@@ -81,6 +87,32 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
 
+@dataclass(frozen=True)
+class VersionLog:
+    """Small JSON documents in a folder, numbered from 1 without gaps."""
+
+    folder: Location
+
+    def newest(self, known: int = 0) -> int:
+        """The last number, or 0. It is found by strides instead of a long listing."""
+        stride = 1
+        while stride:
+            if self._file(known + stride).exists():
+                known, stride = known + stride, stride * 2
+            else:
+                stride //= 2
+        return known
+
+    def read(self, version: int) -> dict:
+        return json.loads(self._file(version).read_text())
+
+    def add(self, version: int, document: dict) -> None:
+        self._file(version).create_text(json.dumps(document))
+
+    def _file(self, version: int) -> Location:
+        return self.folder / f"{version:012d}.json"
+
+
 class OwnFolders:
     """Folders made by this run under fresh names: the only things the library ever removes."""
 
@@ -100,12 +132,6 @@ class OwnFolders:
         self._made.remove(folder)
         folder._file_system.delete(folder._hadoop_path, True)
 
-    def remove_file(self, folder: Location, name: str) -> None:
-        """Remove a file that this run wrote into one of these folders."""
-        if folder not in self._made or "/" in name:
-            raise KeyError(f"{folder.path}/{name}")
-        folder._file_system.delete((folder / name)._hadoop_path, False)
-
     def remove_at_exit(self, folder: Location) -> None:
         self._made.remove(folder)
         folder._file_system.deleteOnExit(folder._hadoop_path)

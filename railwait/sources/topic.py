@@ -1,18 +1,19 @@
 """The message topic: Kafka, or a Parquet folder that stands in for it."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.functions.constants import constant
 from railwait.functions.json_text import is_valid_json, opens_with
+from railwait.operators.partitioning import place_in_task
 from railwait.operators.projection import with_costly_columns
 from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.parquet import stream_parquet
-from railwait.sources.storage import Location
+from railwait.sources.storage import Location, VersionLog
 
 RAW_TOPIC = "arrivals_raw"
 
@@ -24,21 +25,14 @@ BAD_JSON = "bad_json"
 ERRORS = (BAD_UTF8, BAD_JSON)
 STATUSES = (OK, SKIPPED, *ERRORS)
 
-# monotonically_increasing_id counts a task's rows from zero, below this multiple of its number.
-_IDS_PER_TASK = 2**33
-
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, for one producer at a time.
-
-    It has at most ``partitions`` partitions; by default, one per core of the cluster.
-    """
+    """A topic kept as Parquet files, for one producer at a time."""
 
     spark: SparkSession
     path: str
     name: str = RAW_TOPIC
-    partitions: int | None = None
 
     @property
     def _table(self) -> AppendTable:
@@ -47,16 +41,19 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> int:
         """Send rows of ``msg_value``, ``msg_timestamp`` and ``origin``; return how many.
 
-        Messages have no key, so each writing task feeds one partition and numbers its own rows,
-        in one pass and with no shuffle. A batch that was published before is not sent again.
+        Messages have no key, so each task of the input feeds the partition of its own number and
+        counts its own rows, with no shuffle. The partitions' ends are noted with every batch, so
+        no earlier message is read. A batch that was published before is not sent again.
         """
         batch = batch or Batch.fresh()
         if self._table.holds(batch):
             return 0
-        partitions = self.partitions or self.spark.sparkContext.defaultParallelism
-        place = F.monotonically_increasing_id() % _IDS_PER_TASK
-        envelopes = messages.coalesce(partitions).select(
-            (self._next_offsets(partitions)[F.spark_partition_id()] + place).alias("msg_offset"),
+        notes = VersionLog(Location(self.spark, self.path) / "_offsets")
+        newest = notes.newest()
+        starts = self._noted_ends(notes, newest)
+        start = F.get(constant(starts, "array<bigint>"), F.spark_partition_id())
+        envelopes = messages.select(
+            (F.coalesce(start, F.lit(0)) + place_in_task()).alias("msg_offset"),
             F.spark_partition_id().alias("msg_partition"),
             F.lit(self.name).alias("topic"),
             F.lit(None).cast("binary").alias("msg_key"),
@@ -64,13 +61,18 @@ class FolderTopic:
             "msg_timestamp",
             "origin",
         )
-        return self._table.append(envelopes, batch)
 
-    def _next_offsets(self, partitions: int) -> Column:
-        last = {}
-        if Location(self.spark, self.path).names():
-            last = dict(self.read().groupBy("msg_partition").agg(F.max("msg_offset")).collect())
-        return constant([last.get(number, -1) + 1 for number in range(partitions)], "array<bigint>")
+        def note_ends(stored: DataFrame) -> None:
+            notes.add(newest + 1, {"batch": asdict(batch), "ends": _ends(stored, starts)})
+
+        return self._table.append(envelopes, batch, note_ends)
+
+    def _noted_ends(self, notes: VersionLog, newest: int) -> list[int]:
+        """A note counts only if its batch arrived. A topic filled by other means is read once."""
+        for note in map(notes.read, range(newest, 0, -1)):
+            if self._table.holds(Batch(**note["batch"])):
+                return note["ends"]
+        return _ends(self.read(), []) if Location(self.spark, self.path).has_entries() else []
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -83,6 +85,13 @@ class FolderTopic:
         return stream_parquet(self.spark, self.path, schemas.TOPIC_MESSAGES, batch_limit)
 
 
+def _ends(messages: DataFrame, earlier: list[int]) -> list[int]:
+    """The next free offset of every partition, once these messages are added."""
+    last = messages.groupBy("msg_partition").agg(F.max("msg_offset") + 1)
+    ends = dict(enumerate(earlier)) | dict(last.collect())
+    return [ends.get(number, 0) for number in range(max(ends, default=-1) + 1)]
+
+
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic. It needs Spark's Kafka connector on the class path."""

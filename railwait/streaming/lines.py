@@ -110,18 +110,21 @@ def _join_sessions(sessions: DataFrame, *within: Column) -> DataFrame:
 
 
 def _session_table(spark: SparkSession, output: str) -> MergedTable:
-    """One row per session. Fusing hour by hour first keeps a busy line's polls out of one task."""
+    """Sessions cut at midnight, so that a batch rewrites only the days that it has polls for.
+
+    Fusing hour by hour first keeps a busy line's polls out of one task.
+    """
 
     def merge(sessions: DataFrame) -> DataFrame:
         hour = period_number("started_at", HOUR).alias("hour")
-        return _join_sessions(_join_sessions(sessions, hour))
+        return _join_sessions(_join_sessions(sessions, hour), utc_date("started_at").alias("day"))
 
-    return MergedTable(spark, f"{output}/sessions", SESSIONS, merge)
+    return MergedTable(spark, f"{output}/sessions", SESSIONS, merge, utc_date("started_at"))
 
 
 def read_sessions(spark: SparkSession, output: str) -> DataFrame:
     """The current result of :func:`feed_sessions`, each line's open session included."""
-    return _session_table(spark, output).read()
+    return _join_sessions(_session_table(spark, output).read())
 
 
 def feed_sessions(

@@ -34,6 +34,15 @@ def stream_live_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{output}/scoreboard", views.SCOREBOARD)
 
 
+def stream_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live map, with one marker per located prediction."""
+    output, progress = _output_and_progress(spark)
+    predictions = stream_table(spark, data_dir, "predictions")
+    stations = read_table(spark, data_dir, "stations")
+    views.live_map(predictions, stations, output, progress, every=None)
+    return views.marker_table(spark, output).read()
+
+
 def stream_map_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts per located station and proximity band, straight from the topic."""
     output, progress = _output_and_progress(spark)

@@ -29,7 +29,6 @@ def run_batches(
     handle: Callable[[DataFrame, Batch], None],
     progress: str,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to ``handle``, under a name that a replay of it will have again.
 
@@ -40,5 +39,5 @@ def run_batches(
     if not token.exists():
         token.create_text(uuid.uuid4().hex)
     name = token.read_text()
-    writer = stream.writeStream.outputMode(output_mode)
-    return start(writer.foreachBatch(lambda rows, n: handle(rows, Batch(name, n))), progress, every)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(name, number)))
+    return start(writer, progress, every)

@@ -1,7 +1,4 @@
-"""Keep the tables of :mod:`railwait.jobs.incremental` current from a stream.
-
-Unlike a load by consume time, these take a row whenever it joins the history, in any order.
-"""
+"""Keep the tables of :mod:`railwait.jobs.incremental` current from a stream."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

@@ -20,6 +20,8 @@ ALERTS = (
     "line_name string, station string, arrival_id string, ingested_at timestamp, seconds bigint"
 )
 
+_LANES = 32
+
 # The alerted trains are remembered for good, so that state lives on disk instead of in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,19 +76,13 @@ def due_alerts(
 ) -> StreamingQuery:
     """Append one alert per approach, in the first batch that shows the train as due.
 
-    This is an aggregation and not ``dropDuplicates``, because that thins out a flood of copies
-    before the shuffle. An approach is new while all its rows carry the same batch time.
+    An approach is new unless the stream's state remembers it. Its rows are first thinned out in
+    several lanes, so that a flood of copies does not fall to one task.
     """
     due = where_filled(predictions, *APPROACH).where(F.col("seconds") < DUE_SECONDS)
-    approaches = (
-        due.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*APPROACH)
-        .agg(
-            F.min("ingested_at").alias("ingested_at"),
-            F.min_by("seconds", "ingested_at").alias("seconds"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
+    lane = (F.spark_partition_id() % _LANES).alias("lane")
+    in_lanes = due.select(*APPROACH, "ingested_at", "seconds", lane)
+    first_due = in_lanes.dropDuplicates([*APPROACH, "lane"]).drop("lane").dropDuplicates(APPROACH)
     alerts = alert_table(predictions.sparkSession, output)
 
     def append(new: DataFrame, batch: Batch) -> None:
@@ -97,5 +93,4 @@ def due_alerts(
             alerts.append(new, batch)
 
     with session_settings(predictions.sparkSession, _STATE_ON_DISK):
-        first_due = approaches.where("is_new").drop("is_new")
-        return run_batches(first_due, append, progress, every, "update")
+        return run_batches(first_due, append, progress, every)

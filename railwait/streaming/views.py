@@ -6,24 +6,24 @@ reads only the new rows.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railwait.functions.json_text import integer_value, parse_object
 from railwait.functions.waits import band_color, minutes
-from railwait.jobs.dashboard import panel_tables, store_panels
+from railwait.jobs.dashboard import store_panels, summary_panels
 from railwait.jobs.transform import FEED_RECORD
 from railwait.operators.ordering import with_ranks
 from railwait.operators.projection import union_all, where_filled, with_costly_columns
 from railwait.plans import waits
-from railwait.plans.maps import located
+from railwait.plans.maps import located, map_points
 from railwait.session import run_together
-from railwait.sources.batches import Batch
+from railwait.sources.batches import AppendTable, Batch
 from railwait.sources.gold import with_wait
 from railwait.sources.merged import MergedTable
 from railwait.sources.parquet import replace_parquet
-from railwait.sources.scratch import temporary_folder, written
+from railwait.sources.scratch import checkpointed
 from railwait.sources.topic import with_payload
 from railwait.streaming.runner import LIVE, run_batches
 
@@ -34,6 +34,10 @@ SCOREBOARD = (
 MAP_BANDS = (
     "station string, color string, lat double, lon double, arrivals bigint, min_seconds bigint"
 )
+MARKERS = (
+    "station string, seconds bigint, lat double, lon double, size double, color string, "
+    "band string, label string"
+)
 
 _BAND_TOTALS = "station string, seconds bigint, arrivals bigint, total_seconds double"
 _WAIT_COUNTS = "seconds bigint, arrivals bigint"
@@ -51,11 +55,11 @@ def station_totals(gold: DataFrame, stations: DataFrame) -> DataFrame:
     return totals.join(located(stations), "station", "left").select(*totals.columns, on_map)
 
 
-def scoreboard(totals: DataFrame, size: int) -> DataFrame:
-    """Rank the ``size`` rows of :func:`station_totals`, and add one for the whole network."""
+def scoreboard(totals: DataFrame) -> DataFrame:
+    """Rank the rows of :func:`station_totals`, and add one for the whole network."""
     mean, station = F.col("total") / F.col("arrivals"), F.col("station")
     orders = {"busy_rank": [-F.col("arrivals"), station], "wait_rank": [mean, station]}
-    ranked = with_ranks(where_filled(totals, "station"), size, orders)
+    ranked = with_ranks(where_filled(totals, "station"), orders)
     network = totals.groupBy(F.lit("network").alias("scope")).agg(
         *(F.sum(name).alias(name) for name in ("arrivals", "located_arrivals", "total")),
         F.min("least").alias("least"),
@@ -76,6 +80,28 @@ def _nearest(gold: DataFrame) -> DataFrame:
     return waits.next_arrivals(gold).select("station", "line_name", "seconds")
 
 
+def marker_table(spark: SparkSession, path: str) -> AppendTable:
+    """The live map. A batch's markers appear all at once, and earlier ones are never touched."""
+    return AppendTable(spark, path, MARKERS)
+
+
+def live_map(
+    predictions: DataFrame,
+    stations: DataFrame,
+    output: str,
+    progress: str,
+    every: str | None = LIVE,
+) -> StreamingQuery:
+    """Add one marker for every new located prediction to the :func:`marker_table`, exactly once."""
+    markers = marker_table(predictions.sparkSession, output)
+
+    def add_markers(gold: DataFrame, batch: Batch) -> None:
+        markers.append(map_points(gold, stations), batch)
+
+    gold = with_wait(predictions).select("station", "seconds")
+    return run_batches(gold, add_markers, progress, every)
+
+
 def live_views(
     predictions: DataFrame,
     stations: DataFrame,
@@ -85,25 +111,31 @@ def live_views(
 ) -> StreamingQuery:
     """Keep every dashboard panel and the ``scoreboard`` current under ``output``.
 
-    Each batch is folded, once, into three small summaries that are kept with the progress, and the
-    panels are rewritten from those. A station's markers all lie on one spot, so the map has only
-    the largest of each band, with the number of ``arrivals`` behind it.
+    Each batch adds its markers to the map. It is also folded, once, into three small summaries
+    that are kept with the progress, and the other panels are replaced from those.
     """
     spark = predictions.sparkSession
     totals = MergedTable(spark, f"{progress}/summaries/bands", _BAND_TOTALS, waits.band_totals)
     counts = MergedTable(spark, f"{progress}/summaries/waits", _WAIT_COUNTS, waits.wait_counts)
     nearest = MergedTable(spark, f"{progress}/summaries/nearest", _NEAREST, _nearest)
+    markers = marker_table(spark, f"{output}/map")
 
     def refresh(gold: DataFrame, batch: Batch) -> None:
-        summaries = (totals, counts, nearest)
-        run_together(spark, (partial(table.apply, gold, batch) for table in summaries))
-        bands = totals.read()
-        panels = panel_tables(
-            stations, totals=bands, counts=counts.read(), nearest=nearest.read(), markers=bands
+        def new_scoreboard() -> DataFrame:
+            totals.apply(gold, batch)
+            return scoreboard(checkpointed(station_totals(totals.read(), stations)))
+
+        steps = [
+            new_scoreboard,
+            partial(counts.apply, gold, batch),
+            partial(nearest.apply, gold, batch),
+            lambda: markers.append(map_points(gold, stations), batch),
+        ]
+        board, *_ = run_together(spark, steps)
+        panels = summary_panels(
+            stations, totals=totals.read(), counts=counts.read(), nearest=nearest.read()
         )
-        with temporary_folder(spark, "stations") as folder:
-            board = scoreboard(*written(station_totals(bands, stations), folder))
-            store_panels({"scoreboard": board, **panels}, output)
+        store_panels({"scoreboard": board, **panels}, output)
 
     gold = with_wait(predictions).select("station", "line_name", "seconds")
     return run_batches(waits.counted(gold), refresh, progress, every)
@@ -112,23 +144,25 @@ def live_views(
 def map_bands(
     messages: DataFrame, stations: DataFrame, output: str, progress: str, every: str | None = None
 ) -> StreamingQuery:
-    """Count the topic's predictions per located station and band; other messages are ignored."""
-    record, seconds = F.col("record"), F.col("seconds")
+    """Count the topic's predictions per located station and band; other messages are ignored.
+
+    Only located stations are remembered, so no flood of misspellings makes the state grow.
+    """
+    record = F.col("record")
     parsed = with_costly_columns(
         with_payload(messages), record=parse_object(F.col("payload"), FEED_RECORD)
     ).select(
         record["stationName"].alias("station"),
         integer_value(record["timeToStation"]).alias("seconds"),
     )
-    counts = (
-        where_filled(parsed, "station", "seconds")
-        .groupBy("station", band_color(seconds).alias("color"))
-        .agg(F.count("*").alias("arrivals"), F.min(seconds).alias("min_seconds"))
-    )
+    spark = messages.sparkSession
+    totals = MergedTable(spark, f"{progress}/summaries/bands", _BAND_TOTALS, waits.band_totals)
 
-    def publish(state: DataFrame, _: Batch) -> None:
-        bands = state.join(located(stations), "station")
-        columns = ["station", "color", "lat", "lon", "arrivals", "min_seconds"]
-        replace_parquet(bands.select(*columns), output)
+    def refresh(gold: DataFrame, batch: Batch) -> None:
+        totals.apply(waits.band_totals(gold).join(located(stations), "station", "left_semi"), batch)
+        bands = totals.read().join(located(stations), "station")
+        least = F.col("seconds")
+        columns = ["station", band_color(least).alias("color"), "lat", "lon", "arrivals"]
+        replace_parquet(bands.select(*columns, least.alias("min_seconds")), output)
 
-    return run_batches(counts, publish, progress, every, "complete")
+    return run_batches(where_filled(parsed, "station", "seconds"), refresh, progress, every)

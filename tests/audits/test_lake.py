@@ -1,6 +1,9 @@
 """The damaged files here are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from railwait.audits.lake import folder_health, scan_layers
+from railwait.sources.files import list_files
 from tests.support import assert_rows, rows_of
 
 
@@ -29,6 +32,13 @@ def test_a_scan_shows_empty_hidden_and_nested_files_and_missing_layers(spark, tm
     )
 
 
+def test_several_tasks_share_the_listing_of_one_flat_folder(spark, tmp_path):
+    names = [f"{number}.json" for number in range(400)]
+    files = list_files(spark, {"flat": write_files(tmp_path, dict.fromkeys(names, ""))})
+    assert_rows(files.select("file_name"), zip(names))
+    assert files.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_health_of_real_folders(spark, tmp_path):
     raw = {"a.json": "{\n}", "b.json": "[]", "c.json": "null", "d.json": "", "e.JSON": "{"}
     bronze = write_files(tmp_path / "bronze", raw)

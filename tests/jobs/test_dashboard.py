@@ -1,6 +1,8 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.jobs import dashboard, queries
@@ -41,6 +43,16 @@ def test_a_refresh_stores_every_panel_and_replaces_the_last(spark, tmp_path, sta
     assert all(panel(name).isEmpty() for name in dashboard.PANELS if name != "kpi")
 
 
+def test_a_refresh_that_fails_in_one_panel_leaves_all_of_the_last(spark, tmp_path):
+    old, new = (table([(value,)], "value int") for value in (1, 2))
+    dashboard.store_panels({"kpi": old, "map": old}, str(tmp_path), at(0))
+    broken = new.withColumn("value", F.raise_error("made-up failure").cast("int"))
+    with pytest.raises(PySparkException):
+        dashboard.store_panels({"kpi": new, "map": broken}, str(tmp_path), at(10))
+    assert_rows(spark.read.parquet(f"{tmp_path}/kpi", f"{tmp_path}/map"), [(1,), (1,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/refresh"), [(at(0), "00:00:00")])
+
+
 def test_the_preview_shows_real_rows_and_the_exact_size(spark, any_data):
     gold = Counter(rows_of(to_gold(read_table(spark, any_data, "predictions"))))
     shown = rows_of(queries.analyze_gold(spark, any_data))

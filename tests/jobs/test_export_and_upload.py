@@ -1,3 +1,4 @@
+from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from railwait.jobs import upload
 from railwait.jobs.export import export_gold, read_export
 from railwait.jobs.upload import UploadCounts
 from railwait.sources import file_tasks
+from railwait.sources.storage import Location, OwnFolders
 from tests.support import assert_rows, at, table
 
 GOLD = [(None, "", ' "É"\n \\', -1), ("a", None, None, 2**63 - 1), ("a", None, None, 2**63 - 1)]
@@ -111,3 +113,60 @@ def test_shipping_removes_its_export_only_after_the_upload(tmp_path, staging, is
     left = [file.name for file in staging.glob("export-*/transformed_*")]
     assert left == ["transformed_0.json"] * is_blocked
     assert {file.name for file in staging.iterdir()} >= set(STAGED)
+
+
+def test_only_uploaded_files_in_the_runs_own_folder_are_removed(spark, tmp_path, staging):
+    own = OwnFolders()
+    folder = Path(own.make(Location(spark, str(staging)), "own").path)
+    for name in ("transformed_1.json", "transformed_2.json", "notes.txt"):
+        (folder / name).write_text("{}")
+    (tmp_path / "store/gold/2024/02/05/transformed_2.json").mkdir(parents=True)
+    files = upload.staged_exports(spark, str(staging), recursive=True)
+
+    assert upload.upload_files(files, f"{tmp_path}/store", F.lit(at(0)), own) == UploadCounts(3, 1)
+    assert {file.name for file in folder.iterdir()} == {"transformed_2.json", "notes.txt"}
+    assert {file.name for file in staging.iterdir()} == {*STAGED, folder.name}
+
+
+@pytest.fixture
+def ship(spark, tmp_path):
+    """Ship so many numbered rows, and give the counts and the rows per day of the month."""
+
+    def run(rows: int, files: int, day: int) -> tuple[UploadCounts, dict]:
+        gold = table([("a", "Red", "Quay", n) for n in range(rows)], schemas.GOLD)
+        clock = F.lit(at((day - 5) * 86_400))
+        counts = upload.ship_gold(gold, f"{tmp_path}/staging", f"{tmp_path}/store", files, clock)
+        stored = upload.read_store(spark, f"{tmp_path}/store").collect()
+        assert len(stored) == len(set(stored))
+        return counts, Counter(row.export_date.day for row in stored)
+
+    return run
+
+
+def test_a_shipment_replaces_those_of_its_date_only(tmp_path, ship):
+    assert ship(90, 3, day=5) == (UploadCounts(3, 0), {5: 90})
+    assert ship(60, 3, day=6) == (UploadCounts(3, 0), {5: 90, 6: 60})
+    assert ship(30, 2, day=5)[1] == {5: 30, 6: 60}
+    assert not list((tmp_path / "staging").iterdir())
+
+
+@pytest.mark.parametrize("next_day, expected", [(6, {5: 90, 6: 30}), (5, {5: 30})])
+def test_a_failed_file_is_retried_or_outdated(spark, tmp_path, ship, next_day, expected):
+    obstacle = tmp_path / "store/gold/2024/02/05/transformed_2.json"
+    obstacle.mkdir(parents=True)
+    assert ship(90, 3, day=5)[0] == UploadCounts(uploaded=2, failed=1)
+    obstacle.rmdir()
+
+    assert ship(30, 2, next_day) == (UploadCounts(3, 0), expected)
+    assert upload_on(9, spark, tmp_path / "staging") == UploadCounts(0, 0)
+
+
+def test_an_upload_finishes_a_failed_shipment(spark, tmp_path, ship):
+    obstacle = tmp_path / "store/gold/2024/02/05/transformed_0.json"
+    obstacle.mkdir(parents=True)
+    ship(90, 3, day=5)
+    obstacle.rmdir()
+
+    assert upload_on(9, spark, tmp_path / "staging") == UploadCounts(1, 0)
+    assert upload.read_store(spark, f"{tmp_path}/store").distinct().count() == 90
+    assert upload.finished_files(spark, f"{tmp_path}/staging", f"{tmp_path}/store").count() == 1

@@ -1,13 +1,15 @@
 """No test here opens a connection: the web's answers are made up and patched in."""
 
 import io
+import time
 import urllib.request
+from hashlib import sha256
 from urllib.error import HTTPError
 
 import pytest
 
 from railwait.jobs import queries
-from railwait.jobs.fetch import fetch_snapshots
+from railwait.jobs.fetch import fetch_archive, fetch_snapshots
 from railwait.sources import file_tasks
 from railwait.sources.batches import Batch
 from tests.support import assert_rows, table
@@ -65,3 +67,45 @@ def test_a_live_endpoint_cannot_point_at_an_executors_files(tmp_path):
     (response,) = fetch_snapshots(endpoints, str(tmp_path / "store")).collect()
     assert response.body is None
     assert "scheme" in response.error
+
+
+@pytest.mark.parametrize("header_seconds", [0, 5])
+def test_the_limit_covers_a_whole_request(monkeypatch, header_seconds):
+    class Trickle(Answer):
+        def read1(self, _):
+            time.sleep(0.01)
+            return b" "
+
+    def urlopen(url, timeout):
+        time.sleep(header_seconds)
+        return Trickle()
+
+    monkeypatch.setattr(urllib.request, "urlopen", urlopen)
+    started = time.monotonic()
+    found = file_tasks.fetch_url(0.2, ("https",), file_tasks.FileSystems(), {"url": URL})
+    assert found["error"].startswith("TimeoutError") and time.monotonic() - started < 3
+
+
+def test_an_endless_response_is_a_failure(monkeypatch):
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Answer(b"[" * 11))
+    monkeypatch.setattr(file_tasks, "MAX_RESPONSE_BYTES", 10)
+    found = file_tasks.fetch_url(10, ("https",), file_tasks.FileSystems(), {"url": URL})
+    assert "longer than 10 bytes" in found["error"]
+
+
+def test_an_archive_is_reported_response_by_response(tmp_path):
+    bodies = {1: '[{}, "é"]'.encode(), 2: b"{}", 3: b""}
+    for number, body in bodies.items():
+        (tmp_path / f"{number}.json").write_bytes(body)
+    urls = [(number, (tmp_path / f"{number}.json").as_uri()) for number in (1, 2, 3, 4)]
+    report = fetch_archive(table(urls, "snapshot_id bigint, url string"), f"{tmp_path}/store")
+    digests = {number: sha256(body).hexdigest() for number, body in bodies.items()}
+    assert_rows(
+        report.drop("error"),
+        [
+            (1, True, 10, digests[1], 2),
+            (2, True, 2, digests[2], None),
+            (3, True, 0, digests[3], None),
+            (4, False, None, None, None),
+        ],
+    )

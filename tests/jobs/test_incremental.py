@@ -1,11 +1,12 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.catalog import sql_definitions
 from railwait.jobs import incremental
-from railwait.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, at, prediction, table
+from railwait.sources.tables import read_table, stream_table
+from tests.support import assert_matches_sql, assert_rows, at, prediction, write_rows
 
 
 def test_latest_predictions_ignore_the_order_and_repeats_of_batches(spark, tmp_path, odd_data):
@@ -18,18 +19,18 @@ def test_latest_predictions_ignore_the_order_and_repeats_of_batches(spark, tmp_p
 
 
 def test_a_stopped_daily_load_resumes_with_other_batch_limits(spark, tmp_path, odd_data):
-    predictions = read_table(spark, odd_data, "predictions")
-    allowed = iter(range(2))
+    history = stream_table(spark, odd_data, "predictions")
+    allowed = [True, True]
 
     def stops_at_the_third_batch(rows):
-        next(allowed)
+        allowed.pop()
         return incremental.daily_changes(rows)
 
     def load(changes, batches):
         daily = incremental.daily_table(spark, str(tmp_path))
-        incremental.catch_up(daily, predictions, changes, batches)
+        incremental.catch_up(daily, history, f"{tmp_path}/progress", changes, batches)
 
-    with pytest.raises(StopIteration):
+    with pytest.raises(StreamingQueryException, match="IndexError"):
         load(stops_at_the_third_batch, 12)
     load(incremental.daily_changes, 3)
     load(incremental.daily_changes, 2)
@@ -37,18 +38,18 @@ def test_a_stopped_daily_load_resumes_with_other_batch_limits(spark, tmp_path, o
     assert_matches_sql(stats, sql_definitions()["merge_late_daily_stats"], odd_data)
 
 
-def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
-    rows = [prediction(seconds=60), prediction(seconds=30, polled=86_400)]
-    late = prediction(seconds=180, consumed_at=at(90_000))
-    daily = incremental.daily_table(spark, str(tmp_path))
-    files = []
-    for history in (rows, [*rows, late]):
-        rows = table(history, schemas.PREDICTIONS)
-        incremental.catch_up(daily, rows, incremental.daily_changes, 1)
-        files.append(set(daily.read().inputFiles()))
+@pytest.mark.parametrize("consumed, late_arrivals", [(90_000, 1), (5, 0)])
+def test_a_late_row_counts_once_and_rewrites_only_its_day(spark, tmp_path, consumed, late_arrivals):
+    on_time = [prediction(seconds=60), prediction(seconds=30, polled=86_400)]
+    late = [prediction(seconds=180, consumed_at=at(consumed))]
+    daily, files = f"{tmp_path}/daily", []
+    for number, landed in enumerate([on_time, late, []]):
+        write_rows(tmp_path / f"history/{number}.parquet", landed, schemas.PREDICTIONS)
+        incremental.update_daily(spark, f"{tmp_path}/history", daily, 1)
+        files.append(set(incremental.daily_table(spark, daily).read().inputFiles()))
 
     (untouched,) = files[0] & files[1]
-    assert "2024-02-06" in untouched
-    stats = incremental.read_daily_stats(spark, str(tmp_path))
+    assert "2024-02-06" in untouched and files[1] == files[2]
+    stats = incremental.read_daily_stats(spark, daily)
     figures = stats.select("arrivals", "avg_minutes", "late_arrivals")
-    assert_rows(figures, [(2, 2.0, 1), (1, 0.5, 0)])
+    assert_rows(figures, [(2, 2.0, late_arrivals), (1, 0.5, 0)])

@@ -1,6 +1,8 @@
 """The broken responses here are made up for the tests."""
 
 import json
+from decimal import Decimal
+from functools import partial
 
 from railwait import schemas
 from railwait.jobs import ingest, queries
@@ -41,6 +43,19 @@ def test_every_sent_object_arrives_whole_and_stamped(spark, any_data):
         assert (arrival_id if is_text else json.loads(arrival_id)) == wanted.get("id")
 
 
+def test_numbers_that_no_double_can_hold_keep_their_values(spark, tmp_path):
+    members = '"a":1e400,"b":[12345678901234567.5 ,{"c":-0.10E-999}],"d":"1.50, \\" 2.50]","e":1'
+    stamps = {"ingested_at": "2024-02-05T00:00:00.000000"}
+    body = f'[{{{members}}}, {{"batch_index": 0.5, {members}}}, 1e400]'
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    snapshots = table([snapshot(1, body)], schemas.FEED_SNAPSHOTS)
+    ingest.ingest_snapshots(snapshots, topic, str(tmp_path))
+
+    exact = partial(json.loads, parse_float=Decimal)
+    sent = [exact(row.msg_value) for row in topic.read().orderBy("msg_offset").collect()]
+    assert sent == [exact(f"{{{members}}}") | stamps | {"batch_index": n} for n in range(2)]
+
+
 def test_the_journal_explains_each_run_once(spark, tmp_path):
     snapshots = table(
         [

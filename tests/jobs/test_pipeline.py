@@ -27,3 +27,18 @@ def test_cycles_take_new_snapshots_only_and_survive_failed_stages(spark, tmp_pat
     last = cycle()
     assert (last.ingest.sent, last.consume.stored, last.transform.rows) == (1, 1, 2)
     assert_rows(last.report, [("Red", 3, 2, 2, 2.0, 1.0), (None, 1, 0, 0, None, None)])
+
+
+def test_a_dead_feed_fails_its_cycle_and_the_next_one_catches_up(spark, tmp_path):
+    def cycle(*polls):
+        write_rows(tmp_path / f"snapshots/{polls[0][0]}.parquet", polls, schemas.FEED_SNAPSHOTS)
+        pipeline.run_cycle(spark, f"{tmp_path}/snapshots", f"{tmp_path}/lake")
+
+    cycle(snapshot(1, [record()]), snapshot(2, []))
+    with pytest.raises(pipeline.DeadFeed):
+        cycle(snapshot(3, [record()], status=503), snapshot(4, [record(), *range(11)]))
+    cycle(snapshot(5, [record("due")]))
+    assert_rows(
+        pipeline.cycle_log(spark, f"{tmp_path}/lake").read().drop("ended_at"),
+        [(1, "ok", 2, 1, 1, 1, 1), (2, "failed", 2, 2, 2, 1, 1), (3, "ok", 1, 0, 3, 3, 2)],
+    )

@@ -2,18 +2,23 @@
 
 import json
 import os
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from railwait import schemas
 from railwait.jobs import bronze_upkeep
 from railwait.jobs.transform import TransformCounts, rebuild_gold, rejected_records
 from railwait.sources.bronze import read_bronze, stream_bronze
-from railwait.sources.gold import read_gold
+from railwait.sources.gold import read_gold, write_gold
+from railwait.sources.storage import Location
 from railwait.sources.tables import read_table, table_path
 from railwait.streaming.gold import refresh_gold
-from tests.support import START, assert_rows, record
+from tests.support import START, assert_rows, physical_plan, record, table
 
 FILES = {
     "20240205T000000000000_p0_o1.json": json.dumps(record(15), indent=2),
@@ -41,6 +46,38 @@ def test_a_folder_of_files_becomes_gold_however_often_it_is_run(spark, tmp_path)
     assert_rows(read_gold(spark, gold), GOLD)
 
 
+def test_a_tree_of_folders_is_recognised_as_files(spark, tmp_path):
+    (tmp_path / "bronze/2024/empty").mkdir(parents=True)
+    raw_folder(tmp_path / "bronze/2024")
+    rebuild_gold(read_bronze(spark, f"{tmp_path}/bronze"), f"{tmp_path}/gold")
+    assert_rows(read_gold(spark, f"{tmp_path}/gold"), GOLD)
+
+
+def test_a_rebuild_that_fails_leaves_the_previous_gold(spark, tmp_path):
+    files, gold = read_bronze(spark, raw_folder(tmp_path)), f"{tmp_path}/gold"
+    rebuild_gold(files, gold)
+    unreadable = files.withColumn("content", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(PySparkException):
+        rebuild_gold(unreadable, gold)
+    assert_rows(spark.read.parquet(gold), GOLD)
+
+
+@pytest.mark.parametrize("renames", range(3))
+def test_gold_stays_readable_if_its_switch_is_cut_short(spark, tmp_path, monkeypatch, renames):
+    def some_renames(location, target):
+        allowed.pop()
+        rename(location, target)
+
+    gold, allowed, rename = f"{tmp_path}/gold", [True] * renames, Location.rename
+    write_gold(table(GOLD[:1], schemas.GOLD), gold)
+    with monkeypatch.context() as patch, pytest.raises(IndexError):
+        patch.setattr(Location, "rename", some_renames)
+        write_gold(table(GOLD[:2], schemas.GOLD), gold)
+    assert_rows(read_gold(spark, gold), GOLD[: 1 + (renames == 2)])
+    write_gold(table(GOLD, schemas.GOLD), gold)
+    assert_rows(spark.read.parquet(gold), GOLD)
+
+
 def test_rejects_carry_their_own_content(spark, tmp_path):
     rejects = rejected_records(read_bronze(spark, raw_folder(tmp_path), "files"))
     assert_rows(
@@ -93,6 +130,9 @@ def test_compaction_partitions_by_date_and_leaves_the_files(spark, tmp_path):
     assert len(list(target.glob("*/consume_date=2024-02-0[56]"))) == 2
     assert len(list((tmp_path / "raw").iterdir())) == len(FILES)
 
+    recent = read_bronze(spark, str(target), since=date(2024, 2, 6))
+    assert recent.count() == 4
+    assert re.search(r"PartitionFilters: .*consume_date", physical_plan(recent))
     rebuild_gold(read_bronze(spark, str(target)), str(tmp_path / "gold"))
     assert_rows(read_gold(spark, str(tmp_path / "gold")), GOLD)
 

@@ -1,8 +1,11 @@
 from collections import defaultdict
 
+import pytest
+
 from railwait import schemas
 from railwait.sources import topic
 from railwait.sources.batches import Batch
+from railwait.sources.storage import Location
 from tests.support import assert_rows, at, message, rows_of, table
 
 OUTGOING = "msg_value binary, msg_timestamp timestamp, origin string"
@@ -12,15 +15,26 @@ def outgoing(count: int):
     return table([(b"%d" % n, at(n), "test") for n in range(count)], OUTGOING)
 
 
-def test_offsets_continue_without_gaps_or_repeats(spark, tmp_path):
-    folder = topic.FolderTopic(spark, str(tmp_path), partitions=3)
-    sent = [folder.publish(outgoing(20).repartition(tasks)) for tasks in (1, 7, 2)]
+def test_offsets_continue_without_gaps_or_repeats(spark, tmp_path, monkeypatch):
+    def lose_the_batch(location, target):
+        if target.name.startswith("batch="):
+            raise OSError("made-up failure")
+        rename(location, target)
+
+    folder, rename = topic.FolderTopic(spark, str(tmp_path)), Location.rename
+    with monkeypatch.context() as patch:
+        patch.setattr(topic.FolderTopic, "read", lambda _: pytest.fail("old messages were read"))
+        sent = [folder.publish(outgoing(20).repartition(tasks)) for tasks in (1, 7)]
+        with monkeypatch.context() as crash, pytest.raises(OSError):
+            crash.setattr(Location, "rename", lose_the_batch)
+            folder.publish(outgoing(9))
+        sent.append(folder.publish(outgoing(20).repartition(2)))
     assert sent == [20, 20, 20]
 
     offsets = defaultdict(list)
     for partition, offset in rows_of(folder.read().select(*schemas.POSITION)):
         offsets[partition].append(offset)
-    assert sorted(offsets) == [0, 1, 2]
+    assert sorted(offsets) == list(range(7))
     assert all(sorted(found) == list(range(len(found))) for found in offsets.values())
     assert_rows(folder.read().select("topic", "msg_key"), [(topic.RAW_TOPIC, None)] * 60)
 

@@ -16,7 +16,7 @@ from railwait.jobs import dashboard, incremental
 from railwait.jobs.history import history_table
 from railwait.sources.gold import read_gold
 from railwait.sources.tables import table_path
-from railwait.streaming import delivery, lines, trains
+from railwait.streaming import delivery, lines, trains, views
 from tests.support import assert_matches_sql, database, forget_last_commit, rows_of
 
 PARTS = 3
@@ -55,6 +55,7 @@ def feed(spark, tmp_path, odd_data):
         ("history", lambda *where: history_table(*where).read(), "bronze_to_predictions"),
         ("latest", incremental.read_latest, "upsert_latest_predictions"),
         ("daily", incremental.read_daily_stats, "merge_late_daily_stats"),
+        ("map", lambda *where: views.marker_table(*where).read(), "stream_map_points"),
         ("bands", read_parquet, "stream_map_bands"),
         ("board", trains.read_board, "stream_next_train"),
         ("sessions", lines.read_sessions, "stream_feed_sessions"),
@@ -74,6 +75,12 @@ def test_live_views_equal_a_full_refresh(spark, odd_data, feed):
     assert_matches_sql(dashboard.panel_digest(spark, output), sql["dashboard_refresh"], odd_data)
 
 
+def test_the_band_counts_remember_located_stations_only(spark, tmp_path, feed):
+    *_, output = feed("bands")
+    state = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/progress/summaries")
+    assert state.join(read_parquet(spark, output), "station", "left_anti").isEmpty()
+
+
 def test_every_row_is_in_the_windows_or_set_aside(spark, odd_data, feed):
     *_, output = feed("windows")
     windows = lines.read_windows(spark, output)

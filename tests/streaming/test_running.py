@@ -23,3 +23,16 @@ def test_a_late_poll_joins_two_sessions_of_a_running_stream(spark, tmp_path):
         assert_rows(sessions_after(300, 600), [(at(0), at(600), 3, 4)])
     finally:
         query.stop()
+
+
+def test_a_batch_rewrites_only_the_sessions_of_its_days(spark, tmp_path):
+    for number, polls in enumerate([(0, 86_300, 200_000), (86_500,)]):
+        rows = [prediction(polled=polled) for polled in polls]
+        write_rows(tmp_path / f"history/{number}.parquet", rows, schemas.PREDICTIONS)
+        history = stream_parquet(spark, f"{tmp_path}/history", schemas.PREDICTIONS)
+        lines.feed_sessions(history, f"{tmp_path}/output", f"{tmp_path}/progress")
+
+    newest = max(tmp_path.glob("output/sessions/data-*"))
+    assert [day.name for day in newest.glob("part=*")] == ["part=2024-02-06"]
+    sessions = lines.read_sessions(spark, f"{tmp_path}/output").select("started_at", "polls")
+    assert_rows(sessions, [(at(0), 1), (at(86_300), 2), (at(200_000), 1)])

@@ -37,6 +37,8 @@ def test_from_the_feed_to_the_store(run, tmp_path):
     assert json.loads(run("upload @staging @store --clock 2024-01-02T23:59"))["uploaded"] == 1
     assert (tmp_path / "store/gold/2024/01/02/transformed_0.json").read_text().count("Quay") == 2
     assert "transformed_0.json" in run("scan staging=@staging")
+    assert json.loads(run("uploaded @staging @store @finished")) == {"rows": 1}
+    assert json.loads(run("load @store @loaded @loading"))["good_lines"] == 2
 
     run("stream history @predictions @decoded --bronze @bronze --once")
     assert "|bronze|objects|2|" in run("health @bronze @staging @gold").replace(" ", "")
@@ -44,7 +46,7 @@ def test_from_the_feed_to_the_store(run, tmp_path):
     lake = " ".join(f"--{name} @{name}" for name in inputs) + " --stations @stations.csv"
     findings = {check: json.loads(run(f"audit {check} {lake} --output @found")) for check in AUDITS}
     silent = {check for check, found in findings.items() if not found["rows"]}
-    assert silent == {"outages", "frozen", "gaps", "unlocated", "spellings"}
+    assert silent == {"outages", "frozen", "gaps", "unlocated", "spellings", "strays"}
 
     run("update-daily @predictions @daily")
     run("update-latest @predictions @latest")
@@ -66,6 +68,11 @@ def test_a_cycle_reports_every_stage(run, tmp_path):
 def test_a_broken_limit_gives_a_failing_status(run, tmp_path):
     write_rows(tmp_path / "snapshots/0.parquet", [snapshot(1, [])], schemas.FEED_SNAPSHOTS)
     assert "every run failed" in run("ingest @snapshots @out @journal", status=1)
+    assert "every run failed" in run("cycle @snapshots @lake", status=1)
+
+    write_rows(tmp_path / "endpoints", [("no address", "Red")], schemas.FEED_ENDPOINTS)
+    assert "all 1 requests failed" in run("fetch @endpoints @failures", status=1)
+    assert list(tmp_path.glob("failures/*/*.parquet"))
 
     write_rows(tmp_path / "topic/0.parquet", [message(0, "{")], schemas.TOPIC_MESSAGES)
     assert "budget of 0" in run("consume @topic @bronze @progress --max-errors 0", status=1)
