@@ -93,7 +93,7 @@ def link_close(
     codes, earlier = as_matrix(tile["code"]).view(np.uint8), as_matrix(tile["earlier"])
     factors, copies = tile["factor"].to_numpy(), tile["copies"].to_numpy()
     floors = min_cosine - error_bounds(factors, 8 * codes.shape[1], min_cosine, miss_chance)
-    all_left, all_right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
+    all_left, all_right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
     meets_itself = np.array_equal(all_left, all_right)
     rotated = quantizer.rotated(vectors)[all_right].astype(np.float32)
     groups, n_links = tile["vec_id"].to_numpy().copy(), np.zeros(len(tile), np.int64)

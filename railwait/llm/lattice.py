@@ -127,7 +127,7 @@ class Lattice:
             free[starts] = edges + 1
 
     def _weigh_edges(self, weights: np.ndarray, room: np.ndarray) -> None:
-        """The backward algorithm, for all nodes at one distance from their stretch's end at once."""
+        """The backward algorithm, taking all nodes equally far from their end at once."""
         degrees = np.diff(self.first_edge)
         source = np.repeat(np.arange(len(room)), degrees)
         self._ends_stretch = self.length == room.take(source)

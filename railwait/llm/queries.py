@@ -131,6 +131,6 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_documents(spark, data_dir), quality_classifier.is_held_out()
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     model = quality_classifier.fit_quality_model(documents, labels)
-    predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int")
+    predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted")
     scores = quality_classifier.score_quality(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

@@ -30,7 +30,7 @@ _SHINGLES_PER_ROW = 200
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of ``width``-word shingles have a Jaccard index of ``percent``.
+    """Texts link from a Jaccard index of ``percent`` between their ``width``-word shingles.
 
     With the default bands, a pair at exactly 80% shares no bucket five times in a million, and a
     pair at 85% six times in a billion. ``tile_shingles`` bounds what one task compares at a time.

@@ -19,7 +19,7 @@ def deal_into_tiles(members: DataFrame, block: Column, partners: Column) -> Data
 
 
 def unite(groups: np.ndarray, member: int, others: np.ndarray) -> None:
-    """Union-find with flat trees: merge the member's and the others' groups under the least name."""
+    """Union-find with flat trees: merge the groups of these members under the least name."""
     names = groups[np.append(others, member)]
     if names.min() != names.max():
         groups[np.isin(groups, names)] = names.min()

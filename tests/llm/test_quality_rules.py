@@ -69,11 +69,13 @@ def test_ablations_match_applying_each_policy_without_the_rule():
     expected = []
     for version, policy in rules.POLICIES.items():
         for bit, rule in enumerate(rules.RULES):
-            others = [(bits & policy & ~(1 << bit), size) for bits, size in ledger if bits >> bit & 1]
+            rest = policy & ~(1 << bit)
+            others = [(bits & rest, size) for bits, size in ledger if bits >> bit & 1]
             regained = [size for bits, size in others if not bits]
             together = [reduce(how, dict(others)) if others else None for how in (and_, or_)]
             if policy >> bit & 1:
-                expected.append((version, rule, len(others), len(regained), sum(regained), *together))
+                counts = len(others), len(regained), sum(regained)
+                expected.append((version, rule, *counts, *together))
     assert_rows(rules.ablations(table(ledger, "failures bigint, n_words bigint")), expected)
 
 
@@ -81,7 +83,7 @@ def test_the_filter_keeps_whole_rows_and_runs_neither_python_nor_a_shuffle():
     rows = documents(ODD_ROWS)
     kept = rules.keep_passing(rows)
     assert_same_rows(kept, [tuple(row) for row in rows.collect() if row.doc_id in (6, None, 2**62)])
-    assert not re.search("Exchange|Python|Arrow", physical_plan(rules.keep_passing(rows.coalesce(1))))
+    assert not re.search("Exchange|Python|Arrow", physical_plan(kept))
 
 
 def test_no_documents_give_an_empty_ledger():

@@ -97,7 +97,7 @@ def test_packed_pieces(spark, sample_data, corpus):
 def test_stored_tokens(spark, sample_data, corpus):
     encoded = [[*token_ids(text), 1] for _, text in corpus]
     starts = accumulate(map(len, encoded), initial=0)
-    expected = [(row[0], at, len(ids), checksum(ids)) for row, at, ids in zip(corpus, starts, encoded)]
+    expected = zip(dict(corpus), starts, map(len, encoded), map(checksum, encoded))
     assert_rows(queries.stored_tokens(spark, sample_data), expected)
 
 
@@ -106,12 +106,13 @@ def test_text_duplicates(spark, sample_data, corpus):
     assert_rows(queries.text_duplicates(spark, sample_data), expected)
 
 
-def test_quality_scores_are_right_on_held_out_labels_and_never_see_them(spark, sample_data, tmp_path):
+def test_quality_scores_predict_held_out_labels_unseen(spark, sample_data, tmp_path):
     scores = rows_of(queries.quality_scores(spark, sample_data))
     labels = read(sample_data, "labels", "doc_id", "quality")
     predicted = {key: verdict for key, held_out, _, verdict in scores if held_out}
     assert all(held_out == (zlib.crc32(b"%d" % key) % 5 == 0) for key, held_out, *_ in scores)
-    assert np.mean([predicted[key] == quality for key, quality in labels if key in predicted]) > 0.96
+    hits = [predicted[key] == quality for key, quality in labels if key in predicted]
+    assert np.mean(hits) > 0.96
 
     flipped = [(key, quality ^ (key in predicted)) for key, quality in labels]
     write_rows(tmp_path / "labels.parquet", flipped, "doc_id bigint, quality int")

@@ -75,13 +75,15 @@ def test_a_stored_index_serves_new_rules_and_rules_out_other_texts():
     index = trigram_index(documents(rows))
     few = ["in ", "pin", "zzz"]
 
-    assert_rows(trigram_index(documents(rows), few), rows_of(index.where(F.col("trigram").isin(few))))
+    assert_rows(index.where(index.trigram.isin(few)), rows_of(trigram_index(documents(rows), few)))
     assert_rows(candidate_blocks(index, {"pin": trigram_query(rules[0].pattern)}), [(0, 2), (1, 2)])
     found = find_secrets(documents(rows), rules, index)
     assert_rows(as_text(found), [(key, scanned(text, rules)) for key, text in rows])
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)*", r"\p{Lu}abc", "é+abc?"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]{24,}", "ab", "abc|d", "(abc)*", r"\p{Lu}abc", "é+abc?"]
+)
 def test_patterns_without_a_mandatory_trigram_scan_everything(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

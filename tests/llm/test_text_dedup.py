@@ -33,7 +33,8 @@ def by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
         for (key, one), (other_key, other) in combinations(named, 2)
         if 9 * len(one & other) >= 4 * (len(one) + len(other))
     )
-    return [(key, len(found), least.get(key, key), least.get(key, key) == key) for key, found in sets]
+    classes = [(key, len(found), least.get(key, key)) for key, found in sets]
+    return [(key, size, component, component == key) for key, size, component in classes]
 
 
 def as_sets(rows: list[np.ndarray]) -> Ragged:

@@ -25,7 +25,8 @@ def clustered() -> list[tuple]:
     rng = np.random.default_rng(1)
     clusters = np.repeat(rng.normal(size=(20, 48)), 8, axis=0) + 0.27 * rng.normal(size=(160, 48))
     chain = np.cumsum(0.3 * rng.normal(size=(40, 48)), axis=0) + rng.normal(size=48)
-    copies = rng.normal(size=48) + 0.01 * rng.normal(size=(150, 48)) * rng.integers(2, size=(150, 1))
+    noise = rng.choice([0, 0.01], size=(150, 1))
+    copies = rng.normal(size=48) + noise * rng.normal(size=(150, 48))
     vectors = np.vstack([rng.normal(size=(100, 48)), clusters, chain, copies]).astype(np.float32)
     ids, labels = rng.permutation(len(vectors)), rng.random(len(vectors)) < 0.2
     return list(zip(ids.tolist(), vectors.tolist(), map(int, labels)))
