@@ -7,7 +7,6 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railwait.operators.partitioning import on_all_cores
 from railwait.sources.tables import table_path
 
 # The vocabulary files that the named queries and the pipeline use.
@@ -20,7 +19,17 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return on_all_cores(read_corpus_table(spark, data_dir, "documents"))
+    return evenly_spread(read_corpus_table(spark, data_dir, "documents"))
+
+
+def evenly_spread(documents: DataFrame) -> DataFrame:
+    """Shuffle a table only if its few row groups would leave most cores idle."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = documents.select(F.spark_partition_id().alias("task"))
+    is_small = tasks.where(F.col("task") >= cores).isEmpty()
+    if is_small and 2 * tasks.distinct().count() < cores:
+        return documents.repartition(cores)
+    return documents
 
 
 def text_or_empty() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait.llm.arrays import Ragged, text_runs, text_slices
-from railwait.llm.corpus import ids_and_texts, text_or_empty
+from railwait.llm.corpus import ids_and_texts, read_corpus_table, read_documents, text_or_empty
 from railwait.llm.ngrams import FAMILY_BOUNDS, FEATURES, indicators, unit_lengths
 from railwait.llm.svm import Example, fit_hinge, fit_sigmoid, sigmoid
 from railwait.operators.lookup import broadcast_if_small
@@ -165,6 +165,12 @@ def fit_quality_model(
     return QualityModel((slope * weights * ratios).astype(np.float32), slope * bias + shift)
 
 
+def fit_on_folder(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn from a folder's ``documents`` and those of its ``labels`` that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_quality_model(read_documents(spark, data_dir), labels)
+
+
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and the ``score`` of its whole text, from 0 to 1; no shuffle.
 

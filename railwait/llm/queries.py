@@ -128,9 +128,10 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality score, from a model that never saw the held-out labels."""
-    documents, held_out = read_documents(spark, data_dir), quality_classifier.is_held_out()
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    model = quality_classifier.fit_quality_model(documents, labels)
-    predicted = (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted")
-    scores = quality_classifier.score_quality(documents, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+    model = quality_classifier.fit_on_folder(spark, data_dir)
+    return quality_classifier.score_quality(read_documents(spark, data_dir), model).select(
+        "doc_id",
+        quality_classifier.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted"),
+    )

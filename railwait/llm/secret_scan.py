@@ -15,6 +15,7 @@ from railwait.llm.columns import let, running_totals
 from railwait.llm.corpus import ids_and_texts
 from railwait.llm.trigram_query import ANY_TEXT, Query, trigram_query
 from railwait.operators.lookup import broadcast_if_small
+from railwait.operators.projection import with_costly_columns
 from railwait.sources.scratch import scratch_folder, written
 
 
@@ -153,4 +154,4 @@ def find_secrets(
         is_candidate = F.getbit(name, bit) == 1 if name in indexed else F.lit(True)
         found.append(F.when(is_candidate, _matches(F.col("text"), rule, number)))
     spans = F.sort_array(F.flatten(F.array_compact(F.array(F.lit(None).cast(_SPANS), *found))))
-    return texts.select("doc_id", F.explode(F.array(spans)).alias("spans"))
+    return with_costly_columns(texts, spans=spans).select("doc_id", "spans")
