@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait.llm import packing, personal_data, quality_classifier, quality_rules, text_dedup
-from railwait.llm.corpus import TOKENIZER, read_corpus_table, tokenizer_path
-from railwait.operators.partitioning import on_all_cores
+from railwait.llm.corpus import TOKENIZER, evenly_spread, read_corpus_table, tokenizer_path
 from railwait.session import build_session
 from railwait.sources.parquet import read_parquet
 from railwait.sources.scratch import scratch_folder
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learned from the folder's ``labels`` scores below 0.3.
+    """Drop what a model of the folder's labelled documents scores below 0.3.
 
     A NULL text scores as the empty one. Without usable labels, every document stays.
     """
-    docs = on_all_cores(docs)
-    labels = read_corpus_table(spark, sf_dir, "labels").where(~quality_classifier.is_held_out())
-    return quality_classifier.keep_good(docs, quality_classifier.fit_quality_model(docs, labels))
+    model = quality_classifier.fit_on_folder(spark, sf_dir)
+    return quality_classifier.keep_good(evenly_spread(docs), model)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what breaks a rule of the default policy, which includes NULL and empty texts."""
-    return quality_rules.keep_passing(on_all_cores(docs))
+    return quality_rules.keep_passing(evenly_spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,12 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows without an id or without words are in no group, and stay.
     """
-    return text_dedup.drop_near_duplicates(on_all_cores(docs))
+    return text_dedup.drop_near_duplicates(evenly_spread(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask personal data and bring ``n_chars`` up to date. Every row stays, and NULL stays NULL."""
-    masked = personal_data.mask_personal_data(on_all_cores(docs))
+    masked = personal_data.mask_personal_data(evenly_spread(docs))
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -56,7 +54,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed, and a NULL or empty text is just the end token.
     """
-    return packing.pack_pieces(packing.token_pieces(on_all_cores(docs), tokenizer_path(TOKENIZER)))
+    return packing.pack_pieces(packing.token_pieces(evenly_spread(docs), tokenizer_path(TOKENIZER)))
 
 
 STAGES = [
