@@ -1,7 +1,5 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,37 +12,48 @@ ID_TYPE = "<u4"
 
 _REMEMBERED_BYTES = 32 * 1024 * 1024
 _BYTES_PER_CALL = 16 * 1024
-_PROBE = " It's  one,\ttwo\r\n3.5\x0b\x0c\u00c9t\u00e9 \u0301 \u039f\u03a3 ? ! "
+
+# Marks that end a word, and a word of Latin letters that may end in some. The dotted capital I is
+# no such letter: its lower case ends in an accent, which would join the marks.
+_CLOSING_MARKS = '!"#$%&)*,.:;?'
+_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{_CLOSING_MARKS}]*$"
+
+_PROBE = " It's  One,\ttwo\r\n3.5\x0b\x0cÉTÉ!? \u0301 ΟΣ ? " + " ".join(
+    f"Word{mark} of{mark * 3}" for mark in _CLOSING_MARKS
+)
 
 
 class Encoder:
     """Gives the library's ids, but asks it only once for each word where the tokenizer allows.
 
-    A tokenizer that drops white space encodes a text as the sequence of its words. Most words of
-    a corpus recur, so their ids are remembered. Any other tokenizer gets the whole texts.
+    A tokenizer that ignores case and white space, and parts words from punctuation, encodes a
+    text as the sequence of those parts. Nearly all of them recur, so their ids are remembered.
+    A probe text tells such a tokenizer. Any other gets the whole texts.
     """
 
     def __init__(self, definition: bytes) -> None:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        word_by_word = chain.from_iterable(map(self._ids, _PROBE.split()))
-        self._drops_spaces = self._ids(_PROBE) == list(word_by_word)
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        self._works_by_word = self._by_word(pa.array([_PROBE])).values.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of every text without added special tokens, each followed by ``end_id``."""
-        if self._drops_spaces:
-            vocabulary, words = split_words(texts)
-            by_word = Ragged.from_lists(self._ids_of_words(vocabulary).take(words.values))
-            ids = Ragged(by_word.values, by_word.offsets[words.offsets])
+        if self._works_by_word:
+            ids = self._by_word(texts)
         else:
             lists = pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type)
             ids = Ragged.from_lists(lists)
         ended = np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False)
         return Ragged(ended, offsets_of(ids.lengths() + 1))
 
+    def _by_word(self, texts: pa.Array) -> Ragged:
+        vocabulary, words = split_words(texts)
+        parts, parts_of_words = _stems_and_marks(vocabulary)
+        return _joined(_joined(self._ids_of_words(parts), parts_of_words).to_lists(), words)
+
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -73,3 +82,20 @@ class Encoder:
             learned.append(ids.to_lists())
         self._words = pa.concat_arrays([self._words, words])
         self._word_ids = pa.concat_arrays(learned)
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, Ragged]:
+    """The distinct parts, and each word as two of them. A word that is not plain stays whole."""
+    is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+    stems = pc.if_else(is_plain, pc.ascii_rtrim(words, _CLOSING_MARKS), words)
+    data, bounds = Ragged.from_binary(pc.if_else(is_plain, pc.ascii_lower(words), words))
+    cuts = np.repeat(bounds, 2)[:-1]
+    cuts[1::2] += pc.binary_length(stems).to_numpy()
+    parts = Ragged(data, cuts).to_binary().dictionary_encode()
+    return parts.dictionary, Ragged(parts.indices.to_numpy(), 2 * np.arange(len(words) + 1))
+
+
+def _joined(ids: pa.Array, rows: Ragged) -> Ragged:
+    """For each row of places in ``ids``, the lists at those places end to end."""
+    flat = Ragged.from_lists(ids.take(rows.values))
+    return Ragged(flat.values, flat.offsets[rows.offsets])

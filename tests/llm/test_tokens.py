@@ -1,4 +1,5 @@
 from pathlib import Path
+from string import punctuation
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from railwait.llm.corpus import TOKENIZER, tokenizer_path
 from tests.llm.texts import prose, token_ids
 
 AWKWARD = [" ", "\n", "\x0b", "\x1f", "\xa0", "́", "'s", "Σ", "İ", "<|endoftext|>", "ab", "7"]
+AWKWARD += ["Éa", "The", "ß", ",", ".", "!!", "'", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(AWKWARD) | st.text(max_size=3), max_size=12).map("".join)
 
 
@@ -33,6 +35,11 @@ def test_ids_equal_those_of_encoding_each_whole_text(name):
     check()
 
 
+def test_every_latin_character_before_every_ascii_mark():
+    texts = [" ".join(f"A{chr(code)}{mark}" for mark in punctuation) for code in range(0x380)]
+    assert encoded(new_encoder(TOKENIZER), texts) == [[*token_ids(text), 9] for text in texts]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 2_000)
     encoder = new_encoder(TOKENIZER)
