@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from railwait.llm.arrays import Ragged, offsets_of, text_slices
 from railwait.llm.corpus import ids_and_texts, per_worker
 from railwait.llm.tokens import Encoder
-from railwait.operators.lookup import broadcast_if_small
 from railwait.sources.scratch import scratch_folder, written
 
 SEQUENCE_TOKENS = 2048
@@ -113,10 +112,9 @@ def pack_pieces(
     Ties go to the smaller ``doc_id`` and ``piece``. Every row is placed once, repeated rows
     too, and keeps its other columns; an earlier placement is replaced. No rows give no rows.
     """
-    folder = scratch_folder(pieces.sparkSession, "packing")
     whole_row = F.struct("*").alias("content")
     numbered = pieces.select(F.monotonically_increasing_id().alias("row"), whole_row)
-    stored, size = written(numbered, f"{folder}/pieces")
+    stored, size = written(numbered, scratch_folder(pieces.sparkSession, "pieces"))
     group = F.pmod(F.xxhash64("row"), F.lit(max(1, math.ceil(size / pieces_per_group))))
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -130,12 +128,11 @@ def pack_pieces(
         group.alias("group"), "row", "content.doc_id", "content.piece", "content.length"
     )
     schema = "row bigint, sequence_id bigint, offset bigint"
-    places, _ = written(lengths.groupBy("group").applyInArrow(pack, schema), f"{folder}/places")
+    places = lengths.groupBy("group").applyInArrow(pack, schema)
     placed = F.col("content")
     for name in ("sequence_id", "offset"):
         placed = placed.withField(name, F.col(name))
-    joined = stored.join(broadcast_if_small(places), "row")
-    return joined.select(placed.alias("placed")).select("placed.*")
+    return stored.join(places, "row").select(placed.alias("placed")).select("placed.*")
 
 
 def packed_sequences(placed: DataFrame) -> DataFrame:
