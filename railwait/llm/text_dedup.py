@@ -5,11 +5,15 @@
    leader of the bucket, which settles a group of near copies in linear time.
 3. In the buckets that still span several components, all pairs from different components are
    compared, tile by tile. So no candidate is lost, and no list of pairs is ever made.
+
+A passage that very many documents share fills buckets with texts that are not alike. Before the
+last step, an exact bound takes those out whose own words already rule out any link.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +30,7 @@ from railwait.sources.scratch import scratch_folder, temporary_folder, written
 
 _SLICE_BYTES = 1024 * 1024
 _SHINGLES_PER_ROW = 200
+_TILE_PLACE = ["bucket", "tile", "doc_id", "component", "is_left", "is_right"]
 
 
 @dataclass(frozen=True)
@@ -91,13 +96,13 @@ def _leader_tiles(followers: DataFrame, sizes: DataFrame, rule: Similarity) -> D
     both = tiled.select("bucket", "tile", F.explode(F.array("bucket", "doc_id")).alias("doc_id"))
     leads = F.col("doc_id") == F.col("bucket")
     sides = {"is_left": leads, "is_right": ~leads, "component": F.col("doc_id")}
-    return both.distinct().withColumns(sides)
+    return both.distinct().withColumns(sides).select(_TILE_PLACE)
 
 
 def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     """The buckets that span components, with the ``main`` one and the numbers of blocks.
 
-    A bucket of two has had its only pair compared, and buckets with equal members count once.
+    Buckets with equal members count once.
     """
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "doc_id") for n in range(2)}
     parts = members.groupBy("bucket", "component").agg(
@@ -106,14 +111,39 @@ def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
         *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
     )
     buckets = parts.groupBy("bucket").agg(
-        ((F.count("*") > 1) & (F.sum("size") > 2)).alias("is_unsettled"),
+        F.count("*").alias("components"),
+        F.sum("size").alias("size"),
         F.max(F.struct("weight", "component")).component.alias("main"),
         F.ceil(F.max("weight") / rule.tile_shingles).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / rule.tile_shingles).alias("other_blocks"),
         *(F.bit_xor(name).alias(name) for name in digests),
     )
-    plan = F.min(F.struct("bucket", "main", "main_blocks", "other_blocks")).alias("plan")
-    return buckets.where("is_unsettled").groupBy(*digests).agg(plan).select("plan.*")
+    plan = F.min(F.struct("bucket", "size", "main", "main_blocks", "other_blocks")).alias("plan")
+    return buckets.where("components > 1").groupBy(*digests).agg(plan).select("plan.*")
+
+
+def _own_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
+    """How many of each document's shingles are its ``own``: in none of the other texts."""
+
+    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], rule.width)
+            shingles, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
+            owners = batch["doc_id"].take(sets.owners()[firsts])
+            columns = {"shingle": shingles.view(np.int64), "texts": counts, "doc_id": owners}
+            yield pa.record_batch(columns)
+
+    found = texts.mapInArrow(explode, "shingle bigint, texts bigint, doc_id bigint")
+    owners = found.groupBy("shingle").agg(F.sum("texts"), F.min("doc_id")).toDF(*found.columns)
+    return owners.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
+
+
+def _able_to_link(members: DataFrame, rule: Similarity) -> DataFrame:
+    """Own shingles are in no intersection, and any partner brings its own to the union."""
+    fewest = members.groupBy("bucket").agg(F.min("own").alias("fewest"))
+    common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
+    bounded = join_salted(members, fewest, ["bucket"], "doc_id")
+    return bounded.where(100 * common >= rule.percent * union)
 
 
 def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -122,15 +152,15 @@ def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
     others, draw = F.col("other_blocks"), F.xxhash64("bucket", "doc_id")
     block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
     partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-    return deal_into_tiles(join_salted(members, buckets, ["bucket"], "doc_id"), block, partners)
+    planned = join_salted(members, buckets, ["bucket"], "doc_id")
+    return deal_into_tiles(planned, block, partners).select(_TILE_PLACE)
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     def confirm(tile: pa.Table) -> pa.Table:
         return link_similar(tile, rule.width, rule.percent)
 
-    places = tiles.select("bucket", "tile", "doc_id", "component", "is_left", "is_right")
-    filled = places.join(texts.select("doc_id", "text"), "doc_id")
+    filled = tiles.join(texts.select("doc_id", "text"), "doc_id")
     return filled.groupBy("bucket", "tile").applyInArrow(confirm, "source bigint, target bigint")
 
 
@@ -139,8 +169,26 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
+    """The tiles of all unsettled buckets. Those of several blocks are thinned out first."""
+    # A bucket of two has had its only pair compared.
+    buckets, _ = written(_unsettled_buckets(members, rule).where("size > 2"), f"{folder}/buckets")
+    tiles = _remaining_tiles(members, buckets.where("other_blocks = 1"))
+    crowded = buckets.where("other_blocks > 1").select("bucket")
+    if crowded.isEmpty():
+        return tiles
+
+    crowds, _ = written(join_salted(members, crowded, ["bucket"], "doc_id"), f"{folder}/crowds")
+    # The bound holds for one text, so an id that has several counts as having nothing of its own.
+    in_crowds = texts.where("rows = 1").join(crowds.select("doc_id").distinct(), "doc_id")
+    counted = crowds.join(_own_shingles(in_crowds, rule), "doc_id", "left").fillna(0, "own")
+    counted, _ = written(counted, f"{folder}/counted")
+    thinned, _ = written(_able_to_link(counted, rule), f"{folder}/thinned")
+    return tiles.union(_remaining_tiles(thinned, _unsettled_buckets(thinned, rule)))
+
+
 def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component`` of every row."""
+    """``doc_id``, ``n_shingles`` and the component of every row."""
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         return written(rows, f"{folder}/{name}")[0]
@@ -152,7 +200,9 @@ def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     followers = stored(_with_leaders(banded, "bucket").where("leader IS NOT NULL"), "followers")
 
     members = followers.select("bucket", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
-    sizes = sketches.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    sizes = sketches.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n_shingles"), F.count("*").alias("rows")
+    )
     sizes = stored(sizes.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
     candidates = stored(texts.join(broadcast_if_small(sizes), "doc_id"), "texts")
     links = _confirmed_links(_leader_tiles(followers, sizes, rule), candidates, rule)
@@ -160,9 +210,8 @@ def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     classes = _with_component(sketches.select("doc_id", "n_shingles"), components)
 
     members = members.distinct().join(_with_component(sizes, components), "doc_id")
-    members = stored(members, "members")
-    buckets = stored(_unsettled_buckets(members, rule), "buckets")
-    links = _confirmed_links(_remaining_tiles(members, buckets), candidates, rule)
+    tiles = _last_tiles(stored(members, "members"), candidates, rule, folder)
+    links = _confirmed_links(tiles, candidates, rule)
     merges = connected_components(links).toDF("component", "merged")
     merged = join_salted(classes, merges, ["component"], "doc_id", "left")
     return merged.select("doc_id", "n_shingles", F.coalesce("merged", "component"))

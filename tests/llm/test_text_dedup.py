@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from railwait.llm import text_dedup
 from railwait.llm.arrays import Ragged, mix, offsets_of
 from railwait.llm.superminhash import band_keys, signatures
 from railwait.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicate_texts
@@ -107,6 +108,19 @@ def test_a_link_is_found_when_every_bucket_is_led_by_a_stranger():
     assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(501, 500)])
 
 
+def test_a_passage_in_every_text_does_not_make_the_work_quadratic(monkeypatch):
+    def counting(tiles, *others):
+        places.append(tiles.count())
+        return confirmed_links(tiles, *others)
+
+    places, confirmed_links = [], text_dedup._confirmed_links
+    monkeypatch.setattr(text_dedup, "_confirmed_links", counting)
+    rows = [(n, " ".join(words(85, "passage") + words(15, n))) for n in range(2_000)]
+    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=6_000))
+    assert found.where("kept").count() == len(rows)
+    assert max(places) < 40 * len(rows)
+
+
 def test_odd_rows_and_similarities_at_the_limit():
     plain = words(13, "limit")
     rows = [
