@@ -71,9 +71,10 @@ def refresh_dashboard(
     listed when ``gold`` was opened, so the panels cannot mix two states.
     """
     with temporary_folder(gold.sparkSession, "waits") as folder:
-        summaries, _ = written(waits.all_summaries(gold), folder, ["summary"])
-        parts = {name: summaries.where(F.col("summary") == name) for name in ("totals", "counts")}
-        panels = summary_panels(stations, nearest=gold, **parts)
+        summaries, _ = written(waits.all_summaries(gold), folder, ["is_totals"])
+        totals, counts = summaries.where("is_totals"), summaries.where("NOT is_totals")
+        nearest = waits.with_least_waits(gold, counts)
+        panels = summary_panels(stations, totals=totals, counts=counts, nearest=nearest)
         store_panels({"map": maps.map_points(gold, stations), **panels}, output, refreshed_at)
 
 

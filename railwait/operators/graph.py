@@ -33,8 +33,8 @@ def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     """Give every ``node`` of the undirected ``source``-``target`` links its ``component``.
 
     A component is named after its least node. In each pass every block of links is contracted by
-    union-find, and the roots that share a node become the links of the next pass. A pass at least
-    halves the length of a chain.
+    union-find, and the roots that share a node become the links of the next pass. The passes grow
+    with the logarithm of a chain's length.
     """
     folder = scratch_folder(links.sparkSession, "components")
     links, size = written(links.select("source", "target"), f"{folder}/links")

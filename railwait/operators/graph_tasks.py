@@ -3,7 +3,7 @@
 import heapq
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -54,51 +54,58 @@ def dijkstra(starts: pa.Table, edges: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(list(settled.values()), schema)
 
 
-def lay_out(key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
-    """Cut a sparse directed graph into branches, and number the nodes along each.
+class _Branches:
+    """A sparse directed graph as unforked runs of nodes, from its edges in falling weight.
 
     A node's parent is the source of its heaviest incoming edge. A branch goes on to the heaviest
     child, and every other child starts a branch of its own. A ring starts after its weakest link.
     """
-    incoming, children, onward = {}, defaultdict(list), {}
-    edge_rows = _rows(edges, "source", "target", "length", "weight")
-    for source, target, length, _ in sorted(edge_rows, key=lambda edge: (-edge[3], edge)):
-        onward.setdefault(source, target)
-        if target not in incoming:
-            incoming[target] = source, length
-            children[source].append(target)
-
-    def on_ring(node):
-        above = set()
-        while node not in above:
-            above.add(node)
-            node = incoming[node][0]
+
+    def __init__(self, edges: Iterable[tuple]) -> None:
+        self._parent, self._length, self._successor = {}, {}, {}
+        self._children = defaultdict(list)
+        for source, target, length in edges:
+            self._successor.setdefault(source, target)
+            if target not in self._parent:
+                self._parent[target], self._length[target] = source, length
+                self._children[source].append(target)
+
+        self.placed = {}
+        for origin in self._successor.keys() - self._parent.keys():
+            self._follow(origin)
+        for weakest in reversed(self._parent):
+            if weakest not in self.placed:
+                self._follow(self._ring_above(weakest))
+
+    def _ring_above(self, node):
+        passed = set()
+        while node not in passed:
+            passed.add(node)
+            node = self._parent[node]
         return node
 
-    placed = {}
-
-    def follow(first):
-        starts = [first]
-        while starts:
-            node = branch = starts.pop()
-            number = offset = 0
-            while node is not None:
-                parent, length = incoming.get(node, (None, None))
-                number, offset = number + 1, offset + length if number else 0
-                placed[node] = [node, branch, number, offset, parent, length]
-                ahead, *forks = [child for child in children[node] if child not in placed] or [None]
-                placed[node].append(onward.get(node) if ahead is None else ahead)
-                node, starts = ahead, starts + forks
-
-    for origin in onward.keys() - incoming.keys():
-        follow(origin)
-    for weakest in reversed(incoming):
-        if weakest not in placed:
-            follow(on_ring(weakest))
-    name, number = edges["source"].type, pa.int64()
-    types = dict(node=name, branch=name, number=pa.int32(), offset=number)
-    types |= dict(parent=name, length=number, next=name)
-    layout = pa.table(dict(zip(types, zip(*placed.values()))), pa.schema(types))
-    for column, value in zip(edges.column_names, key):
-        layout = layout.append_column(column, pa.repeat(value, len(layout)))
-    return layout
+    def _follow(self, first) -> None:
+        pending = [(first, first, 1, 0)]
+        while pending:
+            node, branch, number, offset = pending.pop()
+            children = [child for child in self._children[node] if child != first]
+            self.placed[node] = {
+                "node": node,
+                "branch": branch,
+                "number": number,
+                "offset": offset,
+                "parent": self._parent.get(node),
+                "length": self._length.get(node),
+                "next": children[0] if children else self._successor.get(node),
+            }
+            for child in children[:1]:
+                pending.append((child, branch, number + 1, offset + self._length[child]))
+            pending += [(child, child, 1, 0) for child in children[1:]]
+
+
+def lay_out(schema: pa.Schema, key: tuple[pa.Scalar, ...], edges: pa.Table) -> pa.Table:
+    """Cut one group's graph into branches, and number the nodes along each."""
+    order = [("weight", "descending"), ("source", "ascending"), ("target", "ascending")]
+    branches = _Branches(_rows(edges.sort_by(order), "source", "target", "length"))
+    group = {name: value.as_py() for name, value in zip(edges.column_names, key)}
+    return pa.Table.from_pylist([group | place for place in branches.placed.values()], schema)

@@ -4,8 +4,12 @@ A route may fork, merge or run in a ring. Its *tracks* are the segments by which
 or leave each stop, and its *branches* are the unforked runs of those.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from railwait.operators import graph_tasks
 from railwait.operators.lookup import join_lookup
@@ -25,6 +29,10 @@ REAL_STOP_SIGHTINGS = 3
 
 _STOP = [*ROUTE, "station"]
 _ENDS = ("from", "to")
+_LAYOUT = (
+    "line_name string, direction string, node string, branch string, number int, offset bigint, "
+    "parent string, length bigint, next string"
+)
 
 
 def _judged_names(observed: DataFrame, stations: DataFrame) -> DataFrame:
@@ -91,11 +99,9 @@ def stop_order(predictions: DataFrame, stations: DataFrame) -> DataFrame:
 def _laid_out(route_tracks: DataFrame, stations: DataFrame) -> DataFrame:
     """A task lays out one route, whose tracks do not grow with the history."""
     edges = route_tracks.toDF(*ROUTE, "source", "target", "length", "weight")
-    layout = edges.groupBy(*ROUTE).applyInArrow(
-        graph_tasks.lay_out,
-        "node string, branch string, number int, offset bigint, parent string, length bigint, "
-        "next string, line_name string, direction string",
-    )
+    schema = StructType.fromDDL(_LAYOUT)
+    lay_out = partial(graph_tasks.lay_out, to_arrow_schema(schema))
+    layout = edges.groupBy(*ROUTE).applyInArrow(lambda key, rows: lay_out(key, rows), schema)
     stops = layout.select(
         *ROUTE,
         "branch",

@@ -46,7 +46,7 @@ def wait_counts(gold: DataFrame) -> DataFrame:
 
 
 def all_summaries(gold: DataFrame) -> DataFrame:
-    """Both summaries from one scan: the ``totals`` and the ``counts``, as ``summary`` tells."""
+    """The band totals and the wait counts from one scan, told apart by ``is_totals``."""
     seconds = F.col("seconds")
     rows = counted(gold).withColumns({"color": band_color(seconds), "wait": seconds})
     groups = rows.groupingSets([["station", "color"], ["wait"]], "station", "color", "wait")
@@ -54,7 +54,7 @@ def all_summaries(gold: DataFrame) -> DataFrame:
         F.min("seconds").alias("seconds"),
         F.sum("arrivals").alias("arrivals"),
         F.sum("total_seconds").alias("total_seconds"),
-        F.when(F.grouping("wait") == 1, "totals").otherwise("counts").alias("summary"),
+        (F.grouping("wait") == 1).alias("is_totals"),
     ).drop("color", "wait")
 
 
@@ -107,6 +107,12 @@ def next_arrivals(gold: DataFrame, count: int = 10) -> DataFrame:
     return nearest.withColumn("minutes", tenths(minutes(F.col("seconds"))))
 
 
+def with_least_waits(gold: DataFrame, counts: DataFrame, count: int = 10) -> DataFrame:
+    """The rows that :func:`next_arrivals` could take. The limit lets a scan skip most files."""
+    limit = counts.orderBy("seconds").limit(count).agg(F.max("seconds")).scalar()
+    return gold.where(F.col("seconds") <= limit)
+
+
 def histogram(gold: DataFrame, bins: int = 30) -> DataFrame:
     """The non-empty ones of equal bins from the least to the greatest wait, both included."""
     # No count is zero. Asking keeps both uses of the counts alike, so that they share one scan.

@@ -48,7 +48,7 @@ class AppendTable:
         """
         if self.holds(batch):
             return 0
-        hidden = self._root / f"_writing-{batch}"
+        hidden = self._root / "_writing" / str(batch)
         count = write_parquet(rows, hidden.path, self._partition_by)
         if inspect is not None:
             inspect(read_parquet(hidden.spark, hidden.path, self._schema))

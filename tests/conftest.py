@@ -1,6 +1,7 @@
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from railwait.sources.tables import table_path
 from tests.odd_tables import write_empty_tables, write_odd_tables
 from tests.support import local_session, sample_dir
 
@@ -15,6 +16,12 @@ def sample_data() -> str:
     return sample_dir("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def regional_predictions(spark) -> DataFrame:
+    """Sample lines that fork, merge and run in rings, and are closed at times."""
+    return spark.read.parquet(table_path(sample_dir("sf0.1"), "regional_predictions"))
+
+
 @pytest.fixture(scope="session")
 def odd_data(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("odd")

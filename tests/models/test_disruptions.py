@@ -1,6 +1,7 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.models import queries
@@ -43,6 +44,16 @@ def test_an_hours_suspension_is_severe(lines, shown):
     assert period["started_at"] == start and end <= period["ended_at"] <= at(87_000)
 
 
+def test_the_closures_of_the_sample_lines_are_found(regional_predictions):
+    polls = regional_predictions.where("seconds > 0").groupBy("line_name", "ingested_at").agg(
+        ((F.percentile("seconds", 0.1) > 1800) & (F.count("line_name") > 5)).alias("is_closed")
+    )
+    closed = polls.where("is_closed")
+    periods = closed.join(find_disruptions(regional_predictions), "line_name")
+    found = periods.where("started_at <= ingested_at AND ingested_at < ended_at")
+    assert found.count() > 0.95 * closed.count() > 0
+
+
 def test_a_line_seen_only_once_is_scored_against_the_network():
     rows = [row for line in ("Red", "Blue") for row in line_predictions(line, STOPS, POLLS)]
     rows += [prediction(line_name="New", seconds=7_000, polled=POLLS[0])]

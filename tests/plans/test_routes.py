@@ -6,9 +6,10 @@ import pytest
 
 from railwait import schemas
 from railwait.plans import queries
-from railwait.plans.routes import stop_order, stray_names, train_positions
+from railwait.plans.routes import stop_order, stray_names, tracks, train_positions
+from railwait.sources.tables import read_table
 from tests.railway import RUN_SECONDS, line_predictions
-from tests.support import assert_rows, prediction, rows_of, table
+from tests.support import assert_rows, prediction, rows_of, sample_dir, table
 
 # More stops than one poll shows of a train, in no alphabetical order.
 STOPS = [f"Stop {number}" for number in random.Random(1).sample(range(100), 20)]
@@ -130,6 +131,14 @@ def test_each_sample_line_comes_back_the_way_it_went(spark, sample_data):
         assert routes[line, "inbound"] == routes[line, "outbound"][::-1]
 
 
+def test_branching_sample_lines_have_the_same_tracks_both_ways(spark, regional_predictions):
+    listed = read_table(spark, sample_dir("sf0.1"), "stations")
+    ways = defaultdict(set)
+    for line, direction, *ends, _, _ in tracks(regional_predictions, listed).collect():
+        ways[direction].add((line, *(ends if direction == "inbound" else ends[::-1])))
+    assert len(ways["inbound"]) > 100 and ways["inbound"] == ways["outbound"]
+
+
 def test_trains_are_placed_between_their_stops(stations):
     def newest(vehicle, stop, seconds):
         train = {"vehicle_id": vehicle, "direction": "outbound"}
