@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -47,12 +47,12 @@ def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool =
     levels = []
     while True:
         pending = pending.toDF("layer", "file_path", "share").withColumn("shares", F.lit(shares))
-        levels.append(checkpointed(pending.mapInArrow(list_folders, schema)))
-        subfolders = levels[-1].where("is_folder")
-        count = subfolders.count() if recursive else 0
-        if not count:
+        seen = Observation()
+        entries = pending.mapInArrow(list_folders, schema)
+        levels.append(checkpointed(entries.observe(seen, F.count_if("is_folder").alias("folders"))))
+        if not recursive or not seen.get["folders"]:
             return union_all(levels).where(~F.col("is_folder")).drop("is_folder")
-        shares = math.ceil(cores / count)
+        subfolders, shares = levels[-1].where("is_folder"), math.ceil(cores / seen.get["folders"])
         every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
         pending = subfolders.select("layer", "file_path", every_share).repartition(cores)
 
