@@ -86,23 +86,24 @@ def link_close(
     """Link a tile's left and right vectors, computing exactly only what the bounds leave open.
 
     Returns, per vector with a link, the ``copies`` of all its partners as ``n_links``, and the
-    least id that it reaches in the tile as ``target``. A pair that agrees in one of its
-    ``earlier`` cells has been counted there.
+    least id that it reaches in the tile as ``target``. A pair that agrees in its ``clique`` or in
+    one of its ``earlier`` cells has been counted there.
     """
     vectors = Vectors.of(as_matrix(tile["embedding"]))
     codes, earlier = as_matrix(tile["code"]).view(np.uint8), as_matrix(tile["earlier"])
     factors, copies = tile["factor"].to_numpy(), tile["copies"].to_numpy()
     floors = min_cosine - error_bounds(factors, 8 * codes.shape[1], min_cosine, miss_chance)
     all_left, all_right = np.flatnonzero(tile["is_left"]), np.flatnonzero(tile["is_right"])
-    meets_itself = np.array_equal(all_left, all_right)
+    cliques = tile["clique"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_only_right = ~np.isin(all_right, all_left)
     rotated = quantizer.rotated(vectors)[all_right].astype(np.float32)
     groups, n_links = tile["vec_id"].to_numpy().copy(), np.zeros(len(tile), np.int64)
 
     for start in range(0, len(all_left), _STRIP_ROWS):
         strip = all_left[start : start + _STRIP_ROWS]
         is_open = estimates(codes[strip], factors[strip], rotated) >= floors[strip, None]
-        if meets_itself:
-            is_open &= strip[:, None] < all_right
+        is_open &= cliques[strip, None] != cliques[all_right]
+        is_open &= is_only_right | (strip[:, None] < all_right)
         rows, columns = np.flatnonzero(is_open.any(axis=1)), np.flatnonzero(is_open.any(axis=0))
         left, right = strip[rows], all_right[columns]
         linked = is_open[rows][:, columns] & (vectors.cosines(left, right) >= min_cosine)

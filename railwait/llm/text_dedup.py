@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from railwait.llm.arrays import text_slices
 from railwait.llm.corpus import ids_and_texts
 from railwait.llm.superminhash import band_keys, link_similar, shingle_sets, signatures
-from railwait.llm.tiles import deal_into_tiles
+from railwait.llm.tiles import block_plan, deal_into_tiles
 from railwait.operators.graph import connected_components
 from railwait.operators.lookup import broadcast_if_small, join_salted
 from railwait.operators.partitioning import task_count
@@ -30,7 +30,6 @@ from railwait.sources.scratch import scratch_folder, temporary_folder, written
 
 _SLICE_BYTES = 1024 * 1024
 _SHINGLES_PER_ROW = 200
-_TILE_PLACE = ["bucket", "tile", "doc_id", "component", "is_left", "is_right"]
 
 
 @dataclass(frozen=True)
@@ -96,7 +95,7 @@ def _leader_tiles(followers: DataFrame, sizes: DataFrame, rule: Similarity) -> D
     both = tiled.select("bucket", "tile", F.explode(F.array("bucket", "doc_id")).alias("doc_id"))
     leads = F.col("doc_id") == F.col("bucket")
     sides = {"is_left": leads, "is_right": ~leads, "component": F.col("doc_id")}
-    return both.distinct().withColumns(sides).select(_TILE_PLACE)
+    return both.distinct().withColumns(sides)
 
 
 def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -111,15 +110,12 @@ def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
         *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
     )
     buckets = parts.groupBy("bucket").agg(
-        F.count("*").alias("components"),
         F.sum("size").alias("size"),
-        F.max(F.struct("weight", "component")).component.alias("main"),
-        F.ceil(F.max("weight") / rule.tile_shingles).alias("main_blocks"),
-        F.ceil((F.sum("weight") - F.max("weight")) / rule.tile_shingles).alias("other_blocks"),
+        *block_plan("component", rule.tile_shingles),
         *(F.bit_xor(name).alias(name) for name in digests),
     )
     plan = F.min(F.struct("bucket", "size", "main", "main_blocks", "other_blocks")).alias("plan")
-    return buckets.where("components > 1").groupBy(*digests).agg(plan).select("plan.*")
+    return buckets.where("other_blocks > 0").groupBy(*digests).agg(plan).select("plan.*")
 
 
 def _own_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -147,13 +143,7 @@ def _able_to_link(members: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """All pairs of blocks of each bucket, except those that lie within its main component."""
-    in_main = F.col("component") == F.col("main")
-    others, draw = F.col("other_blocks"), F.xxhash64("bucket", "doc_id")
-    block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-    planned = join_salted(members, buckets, ["bucket"], "doc_id")
-    return deal_into_tiles(planned, block, partners).select(_TILE_PLACE)
+    return deal_into_tiles(members, buckets, ["bucket"], "doc_id", "component")
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:

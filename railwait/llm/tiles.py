@@ -1,21 +1,51 @@
-"""Comparing the members of a large bucket in many bounded tasks, without listing their pairs."""
+"""Comparing the members of a large bucket in many bounded tasks, without listing their pairs.
+
+Members come in groups within which nothing needs comparing. A bucket's ``main`` group and all its
+other members are cut into blocks, and two blocks meet in a tile unless both are of the main group.
+So a group that holds a third of all rows costs linear work.
+"""
+
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from railwait.operators.lookup import join_salted
+
+
+def block_plan(group: str, block_weight: int) -> list[Column]:
+    """Aggregates that plan a bucket's blocks, from one row with the ``weight`` of each group."""
+    return [
+        F.max(F.struct("weight", group))[group].alias("main"),
+        F.ceil(F.max("weight") / block_weight).alias("main_blocks"),
+        F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("other_blocks"),
+    ]
+
 
-def deal_into_tiles(members: DataFrame, block: Column, partners: Column) -> DataFrame:
-    """Copy each member to the ``tile`` where its block meets each of the first ``partners`` blocks.
+def deal_into_tiles(
+    members: DataFrame, plans: DataFrame, bucket: Sequence[str], member: str, group: str
+) -> DataFrame:
+    """Copy each member of a planned bucket to every ``tile`` of its block.
 
-    There it ``is_left``, ``is_right``, or both where a block meets itself.
+    There it ``is_left`` or ``is_right``. Where a block meets the first main block it is both, so
+    that its own members are compared too.
     """
-    partner = F.explode(F.sequence(F.lit(0), partners - 1))
-    met = members.withColumn("_block", block).withColumn("_partner", partner)
-    low, high = F.least("_block", "_partner"), F.greatest("_block", "_partner")
-    sides = {"is_left": F.col("_block") == low, "is_right": F.col("_block") == high}
-    tiled = met.withColumns({"tile": F.shiftleft(low.cast("bigint"), 32) + high, **sides})
-    return tiled.drop("_block", "_partner")
+    in_main, others = F.col(group) == F.col("main"), F.col("other_blocks")
+    draw = F.xxhash64(*bucket, member)
+    block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
+    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
+    planned = join_salted(members, plans, bucket, member).withColumn("block", block)
+    met = planned.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    low, high = F.least("block", "partner"), F.greatest("block", "partner")
+    return met.where(low < high).select(
+        *bucket,
+        (F.shiftleft(low, 32) + high).alias("tile"),
+        member,
+        group,
+        (F.col("block") == low).alias("is_left"),
+        ((F.col("block") == high) | (high == others)).alias("is_right"),
+    )
 
 
 def unite(groups: np.ndarray, member: int, others: np.ndarray) -> None:

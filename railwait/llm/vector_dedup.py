@@ -4,6 +4,9 @@ Equal vectors are counted and compared as one. The others are compared in bounde
 codes and their error bounds pick the pairs whose cosine is computed exactly. A tile gives back a
 count and one link per vector, never its pairs.
 
+A large group of near copies would still fill many tiles. All vectors within half the limiting
+angle of one pivot are linked with each other, so such a *clique* is counted instead of compared.
+
 Comparing a whole label takes square time, so labels are cut into cells by random hyperplanes,
 in as many independent tables as it takes for a close pair to share a cell in one of them. The
 number of planes follows the label's size, from none upwards; the chance of a miss does not.
@@ -15,16 +18,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from railwait.functions.numbers import quotient
+from railwait.llm.arrays import runs_within
 from railwait.llm.binary_codes import Quantizer, Vectors, as_matrix, link_close
-from railwait.llm.tiles import deal_into_tiles
+from railwait.llm.tiles import block_plan, deal_into_tiles
 from railwait.operators.graph import connected_components
 from railwait.operators.lookup import join_salted
+from railwait.operators.ordering import top_rows_per_key
 from railwait.sources.scratch import scratch_folder, written
 
 _MOST_PLANES = 30
+_MOST_PIVOTS = 16
+_ROUNDING_MARGIN = 1e-9
+_VALUES_PER_SLICE = 128 * 1024
 _GROUP = ["label", "dimensions"]
 _CELL = [*_GROUP, "table", "cell"]
 
@@ -59,6 +70,17 @@ class Closeness:
         ]
         return F.least(*costs).planes
 
+    def first_near(self, vectors: Vectors, pivots: pa.Array) -> pa.Array:
+        """The fingerprint of the first of each vector's pivots whose clique it belongs to."""
+        owners, flat = pivots.value_parent_indices().to_numpy(), pivots.flatten()
+        firsts = np.full(len(pivots), len(flat))
+        if len(flat):
+            directions = Vectors.of(as_matrix(flat.field("embedding"))).units()
+            cosines = np.einsum("ij,ij->i", directions, vectors.units()[owners])
+            near = np.flatnonzero(cosines > math.sqrt((1 + self.min_cosine) / 2) + _ROUNDING_MARGIN)
+            np.minimum.at(firsts, owners[near], near)
+        return flat.field("fingerprint").take(pa.array(firsts, mask=firsts == len(flat)))
+
     def cells(self, vectors: Vectors, planes: int) -> np.ndarray:
         """Each vector's cell in every table."""
         shape = (vectors.rows.shape[1], self.tables(planes))
@@ -78,35 +100,52 @@ def _fingerprint() -> Column:
     return F.when(is_named & has_direction, F.concat_ws("-", *halves))
 
 
-def _coded(distinct: DataFrame, rule: Closeness) -> DataFrame:
-    """Add each vector's ``code``, correction ``factor`` and ``cells``."""
-    plans = distinct.groupBy(*_GROUP).agg(rule.planes(F.count("*")).alias("planes"))
-    planned = join_salted(distinct, plans, _GROUP, "fingerprint")
-    quantizer = Quantizer(rule.seed)
+def _plans(distinct: DataFrame, rule: Closeness) -> DataFrame:
+    """Each label's number of ``planes``, and random ``pivots``: one per tile's worth of vectors."""
+    sizes = distinct.groupBy(*_GROUP).count()
+    drawn = top_rows_per_key(distinct, _GROUP, ["fingerprint"], _MOST_PIVOTS)
+    pivots = F.sort_array(F.collect_list(F.struct("fingerprint", "embedding")))
+    wanted = F.least(quotient(F.col("count"), rule.tile_rows), F.lit(_MOST_PIVOTS))
+    return drawn.join(sizes, _GROUP).groupBy(*_GROUP, "count").agg(
+        rule.planes(F.col("count")).alias("planes"), F.slice(pivots, 1, wanted).alias("pivots")
+    )
+
 
-    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _coded(distinct: DataFrame, rule: Closeness) -> DataFrame:
+    """Add each vector's ``code``, correction ``factor``, ``cells`` and ``clique``."""
+    quantizer, kept = Quantizer(rule.seed), distinct.columns
+
+    def encode(rows: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = Vectors.of(as_matrix(rows["embedding"]))
+        codes, factors = quantizer.encode(vectors)
+        columns = {
+            "code": list(codes.view(np.int64)),
+            "factor": factors,
+            "cells": list(rule.cells(vectors, rows["planes"][0].as_py())),
+            "clique": pc.coalesce(rule.first_near(vectors, rows["pivots"]), rows["fingerprint"]),
+        }
+        return pa.record_batch({name: rows[name] for name in kept} | columns)
+
+    def encode_alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kinds = np.column_stack([batch["dimensions"], batch["planes"]])
-            for kind in np.unique(kinds, axis=0):
-                rows = batch.filter((kinds == kind).all(axis=1))
-                vectors = Vectors.of(as_matrix(rows["embedding"]))
-                codes, factors = quantizer.encode(vectors)
-                rows = rows.append_column("code", pa.array(list(codes.view(np.int64))))
-                rows = rows.append_column("factor", pa.array(factors))
-                yield rows.append_column("cells", pa.array(list(rule.cells(vectors, kind[1]))))
+            for run in runs_within(kinds[:, 0], _VALUES_PER_SLICE):
+                for kind in np.unique(kinds[run], axis=0):
+                    yield encode(batch[run].filter((kinds[run] == kind).all(axis=1)))
 
-    added = {"code": "array<bigint>", "factor": "double", "cells": "array<int>"}
-    schema = planned.withColumns({name: F.lit(None).cast(to) for name, to in added.items()}).schema
-    return planned.mapInArrow(encode, schema)
+    added = StructType.fromDDL("code array<bigint>, factor double, cells array<int>, clique string")
+    planned = join_salted(distinct, _plans(distinct, rule), _GROUP, "fingerprint")
+    return planned.mapInArrow(encode_alike, StructType([*distinct.schema, *added]))
 
 
 def _tile_links(coded: DataFrame, rule: Closeness) -> DataFrame:
-    members = coded.select(*_GROUP, "fingerprint", F.posexplode("cells").alias("table", "cell"))
-    shared = members.groupBy(*_CELL).count().where("count > 1")
-    blocks = shared.select(*_CELL, F.ceil(F.col("count") / rule.tile_rows).alias("blocks"))
-    sized = join_salted(members, blocks, _CELL, "fingerprint")
-    tiles = deal_into_tiles(sized, F.pmod(F.hash("fingerprint"), "blocks"), F.col("blocks"))
-    filled = tiles.join(coded.drop(*_GROUP), "fingerprint")
+    places = F.posexplode("cells").alias("table", "cell")
+    members = coded.select(*_GROUP, "fingerprint", "clique", places)
+    cliques = members.groupBy(*_CELL, "clique").agg(F.count("*").alias("weight"))
+    cells = cliques.groupBy(*_CELL).agg(*block_plan("clique", rule.tile_rows))
+    mixed = cells.where("other_blocks > 0")
+    tiles = deal_into_tiles(members, mixed, _CELL, "fingerprint", "clique")
+    filled = tiles.join(coded.drop(*_GROUP, "clique"), "fingerprint")
     filled = filled.withColumn("earlier", F.slice("cells", 1, F.col("table"))).drop("cells")
     quantizer = Quantizer(rule.seed)
 
@@ -143,11 +182,12 @@ def near_duplicate_vectors(embeddings: DataFrame, rule: Closeness = Closeness())
     found, _ = written(_tile_links(coded, rule), f"{folder}/links")
 
     totals = found.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
-    classes = distinct.join(totals, "fingerprint", "left").select(
-        "fingerprint",
-        F.col("vec_id").alias("target"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    cliques = coded.groupBy("clique").agg(
+        F.min("vec_id").alias("target"), (F.sum("copies") - 1).alias("others")
     )
+    classes = join_salted(coded.select("fingerprint", "clique"), cliques, ["clique"], "fingerprint")
+    n_links = (F.zeroifnull("n_links") + F.col("others")).alias("n_links")
+    classes = classes.join(totals, "fingerprint", "left").select("fingerprint", "target", n_links)
     members = join_salted(names, classes, ["fingerprint"], "vec_id", "left").drop("fingerprint")
     members, _ = written(members, f"{folder}/members")
     links = found.select("vec_id", "target").union(members.select("vec_id", "target"))
@@ -156,7 +196,7 @@ def near_duplicate_vectors(embeddings: DataFrame, rule: Closeness = Closeness())
     component = F.coalesce("component", "vec_id")
     return members.join(components, "vec_id", "left").select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
     )

@@ -2,7 +2,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from railwait.llm import vector_dedup
 from railwait.llm.binary_codes import Quantizer, Vectors, error_bounds, estimates
+from railwait.llm.tiles import deal_into_tiles
 from railwait.llm.vector_dedup import Closeness, near_duplicate_vectors
 from tests.llm.texts import least_reachable, with_clashes
 from tests.support import assert_rows, evaluate, table
@@ -40,6 +42,22 @@ def test_links_and_components_match_brute_force(clustered, rule):
     assert_rows(found, by_brute_force(clustered))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(monkeypatch):
+    def counting(*arguments):
+        dealt.append(deal_into_tiles(*arguments))
+        return dealt[-1]
+
+    dealt, rng = [], np.random.default_rng(2)
+    monkeypatch.setattr(vector_dedup, "deal_into_tiles", counting)
+    crowd = rng.normal(size=32) + 0.03 * rng.normal(size=(3_000, 32))
+    rows = [(n, vector, 1) for n, vector in enumerate([*crowd, *rng.normal(size=(20, 32))])]
+    found = near_duplicate_vectors(table(rows, EMBEDDINGS), Closeness(tile_rows=50))
+
+    loose = [(n, 0, n, True) for n in range(3_000, 3_020)]
+    assert_rows(found, [(n, 2_999, 0, n == 0) for n in range(3_000)] + loose)
+    assert dealt[0].count() < 2 * len(rows)
+
+
 def test_larger_labels_are_cut_by_more_planes():
     planes = evaluate(Closeness().planes, "bigint", [1, 5_000, 10**6, 10**9])
     assert planes[0] == planes[1] == 0 < planes[2] < planes[3]
