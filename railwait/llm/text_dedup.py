@@ -29,7 +29,9 @@ from railwait.operators.partitioning import task_count
 from railwait.sources.scratch import scratch_folder, temporary_folder, written
 
 _SLICE_BYTES = 1024 * 1024
-_SHINGLES_PER_ROW = 200
+
+# What a text weighs in a tile besides its shingles, since the pairs grow with the rows.
+_SHINGLES_PER_ROW = 1_500
 
 
 @dataclass(frozen=True)
@@ -82,20 +84,19 @@ def _with_leaders(rows: DataFrame, key: str) -> DataFrame:
     return in_shares.where(~leads).unionByName(led(in_shares.where(leads)))
 
 
-def _weight() -> Column:
-    return F.col("n_shingles") + _SHINGLES_PER_ROW
+def _weight(rule: Similarity) -> Column:
+    """The weight of a group of texts. A very long one fills one block and no more."""
+    own = F.least(F.col("n_shingles") + _SHINGLES_PER_ROW, F.lit(rule.tile_shingles))
+    return F.sum(own).alias("weight")
 
 
-def _leader_tiles(followers: DataFrame, sizes: DataFrame, rule: Similarity) -> DataFrame:
-    """Each leader on the left of a bounded part of its followers."""
-    pairs = followers.select(F.col("leader").alias("bucket"), "doc_id").distinct()
-    so_far = F.sum(_weight()).over(Window.partitionBy("bucket").orderBy("doc_id"))
-    sized = pairs.join(sizes, "doc_id")
-    tiled = sized.withColumn("tile", F.floor(so_far / rule.tile_shingles))
-    both = tiled.select("bucket", "tile", F.explode(F.array("bucket", "doc_id")).alias("doc_id"))
-    leads = F.col("doc_id") == F.col("bucket")
-    sides = {"is_left": leads, "is_right": ~leads, "component": F.col("doc_id")}
-    return both.distinct().withColumns(sides)
+def _leader_tiles(stars: DataFrame, rule: Similarity) -> DataFrame:
+    """Each leader, whose id names the ``bucket``, with a bounded part of its followers."""
+    members = stars.withColumn("leads", F.col("doc_id") == F.col("bucket"))
+    sides = members.groupBy("bucket", "leads").agg(_weight(rule))
+    plans = sides.groupBy("bucket").agg(*block_plan("leads", rule.tile_shingles))
+    tiles = deal_into_tiles(members, plans.where("other_blocks > 0"), ["bucket"], "doc_id", "leads")
+    return tiles.withColumn("component", F.col("doc_id"))
 
 
 def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
@@ -106,7 +107,7 @@ def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "doc_id") for n in range(2)}
     parts = members.groupBy("bucket", "component").agg(
         F.count("*").alias("size"),
-        F.sum(_weight()).alias("weight"),
+        _weight(rule),
         *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
     )
     buckets = parts.groupBy("bucket").agg(
@@ -170,7 +171,7 @@ def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder:
 
     crowds, _ = written(join_salted(members, crowded, ["bucket"], "doc_id"), f"{folder}/crowds")
     # The bound holds for one text, so an id that has several counts as having nothing of its own.
-    in_crowds = texts.where("rows = 1").join(crowds.select("doc_id").distinct(), "doc_id")
+    in_crowds = texts.join(crowds.where("rows = 1").select("doc_id").distinct(), "doc_id")
     counted = crowds.join(_own_shingles(in_crowds, rule), "doc_id", "left").fillna(0, "own")
     counted, _ = written(counted, f"{folder}/counted")
     thinned, _ = written(_able_to_link(counted, rule), f"{folder}/thinned")
@@ -189,17 +190,20 @@ def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     banded = by_set.where("leader IS NULL").select(F.explode("buckets").alias("bucket"), "doc_id")
     followers = stored(_with_leaders(banded, "bucket").where("leader IS NOT NULL"), "followers")
 
-    members = followers.select("bucket", F.explode(F.array("doc_id", "leader")).alias("doc_id"))
+    either = F.explode(F.array("doc_id", "leader")).alias("doc_id")
     sizes = sketches.groupBy("doc_id").agg(
         F.max("n_shingles").alias("n_shingles"), F.count("*").alias("rows")
     )
-    sizes = stored(sizes.join(members.select("doc_id").distinct(), "doc_id"), "candidates")
-    candidates = stored(texts.join(broadcast_if_small(sizes), "doc_id"), "texts")
-    links = _confirmed_links(_leader_tiles(followers, sizes, rule), candidates, rule)
+    stars = followers.select(F.col("leader").alias("bucket"), either).distinct()
+    stars = stored(stars.join(sizes, "doc_id"), "stars")
+    sizes = stored(stars.drop("bucket").distinct(), "sizes")
+    candidates = stored(texts.join(broadcast_if_small(sizes.select("doc_id")), "doc_id"), "texts")
+    links = _confirmed_links(_leader_tiles(stars, rule), candidates, rule)
     components = stored(connected_components(copies.unionByName(links)), "components")
     classes = _with_component(sketches.select("doc_id", "n_shingles"), components)
 
-    members = members.distinct().join(_with_component(sizes, components), "doc_id")
+    members = followers.select("bucket", either).distinct()
+    members = members.join(_with_component(sizes, components), "doc_id")
     tiles = _last_tiles(stored(members, "members"), candidates, rule, folder)
     links = _confirmed_links(tiles, candidates, rule)
     merges = connected_components(links).toDF("component", "merged")

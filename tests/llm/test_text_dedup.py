@@ -87,7 +87,7 @@ def edited(original: list[str], edits: int, rng: random.Random) -> list[str]:
     return changed
 
 
-@pytest.mark.parametrize("rule", [Similarity(width=4), Similarity(tile_shingles=4_000)])
+@pytest.mark.parametrize("rule", [Similarity(width=4), Similarity(tile_shingles=17_000)])
 def test_components_match_brute_force(rule):
     rng = random.Random(1)
     texts = [words(100, "copied")] * 40 + [words(50, n) for n in range(30)]
@@ -104,7 +104,7 @@ def test_a_link_is_found_when_every_bucket_is_led_by_a_stranger():
     core = words(400, "core")
     strangers = [(n, " ".join(core + words(110, n))) for n in range(150)]
     rows = [*strangers, (500, " ".join(core)), (501, " ".join(core[:-3]))]
-    found = near_duplicate_texts(documents(rows), Similarity(bands=4, tile_shingles=9_000))
+    found = near_duplicate_texts(documents(rows), Similarity(bands=4, tile_shingles=25_000))
     assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(501, 500)])
 
 
@@ -116,7 +116,7 @@ def test_a_passage_in_every_text_does_not_make_the_work_quadratic(monkeypatch):
     places, confirmed_links = [], text_dedup._confirmed_links
     monkeypatch.setattr(text_dedup, "_confirmed_links", counting)
     rows = [(n, " ".join(words(85, "passage") + words(15, n))) for n in range(2_000)]
-    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=6_000))
+    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=32_000))
     assert found.where("kept").count() == len(rows)
     assert max(places) < 40 * len(rows)
 
