@@ -13,6 +13,9 @@ from railwait.sources.tables import table_path
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = "4m"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -23,8 +26,14 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evenly_spread(documents: DataFrame) -> DataFrame:
-    """Shuffle a table only if its few row groups would leave most cores idle."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
+    """Shuffle a table only if its few row groups would leave most cores idle.
+
+    Unless the session says otherwise, its texts will also reach Python a few megabytes at a time.
+    Spark's usual 10,000 rows are held several times over, outside the executor's heap.
+    """
+    spark = documents.sparkSession
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, _BATCH_BYTES))
+    cores = spark.sparkContext.defaultParallelism
     tasks = documents.select(F.spark_partition_id().alias("task"))
     is_small = tasks.where(F.col("task") >= cores).isEmpty()
     if is_small and 2 * tasks.distinct().count() < cores:
