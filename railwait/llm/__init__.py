@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models.
 
 Documents are tables with an integer ``doc_id`` and a ``text``. Operators read only the columns
-that they name, so other columns, whatever they are called, never affect a result.
+that they name, so other columns, whatever they are called, never affect a result. Bytes of a text
+that are not UTF-8 are read as the replacement character.
 """
 
 import sys

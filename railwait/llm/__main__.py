@@ -1,13 +1,14 @@
 """Run one corpus query on a data folder: ``python -m railwait.llm QUERY DATA_DIR OUTPUT``."""
 
 import argparse
+from collections.abc import Sequence
 
 from railwait.catalog import public_functions, summary
 from railwait.llm import queries
 from railwait.session import build_session
 
 
-def main() -> None:
+def main(argv: Sequence[str] | None = None) -> None:
     named = public_functions(queries)
     parser = argparse.ArgumentParser(
         "railwait.llm",
@@ -17,7 +18,7 @@ def main() -> None:
     parser.add_argument("query", choices=named, metavar="query", help="one of those listed below")
     parser.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
     parser.add_argument("output", help="new folder for the result")
-    arguments = parser.parse_args()
+    arguments = parser.parse_args(argv)
     result = named[arguments.query](build_session(arguments.query), arguments.data_dir)
     result.write.parquet(arguments.output)
 

@@ -41,8 +41,19 @@ def evenly_spread(documents: DataFrame) -> DataFrame:
     return documents
 
 
+def valid_text() -> Column:
+    """The ``text``, with the replacement character for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.col("text").cast("string"))
+
+
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(valid_text(), F.lit(""))
+
+
+def rows_where(documents: DataFrame, verdict: Column) -> DataFrame:
+    """Filter on a costly verdict, which Spark would otherwise compute before any spreading."""
+    judged = documents.select(F.struct("*").alias("row"), F.explode(F.array(verdict)).alias("keep"))
+    return judged.where("keep").select("row.*")
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from railwait.llm.corpus import ids_and_texts
+from railwait.llm.corpus import ids_and_texts, valid_text
 
 MIN_SCORE = 0.5
 CONTEXT_CHARS = 48
@@ -232,5 +232,4 @@ def mask_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
         new = _for_likely_texts(texts, lambda text: masked(text, spans_in(text, min_score)), None)
         return pa.array(new, pa.string())
 
-    text = F.col("text").cast("string")
-    return documents.withColumn("text", F.coalesce(mask(text), text))
+    return documents.withColumn("text", F.coalesce(mask(valid_text()), "text"))

@@ -14,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railwait.llm.arrays import Ragged, text_runs, text_slices
-from railwait.llm.corpus import ids_and_texts, read_corpus_table, read_documents, text_or_empty
+from railwait.llm.corpus import (
+    ids_and_texts,
+    read_corpus_table,
+    read_documents,
+    rows_where,
+    text_or_empty,
+)
 from railwait.llm.ngrams import FAMILY_BOUNDS, FEATURES, indicators, unit_lengths
 from railwait.llm.svm import Example, fit_hinge, fit_sigmoid, sigmoid
 from railwait.operators.lookup import broadcast_if_small
@@ -66,7 +72,7 @@ class QualityModel:
 
 
 def is_held_out() -> Column:
-    """A fixed fifth of the ids, whose labels are kept for measuring the model."""
+    """A fixed fifth of the ids, whose labels are kept for measuring; NULL for a NULL id."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
@@ -182,4 +188,4 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, that score at least ``min_score``."""
-    return documents.where(model.score(documents.sparkSession) >= min_score)
+    return rows_where(documents, model.score(documents.sparkSession) >= min_score)

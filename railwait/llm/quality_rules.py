@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railwait.llm.columns import let, total
-from railwait.llm.corpus import ids_and_texts, text_or_empty
+from railwait.llm.corpus import ids_and_texts, rows_where, text_or_empty
 from railwait.operators.projection import with_costly_columns
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -202,4 +202,4 @@ def ablations(ledger: DataFrame, policies: Mapping[str, int] = POLICIES) -> Data
 
 def keep_passing(documents: DataFrame, policy: int = POLICIES[DEFAULT_POLICY]) -> DataFrame:
     """The rows, with all their columns, whose failure bits the policy accepts."""
-    return documents.where(passes(let(measurements(text_or_empty()), failure_bits), policy))
+    return rows_where(documents, passes(let(measurements(text_or_empty()), failure_bits), policy))

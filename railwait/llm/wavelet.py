@@ -1,8 +1,8 @@
 """One shard of token ids as a wavelet matrix.
 
-After Claude, Navarro and Ordóñez, "The wavelet matrix", 2015. Each level is a plane with one bit
-of every token, from the highest bit down. The next level lists the tokens whose bit was 0 first
-and otherwise keeps their order, so counting bits is enough to follow a position between levels.
+After "The wavelet matrix", Information Systems 47, 2015. Each level is a plane with one bit of
+every token, from the highest bit down. The next level lists the tokens whose bit was 0 first and
+otherwise keeps their order, so counting bits is enough to follow a position between levels.
 """
 
 from dataclasses import dataclass

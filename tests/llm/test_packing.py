@@ -9,22 +9,13 @@ from hypothesis import strategies as st
 
 from railwait.llm.corpus import TOKENIZER, tokenizer_path
 from railwait.llm.packing import best_fit, pack_pieces, packed_sequences, token_pieces
+from tests.llm.brute_force import assert_gapless
 from tests.llm.texts import ODD_ROWS, documents, token_ids
 from tests.support import assert_rows, table
 
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
-def assert_gapless(placed: list, capacity: int) -> int:
-    """Return the number of sequences."""
-    used = Counter()
-    for row in sorted(placed, key=lambda row: row.offset):
-        assert row.offset == used[row.sequence_id]
-        used[row.sequence_id] += row.length
-    assert max(used.values()) <= capacity
-    return len(used)
-
-
 @settings(deadline=None, derandomize=True)
 @given(st.integers(1, 40), st.lists(st.integers(0, 1000), max_size=80))
 def test_the_tree_picks_the_tightest_sequence(capacity, numbers):

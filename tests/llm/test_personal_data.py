@@ -1,39 +1,16 @@
 """Every address and number in this file is made up for the test, or is a published example."""
 
 import random
-import re
 
 import pytest
 
 from railwait.llm.personal_data import find_personal_data, mask_personal_data, masked, spans_in
+from tests.llm.brute_force import PLAIN_RULES, plain_spans
 from tests.llm.texts import ODD_ROWS, assert_same_rows, documents
 
 CARD = "4111111111111111"
 
 
-def luhn(match: str) -> bool:
-    digits = [int(digit) for digit in re.findall("[0-9]", match)][::-1]
-    doubled = [2 * digit - 9 * (digit > 4) for digit in digits[1::2]]
-    return 13 <= len(digits) <= 19 and sum(digits[::2] + doubled) % 10 == 0
-
-
-PLAIN_RULES = {
-    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
-    "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", luhn),
-    "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda match: 9 <= sum(map(str.isdigit, match)) <= 15),
-}
-
-
-def plain_spans(text: str) -> list[tuple]:
-    return [
-        (kind, *match.span())
-        for kind, (pattern, confirms) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text)
-        if confirms(match[0])
-    ]
-
-
 def test_core_spans_match_the_plain_patterns_in_any_context():
     rng = random.Random(1)
     parts = ["a", "@", ".", "b.c", "_", "-", " ", "+", "1", "25", "0300", "1.2.3", "(", "😀", CARD]

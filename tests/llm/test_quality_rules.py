@@ -1,28 +1,18 @@
 import random
 import re
-from collections import Counter
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import functions as F
 
 from railwait.llm import quality_rules as rules
-from tests.llm.texts import ODD_ROWS, assert_same_rows, documents, prose, split, words
+from tests.llm.brute_force import counted
+from tests.llm.texts import ODD_ROWS, assert_same_rows, documents, prose, words
 from tests.support import assert_rows, physical_plan, table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
-def counted(text: str | None) -> tuple:
-    found = split(text)
-    lines = [line for line in (text or "").split("\n") if split(line)]
-    windows = [tuple(found[at : at + 8]) for at in range(len(found) - 7)]
-    times = Counter(windows)
-    repeated = {at + step for at, one in enumerate(windows) if times[one] > 1 for step in range(8)}
-    symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 def test_measurements_match_plain_counting():
     rng = random.Random(1)
     parts = ["a ", "a ", "b ", "a\n", "\n", "<é> ", "\r\n"]

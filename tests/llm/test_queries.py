@@ -9,13 +9,19 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from railwait.catalog import public_functions
+from railwait.llm import __main__ as command_line
 from railwait.llm import queries
 from railwait.llm.secret_scan import GENERIC_RULES
-from tests.llm import test_text_dedup, test_vector_dedup
-from tests.llm.test_packing import assert_gapless
-from tests.llm.test_personal_data import PLAIN_RULES, plain_spans
-from tests.llm.test_quality_rules import counted
-from tests.llm.test_secret_scan import scanned
+from tests.llm.brute_force import (
+    PLAIN_RULES,
+    assert_gapless,
+    counted,
+    plain_spans,
+    scanned,
+    text_classes,
+    vector_classes,
+)
 from tests.llm.texts import token_ids
 from tests.support import assert_rows, rows_of, write_rows
 
@@ -72,7 +78,7 @@ def test_personal_data_spans(spark, sample_data, corpus):
 
 def test_embedding_duplicates(spark, sample_data):
     vectors = read(sample_data, "embeddings", "vec_id", "embedding", "label")
-    expected = test_vector_dedup.by_brute_force(vectors)
+    expected = vector_classes(vectors)
     assert_rows(queries.embedding_duplicates(spark, sample_data), expected)
 
 
@@ -102,7 +108,7 @@ def test_stored_tokens(spark, sample_data, corpus):
 
 
 def test_text_duplicates(spark, sample_data, corpus):
-    expected = test_text_dedup.by_brute_force(corpus, 4)
+    expected = text_classes(corpus, 4)
     assert_rows(queries.text_duplicates(spark, sample_data), expected)
 
 
@@ -118,3 +124,14 @@ def test_quality_scores_predict_held_out_labels_unseen(spark, sample_data, tmp_p
     write_rows(tmp_path / "labels.parquet", flipped, "doc_id bigint, quality int")
     (tmp_path / "documents.parquet").symlink_to(f"{sample_data}/documents.parquet")
     assert_rows(queries.quality_scores(spark, str(tmp_path)), scores)
+
+
+@pytest.mark.parametrize("name", sorted(set(public_functions(queries)) - {"embedding_duplicates"}))
+def test_the_command_line_runs_each_query_on_broken_bytes(spark, tmp_path, monkeypatch, name):
+    # The bytes are made up, and are not UTF-8 on purpose.
+    broken = spark.sql("SELECT 1L AS doc_id, CAST(X'31FF20C361' AS STRING) AS text, 1 AS quality")
+    for table in ("documents", "labels"):
+        broken.write.parquet(f"{tmp_path}/{table}.parquet")
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    command_line.main([name, str(tmp_path), f"{tmp_path}/result"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").select("doc_id").distinct(), [(1,)])

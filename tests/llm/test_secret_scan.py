@@ -10,30 +10,19 @@ from pyspark.sql import functions as F
 
 from railwait.llm.columns import spans_text
 from railwait.llm.secret_scan import (
-    SECRET_RULES,
     SecretRule,
     candidate_blocks,
     find_secrets,
     trigram_index,
 )
 from railwait.llm.trigram_query import ANY_TEXT, trigram_query
+from tests.llm.brute_force import scanned
 from tests.llm.texts import ODD_ROWS, documents
 from tests.support import assert_rows, physical_plan, rows_of
 
 ACCESS_KEY = "AKIA" + "MADEUP00" * 2
 
 
-def scanned(text: str | None, rules=SECRET_RULES) -> str:
-    """Run every rule on the whole text, without any index."""
-    found = [
-        (match.start(), number, f"{rule.kind}:{match.start()}:{match.end()}")
-        for number, rule in enumerate(rules)
-        for match in re.finditer(rule.pattern, text or "", re.ASCII)
-        if len(match[rule.group]) >= rule.min_length
-    ]
-    return ",".join(span for *_, span in sorted(found))
-
-
 def as_text(found):
     return found.select("doc_id", spans_text(F.col("spans")))
 

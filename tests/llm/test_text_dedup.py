@@ -1,5 +1,4 @@
 import random
-from itertools import combinations
 
 import numpy as np
 import pytest
@@ -8,36 +7,11 @@ from railwait.llm import text_dedup
 from railwait.llm.arrays import Ragged, mix, offsets_of
 from railwait.llm.superminhash import band_keys, signatures
 from railwait.llm.text_dedup import Similarity, drop_near_duplicates, near_duplicate_texts
-from tests.llm.texts import (
-    ODD_ROWS,
-    assert_same_rows,
-    documents,
-    least_reachable,
-    prose,
-    split,
-    words,
-)
+from tests.llm.brute_force import text_classes
+from tests.llm.texts import ODD_ROWS, assert_same_rows, documents, prose, words
 from tests.support import assert_rows
 
 
-def shingles(text: str | None, width: int) -> set[tuple]:
-    found = [word.encode().lower() for word in split(text)]
-    starts = range(max(1, len(found) - width + 1)) if found else []
-    return {tuple(found[at : at + width]) for at in starts}
-
-
-def by_brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    sets = [(key, shingles(text, width)) for key, text in rows]
-    named = [(key, found) for key, found in sets if found and key is not None]
-    least = least_reachable(
-        (key, other_key)
-        for (key, one), (other_key, other) in combinations(named, 2)
-        if 9 * len(one & other) >= 4 * (len(one) + len(other))
-    )
-    classes = [(key, len(found), least.get(key, key)) for key, found in sets]
-    return [(key, size, component, component == key) for key, size, component in classes]
-
-
 def as_sets(rows: list[np.ndarray]) -> Ragged:
     return Ragged(np.concatenate(rows), offsets_of([len(row) for row in rows]))
 
@@ -97,7 +71,7 @@ def test_components_match_brute_force(rule):
     for _ in range(40):
         texts.append(edited(texts[-1], 3, rng))
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
-    assert_rows(near_duplicate_texts(documents(rows), rule), by_brute_force(rows, rule.width))
+    assert_rows(near_duplicate_texts(documents(rows), rule), text_classes(rows, rule.width))
 
 
 def test_a_link_is_found_when_every_bucket_is_led_by_a_stranger():
@@ -129,7 +103,7 @@ def test_odd_rows_and_similarities_at_the_limit():
         *[(26, " ".join(plain)), (27, " ".join(plain[:11])), (28, " ".join(plain[3:]))],
         *[(29, prose(60_000, "very long") + " More."), (30, prose(40, "no id"))],
     ]
-    expected = by_brute_force(rows, 4)
+    expected = text_classes(rows, 4)
     assert {row[0]: row[2] for row in expected if not row[3]} == {20: 4, 22: 21, 27: 26, 2**62: 29}
     assert_rows(near_duplicate_texts(documents(rows), Similarity(width=4)), expected)
 

@@ -6,21 +6,13 @@ from railwait.llm import vector_dedup
 from railwait.llm.binary_codes import Quantizer, Vectors, error_bounds, estimates
 from railwait.llm.tiles import deal_into_tiles
 from railwait.llm.vector_dedup import Closeness, near_duplicate_vectors
-from tests.llm.texts import least_reachable, with_clashes
+from tests.llm.brute_force import vector_classes
+from tests.llm.texts import with_clashes
 from tests.support import assert_rows, evaluate, table
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
 
-def by_brute_force(rows: list[tuple]) -> list[tuple]:
-    ids, vectors, labels = map(np.array, zip(*rows))
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & (ids[:, None] != ids)
-    least = least_reachable(ids[np.argwhere(np.triu(linked))].tolist())
-    counts = zip(ids.tolist(), linked.sum(axis=1).tolist())
-    return [(key, count, least.get(key, key), least.get(key, key) == key) for key, count in counts]
-
-
 @pytest.fixture(scope="module")
 def clustered() -> list[tuple]:
     """Loose vectors, clusters around the limit, a chain, and a third of the rows as copies."""
@@ -39,7 +31,7 @@ def clustered() -> list[tuple]:
 )
 def test_links_and_components_match_brute_force(clustered, rule):
     found = near_duplicate_vectors(table(clustered, EMBEDDINGS), rule)
-    assert_rows(found, by_brute_force(clustered))
+    assert_rows(found, vector_classes(clustered))
 
 
 def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(monkeypatch):

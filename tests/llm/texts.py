@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from railwait.llm.corpus import TOKENIZER, tokenizer_path
-from tests.support import linked_groups, table
+from tests.support import table
 
 DOCUMENTS = "doc_id bigint, text string"
 
@@ -74,9 +74,5 @@ def token_ids(text: str | None, name: str = TOKENIZER) -> list[int]:
     return tokenizer(name).encode(text or "", add_special_tokens=False).ids
 
 
-def least_reachable(links: Iterable[tuple]) -> dict:
-    return {member: min(group) for group in linked_groups(links) for member in group}
-
-
 def assert_same_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(map(tuple, result.collect())) == Counter(expected)
