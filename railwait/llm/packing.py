@@ -28,6 +28,7 @@ def token_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit integers). A NULL or empty text is one piece that
     holds the end id. Rows with a NULL or repeated ``doc_id`` are documents like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     encoder = per_worker(documents.sparkSession, Encoder, tokenizer_file)
 

@@ -213,7 +213,8 @@ def find_personal_data(documents: DataFrame, min_score: float = MIN_SCORE) -> Da
     context removes a span of the ``CORE_RECOGNIZERS``.
 
     Every input row gives one row, also with a NULL or repeated ``doc_id``. Texts are searched
-    whole, and a NULL or empty one has no spans.
+    whole, and a NULL or empty one has no spans. A score equal to ``min_score`` counts. Other
+    columns are ignored, and an empty table gives no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

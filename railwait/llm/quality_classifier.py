@@ -181,7 +181,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and the ``score`` of its whole text, from 0 to 1; no shuffle.
 
     Every input row gives one row, also with a NULL or repeated ``doc_id``. Equal texts get equal
-    scores, and a NULL text scores as the empty one.
+    scores, and a NULL text scores as the empty one. Other columns are ignored, and an empty table
+    gives no rows.
     """
     return documents.select("doc_id", model.score(documents.sparkSession).alias("score"))
 

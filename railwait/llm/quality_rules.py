@@ -136,7 +136,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
 
     Every input row gives one row, also with a NULL or repeated ``doc_id``. Texts are measured
     whole. A NULL or empty text counts zero throughout and fails only ``too_short``. A share that
-    equals its limit passes.
+    equals its limit passes. Other columns are ignored, and an empty table gives no rows.
     """
     measured = with_costly_columns(ids_and_texts(documents), measured=measurements(F.col("text")))
     failures = failure_bits(F.col("measured")).alias("failures")

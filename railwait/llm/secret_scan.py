@@ -137,7 +137,8 @@ def find_secrets(
     ``index`` may be a stored :func:`trigram_index` of these documents.
 
     Every input row gives one row, also with a NULL or repeated ``doc_id``. Texts are searched
-    whole, and a NULL or empty one has no spans.
+    whole, and a NULL or empty one has no spans. Other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = ids_and_texts(documents)
     queries = {f"rule_{number}": trigram_query(rule.pattern) for number, rule in enumerate(rules)}

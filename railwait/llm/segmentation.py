@@ -35,6 +35,7 @@ def sample_segmentations(
     The draw depends only on ``seed``, ``doc_id`` and the text, so a repeated task or a repeated
     row gives the same samples. A NULL ``doc_id`` is a key like any other. A text with too few
     segmentations gives all of them; a NULL or empty one gives a single row without ids.
+    Other columns are ignored, and an empty table gives no rows.
     """
     model = per_worker(documents.sparkSession, PieceModel, model_file)
 

@@ -130,6 +130,7 @@ def assign_shards(
     No shard has more than ``max_bytes`` of :func:`row_bytes`, with one exception: a single larger
     document, or exact repeats of one row, get a shard to themselves. A NULL text counts as empty
     and a NULL key hashes like any other. The result does not depend on the order of the rows.
+    A bucket of exactly ``max_bytes`` is not split, and an empty table has no shards.
     """
     rows = documents.select(F.struct("*").alias("row"), row_hash(key).alias("hash"))
 

@@ -217,7 +217,8 @@ def near_duplicate_texts(documents: DataFrame, rule: Similarity = Similarity())
     A component is named after the smallest id that its links reach, and that document is kept.
     Every link is confirmed on the whole texts, and a similarity equal to the limit links. A text
     that is NULL or has no words links with nothing. Rows that share an id share a component. A
-    row with a NULL id cannot be named by a link, so it has a NULL component and is kept.
+    row with a NULL id cannot be named by a link, so it has a NULL component and is kept. Other
+    columns are ignored, and an empty table gives no rows.
     """
     spark = documents.sparkSession
     with temporary_folder(spark, "shingles") as folder:

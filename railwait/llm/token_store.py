@@ -49,6 +49,7 @@ def write_token_shards(
     ``path`` must not exist yet. A shard has at most ``shard_tokens`` ids, unless it is a single
     longer document. A NULL or empty text is just its end id. NULL ids come first, and the rows of
     a repeated id are all stored, in an order that their texts fix. No rows give an empty store.
+    Other columns are ignored.
     """
     encoder = per_worker(documents.sparkSession, Encoder, tokenizer_file)
     schema = to_arrow_schema(StructType.fromDDL(SHARD_SCHEMA))

@@ -165,7 +165,8 @@ def near_duplicate_vectors(embeddings: DataFrame, rule: Closeness = Closeness())
 
     A row links with nothing if its label or id is NULL, or if its vector is NULL, empty, zero or
     has a NULL or non-finite part. Vectors of different lengths are never linked. Repeated rows
-    link with each other, and rows that share an id share a component.
+    link with each other, and rows that share an id share a component. Other columns are ignored,
+    and an empty table gives no rows.
     """
     folder = scratch_folder(embeddings.sparkSession, "vectors")
     rows = embeddings.select(F.col("vec_id").cast("bigint"), "label", "embedding")
