@@ -4,7 +4,8 @@
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet and
 read again, so a lost executor never costs more than part of one stage. The first four stages
-return the columns that they were given.
+return the columns that they were given, whatever those are called. Every stage reads whole texts,
+and gives no rows for an empty table.
 """
 
 import argparse
