@@ -11,12 +11,14 @@ from railwait.llm.arrays import Ragged, offsets_of, runs_within, split_words
 ID_TYPE = "<u4"
 
 _REMEMBERED_BYTES = 32 * 1024 * 1024
-_BYTES_PER_CALL = 16 * 1024
+_BYTES_PER_CALL = 4 * 1024
 
 # Marks that end a word, and a word of Latin letters that may end in some. The dotted capital I is
 # no such letter: its lower case ends in an accent, which would join the marks.
 _CLOSING_MARKS = '!"#$%&)*,.:;?'
-_PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{_CLOSING_MARKS}]*$"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_CLOSING_MARKS}]*$"
+_STEM_OR_MARKS = f"^([{_LETTERS}]+|[{_CLOSING_MARKS}]+)$"
 
 _PROBE = " It's  One,\ttwo\r\n3.5\x0b\x0cÉTÉ!? \u0301 ΟΣ ? " + " ".join(
     f"Word{mark} of{mark * 3}" for mark in _CLOSING_MARKS
@@ -36,17 +38,18 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.uint32()))
+        tokens = self._tokenizer.get_vocab()
+        id_type = pa.from_numpy_dtype(np.min_scalar_type(max(tokens.values())))
+        self._word_ids = pa.array([], pa.list_(id_type))
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[number for text, number in tokens.items() if text.endswith(suffix)]] = True
         self._works_by_word = self._by_word(pa.array([_PROBE])).values.tolist() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of every text without added special tokens, each followed by ``end_id``."""
-        if self._works_by_word:
-            ids = self._by_word(texts)
-        else:
-            lists = pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type)
-            ids = Ragged.from_lists(lists)
-        ended = np.insert(ids.values, ids.offsets[1:], end_id).astype(ID_TYPE, copy=False)
+        ids = self._by_word(texts) if self._works_by_word else Ragged.from_lists(self._apart(texts))
+        ended = np.insert(ids.values.astype(ID_TYPE), ids.offsets[1:], end_id)
         return Ragged(ended, offsets_of(ids.lengths() + 1))
 
     def _by_word(self, texts: pa.Array) -> Ragged:
@@ -68,20 +71,29 @@ class Encoder:
         places = np.full(len(words), -1)
         places[asked[known]] = known
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        self._remember(words.take(new))
+        is_simple = pc.match_substring_regex(words.take(new), _STEM_OR_MARKS).to_numpy(False)
+        places[np.append(new[is_simple], new[~is_simple])] = len(self._words) + np.arange(len(new))
+        self._remember(words.take(new[is_simple]), words.take(new[~is_simple]))
         return self._word_ids.take(places)
 
-    def _remember(self, words: pa.Array) -> None:
-        learned = [self._word_ids]
-        for run in runs_within(pc.binary_length(words).to_numpy(), _BYTES_PER_CALL):
-            some = words[run].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids = Ragged(np.array(encoding.ids, np.uint32), offsets_of(lengths))
-            learned.append(ids.to_lists())
-        self._words = pa.concat_arrays([self._words, words])
-        self._word_ids = pa.concat_arrays(learned)
+    def _remember(self, simple: pa.Array, others: pa.Array) -> None:
+        runs = runs_within(pc.binary_length(simple).to_numpy(), _BYTES_PER_CALL)
+        learned = [*(self._together(simple[run]) for run in runs), self._apart(others)]
+        self._words = pa.concat_arrays([self._words, simple, others])
+        self._word_ids = pa.concat_arrays([self._word_ids, *learned])
+
+    def _apart(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self._ids, texts.to_pylist()), self._word_ids.type)
+
+    def _together(self, words: pa.Array) -> pa.Array:
+        """Encode many words as one text, which is quicker, if the ids show where each one ends."""
+        text = " ".join(words.to_numpy(False))
+        [encoding] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.int64)
+        bounds = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1)
+        if len(bounds) != len(words) + 1:
+            return self._apart(words)
+        return Ragged(ids, bounds).to_lists().cast(self._word_ids.type)
 
 
 def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, Ragged]:
