@@ -93,7 +93,10 @@ def text_slices(
     batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes of their ``text``, since the work arrays are many times larger."""
-    return (batch[run] for batch in batches for run in text_runs(batch["text"], limit))
+    for batch in batches:
+        yield from (batch[run] for run in text_runs(batch["text"], limit))
+    # The worker lives on for other tasks, and would keep this one's peak to itself.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
