@@ -170,9 +170,10 @@ def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder:
         return tiles
 
     crowds, _ = written(join_salted(members, crowded, ["bucket"], "doc_id"), f"{folder}/crowds")
+    in_crowds = texts.join(crowds.select("doc_id").distinct(), "doc_id")
+    counted = crowds.join(_own_shingles(in_crowds, rule), "doc_id", "left")
     # The bound holds for one text, so an id that has several counts as having nothing of its own.
-    in_crowds = texts.join(crowds.where("rows = 1").select("doc_id").distinct(), "doc_id")
-    counted = crowds.join(_own_shingles(in_crowds, rule), "doc_id", "left").fillna(0, "own")
+    counted = counted.withColumn("own", F.zeroifnull(F.when(F.col("rows") == 1, F.col("own"))))
     counted, _ = written(counted, f"{folder}/counted")
     thinned, _ = written(_able_to_link(counted, rule), f"{folder}/thinned")
     return tiles.union(_remaining_tiles(thinned, _unsettled_buckets(thinned, rule)))

@@ -82,6 +82,16 @@ def test_a_link_is_found_when_every_bucket_is_led_by_a_stranger():
     assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(501, 500)])
 
 
+def test_a_repeated_row_in_a_crowd_keeps_its_link():
+    core, ending = words(400, "core"), words(110, "ending")
+    strangers = [(n, " ".join(core + words(110, n))) for n in range(150)]
+    repeated = [(500, " ".join(core + ending))] * 2
+    rows = [*strangers, *repeated, (501, " ".join(core + ending[:-3]))]
+    rule = Similarity(bands=1, slots_per_band=1, tile_shingles=25_000)
+    found = near_duplicate_texts(documents(rows), rule)
+    assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(501, 500)])
+
+
 def test_a_passage_in_every_text_does_not_make_the_work_quadratic(monkeypatch):
     def counting(tiles, *others):
         places.append(tiles.count())
