@@ -7,13 +7,12 @@
    compared, tile by tile. So no candidate is lost, and no list of pairs is ever made.
 
 A passage that very many documents share fills buckets with texts that are not alike. Before the
-last step, an exact bound takes those out whose own words already rule out any link.
+last step, the exact bounds of :mod:`~railwait.llm.crowds` take out those that cannot link.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +20,13 @@ from pyspark.sql import functions as F
 
 from railwait.llm.arrays import text_slices
 from railwait.llm.corpus import ids_and_texts
+from railwait.llm.crowds import Thinning
 from railwait.llm.superminhash import band_keys, link_similar, shingle_sets, signatures
 from railwait.llm.tiles import block_plan, deal_into_tiles
 from railwait.operators.graph import connected_components
 from railwait.operators.lookup import broadcast_if_small, join_salted
 from railwait.operators.partitioning import task_count
+from railwait.operators.projection import union_all
 from railwait.sources.scratch import scratch_folder, temporary_folder, written
 
 _SLICE_BYTES = 1024 * 1024
@@ -96,55 +97,32 @@ def _leader_tiles(stars: DataFrame, rule: Similarity) -> DataFrame:
     sides = members.groupBy("bucket", "leads").agg(_weight(rule))
     plans = sides.groupBy("bucket").agg(*block_plan("leads", rule.tile_shingles))
     tiles = deal_into_tiles(members, plans.where("other_blocks > 0"), ["bucket"], "doc_id", "leads")
-    return tiles.withColumn("component", F.col("doc_id"))
+    return tiles.drop("n_shingles", "rows").withColumn("component", F.col("doc_id"))
 
 
 def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
-    """The buckets that span components, with the ``main`` one and the numbers of blocks.
+    """The buckets with several sides, with the ``main`` one and the numbers of blocks.
 
     Buckets with equal members count once.
     """
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "doc_id") for n in range(2)}
-    parts = members.groupBy("bucket", "component").agg(
+    parts = members.groupBy("bucket", "side").agg(
         F.count("*").alias("size"),
         _weight(rule),
         *(F.bit_xor(digest).alias(name) for name, digest in digests.items()),
     )
     buckets = parts.groupBy("bucket").agg(
         F.sum("size").alias("size"),
-        *block_plan("component", rule.tile_shingles),
+        *block_plan("side", rule.tile_shingles),
         *(F.bit_xor(name).alias(name) for name in digests),
     )
     plan = F.min(F.struct("bucket", "size", "main", "main_blocks", "other_blocks")).alias("plan")
     return buckets.where("other_blocks > 0").groupBy(*digests).agg(plan).select("plan.*")
 
 
-def _own_shingles(texts: DataFrame, rule: Similarity) -> DataFrame:
-    """How many of each document's shingles are its ``own``: in none of the other texts."""
-
-    def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = shingle_sets(batch["text"], rule.width)
-            shingles, firsts, counts = np.unique(sets.values, return_index=True, return_counts=True)
-            owners = batch["doc_id"].take(sets.owners()[firsts])
-            columns = {"shingle": shingles.view(np.int64), "texts": counts, "doc_id": owners}
-            yield pa.record_batch(columns)
-
-    found = texts.mapInArrow(explode, "shingle bigint, texts bigint, doc_id bigint")
-    owners = found.groupBy("shingle").agg(F.sum("texts"), F.min("doc_id")).toDF(*found.columns)
-    return owners.where("texts = 1").groupBy("doc_id").agg(F.count("*").alias("own"))
-
-
-def _able_to_link(members: DataFrame, rule: Similarity) -> DataFrame:
-    """Own shingles are in no intersection, and any partner brings its own to the union."""
-    fewest = members.groupBy("bucket").agg(F.min("own").alias("fewest"))
-    common, union = F.col("n_shingles") - F.col("own"), F.col("n_shingles") + F.col("fewest")
-    bounded = join_salted(members, fewest, ["bucket"], "doc_id")
-    return bounded.where(100 * common >= rule.percent * union)
-
-
 def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    return deal_into_tiles(members, buckets, ["bucket"], "doc_id", "component")
+    sides = members.select("bucket", "doc_id", "component", "side")
+    return deal_into_tiles(sides, buckets, ["bucket"], "doc_id", "side").drop("side")
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -162,21 +140,21 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     """The tiles of all unsettled buckets. Those of several blocks are thinned out first."""
+    rows_per_block = rule.tile_shingles // _SHINGLES_PER_ROW
+    thinning = Thinning(texts, rule.width, rule.percent, rows_per_block, f"{folder}/thinning")
+    members = members.withColumn("side", F.col("component"))
     # A bucket of two has had its only pair compared.
-    buckets, _ = written(_unsettled_buckets(members, rule).where("size > 2"), f"{folder}/buckets")
-    tiles = _remaining_tiles(members, buckets.where("other_blocks = 1"))
-    crowded = buckets.where("other_blocks > 1").select("bucket")
-    if crowded.isEmpty():
-        return tiles
-
-    crowds, _ = written(join_salted(members, crowded, ["bucket"], "doc_id"), f"{folder}/crowds")
-    in_crowds = texts.join(crowds.select("doc_id").distinct(), "doc_id")
-    counted = crowds.join(_own_shingles(in_crowds, rule), "doc_id", "left")
-    # The bound holds for one text, so an id that has several counts as having nothing of its own.
-    counted = counted.withColumn("own", F.zeroifnull(F.when(F.col("rows") == 1, F.col("own"))))
-    counted, _ = written(counted, f"{folder}/counted")
-    thinned, _ = written(_able_to_link(counted, rule), f"{folder}/thinned")
-    return tiles.union(_remaining_tiles(thinned, _unsettled_buckets(thinned, rule)))
+    buckets, tiles = _unsettled_buckets(members, rule).where("size > 2"), []
+    for step, thin_out in enumerate([thinning.by_text, thinning.by_component]):
+        buckets, _ = written(buckets, f"{folder}/buckets-{step}")
+        crowded = buckets.where("other_blocks > 1").select("bucket")
+        if crowded.isEmpty():
+            break
+        tiles.append(_remaining_tiles(members, buckets.where("other_blocks = 1")))
+        crowds = join_salted(members, crowded, ["bucket"], "doc_id")
+        members = thin_out(written(crowds, f"{folder}/crowds-{step}")[0])
+        buckets = _unsettled_buckets(members, rule)
+    return union_all([*tiles, _remaining_tiles(members, buckets)])
 
 
 def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:

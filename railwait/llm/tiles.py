@@ -39,10 +39,8 @@ def deal_into_tiles(
     met = planned.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     return met.where(low < high).select(
-        *bucket,
+        *members.columns,
         (F.shiftleft(low, 32) + high).alias("tile"),
-        member,
-        group,
         (F.col("block") == low).alias("is_left"),
         ((F.col("block") == high) | (high == others)).alias("is_right"),
     )

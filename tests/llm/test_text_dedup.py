@@ -92,19 +92,43 @@ def test_a_repeated_row_in_a_crowd_keeps_its_link():
     assert_rows(found.where("NOT kept").select("doc_id", "component_id"), [(501, 500)])
 
 
-def test_a_passage_in_every_text_does_not_make_the_work_quadratic(monkeypatch):
+@pytest.fixture
+def places(monkeypatch) -> list[int]:
+    """Grows by the number of texts that each step deals into its tiles."""
+
     def counting(tiles, *others):
-        places.append(tiles.count())
+        counts.append(tiles.count())
         return confirmed_links(tiles, *others)
 
-    places, confirmed_links = [], text_dedup._confirmed_links
+    counts, confirmed_links = [], text_dedup._confirmed_links
     monkeypatch.setattr(text_dedup, "_confirmed_links", counting)
+    return counts
+
+
+def test_a_passage_in_every_text_does_not_make_the_work_quadratic(places):
     rows = [(n, " ".join(words(85, "passage") + words(15, n))) for n in range(2_000)]
     found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=32_000))
     assert found.where("kept").count() == len(rows)
     assert max(places) < 40 * len(rows)
 
 
+def test_near_copies_that_share_a_passage_do_not_make_the_work_quadratic(places):
+    texts = ([*words(85, "passage"), *words(15, n // 2), f"copy{n}"] for n in range(2_000))
+    rows = list(enumerate(map(" ".join, texts)))
+    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=32_000))
+    assert_rows(found.select("doc_id", "component_id"), [(n, n - n % 2) for n, _ in rows])
+    assert max(places) < 40 * len(rows)
+
+
+@pytest.mark.parametrize("endings", [(15, 15), (0, 28)])
+def test_large_groups_just_under_the_limit_do_not_meet(places, endings):
+    passage, ends = words(85, "passage"), [words(size, n) for n, size in enumerate(endings)]
+    rows = [(n, " ".join([*passage, *ends[n % 2], f"copy{n}"])) for n in range(2_000)]
+    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=32_000))
+    assert_rows(found.select("doc_id", "component_id"), [(n, n % 2) for n, _ in rows])
+    assert max(places) < 40 * len(rows)
+
+
 def test_odd_rows_and_similarities_at_the_limit():
     plain = words(13, "limit")
     rows = [
