@@ -12,6 +12,7 @@ last step, the exact bounds of :mod:`~railwait.llm.crowds` take out those that c
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -22,7 +23,7 @@ from railwait.llm.arrays import text_slices
 from railwait.llm.corpus import ids_and_texts
 from railwait.llm.crowds import Thinning
 from railwait.llm.superminhash import band_keys, link_similar, shingle_sets, signatures
-from railwait.llm.tiles import block_plan, deal_into_tiles
+from railwait.llm.tiles import block_plan, deal_into_tiles, tile_count
 from railwait.operators.graph import connected_components
 from railwait.operators.lookup import broadcast_if_small, join_salted
 from railwait.operators.partitioning import task_count
@@ -50,6 +51,13 @@ class Similarity:
     tile_shingles: int = 250_000
 
 
+class _Buckets(NamedTuple):
+    """The members of some buckets, and how those that need comparing are cut into blocks."""
+
+    members: DataFrame
+    plans: DataFrame
+
+
 def _sketches(texts: DataFrame, rule: Similarity) -> DataFrame:
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
@@ -120,9 +128,8 @@ def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     return buckets.where("other_blocks > 0").groupBy(*digests).agg(plan).select("plan.*")
 
 
-def _remaining_tiles(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    sides = members.select("bucket", "doc_id", "component", "side")
-    return deal_into_tiles(sides, buckets, ["bucket"], "doc_id", "side").drop("side")
+def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
+    return join_salted(members, buckets, ["bucket"], "doc_id")
 
 
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
@@ -138,23 +145,51 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
-    """The tiles of all unsettled buckets. Those of several blocks are thinned out first."""
+def _thinned(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> _Buckets:
+    """The unsettled buckets, after those with several blocks of strangers were thinned out."""
     rows_per_block = rule.tile_shingles // _SHINGLES_PER_ROW
     thinning = Thinning(texts, rule.width, rule.percent, rows_per_block, f"{folder}/thinning")
-    members = members.withColumn("side", F.col("component"))
     # A bucket of two has had its only pair compared.
-    buckets, tiles = _unsettled_buckets(members, rule).where("size > 2"), []
+    plans, _ = written(_unsettled_buckets(members, rule).where("size > 2"), f"{folder}/plans")
+    ready = []
     for step, thin_out in enumerate([thinning.by_text, thinning.by_component]):
-        buckets, _ = written(buckets, f"{folder}/buckets-{step}")
-        crowded = buckets.where("other_blocks > 1").select("bucket")
+        crowded = plans.where("other_blocks > 1")
         if crowded.isEmpty():
             break
-        tiles.append(_remaining_tiles(members, buckets.where("other_blocks = 1")))
-        crowds = join_salted(members, crowded, ["bucket"], "doc_id")
+        roomy = plans.where("other_blocks = 1")
+        ready.append(_Buckets(_in_buckets(members, roomy.select("bucket")), roomy))
+        crowds = _in_buckets(members, crowded.select("bucket"))
         members = thin_out(written(crowds, f"{folder}/crowds-{step}")[0])
-        buckets = _unsettled_buckets(members, rule)
-    return union_all([*tiles, _remaining_tiles(members, buckets)])
+        plans, _ = written(_unsettled_buckets(members, rule), f"{folder}/plans-{step}")
+    return _Buckets(*map(union_all, zip(*ready, _Buckets(members, plans))))
+
+
+def _pooled(buckets: _Buckets, rule: Similarity, folder: str) -> _Buckets:
+    """Make one bucket of all that the same large group fills, where that takes fewer tiles.
+
+    Such a group has a bucket in every band, and its texts would be shuffled to each of them.
+    """
+    plans = buckets.plans.withColumn("pool", F.when(F.col("main_blocks") > 1, F.xxhash64("main")))
+    large = plans.where("pool IS NOT NULL")
+    if large.isEmpty():
+        return buckets
+    members = _in_buckets(buckets.members, large.select("bucket", "pool"))
+    members = members.withColumn("bucket", F.col("pool")).drop("pool").distinct()
+    members, _ = written(members, f"{folder}/pooled")
+    apart = large.groupBy(F.col("pool").alias("bucket")).agg(F.sum(tile_count()).alias("apart"))
+    pools = _unsettled_buckets(members, rule).join(apart, "bucket")
+    pools, _ = written(pools.where(tile_count() < F.col("apart")).drop("apart"), f"{folder}/pools")
+    unpooled = large.join(pools.select(F.col("bucket").alias("pool")), "pool", "left_anti")
+    plans = union_all([plans.where("pool IS NULL"), unpooled, pools]).drop("pool")
+    return _Buckets(buckets.members.unionByName(members), plans)
+
+
+def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
+    """Tiles in which every two members of a bucket meet that could still unite two components."""
+    thinned = _thinned(members.withColumn("side", F.col("component")), texts, rule, folder)
+    members, plans = _pooled(thinned, rule, folder)
+    sides = members.select("bucket", "doc_id", "component", "side")
+    return deal_into_tiles(sides, plans, ["bucket"], "doc_id", "side").drop("side")
 
 
 def _classes(texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:

@@ -23,6 +23,12 @@ def block_plan(group: str, block_weight: int) -> list[Column]:
     ]
 
 
+def tile_count() -> Column:
+    """How many tiles a planned bucket has."""
+    others = F.col("other_blocks")
+    return others * (F.col("main_blocks") + (others - 1) / 2)
+
+
 def deal_into_tiles(
     members: DataFrame, plans: DataFrame, bucket: Sequence[str], member: str, group: str
 ) -> DataFrame:

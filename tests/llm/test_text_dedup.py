@@ -129,6 +129,18 @@ def test_large_groups_just_under_the_limit_do_not_meet(places, endings):
     assert max(places) < 40 * len(rows)
 
 
+def test_a_large_group_meets_its_strays_once_and_not_in_every_band(places):
+    rng, original = random.Random(1), words(100, "original")
+    strays = [edited(original, 4, rng) for _ in range(12)]
+    # Texts halfway between the group and a stray, which is too far from any leader.
+    bridges = [stray[:50] + original[50:] for stray in strays]
+    texts = [*([*original, f"copy{n}"] for n in range(600)), *strays, *bridges]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = near_duplicate_texts(documents(rows), Similarity(tile_shingles=48_000))
+    assert_rows(found, text_classes(rows, 5))
+    assert places[-1] < 3 * len(rows)
+
+
 def test_odd_rows_and_similarities_at_the_limit():
     plain = words(13, "limit")
     rows = [
