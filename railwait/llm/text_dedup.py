@@ -10,7 +10,7 @@ A passage that very many documents share fills buckets with texts that are not a
 last step, the exact bounds of :mod:`~railwait.llm.crowds` take out those that cannot link.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -35,6 +35,9 @@ _SLICE_BYTES = 1024 * 1024
 # What a text weighs in a tile besides its shingles, since the pairs grow with the rows.
 _SHINGLES_PER_ROW = 1_500
 
+# Joining on all of a text's shingles moves about as many bytes as sending it to this many tiles.
+_POSTINGS_COST = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,7 +55,7 @@ class Similarity:
 
 
 class _Buckets(NamedTuple):
-    """The members of some buckets, and how those that need comparing are cut into blocks."""
+    """Members, and how their buckets are cut into blocks. A bucket without a plan is done with."""
 
     members: DataFrame
     plans: DataFrame
@@ -128,10 +131,6 @@ def _unsettled_buckets(members: DataFrame, rule: Similarity) -> DataFrame:
     return buckets.where("other_blocks > 0").groupBy(*digests).agg(plan).select("plan.*")
 
 
-def _in_buckets(members: DataFrame, buckets: DataFrame) -> DataFrame:
-    return join_salted(members, buckets, ["bucket"], "doc_id")
-
-
 def _confirmed_links(tiles: DataFrame, texts: DataFrame, rule: Similarity) -> DataFrame:
     def confirm(tile: pa.Table) -> pa.Table:
         return link_similar(tile, rule.width, rule.percent)
@@ -145,23 +144,20 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _thinned(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> _Buckets:
-    """The unsettled buckets, after those with several blocks of strangers were thinned out."""
-    rows_per_block = rule.tile_shingles // _SHINGLES_PER_ROW
-    thinning = Thinning(texts, rule.width, rule.percent, rows_per_block, f"{folder}/thinning")
-    # A bucket of two has had its only pair compared.
-    plans, _ = written(_unsettled_buckets(members, rule).where("size > 2"), f"{folder}/plans")
-    ready = []
-    for step, thin_out in enumerate([thinning.by_text, thinning.by_component]):
-        crowded = plans.where("other_blocks > 1")
-        if crowded.isEmpty():
-            break
-        roomy = plans.where("other_blocks = 1")
-        ready.append(_Buckets(_in_buckets(members, roomy.select("bucket")), roomy))
-        crowds = _in_buckets(members, crowded.select("bucket"))
-        members = thin_out(written(crowds, f"{folder}/crowds-{step}")[0])
-        plans, _ = written(_unsettled_buckets(members, rule), f"{folder}/plans-{step}")
-    return _Buckets(*map(union_all, zip(*ready, _Buckets(members, plans))))
+def _thinned(
+    buckets: _Buckets, thin_out: Callable, most_blocks: int, rule: Similarity, folder: str
+) -> _Buckets:
+    """Replace each bucket that has too many blocks beside its main side by a thinner one."""
+    is_crowded = F.col("other_blocks") > most_blocks
+    crowded = buckets.plans.where(is_crowded).select("bucket")
+    if crowded.isEmpty():
+        return buckets
+    crowds = join_salted(buckets.members, crowded, ["bucket"], "doc_id")
+    crowds, _ = written(crowds.withColumn("bucket", F.xxhash64("bucket")), f"{folder}/crowds")
+    members = thin_out(crowds)
+    plans, _ = written(_unsettled_buckets(members, rule), f"{folder}/plans")
+    plans = buckets.plans.where(~is_crowded).unionByName(plans)
+    return _Buckets(buckets.members.unionByName(members), plans)
 
 
 def _pooled(buckets: _Buckets, rule: Similarity, folder: str) -> _Buckets:
@@ -173,7 +169,7 @@ def _pooled(buckets: _Buckets, rule: Similarity, folder: str) -> _Buckets:
     large = plans.where("pool IS NOT NULL")
     if large.isEmpty():
         return buckets
-    members = _in_buckets(buckets.members, large.select("bucket", "pool"))
+    members = join_salted(buckets.members, large.select("bucket", "pool"), ["bucket"], "doc_id")
     members = members.withColumn("bucket", F.col("pool")).drop("pool").distinct()
     members, _ = written(members, f"{folder}/pooled")
     apart = large.groupBy(F.col("pool").alias("bucket")).agg(F.sum(tile_count()).alias("apart"))
@@ -186,8 +182,14 @@ def _pooled(buckets: _Buckets, rule: Similarity, folder: str) -> _Buckets:
 
 def _last_tiles(members: DataFrame, texts: DataFrame, rule: Similarity, folder: str) -> DataFrame:
     """Tiles in which every two members of a bucket meet that could still unite two components."""
-    thinned = _thinned(members.withColumn("side", F.col("component")), texts, rule, folder)
-    members, plans = _pooled(thinned, rule, folder)
+    members = members.withColumn("side", F.col("component"))
+    # A bucket of two has had its only pair compared.
+    plans, _ = written(_unsettled_buckets(members, rule).where("size > 2"), f"{folder}/plans")
+    rows_per_block = rule.tile_shingles // _SHINGLES_PER_ROW
+    thinning = Thinning(texts, rule.width, rule.percent, rows_per_block, f"{folder}/thinning")
+    buckets = _thinned(_Buckets(members, plans), thinning.by_text, 1, rule, f"{folder}/by-text")
+    buckets = _thinned(buckets, thinning.by_component, _POSTINGS_COST, rule, f"{folder}/by-group")
+    members, plans = _pooled(buckets, rule, folder)
     sides = members.select("bucket", "doc_id", "component", "side")
     return deal_into_tiles(sides, plans, ["bucket"], "doc_id", "side").drop("side")
 
