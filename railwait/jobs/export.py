@@ -4,43 +4,92 @@ import logging
 from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from railwait import schemas
 from railwait.errors import JobFailed
 from railwait.functions.file_names import EXPORT_GLOB, EXPORT_PREFIX, JSON_SUFFIX
 from railwait.session import run_together
+from railwait.sources.files import assemble_files, list_files
 from railwait.sources.gold import to_gold
-from railwait.sources.storage import Location
+from railwait.sources.storage import Location, OwnFolders
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_PART = 1_000_000
+
 _PART_GLOB = f"part-*{JSON_SUFFIX}"
+_PARTS_LABEL = "parts=export"
 
 
-def export_gold(gold: DataFrame, staging: str, files: int | None = None) -> list[str]:
+def export_gold(
+    gold: DataFrame, staging: str, files: int | None = None, rows_per_part: int = ROWS_PER_PART
+) -> list[str]:
     """Write gold as JSON lines to ``transformed_<n>.json`` files and return their names.
 
     The export takes the place of the previous one, so a folder with anything else in it is
-    refused. Without ``files``, every task writes its own file and nothing is shuffled.
+    refused. Without ``files``, every task writes its own file and nothing is shuffled. On a
+    mounted file system, files of more than ``rows_per_part`` rows are written by many tasks.
     """
-    spark = gold.sparkSession
-    folder = Location(spark, staging)
-    ours = (EXPORT_GLOB, _PART_GLOB, "_SUCCESS", "_temporary")
+    folder = Location(gold.sparkSession, staging)
+    ours = (EXPORT_GLOB, _PART_GLOB, f"{_PARTS_LABEL}-*", "_SUCCESS", "_temporary")
     foreign = [name for name in folder.names() if not any(fnmatchcase(name, p) for p in ours)]
     if foreign:
         raise JobFailed(f"{staging} holds more than an export, such as {foreign[0]}")
 
-    rows = to_gold(gold) if files is None else to_gold(gold).repartition(files)
-    rows.write.mode("overwrite").json(staging, compression="none")
+    rows = to_gold(gold)
+    if files is None:
+        names = _write_per_task(rows, folder)
+    elif folder.is_mounted() and 0 < files * rows_per_part < rows.count():
+        names = _write_in_parts(rows, folder, files, rows_per_part)
+    else:
+        names = _write_per_task(rows.repartition(files), folder)
+    log.info("staged %d files in %s", len(names), staging)
+    return names
+
+
+def _file_names(count: int) -> list[str]:
+    return [f"{EXPORT_PREFIX}{number}{JSON_SUFFIX}" for number in range(count)]
+
+
+def _write_per_task(rows: DataFrame, folder: Location) -> list[str]:
+    rows.write.mode("overwrite").json(folder.path, compression="none")
     parts = [name for name in folder.names() if fnmatchcase(name, _PART_GLOB)]
-    names = [f"{EXPORT_PREFIX}{number}{JSON_SUFFIX}" for number in range(len(parts))]
+    names = _file_names(len(parts))
     renames = (partial((folder / part).rename, folder / name) for part, name in zip(parts, names))
-    run_together(spark, renames)
-    log.info("staged %d files in %s", len(names), staging)
+    run_together(folder.spark, renames)
     return names
 
 
+def _write_in_parts(rows: DataFrame, folder: Location, files: int, rows_per_part: int) -> list[str]:
+    """Let the tasks write their rows as small parts, unshuffled, and join those into the files."""
+    own = OwnFolders()
+    parts = own.make(folder, _PARTS_LABEL)
+    # As a partition of the export, the parts land in a folder of this run's own.
+    column, _, value = parts.name.partition("=")
+    writer = rows.withColumn(column, F.lit(value)).write.partitionBy(column).mode("overwrite")
+    writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=rows_per_part)
+    try:
+        writer.json(folder.path, compression="none")
+        made = assemble_files(_dealt_parts(parts, folder, files)).collect()
+    finally:
+        own.remove(parts)
+    for file in made:
+        if file.error is not None:
+            raise JobFailed(f"could not write {file.target_path}: {file.error}")
+    return _file_names(len(made))
+
+
+def _dealt_parts(parts: Location, folder: Location, files: int) -> DataFrame:
+    """Give each part a ``target_path``. Dealt by size, the files differ by one part at most."""
+    listing = list_files(parts.spark, {"parts": parts.path}, recursive=False)
+    turn = F.row_number().over(Window.partitionBy("layer").orderBy("size_bytes", "file_name")) - 1
+    stem = f"{folder.qualified()}/{EXPORT_PREFIX}"
+    path = F.concat(F.lit(stem), (turn % files).cast("string"), F.lit(JSON_SUFFIX))
+    return listing.where(F.col("file_name").endswith(JSON_SUFFIX)).withColumn("target_path", path)
+
+
 def read_export(spark: SparkSession, staging: str) -> DataFrame:
     """Read an export back with the gold schema. A damaged line is an error, not a row of NULLs."""
     reader = spark.read.schema(schemas.GOLD)

@@ -25,7 +25,14 @@ from railwait.operators.ordering import top_rows_per_key
 from railwait.operators.projection import union_all
 from railwait.sources import file_tasks
 from railwait.sources.batches import AppendTable, Batch
-from railwait.sources.files import list_files, remove_own_files, with_results, write_files
+from railwait.sources.files import (
+    RANGE_BYTES,
+    assemble_files,
+    list_files,
+    remove_own_files,
+    with_results,
+    write_files,
+)
 from railwait.sources.parquet import no_rows
 from railwait.sources.storage import Location, OwnFolders
 
@@ -58,7 +65,10 @@ def _ledger(spark: SparkSession, target: str) -> AppendTable:
 
 
 def receipts(spark: SparkSession, target: str) -> DataFrame:
-    """The staged files whose upload succeeded, with their keys and digests."""
+    """The staged files whose upload succeeded, with their keys and digests.
+
+    A digest that ends in ``-<n>`` is that of ``n`` ranges, as :func:`assemble_files` gives it.
+    """
     return _ledger(spark, target).read().where("sha256 IS NOT NULL").drop("error")
 
 
@@ -82,25 +92,40 @@ def _pending(files: DataFrame, ledger: DataFrame, clock: Column) -> DataFrame:
     return top_rows_per_key(claims, ["object_key"], latest_first, 1).where("is_due").select(_CLAIM)
 
 
+def _copied(claims: DataFrame, store: Location, range_bytes: int) -> DataFrame:
+    """Copy the claimed files to their keys, and add each one's ``sha256`` or ``error``."""
+    target_path = F.concat_ws("/", F.lit(store.qualified()), "object_key")
+    files = claims.withColumn("target_path", target_path)
+    is_large = F.lit(store.is_mounted()) & (F.col("size_bytes") > range_bytes)
+    small, large = files.where(~is_large), files.where(is_large)
+    copied = with_results(small, "file_path", file_tasks.copy_file, "sha256 string, error string")
+    if not large.isEmpty():
+        copied = copied.unionByName(large.join(assemble_files(large, range_bytes), "target_path"))
+    return copied.drop("target_path")
+
+
 def upload_files(
-    files: DataFrame, target: str, clock: Column, drain: OwnFolders | None = None
+    files: DataFrame,
+    target: str,
+    clock: Column,
+    drain: OwnFolders | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> UploadCounts:
     """Copy the listed files that have no receipt yet, byte for byte, on the executors.
 
     ``clock`` dates a new file's key; where it is NULL, a file is only retried. A retry keeps the
     first key, so one after midnight cannot leave the file under two dates. Uploaded files are
-    removed from the folders of ``drain`` once their receipts are stored.
+    removed from the folders of ``drain`` once their receipts are stored. If the store is on a
+    mounted file system, a file of more than ``range_bytes`` is shared among several tasks.
     """
     spark = files.sparkSession
     ledger, claims, attempts = _ledger(spark, target), Batch.fresh(), Batch.fresh()
     ledger.append(_pending(files, ledger.read(), clock), claims)
 
-    target_path = F.concat_ws("/", F.lit(Location(spark, target).qualified()), "object_key")
-    pending = ledger.read(claims).select(*_CLAIM, target_path.alias("target_path"))
-    copied = with_results(pending, "file_path", file_tasks.copy_file, "sha256 string, error string")
+    copied = _copied(ledger.read(claims).select(_CLAIM), Location(spark, target), range_bytes)
     outcomes = Observation()
     tallies = F.count("sha256").alias("uploaded"), F.count("error").alias("failed")
-    ledger.append(copied.drop("target_path").observe(outcomes, *tallies), attempts)
+    ledger.append(copied.observe(outcomes, *tallies), attempts)
     if drain is not None:
         remove_own_files(ledger.read(attempts).where("sha256 IS NOT NULL"), drain)
     counts = UploadCounts(**outcomes.get)

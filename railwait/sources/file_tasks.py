@@ -172,6 +172,48 @@ def copy_file(systems: FileSystems, row: dict) -> dict:
     return {"sha256": digest.hexdigest()}
 
 
+def copy_range(systems: FileSystems, row: dict) -> dict:
+    """Copy a range of ``file_path`` to its ``offset`` in a draft that other tasks fill too."""
+    digest = hashlib.sha256()
+    try:
+        system, path = systems.resolve(row["file_path"])
+        _, draft_path = systems.resolve(row["draft_path"])
+        os.makedirs(os.path.dirname(draft_path), exist_ok=True)
+        with (
+            system.open_input_file(path) as source,
+            open(os.open(draft_path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as draft,
+        ):
+            if source.size() != row["size_bytes"]:
+                raise OSError(f"{path} has changed since it was listed")
+            # Beyond the end of a file, a network mount may pad a write over a neighbour's bytes.
+            draft.truncate(row["target_bytes"])
+            draft.seek(row["offset"])
+            wanted = source.get_stream(row["start"], row["length"])
+            while chunk := wanted.read(_CHUNK_BYTES):
+                digest.update(chunk)
+                draft.write(chunk)
+            inode = os.fstat(draft.fileno()).st_ino
+    except OSError as failure:
+        return {"error": str(failure)}
+    return {"sha256": digest.hexdigest(), "inode": str(inode)}
+
+
+def finish_draft(systems: FileSystems, row: dict) -> dict:
+    """Give a whole draft its ``target_path``, or remove a failed one. A repeat finds that done."""
+    _, draft = systems.resolve(row["draft_path"])
+    _, target = systems.resolve(row["target_path"])
+    try:
+        if row["error"] is not None:
+            raise OSError(row["error"])
+        if os.path.exists(draft) or str(os.stat(target).st_ino) != row["inode"]:
+            os.replace(draft, target)
+    except OSError as failure:
+        with suppress(OSError):
+            os.remove(draft)
+        return {"sha256": None, "error": str(failure)}
+    return {}
+
+
 @contextmanager
 def _created_whole(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
     """Write to a hidden draft, which gets the path's name only if nothing went wrong."""

@@ -6,10 +6,11 @@ folders than there are cores shares each folder among several tasks.
 """
 
 import math
+import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,8 @@ LISTING = (
     "layer string, file_path string, file_name string, size_bytes bigint, modified_at timestamp"
 )
 
+RANGE_BYTES = 128 * 1024 * 1024
+
 
 def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool = True) -> DataFrame:
     """Every file in the named folders. A missing folder gives no rows."""
@@ -59,9 +62,13 @@ def list_files(spark: SparkSession, layers: Mapping[str, str], recursive: bool =
 
 def with_results(rows: DataFrame, key: str, action: Callable, added: str) -> DataFrame:
     """Run an action of :mod:`file_tasks` for every row; ``added`` declares the new columns."""
+    return _with_results(spread(rows, key), action, added)
+
+
+def _with_results(rows: DataFrame, action: Callable, added: str) -> DataFrame:
     schema = StructType(rows.schema.fields + StructType.fromDDL(added).fields)
     task = partial(file_tasks.for_each_row, action, to_arrow_schema(schema))
-    return spread(rows, key).mapInArrow(task, schema)
+    return rows.mapInArrow(task, schema)
 
 
 def _run_for_each(files: DataFrame, action: Callable) -> None:
@@ -74,6 +81,39 @@ def write_files(files: DataFrame) -> None:
     _run_for_each(files.select("file_path", "bytes"), file_tasks.write_file)
 
 
+def assemble_files(sources: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Make each ``target_path`` from the listed files that name it, in the order of their paths.
+
+    Every task copies one range into a hidden draft, so the targets must be on a mounted file
+    system. When the result is computed, each appears whole or gets an ``error``. As in a multipart
+    upload, its ``sha256`` is that of the ranges' digests, followed by a dash and their number.
+    """
+    size = F.col("size_bytes")
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(range_bytes))
+    target = Window.partitionBy("target_path")
+    draft = F.regexp_replace("target_path", r"/([^/]*)\z", f"/.uploading-{uuid.uuid4().hex}-$1")
+    ranges = checkpointed(
+        sources.select("file_path", "size_bytes", "target_path", F.explode(starts).alias("start"))
+        .withColumn("length", F.least(size - F.col("start"), F.lit(range_bytes)))
+        .withColumn("end", F.sum("length").over(target.orderBy("file_path", "start")))
+        .withColumn("offset", F.col("end") - F.col("length"))
+        .withColumns({"target_bytes": F.sum("length").over(target), "draft_path": draft})
+    )
+    tasks = ranges.repartition(max(1, ranges.count()))
+    outcome = "sha256 string, inode string, error string"
+    # Stored, so that no range is written again after its draft has been renamed.
+    copied = checkpointed(_with_results(tasks, file_tasks.copy_range, outcome))
+    digests = F.sort_array(F.collect_list(F.struct("offset", "sha256")))["sha256"]
+    digest = F.concat_ws("-", F.sha2(F.unhex(F.array_join(digests, "")), 256), F.count("*"))
+    drafts = copied.groupBy("target_path", "draft_path").agg(
+        F.when(F.count("error") == 0, digest).alias("sha256"),
+        F.min("inode").alias("inode"),
+        F.min("error").alias("error"),
+    )
+    finished = _with_results(drafts, file_tasks.finish_draft, "struct<>")
+    return finished.select("target_path", "sha256", "error")
+
+
 def remove_own_files(files: DataFrame, own: OwnFolders) -> None:
     """Remove those of the listed files that lie in a folder which this run made."""
     if folders := frozenset(folder.qualified() for folder in own):

@@ -39,6 +39,10 @@ class Location:
         """The path with its scheme, as every machine of the cluster would name it."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def is_mounted(self) -> bool:
+        """Whether it is on a local or mounted file system, where tasks can share in one file."""
+        return self.qualified().startswith("file:")
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

@@ -11,8 +11,9 @@ from railwait.jobs import upload
 from railwait.jobs.export import export_gold, read_export
 from railwait.jobs.upload import UploadCounts
 from railwait.sources import file_tasks
+from railwait.sources.files import assemble_files
 from railwait.sources.storage import Location, OwnFolders
-from tests.support import assert_rows, at, table
+from tests.support import assert_rows, at, stage_widths, table
 
 GOLD = [(None, "", ' "É"\n \\', -1), ("a", None, None, 2**63 - 1), ("a", None, None, 2**63 - 1)]
 
@@ -46,6 +47,21 @@ def test_an_export_replaces_the_last_one_and_loses_nothing(spark, tmp_path):
     assert_rows(read_export(spark, str(tmp_path)), GOLD * 5)
 
 
+@pytest.mark.parametrize("files, scan_tasks", [(1, 4), (2, 4), (3, 1)])
+def test_large_export_files_are_shared_among_tasks(spark, tmp_path, files, scan_tasks):
+    staging = tmp_path / "a b%"
+    gold = table(GOLD * 40, schemas.GOLD).coalesce(scan_tasks)
+    export_gold(gold, str(staging), files=4)
+    with stage_widths(spark) as widths:
+        names = export_gold(gold, str(staging), files, rows_per_part=10)
+
+    assert 12 in widths
+    assert names == [f"transformed_{number}.json" for number in range(files)]
+    assert sorted(file.name for file in staging.glob("[!._]*")) == names
+    assert {len((staging / name).read_bytes().splitlines()) for name in names} == {120 // files}
+    assert_rows(read_export(spark, str(staging)), GOLD * 40)
+
+
 def test_an_export_refuses_a_folder_with_other_files(staging):
     with pytest.raises(JobFailed, match="notes.txt"):
         export_gold(table(GOLD, schemas.GOLD), str(staging))
@@ -90,6 +106,53 @@ def test_a_copy_that_breaks_off_leaves_nothing_in_the_store(tmp_path, staging, m
     assert objects(tmp_path / "store") == {}
 
 
+def test_a_large_file_is_uploaded_in_ranges_and_retried(spark, tmp_path, staging):
+    def upload_in_ranges() -> UploadCounts:
+        files = upload.staged_exports(spark, str(staging))
+        return upload.upload_files(files, f"{tmp_path}/store", F.lit(at(0)), range_bytes=5)
+
+    obstacle = tmp_path / "store/gold/2024/02/05/transformed_0.json"
+    obstacle.mkdir(parents=True)
+    assert upload_in_ranges() == UploadCounts(uploaded=1, failed=1)
+    assert list(objects(tmp_path / "store").values()) == [b""]
+
+    obstacle.rmdir()
+    assert upload_in_ranges() == UploadCounts(uploaded=1, failed=0)
+    content = STAGED["transformed_0.json"]
+    assert obstacle.read_bytes() == content and len(objects(tmp_path / "store")) == 2
+    digests = b"".join(sha256(content[start : start + 5]).digest() for start in (0, 5, 10))
+    assert_rows(
+        upload.receipts(spark, f"{tmp_path}/store").select("sha256"),
+        [(sha256(b"").hexdigest(),), (f"{sha256(digests).hexdigest()}-3",)],
+    )
+
+
+def test_a_failed_range_leaves_the_earlier_file_as_it_was(tmp_path, staging):
+    target = tmp_path / "store/gold/copy.json"
+    target.parent.mkdir(parents=True)
+    target.write_bytes(b"earlier")
+    sizes = {"transformed_0.json": 12, "notes.txt": 2}
+    sources = [(f"file:{staging}/{name}", size, f"file:{target}") for name, size in sizes.items()]
+    columns = "file_path string, size_bytes bigint, target_path string"
+
+    (made,) = assemble_files(table(sources, columns), range_bytes=6).collect()
+    assert made.sha256 is None and "notes.txt has changed" in made.error
+    assert objects(tmp_path / "store") == {"gold/copy.json": b"earlier"}
+
+
+def test_a_repeated_task_tells_a_renamed_draft_from_a_lost_one(tmp_path):
+    draft, target = tmp_path / ".draft", tmp_path / "copy.json"
+    draft.write_bytes(b"new")
+    target.write_bytes(b"old")
+    row = {"draft_path": f"file:{draft}", "target_path": f"file:{target}", "error": None}
+    row["inode"] = str(draft.stat().st_ino)
+    systems = file_tasks.FileSystems()
+
+    assert file_tasks.finish_draft(systems, row | {"draft_path": f"file:{draft}-lost"})["error"]
+    assert [file_tasks.finish_draft(systems, row) for _ in range(2)] == [{}, {}]
+    assert target.read_bytes() == b"new"
+
+
 def test_a_name_staged_again_is_a_new_file(spark, tmp_path, staging):
     upload_on(0, spark, staging)
     (staging / "transformed_0.json").write_bytes(b"{}")

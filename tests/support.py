@@ -4,9 +4,10 @@ import io
 import json
 import math
 import os
+import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from functools import cache
 from pathlib import Path
@@ -119,6 +120,21 @@ def physical_plan(result: DataFrame) -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def stage_widths(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets, when the block ends, the number of tasks of each stage that ran in it."""
+    context, group, widths = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield widths
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    widths.extend(stage.numTasks for stage in stages if stage)
+
+
 def forget_last_commit(progress: Path) -> None:
     """Leave a checkpoint as a crash would that came just after the last batch was written."""
     last = max(int(file.name) for file in (progress / "commits").glob("[0-9]*"))
