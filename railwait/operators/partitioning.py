@@ -1,5 +1,6 @@
 """Sharing work evenly among the tasks of a cluster."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,7 +43,13 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
 
 
-def split_hot_keys(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: Step) -> DataFrame:
+def split_hot_keys(
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Step,
+    hot: Step,
+    rows_per_task: int | None = None,
+) -> DataFrame:
     """Compute a per-key result the cheap way where that is safe, and the careful way elsewhere.
 
     ``ordinary`` may bring all rows of a key into one task, which usually saves shuffles. ``hot``
@@ -50,13 +57,24 @@ def split_hot_keys(rows: DataFrame, keys: Sequence[str], ordinary: Step, hot: St
 
     A first pass over the key columns counts the rows in a fixed number of buckets. The keys of a
     bucket are taken for hot if it alone would fill half a task.
+
+    With ``rows_per_task``, ``ordinary`` gets its rows dealt by key among as many tasks as their
+    number calls for. Spark would go by their compressed bytes, and stop at the session's count.
     """
     tasks = task_count(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(tasks * _BUCKETS_PER_TASK))
     sizes = dict(rows.groupBy(bucket).count().collect())
     limit = max(FEW_ROWS, sum(sizes.values()) / tasks / 2)
     crowded = [number for number, size in sizes.items() if size > limit]
+
+    def dealt(part: DataFrame) -> DataFrame:
+        if rows_per_task is None:
+            return part
+        needed = math.ceil(sum(size for size in sizes.values() if size <= limit) / rows_per_task)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return part.repartition(max(cores, needed), *keys)
+
     if not crowded:
-        return ordinary(rows)
+        return ordinary(dealt(rows))
     is_hot = bucket.isin(crowded)
-    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    return ordinary(dealt(rows.where(~is_hot))).unionByName(hot(rows.where(is_hot)))

@@ -20,6 +20,9 @@ from railwait.sources.scratch import checkpointed
 # from a missing prediction or a reused vehicle id, not from a track.
 RARE_SEGMENT_ONE_IN = 10
 
+# A task holds its predictions twice, to group and to sort them, at about 500 bytes each in all.
+PREDICTIONS_PER_TASK = 250_000
+
 
 def segments(
     predictions: DataFrame, stations: DataFrame | None, route: Sequence[str] = ("line_name",)
@@ -57,7 +60,7 @@ def _durations(
         )
 
     observations = split_hot_keys(
-        seen, sighting, ordinary=lambda rows: observed(rows.repartition(*sighting)), hot=observed
+        seen, sighting, ordinary=observed, hot=observed, rows_per_task=PREDICTIONS_PER_TASK
     )
     durations = observations.groupBy(*route, "from_station", "to_station", "duration")
     return checkpointed(durations.agg(F.count("*").alias("count"), F.sum("rows").alias("rows")))

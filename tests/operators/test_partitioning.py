@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from railwait.operators.partitioning import on_all_cores, split_hot_keys
@@ -31,6 +32,22 @@ def test_even_keys_and_tiny_tables_take_the_cheap_way(spark):
         assert set(ways.values()) == {"ordinary"}
 
 
+@pytest.mark.parametrize("size, hot_rows", [(30_000, 0), (300_000, 0), (300_000, 100_000)])
+def test_a_task_gets_no_more_rows_when_the_table_grows(spark, size, hot_rows):
+    key = F.when(F.col("id") >= hot_rows, F.floor(F.col("id") / 5))
+    placed = split_hot_keys(
+        spark.range(size).select(key.alias("key")),
+        ["key"],
+        ordinary=lambda part: part.withColumn("task", F.spark_partition_id()),
+        hot=lambda part: part.withColumn("task", F.lit(-1)),
+        rows_per_task=5_000,
+    )
+    loads = dict(placed.groupBy("task").count().collect())
+    assert sum(loads.values()) == size and loads.pop(-1, 0) >= hot_rows
+    assert max(loads.values()) < 6_000
+    assert placed.distinct().count() == placed.select("key").distinct().count()
+
+
 def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert "Exchange" not in physical_plan(on_all_cores(spark.range(99, numPartitions=cores)))
