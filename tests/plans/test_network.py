@@ -15,6 +15,7 @@ STOPS = [f"Stop {number}" for number in range(12)]
     "analysis",
     [
         network.segments,
+        network.travel_times_from_hub,
     ],
 )
 def test_the_tasks_follow_the_length_of_the_history(spark, monkeypatch, analysis):
