@@ -4,7 +4,7 @@ import pytest
 
 from railwait import schemas
 from railwait.operators.partitioning import task_count
-from railwait.plans import network
+from railwait.plans import network, routes
 from tests.railway import line_predictions
 from tests.support import assert_rows, rows_of, stage_widths, table
 
@@ -16,6 +16,7 @@ STOPS = [f"Stop {number}" for number in range(12)]
     [
         network.segments,
         network.travel_times_from_hub,
+        routes.stop_order,
     ],
 )
 def test_the_tasks_follow_the_length_of_the_history(spark, monkeypatch, analysis):
