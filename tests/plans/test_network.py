@@ -17,6 +17,7 @@ STOPS = [f"Stop {number}" for number in range(12)]
         network.segments,
         network.travel_times_from_hub,
         routes.stop_order,
+        routes.train_positions,
     ],
 )
 def test_the_tasks_follow_the_length_of_the_history(spark, monkeypatch, analysis):
