@@ -23,6 +23,9 @@ RARE_SEGMENT_ONE_IN = 10
 # A task holds its predictions twice, to group and to sort them, at about 500 bytes each in all.
 PREDICTIONS_PER_TASK = 250_000
 
+# A run time names two stations, and is held three times on the way to its segment's median.
+DURATIONS_PER_TASK = 100_000
+
 
 def segments(
     predictions: DataFrame, stations: DataFrame | None, route: Sequence[str] = ("line_name",)
@@ -69,7 +72,13 @@ def _durations(
 def _median_segments(durations: DataFrame, route: Sequence[str]) -> DataFrame:
     segment = [*route, "from_station", "to_station"]
     timed = where_filled(durations, "duration")
-    medians = exact_percentiles(timed, segment, "duration", {"median_seconds": 50}, weight="count")
+
+    def median(rows: DataFrame) -> DataFrame:
+        return exact_percentiles(rows, segment, "duration", {"median_seconds": 50}, weight="count")
+
+    medians = split_hot_keys(
+        timed, segment, ordinary=median, hot=median, rows_per_task=DURATIONS_PER_TASK
+    )
     leaving = F.sum("total").over(Window.partitionBy(*route, "from_station"))
     return medians.select(
         *segment,

@@ -3,10 +3,10 @@
 import pytest
 
 from railwait import schemas
-from railwait.operators.partitioning import task_count
+from railwait.operators.partitioning import FEW_ROWS, task_count
 from railwait.plans import network, routes
 from tests.railway import line_predictions
-from tests.support import assert_rows, rows_of, stage_widths, table
+from tests.support import assert_rows, prediction, rows_of, stage_widths, table
 
 STOPS = [f"Stop {number}" for number in range(12)]
 
@@ -30,3 +30,45 @@ def test_the_tasks_follow_the_length_of_the_history(spark, monkeypatch, analysis
     with stage_widths(spark) as widths:
         assert_rows(analysis(predictions, stations), expected)
     assert expected and tasks in widths
+
+
+def sighting(stops: list[str], run_seconds: int, polled: int) -> list[dict]:
+    train = {"vehicle_id": "1", "direction": "outbound"}
+    return [
+        prediction("a", "Red", stop, place * run_seconds, polled, **train)
+        for place, stop in enumerate(stops)
+    ]
+
+
+@pytest.mark.parametrize(
+    "analysis",
+    [
+        network.segments,
+        network.travel_times_from_hub,
+    ],
+)
+def test_the_tasks_follow_the_number_of_different_run_times(spark, monkeypatch, analysis):
+    stations = table([(stop, 0.0, float(n)) for n, stop in enumerate(STOPS)], schemas.STATIONS)
+    tasks = 5 * task_count(spark) + 1
+    rows = [row for poll in range(tasks) for row in sighting(STOPS, 100 + poll, 120 * poll)]
+    predictions = table(rows, schemas.PREDICTIONS)
+    expected = rows_of(analysis(predictions, stations))
+
+    monkeypatch.setattr(network, "DURATIONS_PER_TASK", len(STOPS) - 1)
+    with stage_widths(spark) as widths:
+        assert_rows(analysis(predictions, stations), expected)
+    assert expected and tasks in widths
+
+
+def test_a_segment_with_most_of_the_run_times_keeps_its_exact_median_and_share():
+    varied = range(1_000_000, 1_000_001 + 2 * FEW_ROWS)
+    rows = [row for run in varied for row in sighting(["Quay", "Park"], run, polled=run)]
+    rows += [row for run in (60, 70, 95) for row in sighting(["Quay", "Mill"], run, polled=run)]
+    leaving = len(varied) + 3
+    assert_rows(
+        network.segments(table(rows, schemas.PREDICTIONS), None),
+        [
+            ("Red", "Quay", "Park", len(varied), len(varied) / leaving, varied[FEW_ROWS]),
+            ("Red", "Quay", "Mill", 3, 3 / leaving, 70),
+        ],
+    )
