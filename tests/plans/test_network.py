@@ -45,6 +45,7 @@ def sighting(stops: list[str], run_seconds: int, polled: int) -> list[dict]:
     [
         network.segments,
         network.travel_times_from_hub,
+        routes.stop_order,
     ],
 )
 def test_the_tasks_follow_the_number_of_different_run_times(spark, monkeypatch, analysis):
