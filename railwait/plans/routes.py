@@ -149,11 +149,9 @@ def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     vehicle = [*ROUTE, "vehicle_id"]
     coming = where_filled(newest_polls(predictions), "vehicle_id").where(F.col("seconds") >= 0)
     coming = coming.groupBy(*vehicle, "station", "as_of").agg(F.min("seconds").alias("seconds"))
-    announced = predictions.groupBy(*vehicle, F.col("station").alias("previous_station")).agg(
-        F.max("ingested_at").alias("announced_at")
-    )
+    candidates = checkpointed(join_lookup(coming, legs, _STOP))
     trains = top_rows_per_key(
-        join_lookup(coming, legs, _STOP).join(announced, [*vehicle, "previous_station"], "left"),
+        _with_last_announcement(candidates, predictions),
         keys=vehicle,
         order=["seconds", "station", F.desc("announced_at"), F.desc("observations"), previous[-1]],
         count=1,
@@ -177,5 +175,18 @@ def train_positions(predictions: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _with_last_announcement(candidates: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Add when each train was last announced at its ``previous_station``, however long ago.
+
+    The history is matched before it is grouped, so no task holds the trains of the past.
+    """
+    call = [*ROUTE, "vehicle_id", "previous_station"]
+    history = predictions.select(*ROUTE, "vehicle_id", "station", "ingested_at")
+    history = history.withColumnRenamed("station", "previous_station")
+    asked_for = join_lookup(history, candidates.select(call).distinct(), call)
+    announced = asked_for.groupBy(call).agg(F.max("ingested_at").alias("announced_at"))
+    return candidates.join(announced, call, "left")
+
+
 def _between(start: Column, end: Column, progress: Column) -> Column:
     return start + (end - start) * progress

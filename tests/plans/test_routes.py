@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 
@@ -9,7 +10,7 @@ from railwait.plans import queries
 from railwait.plans.routes import stop_order, stray_names, tracks, train_positions
 from railwait.sources.tables import read_table
 from tests.railway import RUN_SECONDS, line_predictions
-from tests.support import assert_rows, prediction, rows_of, sample_dir, table
+from tests.support import assert_rows, physical_plan, prediction, rows_of, sample_dir, table
 
 # More stops than one poll shows of a train, in no alphabetical order.
 STOPS = [f"Stop {number}" for number in random.Random(1).sample(range(100), 20)]
@@ -158,6 +159,20 @@ def test_trains_are_placed_between_their_stops(stations):
     )
 
 
+def test_the_trains_of_the_past_are_not_gathered_to_place_the_present_ones(stations):
+    def placed(past_polls):
+        rows = line_predictions("Red", STOPS, [*past_polls, *range(0, 600, 120)])
+        found = train_positions(table(rows, schemas.PREDICTIONS), stations)
+        trains = rows_of(found)
+        exchanged = re.findall(r"rowCount=([\d.E+]+)", physical_plan(found))
+        return trains, max(map(float, exchanged))
+
+    trains, most_exchanged = placed([])
+    trains_with_past, most_exchanged_with_past = placed(range(-360_000, 0, 6_000))
+    assert trains and trains_with_past == trains
+    assert most_exchanged_with_past <= most_exchanged
+
+
 @pytest.mark.parametrize(
     "query, item", [(queries.line_stop_order, "station"), (queries.train_positions, "vehicle_id")]
 )
